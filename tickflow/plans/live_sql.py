@@ -5,6 +5,7 @@ from tickflow.plans.shared_sql import (
     STREAMED_TRADES,
     five_minute_bars,
     minute_candles,
+    newest_before,
     simple_rsi,
     valid_trades,
     volume_scores,
@@ -22,10 +23,10 @@ def _candles_in_instalments(count: int) -> str:
     numbered AS (
         SELECT *, len([n FOR n IN range(1, {count}) IF arrival > earliest + length * n // {count}])
                   AS instalment
-        FROM ({STREAMED_TRADES}) JOIN span ON arrival >= earliest)
-    SELECT * FROM numbered
-    QUALIFY (minute + INTERVAL 70 SECOND <= max(ts) OVER (
-        ORDER BY instalment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT TRUE
+        FROM ({STREAMED_TRADES}) JOIN span ON arrival >= earliest),
+    progress AS ({newest_before("numbered", "instalment")})
+    SELECT * FROM numbered JOIN progress USING (instalment)
+    WHERE (minute + INTERVAL 1 MINUTE <= newest - INTERVAL 10 SECOND) IS NOT TRUE
     """)
 
 

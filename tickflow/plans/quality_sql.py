@@ -1,6 +1,6 @@
 """The results of ``plans.quality`` in DuckDB SQL."""
 
-from tickflow.plans.shared_sql import CANDLES, TRADES, UPDATES, finite
+from tickflow.plans.shared_sql import CANDLES, TRADES, UPDATES, finite, newest_before
 from tickflow.sources.datasets import DATASETS
 
 _LOW, _HIGH = finite("low_price"), finite("high_price")
@@ -130,11 +130,10 @@ FROM hours
 """
 
 LATE_TRADE_LOSSES = f"""
-WITH seen AS (
-    SELECT *, max(ts) OVER (ORDER BY floor(ingestion_time / 30000)
-                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-    FROM ({TRADES})),
-delayed AS (SELECT *, unnest([10, 60, 300, 3600]) AS delay_seconds FROM seen),
+WITH batched AS (SELECT *, floor(ingestion_time / 30000) AS batch FROM ({TRADES})),
+progress AS ({newest_before("batched", "batch")}),
+delayed AS (
+    SELECT *, unnest([10, 60, 300, 3600]) AS delay_seconds FROM batched JOIN progress USING (batch)),
 judged AS (
     SELECT *, minute + INTERVAL 1 MINUTE <= newest - to_seconds(delay_seconds) AS lost FROM delayed)
 SELECT symbol, delay_seconds, count(*) AS trades, count(*) FILTER (lost) AS lost_trades,

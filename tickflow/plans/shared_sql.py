@@ -49,6 +49,15 @@ def valid_trades(source: str) -> str:
     """
 
 
+def newest_before(trades: str, batch: str) -> str:
+    """For each batch of trades, the ``newest`` instant in all earlier batches."""
+    return f"""
+    SELECT {batch}, max(max(ts)) OVER (
+        ORDER BY {batch} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM {trades} GROUP BY {batch}
+    """
+
+
 TRADE_MEASURES = """
     first(price ORDER BY trade_time, trade_id NULLS FIRST, price) AS open_price,
     max(price) AS high_price,
