@@ -27,6 +27,16 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A moment with a time zone as epoch microseconds."""
+    return micros(moment - EPOCH)
+
+
+def moment_at(since_epoch: int) -> datetime:
+    """Epoch microseconds as a moment in UTC."""
+    return EPOCH + since_epoch * MICROSECOND
+
+
 def interval(span: timedelta) -> str:
     """A span as the text that windows, watermarks and triggers accept."""
     return f"{span // MILLISECOND} milliseconds"
@@ -62,7 +72,7 @@ def floor_time(instant: ColumnOrName, width: timedelta) -> Column:
 
 def floor_moment(moment: datetime, width: timedelta) -> datetime:
     """The start of the epoch-aligned bucket that holds a single moment."""
-    return moment - (moment - EPOCH) % width
+    return EPOCH + (moment - EPOCH) // width * width
 
 
 def utc_day(instant: ColumnOrName) -> Column:
@@ -70,6 +80,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), micros(DAY)).cast("int"))
 
 
+def utc_hour(instant: ColumnOrName) -> Column:
+    """The UTC hour of day of an instant, from 0 to 23."""
+    return floor_div(F.pmod(F.unix_micros(instant), F.lit(micros(DAY))), micros(HOUR)).cast("int")
+
+
 def during(instant: ColumnOrName, start: datetime, end: datetime) -> Column:
     """Whether the instant lies in ``[start, end)``."""
     return (as_column(instant) >= F.lit(start)) & (as_column(instant) < F.lit(end))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.operators.anomalies import COOLDOWN, hourly_baselines, raise_alerts
 from tickflow.operators.quality import candle_expectations, check_table, trade_expectations
 from tickflow.storage.store import Store
-from tickflow.storage.workspace import materialize
+from tickflow.storage.workspace import cached
 
 
 def check_quality(store: Store, trades: DataFrame, candles: DataFrame, updates: DataFrame) -> bool:
@@ -27,7 +27,8 @@ def send_alerts(store: Store, anomalies: DataFrame, cooldown: timedelta = COOLDO
 
     The outbox is keyed by symbol and time, so a later run updates an alert and never repeats it.
     """
-    store.alerts.upsert(materialize(raise_alerts(anomalies, cooldown), "alerts"))
+    with cached(raise_alerts(anomalies, cooldown)) as alerts:
+        store.alerts.upsert(alerts)
 
 
 def refit_baselines(store: Store, candles: DataFrame) -> None:

@@ -1,13 +1,13 @@
 """Retention by whole days. Expiry is decided from folder names, and kept days are not rewritten."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY
+from tickflow.functions.clock import DAY, floor_moment, utc_day
 from tickflow.functions.numbers import or_zero
-from tickflow.storage.tables import DayTable
+from tickflow.storage.tables import TimeTable
 from tickflow.storage.workspace import Workspace, materialize
 
 # How long raw trades and one-minute candles are kept.
@@ -15,32 +15,32 @@ KEEP_TRADES = 7 * DAY
 KEEP_CANDLES = 30 * DAY
 
 
-def expired_days(table: DayTable, now: datetime, keep: timedelta) -> list[date]:
-    """The stored days that end at or before ``now - keep``. A day that reaches past it stays."""
-    cutoff = (now - keep).astimezone(UTC).date()
-    return [day for day in table.stored_days() if day < cutoff]
+def expired_folders(table: TimeTable, now: datetime, keep: timedelta) -> list[str]:
+    """The partitions of days that end at or before ``now - keep``. A later day stays whole."""
+    cutoff = floor_moment(now - keep, DAY)
+    return [table.folder(start) for start in table.stored_periods() if start < cutoff]
 
 
 def remove_expired(
-    table: DayTable, now: datetime, keep: timedelta, workspace: Workspace
+    table: TimeTable, now: datetime, keep: timedelta, workspace: Workspace
 ) -> DataFrame:
     """Remove the expired days of a table in ``workspace``, and count each day's rows around it.
 
-    The library deletes nothing that it did not make in the same run. For any other table, hand the
-    folders of ``expired_days`` to the storage system's own lifecycle tooling.
+    The library deletes nothing that it did not make in the same run. For any other table, hand
+    ``expired_folders`` to the storage system's own lifecycle tooling.
     """
 
     def counts(name: str) -> DataFrame:
-        return table.read().groupBy(table.day.alias("day")).agg(F.count("*").alias(name))
+        day = utc_day(table.period_start).alias("day")
+        return table.read().groupBy(day).agg(F.count("*").alias(name))
 
     before = materialize(counts("rows_before"), "retention")
-    expired = expired_days(table, now, keep)
-    for day in expired:
-        workspace.remove(table.folder(day))
+    for folder in expired_folders(table, now, keep):
+        workspace.remove(folder)
     return before.join(counts("rows_after"), "day", "left").select(
         F.lit(table.name).alias("table_name"),
         "day",
         "rows_before",
         or_zero("rows_after").alias("rows_after"),
-        F.col("day").isin(expired).alias("dropped"),
+        F.col("rows_after").isNull().alias("dropped"),
     )

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, HOUR, MINUTE, micros, shift
-from tickflow.functions.numbers import floor_div, is_finite, is_non_negative
+from tickflow.functions.clock import MICROSECOND, MINUTE, micros, shift, utc_hour
+from tickflow.functions.numbers import is_finite, is_non_negative
 from tickflow.series import ranks
 from tickflow.series.blocks import BLOCK, block_window, own_rows, with_lookback
 from tickflow.series.breaks import range_breaks
@@ -73,7 +73,7 @@ def raise_alerts(anomalies: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFr
             "mirrored": F.timestamp_micros(-F.unix_micros("detected_at")),
         }
     )
-    following = _preceding("mirrored", cooldown - timedelta(microseconds=1))
+    following = _preceding("mirrored", cooldown - MICROSECOND)
     counted = own_rows(
         with_lookback(clocked, "mirrored", cooldown).withColumn(
             "held_back", F.count("*").over(following)
@@ -89,8 +89,8 @@ def hourly_baselines(candles: DataFrame, threshold: float = THRESHOLD) -> DataFr
     Medians are not pulled up by the very spikes that the baseline is there to detect.
     """
     keys = ["symbol", "hour_of_day"]
-    hour = floor_div(F.pmod(F.unix_micros("window_start"), F.lit(micros(DAY))), micros(HOUR))
-    volumes = candles.where(is_non_negative("volume")).withColumn("hour_of_day", hour.cast("int"))
+    hour = utc_hour("window_start")
+    volumes = candles.where(is_non_negative("volume")).withColumn("hour_of_day", hour)
     by_volume = ranks.with_ranks(ranks.tally(volumes, keys, "volume"), keys, "volume")
     distances = ranks.with_median(by_volume, keys, "volume", "median_volume").withColumn(
         "distance", F.abs(F.col("volume") - F.col("median_volume"))

@@ -13,6 +13,20 @@ from tickflow.schemas import TRADE
 
 REJECT_REASON = "reject_reason"
 
+_REQUIRED = ("symbol", "price", "quantity", "trade_time")
+
+# The plainest way to write each field of a valid trade. Nearly all messages look like this.
+_WHOLE = r"(?:0|[1-9]\d{0,14}+)"
+_DECIMAL = _WHOLE + r"(?:\.\d{1,20}+)?+"
+_PLAIN_VALUES = {
+    "symbol": r'"\w{1,64}+"',
+    "price": r"(?=[0.]*+[1-9])" + _DECIMAL,
+    "quantity": _DECIMAL,
+    "buyer_market_maker": "(?:true|false)",
+}
+_PLAIN_FIELDS = ", ?".join(f'"{name}": ?{_PLAIN_VALUES.get(name, _WHOLE)}' for name in TRADE)
+_PLAINLY_VALID = rf"\A\{{{_PLAIN_FIELDS}\}}\z"
+
 
 def notional() -> Column:
     """The value of a trade in the quote currency."""
@@ -21,7 +35,7 @@ def notional() -> Column:
 
 def _requirements() -> dict[str, Column]:
     """What a trade must satisfy, each under the reason given when it does not, in order."""
-    present = [F.col(name).isNotNull() for name in ("symbol", "price", "quantity", "trade_time")]
+    present = [F.col(name).isNotNull() for name in _REQUIRED]
     return {
         "missing_field": reduce(and_, present) & fits_timestamp("trade_time"),
         "bad_price": is_positive("price"),
@@ -35,7 +49,8 @@ def _first_fault() -> Column:
 
 def validate_trades(trades: DataFrame) -> DataFrame:
     """Add ``event_ts`` and ``reject_reason``, which is null for a valid trade."""
-    return trades.withColumns({"event_ts": from_millis("trade_time"), REJECT_REASON: _first_fault()})
+    verdict = {"event_ts": from_millis("trade_time"), REJECT_REASON: _first_fault()}
+    return trades.withColumns(verdict)
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
@@ -59,8 +74,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def trades_in(messages: DataFrame) -> DataFrame:
-    """The valid trades in a batch or stream of messages."""
-    return valid_trades(decode_messages(messages).drop(REJECT_REASON))
+    """The valid trades in a batch or stream of messages, with only the fields that candles need."""
+    needed = {name: TRADE[name] for name in ("trade_id", *_REQUIRED)}
+    parsed = with_parsed(messages, "_trade", "msg_value", record_type(needed))
+    return valid_trades(parsed.withColumns(record_fields("_trade", needed)).drop("_trade"))
+
+
+def invalid_messages(messages: DataFrame) -> DataFrame:
+    """The messages that hold no valid trade, each with its ``reject_reason``.
+
+    A pattern clears the plainly valid ones at a fraction of the cost of parsing them.
+    """
+    doubtful = messages.where(~F.col("msg_value").rlike(_PLAINLY_VALID).eqNullSafe(True))
+    return rejected(decode_messages(doubtful)).select(*messages.columns, REJECT_REASON)
 
 
 def accepted(rows: DataFrame) -> DataFrame:

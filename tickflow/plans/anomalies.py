@@ -6,7 +6,7 @@ from tickflow.jobs.monitoring import refit_baselines, send_alerts
 from tickflow.operators.anomalies import volume_anomalies, volume_scores
 from tickflow.operators.social import explain_anomalies
 from tickflow.operators.tagging import current_mentions
-from tickflow.plans.run import BACKLOG, Run
+from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.storage.workspace import materialize
 from tickflow.streaming.anomalies import (
@@ -15,7 +15,7 @@ from tickflow.streaming.anomalies import (
     seed_anomalies,
     start_anomaly_job,
 )
-from tickflow.streaming.runner import wait_for
+from tickflow.streaming.runner import BACKLOG, wait_for
 
 
 def volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.json_records import from_messages
 from tickflow.operators.trades import REJECT_REASON, decode_messages, first_deliveries, valid_trades
-from tickflow.plans.run import BACKLOG, Run
+from tickflow.plans.run import Run
 from tickflow.schemas import TAGGED_POST, TRADE
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.streaming import ingest
-from tickflow.streaming.runner import wait_for
+from tickflow.streaming.runner import BACKLOG, wait_for
 
 
 def ingest_exchange_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the exchange's frames into trade messages, and read those back."""
     run = Run(spark, "trade-ingest")
-    frames = stream_dataset(spark, data_dir, "exchange_frames")
+    frames = stream_dataset(spark, data_dir, "exchange_frames", paced=True)
     wait_for(ingest.start_trade_ingest(frames, run.topic, run.store, run.checkpoint, BACKLOG))
     return from_messages(run.topic.read(), TRADE).drop("msg_value")
 
@@ -23,7 +23,7 @@ def ingest_exchange_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_market_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise, publish and store the vendor's records of known coins; returns the stored ones."""
     run = Run(spark, "metadata-ingest")
-    polls = stream_dataset(spark, data_dir, "market_polls")
+    polls = stream_dataset(spark, data_dir, "market_polls", paced=True)
     markets = read_dataset(spark, data_dir, "markets")
     wait_for(
         ingest.start_metadata_ingest(polls, markets, run.topic, run.store, run.checkpoint, BACKLOG)
@@ -34,7 +34,7 @@ def ingest_market_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_social_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag forum posts and publish one message per post and symbol; returns those messages."""
     run = Run(spark, "post-ingest")
-    posts = stream_dataset(spark, data_dir, "social_posts")
+    posts = stream_dataset(spark, data_dir, "social_posts", paced=True)
     markets = read_dataset(spark, data_dir, "markets")
     wait_for(ingest.start_post_ingest(posts, markets, run.topic, run.checkpoint, BACKLOG))
     published = from_messages(run.topic.read(), TAGGED_POST).drop("msg_value")
@@ -50,7 +50,7 @@ def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid streamed trades to the raw trade table, and return it."""
     run = Run(spark, "trade-archive")
-    messages = stream_dataset(spark, data_dir, "trade_messages")
+    messages = stream_dataset(spark, data_dir, "trade_messages", paced=True)
     wait_for(ingest.start_trade_archive(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.raw_trades.read()
 
@@ -58,5 +58,5 @@ def store_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trade archive without the copies that producer retries made, and return it."""
     table = Run(spark, "clean-trades").store.clean_trades
-    table.replace_days(first_deliveries(valid_trades(read_dataset(spark, data_dir, "trades"))))
+    table.replace_periods(first_deliveries(valid_trades(read_dataset(spark, data_dir, "trades"))))
     return table.read()

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.functions.clock import MILLISECOND
-from tickflow.plans.run import BACKLOG, Run
+from tickflow.functions.clock import HOUR, MILLISECOND
+from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.streaming import activity, candles, replay
 from tickflow.streaming.candles import CandleOutputs
 from tickflow.streaming.indicators import start_indicator_job
-from tickflow.streaming.runner import wait_for
+from tickflow.streaming.runner import BACKLOG, wait_for
 
 # A replay has no reason to wait for the clock between its batches.
 _REPLAY_TRIGGER = 50 * MILLISECOND
@@ -16,7 +16,7 @@ _REPLAY_TRIGGER = 50 * MILLISECOND
 
 def enrich_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the candle job into a table, a topic and a snapshot; returns the candle table."""
-    run = Run(spark, "candle-job")
+    run = Run(spark, "candle-job", HOUR)
     store = run.store
     outputs = CandleOutputs(
         store.candles, snapshot=store.snapshot, topic=run.topic, quarantine=store.bad_messages
@@ -28,7 +28,7 @@ def enrich_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trades_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the candle job halfway through the messages and restart it; returns the candle table."""
-    run = Run(spark, "candle-restart")
+    run = Run(spark, "candle-restart", HOUR)
     archive = read_dataset(spark, data_dir, "trade_messages")
     replay.replay_with_restarts(archive, run.topic, CandleOutputs(run.store.candles), run.checkpoint)
     return run.store.candles.read()
@@ -36,7 +36,7 @@ def enrich_trades_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trades_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed all messages to the running candle job in three parts; returns the candle table."""
-    run = Run(spark, "candle-live")
+    run = Run(spark, "candle-live", HOUR)
     archive = read_dataset(spark, data_dir, "trade_messages")
     outputs = CandleOutputs(run.store.candles, snapshot=run.store.snapshot)
     replay.replay_live(archive, run.topic, outputs, run.checkpoint, trigger=_REPLAY_TRIGGER)
@@ -45,7 +45,7 @@ def enrich_trades_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frames_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from exchange frames to the five-minute rollup, and return the rollup."""
-    run = Run(spark, "frame-chain")
+    run = Run(spark, "frame-chain", HOUR)
     frames = stream_dataset(spark, data_dir, "exchange_frames")
     wait_for(candles.start_frame_chain(frames, run.topic, run.store, run.checkpoint, BACKLOG))
     return run.store.rollup.read()
@@ -53,7 +53,7 @@ def frames_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming candles in which a trade counts once, however often it was delivered."""
-    run = Run(spark, "unique-candles")
+    run = Run(spark, "unique-candles", HOUR)
     messages = stream_dataset(spark, data_dir, "trade_messages")
     outputs = CandleOutputs(run.store.candles)
     wait_for(candles.start_candle_job(messages, outputs, run.checkpoint, BACKLOG, deduplicate=True))
@@ -62,7 +62,7 @@ def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute bars that the watermark has closed, each appended once."""
-    run = Run(spark, "closed-rollup")
+    run = Run(spark, "closed-rollup", HOUR)
     messages = stream_dataset(spark, data_dir, "trade_messages")
     wait_for(candles.start_closed_rollup(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.closed_rollup.read()
@@ -70,7 +70,7 @@ def stream_closed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-minute volume-weighted price per symbol, starting at every minute."""
-    run = Run(spark, "sliding-vwap")
+    run = Run(spark, "sliding-vwap", HOUR)
     messages = stream_dataset(spark, data_dir, "trade_messages")
     wait_for(candles.start_sliding_vwap(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.sliding_vwap.read()
@@ -78,7 +78,7 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """VWAP, relative strength and volume score of every traded minute of the stream."""
-    run = Run(spark, "live-indicators")
+    run = Run(spark, "live-indicators", HOUR)
     messages = stream_dataset(spark, data_dir, "trade_messages")
     wait_for(start_indicator_job(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.indicators.read()
@@ -86,7 +86,7 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's bursts of trading, separated by more than ten quiet seconds."""
-    run = Run(spark, "bursts")
+    run = Run(spark, "bursts", HOUR)
     messages = stream_dataset(spark, data_dir, "trade_messages")
     wait_for(activity.start_burst_job(messages, run.store, run.checkpoint, BACKLOG))
     return activity.read_bursts(run.store)
@@ -94,7 +94,7 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stream_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the topic's lag, per partition and quarter of an hour."""
-    run = Run(spark, "topic-lag")
+    run = Run(spark, "topic-lag", HOUR)
     messages = stream_dataset(spark, data_dir, "trade_messages")
     wait_for(activity.start_lag_monitor(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.topic_lag.read()

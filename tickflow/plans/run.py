@@ -1,20 +1,23 @@
 """The private outputs of one execution of a query."""
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
+from tickflow.functions.clock import DAY
 from tickflow.sources.topics import FolderTopic
 from tickflow.storage.store import Store
 from tickflow.storage.workspace import Workspace
 
-# The trigger that works off everything that is there and then stops.
-BACKLOG = None
-
 
 class Run(Workspace):
-    """A new workspace with an empty store, an empty topic and an unused checkpoint location."""
+    """A new workspace with an empty store, an empty topic and an unused checkpoint location.
+
+    Most queries load weeks of history at once, so their tables are partitioned by day.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, period: timedelta = DAY):
         super().__init__(spark, purpose)
-        self.store = Store(spark, self.path("tables"))
+        self.store = Store(spark, self.path("tables"), period)
         self.topic = FolderTopic(spark, self.path("topic"))
         self.checkpoint = self.path("checkpoint")

@@ -8,12 +8,12 @@ from tickflow.operators.anomalies import volume_anomalies
 from tickflow.operators.panels import DEFAULT_RANGE
 from tickflow.operators.snapshots import snapshot_at
 from tickflow.operators.tagging import current_mentions
-from tickflow.plans.run import BACKLOG, Run
+from tickflow.plans.run import Run
 from tickflow.schemas import PUSH
 from tickflow.series.extent import newest_time
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.streaming import serving
-from tickflow.streaming.runner import wait_for
+from tickflow.streaming.runner import BACKLOG, wait_for
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

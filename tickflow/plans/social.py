@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import social
 from tickflow.operators.tagging import Tagger, current_mentions, latest_readings
-from tickflow.plans.run import BACKLOG, Run
+from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.storage.workspace import materialize
-from tickflow.streaming.runner import wait_for
+from tickflow.streaming.runner import BACKLOG, wait_for
 from tickflow.streaming.social import start_mention_counts, start_post_trade_join
 
 

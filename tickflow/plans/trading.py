@@ -50,5 +50,5 @@ def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per symbol and day, and estimate distinct trades from those alone."""
     table = Run(spark, "trade-sketches").store.trade_sketches
-    table.replace_days(sketches.daily_trade_sketches(read_dataset(spark, data_dir, "trades")))
+    table.replace_periods(sketches.daily_trade_sketches(read_dataset(spark, data_dir, "trades")))
     return sketches.distinct_trade_counts(table.read())

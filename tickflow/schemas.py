@@ -1,7 +1,6 @@
 """The fixed record shapes, as ordered mappings from column name to Spark SQL type."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Schema = dict[str, str]
 
@@ -73,6 +72,15 @@ VOLUME_VERSION: Schema = {
     "written_at": "timestamp",
 }
 
+# What the live indicators need of a candle.
+INDICATOR_INPUT: Schema = {
+    "symbol": "string",
+    "window_start": "timestamp",
+    "close_price": "double",
+    "volume": "double",
+    "vwap": "double",
+}
+
 ROLLUP: Schema = {
     "bucket": "timestamp",
     "symbol": "string",
@@ -171,5 +179,5 @@ def ddl(schema: Schema) -> str:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that the optimizer removes from any join or union it takes part in."""
-    columns = [F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]
-    return spark.range(0).select(columns).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")

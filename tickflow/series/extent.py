@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import EPOCH, MICROSECOND
+from tickflow.functions.clock import moment_at
 from tickflow.functions.numbers import ColumnOrName
 
 
@@ -14,7 +14,7 @@ def newest_time(rows: DataFrame, column: ColumnOrName) -> datetime:
 
     Fetching this one value first turns later time filters into literals that reach the scan.
     """
-    return EPOCH + (rows.agg(F.unix_micros(F.max(column))).first()[0] or 0) * MICROSECOND
+    return moment_at(rows.agg(F.unix_micros(F.max(column))).first()[0] or 0)
 
 
 def instalments(rows: DataFrame, time: str, count: int) -> dict[str, DataFrame]:
@@ -22,10 +22,12 @@ def instalments(rows: DataFrame, time: str, count: int) -> dict[str, DataFrame]:
     bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     first, last = (bound or 0 for bound in bounds)
     ends = [first + (last - first) * number // count for number in range(1, count + 1)]
+
+    def instant(since_epoch: int) -> Column:
+        return F.timestamp_micros(F.lit(since_epoch))
+
     return {
-        f"until-{end}": rows.where(
-            F.col(time).between(F.timestamp_micros(F.lit(start + 1)), F.timestamp_micros(F.lit(end)))
-        )
+        f"until-{end}": rows.where(F.col(time).between(instant(start + 1), instant(end)))
         for start, end in zip([first - 1, *ends], ends)
         if start < end
     }

@@ -1,12 +1,13 @@
 """Merging neighbouring rows into runs, such as bursts of activity."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, floor_time, shift
+from tickflow.functions.clock import floor_time, shift
 from tickflow.series.blocks import BLOCK
 
 
@@ -28,35 +29,38 @@ def merge_runs(
     )
 
 
-def sessions_by_day(spans: DataFrame, gap: timedelta, sums: Sequence[str] = ()) -> DataFrame:
-    """Merge each symbol's ``[first_at, last_at]`` spans that are at most ``gap`` apart.
+@dataclass(frozen=True)
+class Sessions:
+    """Merges each symbol's ``[first_at, last_at]`` spans that are at most ``gap`` apart.
 
-    Sessions are cut at midnight, so a task holds one day of a symbol at most, and a stored day can
-    be rebuilt alone. No input span may cross midnight.
+    Sessions are first cut at the end of each ``period``, so a task holds one period of a symbol at
+    most, and a stored period can be rebuilt alone. The columns in ``sums`` are added up.
     """
-    dated = spans.withColumn(BLOCK, floor_time("first_at", DAY))
-    return _merge_spans(dated, ["symbol", BLOCK], gap, sums).drop(BLOCK)
 
+    gap: timedelta
+    period: timedelta
+    sums: Sequence[str] = ()
 
-def join_across_days(sessions: DataFrame, gap: timedelta, sums: Sequence[str] = ()) -> DataFrame:
-    """Join up what ``sessions_by_day`` cut. Only sessions close to midnight are shuffled."""
-    near_midnight = floor_time(shift("first_at", -gap), DAY) != floor_time(
-        shift("last_at", gap), DAY
-    )
-    joined = _merge_spans(sessions.where(near_midnight), ["symbol"], gap, sums)
-    return sessions.where(~near_midnight).unionByName(joined)
+    def within_periods(self, spans: DataFrame) -> DataFrame:
+        """The sessions of each period. No input span may reach into the next period."""
+        dated = spans.withColumn(BLOCK, floor_time("first_at", self.period))
+        return self._merge(dated, ["symbol", BLOCK]).drop(BLOCK)
 
+    def across_periods(self, sessions: DataFrame) -> DataFrame:
+        """Join up what ``within_periods`` cut. Only sessions close to a cut are shuffled."""
+        earliest = floor_time(shift("first_at", -self.gap), self.period)
+        near_cut = earliest != floor_time(shift("last_at", self.gap), self.period)
+        joined = self._merge(sessions.where(near_cut), ["symbol"])
+        return sessions.where(~near_cut).select(joined.columns).union(joined)
 
-def _merge_spans(
-    spans: DataFrame, partition: Sequence[str], gap: timedelta, sums: Sequence[str]
-) -> DataFrame:
-    def continues(in_order: WindowSpec) -> Column:
-        reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return F.col("first_at") <= shift(reached, gap)
-
-    aggregates = [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        *(F.sum(name).alias(name) for name in sums),
-    ]
-    return merge_runs(spans, partition, "first_at", continues, aggregates)
+    def _merge(self, spans: DataFrame, partition: Sequence[str]) -> DataFrame:
+        def continues(in_order: WindowSpec) -> Column:
+            reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+            return F.col("first_at") <= shift(reached, self.gap)
+
+        aggregates = [
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            *(F.sum(name).alias(name) for name in self.sums),
+        ]
+        return merge_runs(spans, partition, "first_at", continues, aggregates)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Streaming state on disk instead of the heap, with only its changes uploaded per batch.
@@ -13,12 +14,17 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every stream runs in a session of its own. With isolation each would compile all its code anew.
+SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # No result depends on these settings. They only make the jobs faster or their output readable.
-DEFAULTS = {
+DEFAULTS = SHARED_CLASSES | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,8 +33,10 @@ DEFAULTS = {
 def build_session(
     name: str = "tickflow", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's defaults, overridden by ``settings``."""
-    chosen = DEFAULTS | dict(settings or {})
+    """A session with the library's defaults, overridden by ``spark-submit`` and ``settings``."""
+    submitted = SparkConf()
+    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
+    chosen = defaults | dict(settings or {})
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 

@@ -22,6 +22,12 @@ DATASETS: dict[str, Schema] = {
     "markets": schemas.MARKET,
 }
 
+# Records that hold JSON, which takes far longer to parse than to shuffle.
+_JSON_RECORDS = (schemas.MESSAGE, schemas.FRAME, schemas.POLL)
+
+# Parquet's usual row group: what one task reads, since a row group cannot be split.
+_TASK_BYTES = 128 * 1024 * 1024
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a dataset lies in a data folder."""
@@ -29,18 +35,32 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset by its fixed schema, so that no job is needed to infer one."""
-    return spark.read.schema(ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
+    """A dataset of a data folder."""
+    return read_files(spark, dataset_path(data_dir, name), DATASETS[name])
+
+
+def read_files(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A Parquet file or folder by a fixed schema, so that no job is needed to infer one."""
+    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+
 
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, paced: bool = False) -> DataFrame:
+    """A dataset of a data folder as a stream."""
+    return stream_files(spark, dataset_path(data_dir, name), DATASETS[name], paced)
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset as a stream of the files that are there and that arrive later."""
-    return stream_files(spark, dataset_path(data_dir, name), DATASETS[name])
 
+def stream_files(spark: SparkSession, path: str, schema: Schema, paced: bool = False) -> DataFrame:
+    """A Parquet file, or the files that are in a folder and arrive there later, as a stream.
 
-def stream_files(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
-    """A Parquet file or folder as a stream. ``options`` are those of Spark's file source."""
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a file becomes a pattern for itself.
-        path = re.sub(r"(\w)$", r"[\1]", path)
-    return spark.readStream.schema(ddl(schema)).options(**options).parquet(path)
+    The backlog is one batch, so that a watermark finds none of it late. A ``paced`` stream cuts it
+    into batches that the cluster can cache, for jobs that treat each record alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(ddl(schema))
+    size = files.file_size(spark, path)
+    if size is None:
+        pace = {"maxBytesPerTrigger": cores * _TASK_BYTES} if paced else {}
+        return reader.options(recursiveFileLookup=True, **pace).parquet(path)
+    # The file source takes a folder or a pattern, so a file becomes a pattern for itself.
+    rows = reader.parquet(re.sub(r"(\w)$", r"[\1]", path))
+    return rows.repartition(cores) if schema in _JSON_RECORDS and size <= _TASK_BYTES else rows

@@ -13,6 +13,9 @@ from tickflow.storage.tables import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
 
+# A busy symbol fills one partition of a topic, so long ranges of offsets are split over tasks.
+_RECORDS_PER_TASK = 1_000_000
+
 
 class Topic(Protocol):
     """A log of messages with the columns of ``schemas.MESSAGE``."""
@@ -20,8 +23,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that are there now."""
 
-    def stream(self) -> DataFrame:
-        """The backlog as one first batch, then messages as they arrive."""
+    def stream(self, paced: bool = False) -> DataFrame:
+        """The backlog, as one batch unless ``paced``, and then messages as they arrive."""
 
     def stream_newest(self, bookmark: str) -> DataFrame:
         """Only the messages that arrive after the first start.
@@ -43,9 +46,9 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return AppendTable(self.spark, self.path, MESSAGE).read()
 
-    def stream(self) -> DataFrame:
+    def stream(self, paced: bool = False) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        return stream_files(self.spark, self.path, MESSAGE, recursiveFileLookup="true")
+        return stream_files(self.spark, self.path, MESSAGE, paced)
 
     def stream_newest(self, bookmark: str) -> DataFrame:
         note = AppendTable(self.spark, bookmark, {"skipped_until": "bigint"})
@@ -87,25 +90,27 @@ class KafkaTopic:
         reader = self.spark.read.format("kafka").options(**self._subscription("earliest"))
         return from_kafka(reader.load())
 
-    def stream(self) -> DataFrame:
-        return self._stream("earliest")
+    def stream(self, paced: bool = False) -> DataFrame:
+        batch_size = self.spark.sparkContext.defaultParallelism * _RECORDS_PER_TASK
+        pace = {"maxOffsetsPerTrigger": str(batch_size)} if paced else {}
+        return self._stream(self._subscription("earliest") | pace)
 
     def stream_newest(self, bookmark: str) -> DataFrame:
-        return self._stream("latest")
+        return self._stream(self._subscription("latest"))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         to_kafka(messages).write.format("kafka").options(**options).save()
 
-    def _stream(self, start: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._subscription(start))
-        return from_kafka(reader.load())
+    def _stream(self, options: dict[str, str]) -> DataFrame:
+        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def _subscription(self, start: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
 
 

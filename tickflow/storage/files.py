@@ -16,10 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a single file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a single file; ``None`` for a folder or a missing path."""
     system, location = locate(spark, path)
-    return system.isFile(location)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:

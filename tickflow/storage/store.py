@@ -1,29 +1,30 @@
 """The tables of one deployment: their folders, schemas, time columns and keys."""
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
 from tickflow import schemas
+from tickflow.functions.clock import DAY, HOUR
 from tickflow.schemas import CANDLE, CANDLE_KEY, Schema
-from tickflow.storage.tables import AppendTable, DailyLog, KeyedTable, ReplaceableTable
+from tickflow.storage.tables import AppendTable, KeyedTable, ReplaceableTable, TimeLog
 
 _SYMBOL = {"symbol": "string"}
 _WINDOW = {"window_start": "timestamp", "window_end": "timestamp"}
 _TURNOVER = {"trade_count": "bigint", "volume": "double", "notional_value": "double"}
 _SPAN = _SYMBOL | {"first_at": "timestamp", "last_at": "timestamp"}
 _MENTION = {"post_id": "string", "post_minute": "timestamp"} | _SYMBOL
+_MENTION_KEY = ("post_minute", "symbol", "post_id")
 _TOTALS = _TURNOVER | {"delivery": "string"}
 _REASON = {"reject_reason": "string"}
 
+_CLEAN_TRADE = schemas.TRADE | {"copies": "bigint"}
+_MINUTE_TOTALS = {"minute": "timestamp"} | _SYMBOL | _TOTALS
+_ANOMALY = schemas.ANOMALY | {"withdrawn": "boolean"}
 _ALERT = _SYMBOL | {"detected_at": "timestamp", "anomaly_score": "double", "held_back": "bigint"}
-_INDICATORS = _SYMBOL | {
-    "window_start": "timestamp",
-    "close_price": "double",
-    "volume": "double",
-    "vwap": "double",
-    "rsi": "double",
-    "zscore": "double",
-}
+_INDICATORS = schemas.INDICATOR_INPUT | {"rsi": "double", "zscore": "double"}
 _SLIDING_VWAP = _WINDOW | _SYMBOL | {"trade_count": "bigint", "volume": "double", "vwap": "double"}
+_MENTION_COUNT = _SYMBOL | _WINDOW | {"posts": "bigint"}
 _LAG = {
     "msg_partition": "int",
     "window_start": "timestamp",
@@ -57,36 +58,34 @@ _CHECK = {
 
 
 class Store:
-    """All tables under one root folder. Nothing is created until a job writes to it."""
+    """All tables under one root folder. Nothing is created until a job writes to it.
+
+    ``period`` is the width of a partition and must stay the same for a root. An upsert rewrites
+    the partitions that it touches, so streams that write every few seconds want hours. Days make
+    fewer and larger files when weeks of history are loaded at once.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, period: timedelta = HOUR):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.period = period
 
         self.raw_trades = self._appended("raw_trades", schemas.STORED_TRADE, "time")
-        self.clean_trades = self._keyed(
-            "clean_trades", schemas.TRADE | {"copies": "bigint"}, "trade_time", "symbol"
-        )
+        self.clean_trades = self._keyed("clean_trades", _CLEAN_TRADE, "trade_time", "symbol")
         self.trade_sketches = self._keyed("trade_sketches", _SKETCH, "day_start", "symbol")
-        self.trade_slots = self._keyed(
-            "trade_slots", {"slot": "timestamp"} | _SPAN | _TOTALS, "slot", "symbol"
-        )
-        self.bursts = self._keyed("bursts", _SPAN | _TURNOVER, "first_at", "symbol")
-        self.turnover = self._keyed(
-            "turnover", {"minute": "timestamp"} | _SYMBOL | _TOTALS, "minute", "symbol"
-        )
+        self.bursts = self._keyed("bursts", _SPAN | _TOTALS, "first_at", "symbol")
+        self.turnover = self._keyed("turnover", _MINUTE_TOTALS, "minute", "symbol")
 
         self.candles = self._keyed("trade_indicators", CANDLE, *CANDLE_KEY)
         self.rollup = self._keyed("ohlcv_5min", schemas.ROLLUP, "bucket", "symbol")
         self.closed_rollup = self._appended("closed_5min", schemas.ROLLUP, "bucket")
         self.sliding_vwap = self._keyed("sliding_vwap", _SLIDING_VWAP, *CANDLE_KEY)
         self.indicators = self._keyed("live_indicators", _INDICATORS, *CANDLE_KEY)
+        self.indicator_history = self._replaced("indicator_history", schemas.INDICATOR_INPUT)
         self.snapshot = self._replaced("snapshot", schemas.SNAPSHOT)
         self.feed_snapshot = self._replaced("feed_snapshot", schemas.SNAPSHOT)
 
-        self.anomalies = self._keyed(
-            "anomalies", schemas.ANOMALY | {"withdrawn": "boolean"}, "detected_at", "symbol"
-        )
+        self.anomalies = self._keyed("anomalies", _ANOMALY, "detected_at", "symbol")
         self.volume_history = self._keyed("volume_history", schemas.VOLUME_VERSION, *CANDLE_KEY)
         self.alerts = self._keyed("alert_outbox", _ALERT, "detected_at", "symbol")
         self.baselines = self._replaced("volume_baselines", _BASELINE)
@@ -94,16 +93,10 @@ class Store:
         self.metadata = self._appended("market_metadata", schemas.METADATA, "polled_at")
         self.metadata_history = self._replaced("metadata_history", _VERSION)
 
-        self.mentions = self._keyed("mentions", _MENTION, "post_minute", "symbol", "post_id")
-        self.mention_counts = self._keyed(
-            "mention_counts", _SYMBOL | _WINDOW | {"posts": "bigint"}, *CANDLE_KEY
-        )
-        self.watched_mentions = self._keyed(
-            "watched_mentions", _MENTION, "post_minute", "symbol", "post_id"
-        )
-        self.post_reactions = self._keyed(
-            "post_reactions", _MENTION | _TURNOVER, "post_minute", "symbol", "post_id"
-        )
+        self.mentions = self._keyed("mentions", _MENTION, *_MENTION_KEY)
+        self.mention_counts = self._keyed("mention_counts", _MENTION_COUNT, *CANDLE_KEY)
+        self.watched_mentions = self._keyed("watched_mentions", _MENTION, *_MENTION_KEY)
+        self.post_reactions = self._keyed("post_reactions", _MENTION | _TURNOVER, *_MENTION_KEY)
 
         self.topic_lag = self._keyed("topic_lag", _LAG, "window_start", "msg_partition", "percent")
         self.live_spans = self._keyed("live_spans", _SPAN, "first_at", "symbol")
@@ -122,10 +115,12 @@ class Store:
         return AppendTable(self.spark, f"{self.root}/quarantine/{name}", schema | _REASON)
 
     def _keyed(self, name: str, schema: Schema, time: str, *other_keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, time, (*other_keys, time))
+        key = (*other_keys, time)
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, time, self.period, key)
 
-    def _appended(self, name: str, schema: Schema, time: str) -> DailyLog:
-        return DailyLog(self.spark, f"{self.root}/{name}", schema, time)
+    def _appended(self, name: str, schema: Schema, time: str) -> TimeLog:
+        # Appending rewrites nothing, so these tables gain nothing from narrower partitions.
+        return TimeLog(self.spark, f"{self.root}/{name}", schema, time, DAY)
 
     def _replaced(self, name: str, schema: Schema) -> ReplaceableTable:
         return ReplaceableTable(self.spark, f"{self.root}/{name}", schema)

@@ -5,19 +5,36 @@ tasks have succeeded, so a failed task leaves the table as it was and other part
 touched. Each table assumes one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import MICROSECOND, during, from_millis, utc_day
+from tickflow.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    during,
+    epoch_micros,
+    floor_moment,
+    from_millis,
+    moment_at,
+    utc_day,
+    utc_hour,
+)
+from tickflow.functions.numbers import floor_to
 from tickflow.schemas import Schema, ddl, no_rows
 from tickflow.storage import files
 
+# The periods that a table can be partitioned by, each with the name and form of its folders.
+_PARTITIONS = {DAY: ("day", "%Y-%m-%d"), HOUR: ("hour", "%Y-%m-%dT%H")}
+
 # Rows with an absurd time share the first or last partition, so that every folder name is a date.
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(9000, 1, 1)
+_EARLIEST, _LATEST = datetime(1900, 1, 1, tzinfo=UTC), datetime(9000, 1, 1, tzinfo=UTC)
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -52,8 +69,13 @@ class ReplaceableTable(Table):
     """A table that is replaced as a whole, such as a snapshot or a report."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Swap in new contents, which may be computed from the old. No rows change nothing."""
+        """Swap in new contents, which may be computed from the old."""
+        folder = f"{self.path}/edition=current"
+        old_files = files.child_names(self.spark, folder)
         self._overwrite(rows.select(*self.schema, F.lit("current").alias("edition")), "edition")
+        if old_files and files.child_names(self.spark, folder) == old_files:
+            # Without rows Spark saw no partition to replace.
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
 
 
 class AppendTable(Table):
@@ -69,102 +91,171 @@ class AppendTable(Table):
 
 
 @dataclass(frozen=True)
-class DayTable(Table):
-    """A table with one partition per UTC day of ``time``, a timestamp or epoch milliseconds."""
-
-    time: str
-
-    @property
-    def day(self) -> Column:
-        """The partition that a row belongs to."""
-        not_too_early = F.greatest(utc_day(self._instant), F.lit(_FIRST_DAY))
-        return F.least(not_too_early, F.lit(_LAST_DAY))
+class TimeTable(Table):
+    """A table with one partition per UTC day or hour of ``time``.
 
-    def folder(self, day: date) -> str:
-        """Where the rows of one day are stored."""
-        return f"{self.path}/day={day.isoformat()}"
+    ``time`` is a timestamp or epoch milliseconds. A period is known by the moment it starts.
+    """
 
-    def stored_days(self) -> list[date]:
-        """The days that have rows, from the folder listing alone."""
-        names = files.child_names(self.spark, self.path)
-        return [date.fromisoformat(name[4:]) for name in names if name.startswith("day=")]
+    time: str
+    period: timedelta
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The partitions that these rows fall into; the calendar bounds their number."""
-        return sorted(day for (day,) in rows.select(self.day).distinct().collect())
+    def __post_init__(self) -> None:
+        if self.period not in _PARTITIONS:
+            raise ValueError(f"a table is partitioned by day or by hour, not by {self.period}")
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some days, without listing or opening the files of any other."""
-        present = set(days).intersection(self.stored_days())
-        return self._read_folders([self.folder(day) for day in sorted(present)])
+    @property
+    def period_start(self) -> Column:
+        """The period that a row belongs to."""
+        clamped = F.least(
+            F.greatest(F.unix_micros(self._instant), F.lit(epoch_micros(_EARLIEST))),
+            F.lit(epoch_micros(_LATEST)),
+        )
+        return F.timestamp_micros(floor_to(clamped, self.period // MICROSECOND))
+
+    def is_in(self, periods: Iterable[datetime]) -> Column:
+        """Whether a row belongs to one of these periods."""
+        return F.unix_micros(self.period_start).isin([epoch_micros(start) for start in periods])
+
+    def folder(self, period: datetime) -> str:
+        """Where the rows of one period are stored."""
+        column, form = _PARTITIONS[self.period]
+        return f"{self.path}/{column}={period.astimezone(UTC):{form}}"
+
+    def stored_periods(self) -> list[datetime]:
+        """The periods that have rows, from the folder listing alone."""
+        column, form = _PARTITIONS[self.period]
+        names = [name for name in files.child_names(self.spark, self.path) if "=" in name]
+        if not all(name.startswith(f"{column}=") for name in names):
+            raise ValueError(f"{self.path} is not partitioned by {column}")
+        return [datetime.strptime(name, f"{column}={form}").replace(tzinfo=UTC) for name in names]
+
+    def periods_of(self, rows: DataFrame) -> list[datetime]:
+        """The periods that these rows fall into; the calendar bounds their number."""
+        starts = rows.select(F.unix_micros(self.period_start)).distinct().collect()
+        return sorted(moment_at(start) for (start,) in starts)
+
+    def around(
+        self,
+        periods: Iterable[datetime],
+        before: timedelta = timedelta(),
+        after: timedelta = timedelta(),
+    ) -> list[datetime]:
+        """These periods and all that lie within so much time before or after one of them."""
+        steps = range(-before // self.period, 1 - (-after // self.period))
+        return sorted({start + step * self.period for start in periods for step in steps})
+
+    def read_periods(self, periods: Iterable[datetime]) -> DataFrame:
+        """The rows of some periods, without listing or opening the files of any other."""
+        folders = sorted({self.folder(start) for start in periods})
+        return self._read_folders([each for each in folders if files.exists(self.spark, each)])
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows whose time lies in ``[start, end)``."""
-        return self._read_days_around(start, end).where(during(self._instant, start, end))
+        return self._read_overlapping(start, end).where(during(self._instant, start, end))
 
-    def _read_days_around(self, start: datetime, end: datetime) -> DataFrame:
+    def _read_overlapping(self, start: datetime, end: datetime) -> DataFrame:
         first, last = (
-            min(max(moment.astimezone(UTC).date(), _FIRST_DAY), _LAST_DAY)
+            floor_moment(min(max(moment, _EARLIEST), _LATEST), self.period)
             for moment in (start, end - MICROSECOND)
         )
-        return self.read_days(day for day in self.stored_days() if first <= day <= last)
+        return self.read_periods(each for each in self.stored_periods() if first <= each <= last)
 
     @property
     def _instant(self) -> Column:
         return F.col(self.time) if self.schema[self.time] == "timestamp" else from_millis(self.time)
 
+    def _labelled(self, rows: DataFrame) -> tuple[DataFrame, str]:
+        """The rows with their partition column, and the name of that column."""
+        column, _ = _PARTITIONS[self.period]
+        dated = rows.select(*self.schema, self.period_start.alias(column))
+        label = utc_day(column)
+        if self.period == HOUR:
+            label = F.concat_ws("T", label, F.lpad(utc_hour(column), 2, "0"))
+        return dated.withColumn(column, label), column
+
+    def _write_sorted(self, rows: DataFrame, order: Iterable[str]) -> None:
+        # Rebalancing spreads a busy period over many tasks and packs quiet ones into few files.
+        # The sort lets Parquet statistics skip most of a period when one symbol is asked for.
+        labelled, column = self._labelled(rows)
+        balanced = labelled.hint("rebalance", column)
+        self._overwrite(balanced.sortWithinPartitions(column, *order), column)
+
 
-class DailyLog(DayTable):
-    """A table partitioned by day that grows by named deliveries."""
+class TimeLog(TimeTable):
+    """A table of symbols' records, partitioned by time, that grows by named deliveries."""
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows without a shuffle. A repeated delivery replaces itself and doubles nothing."""
-        named = rows.select(*self.schema, self.day.alias("day"), F.lit(delivery).alias("delivery"))
-        self._overwrite(named, "day", "delivery")
+        labelled, column = self._labelled(rows)
+        self._overwrite(labelled.withColumn("delivery", F.lit(delivery)), column, "delivery")
 
+    def compact(self, before: datetime) -> list[datetime]:
+        """Rewrite the deliveries of periods that ended by then as few files, sorted by symbol.
 
-@dataclass(frozen=True)
-class KeyedTable(DayTable):
-    """A table partitioned by day and sorted by ``key``, of which ``time`` is a part."""
+        Compacted rows no longer belong to a delivery, so choose a time that no unfinished batch
+        still writes to. Returns the periods that were rewritten; a second run rewrites none.
+        """
 
-    key: tuple[str, ...]
+        def has_deliveries(start: datetime) -> bool:
+            names = files.child_names(self.spark, self.folder(start))
+            return any(name.startswith("delivery=") for name in names)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make these rows the whole contents of each day that they fall into.
+        ended = [start for start in self.stored_periods() if start + self.period <= before]
+        loose = [start for start in ended if has_deliveries(start)]
+        if loose:
+            self._write_sorted(self.read_periods(loose), ("symbol", self.time))
+        return loose
 
-        Rebalancing spreads a busy day over many tasks and packs quiet days into few files. The
-        sort lets Parquet statistics skip most of a day when one symbol is asked for.
-        """
-        dated = rows.select(*self.schema, self.day.alias("day")).hint("rebalance", "day")
-        self._overwrite(dated.sortWithinPartitions("day", *self.key), "day")
 
-    def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> None:
-        """Put these rows in the place of those in ``[start, end)``. A day is never emptied."""
-        kept = self._read_days_around(start, end).where(~during(self._instant, start, end))
-        self.replace_days(kept.unionByName(rows.select(*self.schema)))
+@dataclass(frozen=True)
+class KeyedTable(TimeTable):
+    """A table partitioned by time and sorted by ``key``, of which ``time`` is a part.
 
-    def upsert(self, rows: DataFrame) -> list[date]:
-        """Insert rows, or replace those with the same key. Returns the days that were rewritten.
+    ``merge``, ``upsert`` and ``accumulate`` rewrite only the periods that their rows fall into, and
+    return those. They read the rows more than once, so pass cached or stored ones.
+    """
 
-        The rows must be unique by key. They are read more than once, so pass cached or stored ones.
-        """
-        days = self.days_of(rows)
-        if days:
-            kept = self.read_days(days).join(rows.select(*self.key), list(self.key), "left_anti")
-            self.replace_days(kept.unionByName(rows.select(*self.schema)))
-        return days
+    key: tuple[str, ...]
 
-    def accumulate(self, rows: DataFrame, delivery: str, merge: Sequence[Column]) -> list[date]:
-        """Combine rows with the stored ones of their key by the ``merge`` aggregates.
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Make these rows the whole contents of each period that they fall into."""
+        self._write_sorted(rows, self.key)
 
-        The table needs a ``delivery`` column. It marks the rows that the latest delivery went
-        into, so repeating that delivery adds nothing. Returns the days that were rewritten.
+    def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> None:
+        """Put these rows in the place of those in ``[start, end)``. A period is never emptied."""
+        kept = self._read_overlapping(start, end).where(~during(self._instant, start, end))
+        self.replace_periods(kept.unionByName(rows.select(*self.schema)))
+
+    def merge(self, rows: DataFrame, with_stored: Transform) -> list[datetime]:
+        """Replace the periods of these rows by what ``with_stored`` makes of their stored rows."""
+        if not self.stored_periods():
+            self.replace_periods(with_stored(no_rows(self.spark, self.schema)))
+            return self.stored_periods()
+        periods = self.periods_of(rows)
+        if periods:
+            self.replace_periods(with_stored(self.read_periods(periods)))
+        return periods
+
+    def upsert(self, rows: DataFrame) -> list[datetime]:
+        """Insert rows, or replace those with the same key. The rows must be unique by key."""
+
+        def with_stored(stored: DataFrame) -> DataFrame:
+            kept = stored.join(rows.select(*self.key), list(self.key), "left_anti")
+            return kept.unionByName(rows.select(*self.schema))
+
+        return self.merge(rows, with_stored)
+
+    def accumulate(self, rows: DataFrame, delivery: str, combine: Transform) -> list[datetime]:
+        """Add rows to running totals: ``combine`` reduces the stored and new rows together.
+
+        The table needs a ``delivery`` column. It marks the periods that the latest delivery went
+        into, so repeating that delivery adds nothing.
         """
-        days = self.days_of(rows)
-        if days:
-            stored, is_latest = self.read_days(days), F.col("delivery") == delivery
-            fresh = rows.join(stored.where(is_latest), list(self.key), "left_anti")
-            together = stored.unionByName(fresh.withColumn("delivery", F.lit(delivery)))
-            mark = F.when(F.bool_or(is_latest), delivery).alias("delivery")
-            self.replace_days(together.groupBy(*self.key).agg(*merge, mark))
-        return days
+
+        def with_stored(stored: DataFrame) -> DataFrame:
+            done = self.periods_of(stored.where(F.col("delivery") == delivery))
+            together = stored.drop("delivery").unionByName(rows.where(~self.is_in(done)))
+            return combine(together).withColumn("delivery", F.lit(delivery))
+
+        return self.merge(rows, with_stored)

@@ -1,7 +1,10 @@
 """Private folders for a run, inside the shared folder named by ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.match(r"local\b", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
     return context.getCheckpointDir()
@@ -30,28 +33,48 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.root = f"{shared_folder(spark)}/tickflow/{purpose}-{uuid.uuid4().hex}"
-        files.make_folder(spark, self.root)
 
     def path(self, name: str) -> str:
         """A location inside the workspace."""
         return f"{self.root}/{name}"
 
+    def write(self, rows: DataFrame, name: str = "rows") -> DataFrame:
+        """Write rows under a new name and read them back.
+
+        This cuts the lineage in a way that survives the loss of executors, and gives the planner
+        the true size of the rows for its choice of join.
+        """
+        rows.write.parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def remove(self, path: str) -> None:
-        """Remove a folder that was made inside this workspace; refuse any other."""
-        inside = path.removeprefix(f"{self.root}/")
-        if inside == path or ".." in inside.split("/"):
+        """Remove this workspace or a folder that was made inside it; refuse any other."""
+        inside = f"{path}/".removeprefix(f"{self.root}/")
+        if inside == f"{path}/" or ".." in inside.split("/"):
             raise PermissionError(f"{path} was not made by this run")
         system, location = files.locate(self.spark, path)
         system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """The rows, written to a workspace of their own. It stays, since results are read from it."""
+    return Workspace(rows.sparkSession, purpose).write(rows)
 
-    This cuts the lineage in a way that survives the loss of executors, and gives the planner the
-    true size of the rows for its choice of join.
-    """
-    spark = rows.sparkSession
-    path = Workspace(spark, purpose).path("rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """The rows, written to a workspace that is removed at the end of the block."""
+    workspace = Workspace(rows.sparkSession, purpose)
+    try:
+        yield workspace.write(rows)
+    finally:
+        workspace.remove(workspace.root)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached until the end of the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

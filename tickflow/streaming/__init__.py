@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Every ``start_*`` function takes its sources, its outputs, a checkpoint location and a trigger,
-and returns the running queries. A trigger of ``None`` works off the backlog and then stops.
+and returns the running queries. The trigger ``BACKLOG`` works off what is there and then stops.
 Starting a job again with the same checkpoint resumes it.
 """

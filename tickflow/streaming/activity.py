@@ -10,7 +10,7 @@ from tickflow.functions.clock import HOUR, SECOND, floor_time, interval
 from tickflow.operators.candles import TURNOVER, summed_turnover, turnover_measures
 from tickflow.operators.sketches import message_lags
 from tickflow.operators.trades import decode_messages, trades_in
-from tickflow.series.runs import join_across_days, sessions_by_day
+from tickflow.series.runs import Sessions
 from tickflow.storage.store import Store
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
 
@@ -24,22 +24,20 @@ def start_burst_job(
     """Cut each symbol's trades into bursts, for ``read_bursts``.
 
     A session window would send all trades of a symbol to one task. Instead they are summed into
-    slots as long as the gap, which no burst can end inside, and the slots of each changed day are
-    chained. A trade may come any time later and still join two bursts.
+    slots as long as the gap, which no burst can end inside, and the slots are merged into the
+    stored bursts of their period. A trade may come any time later and still join two bursts.
     """
-    slots = store.trade_slots
 
     def sum_by_slot(trades: DataFrame) -> DataFrame:
-        return trades.groupBy("symbol", floor_time("event_ts", QUIET_GAP).alias("slot")).agg(
+        slots = trades.groupBy("symbol", floor_time("event_ts", QUIET_GAP).alias("slot")).agg(
             F.min("event_ts").alias("first_at"),
             F.max("event_ts").alias("last_at"),
             *turnover_measures(),
         )
+        return slots.drop("slot")
 
-    def deliver(batch: DataFrame, name: str) -> None:
-        bounds = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-        days = slots.accumulate(batch, name, bounds + summed_turnover())
-        store.bursts.replace_days(sessions_by_day(slots.read_days(days), QUIET_GAP, TURNOVER))
+    def deliver(slots: DataFrame, name: str) -> None:
+        store.bursts.accumulate(slots, name, _bursts(store).within_periods)
 
     trades = trades_in(messages).select("symbol", "event_ts", "price", "quantity")
     return [start_stream(trades, deliver, checkpoint, trigger, prepare=sum_by_slot)]
@@ -47,10 +45,14 @@ def start_burst_job(
 
 def read_bursts(store: Store) -> DataFrame:
     """All bursts so far, including those that may still go on."""
-    bursts = join_across_days(store.bursts.read(), QUIET_GAP, TURNOVER)
+    bursts = _bursts(store).across_periods(store.bursts.read())
     return bursts.withColumnsRenamed({"first_at": "first_trade_at", "last_at": "last_trade_at"})
 
 
+def _bursts(store: Store) -> Sessions:
+    return Sessions(QUIET_GAP, store.period, TURNOVER)
+
+
 def start_lag_monitor(
     messages: DataFrame,
     store: Store,

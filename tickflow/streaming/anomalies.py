@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.clock import DAY, EPOCH, shift
-from tickflow.operators.anomalies import HISTORY, THRESHOLD, detection_time, volume_anomalies
+from tickflow.functions.clock import EPOCH, MINUTE
+from tickflow.operators.anomalies import HISTORY, THRESHOLD, volume_anomalies
 from tickflow.operators.candles import newest_revisions
 from tickflow.schemas import ANOMALY, VOLUME_VERSION
 from tickflow.storage.store import Store
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
 
+# How long after its start a candle can still change an anomaly.
+_REACH = HISTORY + MINUTE
+
 
 def start_anomaly_job(
     candles: DataFrame,
@@ -45,21 +48,18 @@ def seed_anomalies(store: Store, candles: DataFrame, threshold: float = THRESHOL
 
 
 def revise_anomalies(store: Store, versions: DataFrame, threshold: float = THRESHOLD) -> None:
-    """Remember these candles, then score again the days whose anomalies they can affect.
+    """Remember these candles, then score again the periods whose anomalies they can affect.
 
     An anomaly that no longer holds stays in the table as ``withdrawn``, so that whoever acted on it
     can find out.
     """
     history, table = store.volume_history, store.anomalies
-    known = history.read_days(history.days_of(versions))
-    history.replace_days(newest_revisions(known.unionByName(versions)))
-
-    reach = F.array(detection_time(), shift(detection_time(), HISTORY))
-    days = table.days_of(versions.select(F.explode(reach).alias("detected_at")))
-    context = history.read_days({*days, *(day - DAY for day in days)})
-    holding = volume_anomalies(context, threshold).where(table.day.isin(days))
-    every = table.read_days(days).select(*table.key).join(holding, list(table.key), "full")
-    table.replace_days(every.withColumn("withdrawn", F.col("anomaly_score").isNull()))
+    changed = history.merge(versions, lambda known: newest_revisions(known.unionByName(versions)))
+    affected = table.around(changed, after=_REACH)
+    context = history.read_periods(history.around(affected, before=_REACH))
+    holding = volume_anomalies(context, threshold).where(table.is_in(affected))
+    every = table.read_periods(affected).select(*table.key).join(holding, list(table.key), "full")
+    table.replace_periods(every.withColumn("withdrawn", F.col("anomaly_score").isNull()))
 
 
 def read_anomalies(store: Store) -> DataFrame:

@@ -18,14 +18,14 @@ from tickflow.operators.candles import (
 )
 from tickflow.operators.rollups import ROLLUP_WIDTH, roll_up, rollup_measures
 from tickflow.operators.snapshots import merge_snapshot
-from tickflow.operators.trades import decode_messages, rejected, trades_in
+from tickflow.operators.trades import invalid_messages, trades_in
 from tickflow.session import STATE_ON_DISK
 from tickflow.sources.topics import Topic
 from tickflow.storage.database import CandleDatabase
 from tickflow.storage.store import Store
 from tickflow.storage.tables import AppendTable, KeyedTable, ReplaceableTable
 from tickflow.streaming.ingest import start_trade_ingest
-from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream, wait_for
+from tickflow.streaming.runner import BACKLOG, DEFAULT_TRIGGER, Trigger, start_stream, wait_for
 
 # A window stays open until a trade this much later than its end has been seen.
 WATERMARK_DELAY = 10 * SECOND
@@ -54,9 +54,9 @@ class CandleOutputs:
         side_by_side(self.table.spark, *actions)
 
     def _store(self, candles: DataFrame) -> None:
-        days = self.table.upsert(candles)
+        changed = self.table.upsert(candles)
         if self.rollup:
-            self.rollup.replace_days(roll_up(self.table.read_days(days)))
+            self.rollup.replace_periods(roll_up(self.table.read_periods(changed)))
 
 
 def update_snapshot(snapshot: ReplaceableTable, updates: DataFrame) -> None:
@@ -95,7 +95,7 @@ def start_candle_job(
         )
     ]
     if outputs.quarantine:
-        invalid = rejected(decode_messages(messages))
+        invalid = invalid_messages(messages)
         queries.append(
             start_stream(invalid, outputs.quarantine.append, f"{checkpoint}/quarantine", trigger)
         )
@@ -160,7 +160,7 @@ def start_frame_chain(
     starts, so that the candle job sees all of it at once and drops nothing as late.
     """
     ingest = start_trade_ingest(frames, topic, store, f"{checkpoint}/ingest", trigger)
-    if trigger is None:
+    if trigger is BACKLOG:
         wait_for(ingest)
     outputs = CandleOutputs(store.candles, rollup=store.rollup, quarantine=store.bad_messages)
     return ingest + start_candle_job(topic.stream(), outputs, checkpoint, trigger)

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.clock import DAY
-from tickflow.operators.anomalies import volume_scores
+from tickflow.functions.clock import MINUTE
+from tickflow.operators.anomalies import HISTORY, volume_scores
 from tickflow.operators.candles import build_candles
 from tickflow.operators.indicators import RSI_PERIOD, with_rsi
+from tickflow.schemas import CANDLE_KEY, INDICATOR_INPUT
 from tickflow.storage.store import Store
-from tickflow.storage.tables import KeyedTable
+from tickflow.storage.workspace import cached
 from tickflow.streaming.candles import WATERMARK_DELAY, watermarked_trades
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
 
-_INPUTS = ["symbol", "window_start", "close_price", "volume", "vwap"]
+# A candle's indicators depend on at most this many earlier candles. Twice as many are kept at hand
+# for each symbol, which leaves room for the newest ones to be revised.
+_REACH = max(RSI_PERIOD, HISTORY // MINUTE)
+_KEPT = 2 * _REACH
 
 # Volumes are sums of doubles, so a spread below this share of their mean is rounding noise.
 _NOISE = 1e-9
@@ -29,40 +33,41 @@ def start_indicator_job(
     delay: timedelta = WATERMARK_DELAY,
 ) -> list[StreamingQuery]:
     """Keep the indicator table up to date with the trade stream."""
-    candles = build_candles(watermarked_trades(messages, delay)).select(_INPUTS)
+    candles = build_candles(watermarked_trades(messages, delay)).select(*INDICATOR_INPUT)
 
     def deliver(batch: DataFrame, _: str) -> None:
-        revise_indicators(store.indicators, batch)
+        revise_indicators(store, batch)
 
     return [start_stream(candles, deliver, checkpoint, trigger, "update")]
 
 
-def revise_indicators(table: KeyedTable, candles: DataFrame) -> None:
-    """Upsert changed candles, and recompute each symbol's rows from its earliest change on."""
-    first_day = table.days_of(candles)[0]
-    stored_days = table.stored_days()
+def revise_indicators(store: Store, candles: DataFrame) -> None:
+    """Upsert changed candles, and recompute each symbol's rows from its earliest change on.
+
+    The earlier candles come from a small table of each symbol's newest, however long it has been
+    silent. Only a change that reaches back beyond those makes the job read the indicator table.
+    """
     changes = candles.groupBy("symbol").agg(F.min("window_start").alias("changed_from"))
     is_affected = F.col("window_start") >= F.col("changed_from")
 
-    recent = table.read_days(day for day in stored_days if day >= first_day - DAY)
-    unrevised = recent.select(_INPUTS).join(candles, list(table.key), "left_anti")
-    series = unrevised.unionByName(candles.select(_INPUTS)).join(changes, "symbol")
-
-    older_days = [day for day in stored_days if day < first_day - DAY]
-    if older_days:
-        # Only a new symbol, or one that was silent for days, has to look further back.
-        counts = series.groupBy(*changes.columns).agg(F.count_if(~is_affected).alias("earlier"))
-        short = counts.where(F.col("earlier") < RSI_PERIOD).drop("earlier")
-        if not short.isEmpty():
-            older = table.read_days(older_days).select(_INPUTS)
-            series = series.unionByName(_newest(older, RSI_PERIOD).join(short, "symbol"))
+    def revised(known: DataFrame) -> DataFrame:
+        return known.join(candles, list(CANDLE_KEY), "left_anti").unionByName(candles)
 
-    rewritten = recent.where(table.day >= F.lit(first_day)).join(changes, "symbol", "left")
-    unaffected = rewritten.where(~is_affected.eqNullSafe(True)).select(*table.schema)
-    table.replace_days(unaffected.union(_score(series).where(is_affected).select(*table.schema)))
+    at_hand = store.indicator_history.read()
+    too_deep = (
+        at_hand.join(changes, "symbol")
+        .groupBy("symbol")
+        .agg(F.count("*").alias("kept"), F.count_if(~is_affected).alias("earlier"))
+        .where((F.col("kept") == _KEPT) & (F.col("earlier") < _REACH))
+    )
+    known = at_hand if too_deep.isEmpty() else store.indicators.read().select(*INDICATOR_INPUT)
+    with cached(_score(revised(known).join(changes, "symbol")).where(is_affected)) as scored:
+        store.indicators.upsert(scored)
+    store.indicator_history.replace(_newest(revised(at_hand), _KEPT))
 
 
 def _newest(rows: DataFrame, count: int) -> DataFrame:
+    """Spark keeps only each task's newest rows of a symbol before the shuffle."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("window_start")))
     return rows.withColumn("age", age).where(F.col("age") <= count).drop("age")
 

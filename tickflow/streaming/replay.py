@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tickflow.series.extent import instalments
 from tickflow.sources.topics import Topic
 from tickflow.streaming.candles import CandleOutputs, start_candle_job
-from tickflow.streaming.runner import DEFAULT_TRIGGER, stop_all, wait_for
+from tickflow.streaming.runner import BACKLOG, DEFAULT_TRIGGER, stop_all, wait_for
 
 
 def replay_with_restarts(
@@ -20,7 +20,7 @@ def replay_with_restarts(
     """Publish an instalment, run the job from its checkpoint until it has caught up, and repeat."""
     for name, messages in instalments(archive, "msg_time", runs).items():
         topic.publish(messages, name)
-        wait_for(start_candle_job(topic.stream(), outputs, checkpoint, trigger=None))
+        wait_for(start_candle_job(topic.stream(), outputs, checkpoint, BACKLOG))
 
 
 def replay_live(

@@ -1,5 +1,6 @@
 """Starting streams whose batches go to several outputs, and waiting for them."""
 
+import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
@@ -9,15 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.clock import SECOND, interval
 from tickflow.schemas import no_rows
-from tickflow.session import unless_set
+from tickflow.session import SHARED_CLASSES, unless_set
 from tickflow.storage import files
+from tickflow.storage.workspace import cached
 
-# How often a stream writes, or None to work off the backlog and stop.
+log = logging.getLogger(__name__)
+
+# How often a stream writes, or BACKLOG to work off everything that is there and then stop.
 Trigger = timedelta | None
+BACKLOG: Trigger = None
 DEFAULT_TRIGGER = 30 * SECOND
 
 _QUERY_ID = "sql.streaming.queryId"
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.25
 
 # On a mounted file system Hadoop's default way of renaming starts a process for every file.
 _MOUNTED_CHECKPOINTS = {
@@ -47,19 +52,19 @@ def start_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"{spark.sparkContext.getLocalProperty(_QUERY_ID)}-{batch_id:09d}"
+        started = time.monotonic()
         # A stream's own session has adaptive execution switched off. The union moves the batch
         # back to the caller's, where joins and writes adapt to its size and skew.
-        prepared = prepare(no_rows(spark, dict(batch.dtypes)).union(batch)).persist()
-        try:
-            if prepared.count():
+        with cached(prepare(no_rows(spark, dict(batch.dtypes)).union(batch))) as prepared:
+            if size := prepared.count():
                 deliver(prepared, name)
-        finally:
-            prepared.unpersist()
+        seconds = time.monotonic() - started
+        log.info("%s: batch %d, %d rows in %.1f s", checkpoint, batch_id, size, seconds)
 
-    timing = {"availableNow": True} if trigger is None else {"processingTime": interval(trigger)}
+    timing = {"availableNow": True} if trigger is BACKLOG else {"processingTime": interval(trigger)}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**timing)
-    tuning = _MOUNTED_CHECKPOINTS if files.is_mounted(spark, checkpoint) else {}
-    with unless_set(spark, tuning | dict(settings or {})):
+    renaming = _MOUNTED_CHECKPOINTS if files.is_mounted(spark, checkpoint) else {}
+    with unless_set(spark, SHARED_CLASSES | renaming | dict(settings or {})):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -68,10 +73,7 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     try:
         running = list(queries)
         while running:
-            time.sleep(_POLL_SECONDS)
-            for ended in [query for query in running if not query.isActive]:
-                ended.awaitTermination()
-                running.remove(ended)
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         stop_all(queries)
 

@@ -11,7 +11,7 @@ from tickflow.functions.json_records import to_messages
 from tickflow.operators.snapshots import TIME_TO_LIVE, current_outages, feed_pushes, past_outages
 from tickflow.schemas import PUSH
 from tickflow.series.extent import newest_time
-from tickflow.series.runs import sessions_by_day
+from tickflow.series.runs import Sessions
 from tickflow.sources.topics import Topic
 from tickflow.storage.store import Store
 from tickflow.streaming.candles import update_snapshot
@@ -57,11 +57,11 @@ def start_outage_monitor(
     Spans only ever merge, so writes may arrive in any order and any number of times.
     """
     spans, last_writes = store.live_spans, store.last_writes
+    kept_alive = Sessions(TIME_TO_LIVE, store.period)
 
     def extend_spans(writes: DataFrame) -> None:
-        known = spans.read_days(spans.days_of(writes))
-        together = known.unionByName(writes.where(F.col("symbol").isNotNull()))
-        spans.replace_days(sessions_by_day(together, TIME_TO_LIVE))
+        named = writes.where(F.col("symbol").isNotNull())
+        spans.merge(named, lambda known: kept_alive.within_periods(known.unionByName(named)))
 
     def note_last_writes(writes: DataFrame) -> None:
         together = last_writes.read().unionByName(writes.drop("first_at"))

@@ -1,25 +1,31 @@
 """Jobs on the stream of forum posts.
 
 Posts are read again hours or days later, so no watermark would be safe. These jobs remember what
-they have seen in tables partitioned by day, and rebuild only the days that a batch touches.
+they have seen in tables partitioned by time, and rebuild only the periods that a batch touches.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.concurrency import side_by_side
-from tickflow.functions.clock import DAY, MINUTE, floor_time
+from tickflow.functions.clock import MINUTE, floor_time
 from tickflow.operators.candles import TURNOVER, summed_turnover, turnover_measures
-from tickflow.operators.social import minute_mentions, moving_mention_counts, trading_after_posts
+from tickflow.operators.social import (
+    MENTION_WINDOW,
+    REACTION_MINUTES,
+    minute_mentions,
+    moving_mention_counts,
+    trading_after_posts,
+)
 from tickflow.operators.tagging import Tagger
 from tickflow.operators.trades import valid_trades
 from tickflow.storage.store import Store
+from tickflow.storage.workspace import cached
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
 
 _READING = ("post_id", "created_utc", "title", "selftext")
+_REACTION = REACTION_MINUTES * MINUTE
 
 
 def start_mention_counts(
@@ -36,10 +42,9 @@ def start_mention_counts(
         return minute_mentions(tagger.tag(batch))
 
     def deliver(mentions: DataFrame, _: str) -> None:
-        # A window may start the day before its posts.
-        days = _with_neighbours(store.mentions.upsert(mentions), -1)
-        counts = moving_mention_counts(store.mentions.read_days(_with_neighbours(days, 1)))
-        table.replace_days(counts.where(table.day.isin(days)))
+        affected = table.around(store.mentions.upsert(mentions), before=MENTION_WINDOW)
+        covered = store.mentions.read_periods(table.around(affected, after=MENTION_WINDOW))
+        table.replace_periods(moving_mention_counts(covered).where(table.is_in(affected)))
 
     return [start_stream(posts.select(*_READING), deliver, checkpoint, trigger, prepare=tag)]
 
@@ -70,23 +75,20 @@ def start_post_trade_join(
 
     def deliver(batch: DataFrame, name: str) -> None:
         is_post = F.col("post").isNotNull()
-        mentions = minute_mentions(tagger.tag(batch.where(is_post).select("post.*"))).persist()
         turnover = batch.where(~is_post).select("symbol", "minute", *TURNOVER)
-        try:
+        with cached(minute_mentions(tagger.tag(batch.where(is_post).select("post.*")))) as mentions:
             posted, traded = side_by_side(
                 store.spark,
                 lambda: store.watched_mentions.upsert(mentions),
-                lambda: store.turnover.accumulate(turnover, name, summed_turnover()),
+                lambda: store.turnover.accumulate(turnover, name, _sum_by_minute),
             )
-        finally:
-            mentions.unpersist()
-        # Trades just after midnight follow posts of the day before.
-        days = sorted({*posted, *_with_neighbours(traded, -1)})
-        following = store.turnover.read_days(_with_neighbours(days, 1))
-        table.replace_days(trading_after_posts(store.watched_mentions.read_days(days), following))
+        affected = {*posted, *table.around(traded, before=_REACTION)}
+        watched = store.watched_mentions.read_periods(affected)
+        following = store.turnover.read_periods(table.around(affected, after=_REACTION))
+        table.replace_periods(trading_after_posts(watched, following))
 
     return [start_stream(both, deliver, checkpoint, trigger, prepare=condense)]
 
 
-def _with_neighbours(days: list[date], direction: int) -> list[date]:
-    return sorted({*days, *(day + direction * DAY for day in days)})
+def _sum_by_minute(turnover: DataFrame) -> DataFrame:
+    return turnover.groupBy("symbol", "minute").agg(*summed_turnover())
