@@ -31,8 +31,8 @@ def predict_directions(
 ) -> DataFrame:
     """Train on the first four fifths of the time, and give each later candle its chance of a rise.
 
-    ``rose`` is what then happened, null without a candle exactly five minutes on. The model is saved
-    under a new ``folder``, with its accuracy beside that of always guessing the commoner outcome.
+    ``rose`` is what then happened, null without a candle exactly five minutes on. The model is
+    saved under a new ``folder``, with its accuracy beside that of guessing the commoner outcome.
     """
     features = direction_features(candles, metadata, Tagger(markets).tag(posts))
     examples = materialize(features, "direction-examples").withColumns(
@@ -40,7 +40,7 @@ def predict_directions(
     )
     cutoff = training_cutoff(examples, "window_start")
     # An outcome that lies beyond the cutoff would leak the held-out period into training.
-    training = examples.where((shift("window_start", HORIZON) <= cutoff) & F.col("rose").isNotNull())
+    training = examples.where(shift("window_start", HORIZON) <= cutoff).dropna(subset="rose")
     held_out = examples.where(F.col("window_start") > cutoff)
     if training.isEmpty():
         return _report(held_out, F.lit(0.5))

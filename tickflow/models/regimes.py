@@ -37,7 +37,7 @@ def hourly_features(candles: DataFrame) -> DataFrame:
 
 
 def cluster_regimes(candles: DataFrame, folder: str) -> DataFrame:
-    """Fit the regimes, save their scaling and centres under a new ``folder``, and label each hour."""
+    """Fit the regimes, save scaling and centres under a new ``folder``, and label each hour."""
     hours = materialize(hourly_features(candles), "regime-hours")
     means, deviations = hours.agg(
         F.array(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in _FEATURES)),
@@ -87,7 +87,8 @@ def _fit_centres(points: DataFrame) -> list[Point]:
             break
         moved = _moved_centres(clusters)
         following = _summarize(points, moved, centres)
-        changed, total = (sum(row[name] for row in following.values()) for name in ("changed", "size"))
+        changed = sum(row["changed"] for row in following.values())
+        total = sum(row["size"] for row in following.values())
         if changed <= _SETTLED * total and len(following) == len(clusters):
             break
         centres, clusters = moved, following

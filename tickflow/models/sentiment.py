@@ -49,7 +49,7 @@ def classify_posts(posts: DataFrame, labels: DataFrame, folder: str) -> DataFram
 
 
 def post_terms() -> Column:
-    """The ``terms`` that the saved model reads: distinct words and pairs, those of the title marked."""
+    """The ``terms`` that the saved model reads: distinct words and pairs, the title's marked."""
 
     def terms(text: Column) -> Column:
         words = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)

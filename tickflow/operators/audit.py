@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import (
@@ -16,42 +18,117 @@ from tickflow.functions.clock import (
     micros,
     shift,
 )
-from tickflow.functions.numbers import or_zero
+from tickflow.functions.numbers import ColumnOrName, finite, or_zero
 from tickflow.operators.candles import turnover_measures
-from tickflow.schemas import CANDLE_KEY
+from tickflow.operators.rollups import roll_up
+from tickflow.operators.trades import REJECT_REASON, rejected
+from tickflow.schemas import CANDLE_KEY, ROLLUP
 from tickflow.series import ranks
+from tickflow.series.bitmaps import gaps
 from tickflow.series.blocks import running
 
-# Two sums of the same volumes may differ by this share, depending on the order of adding.
-_VOLUME_TOLERANCE = 1e-9
+# Two sums of the same numbers may differ by this share, depending on the order of adding.
+_SUM_TOLERANCE = 1e-9
 
 
-def missing_trade_ids(trades: DataFrame) -> DataFrame:
-    """The ranges of ids absent between each symbol's least and greatest, and the times around them.
+def id_gaps(trades: DataFrame) -> DataFrame:
+    """The ids ``lower`` and ``upper`` on either side of each range that a symbol is missing."""
+    return gaps(trades.select("symbol", "trade_id").dropna(), "symbol", "trade_id")
 
-    Ids are cut into blocks by their leading bits, twice over, so a task sorts 65,536 at a time.
+
+def missing_trade_ids(found: DataFrame, trades: DataFrame) -> DataFrame:
+    """The ranges of ids inside ``id_gaps``, with the times of the trades around them."""
+    trade_id, lower, upper = F.col("trade_id"), F.col("lower"), F.col("upper")
+    time = from_millis("trade_time")
+    return (
+        found.withColumn("trade_id", F.explode(F.array(lower, upper)))
+        .join(trades, ["symbol", "trade_id"])
+        .groupBy(
+            "symbol",
+            (lower + 1).alias("first_missing_id"),
+            (upper - 1).alias("last_missing_id"),
+            F.try_subtract(upper - 1, lower).alias("missing_count"),
+        )
+        .agg(
+            F.max(F.when(trade_id == lower, time)).alias("time_before"),
+            F.min(F.when(trade_id == upper, time)).alias("time_after"),
+        )
+    )
+
+
+def repeated_trades(trades: DataFrame) -> DataFrame:
+    """Each symbol and id that was delivered more than once, and whether its deliveries disagree.
+
+    A plain retry is harmless once it is removed. A ``conflicting`` one needs a look at the source.
     """
-    seen = (
-        trades.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
+    values = ("trade_time", "price", "quantity")
+    differs = [
+        (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in values
+    ]
+    return (
+        trades.dropna(subset=["symbol", "trade_id"])
         .groupBy("symbol", "trade_id")
-        .agg(F.min("trade_time").alias("earliest"), F.max("trade_time").alias("latest"))
-    )
-    followed = running(
-        seen,
-        ["symbol"],
-        "trade_id",
-        [F.shiftright("trade_id", 16), F.shiftright("trade_id", 32)],
-        {"previous": (F.max, F.struct("trade_id", "earliest", "latest"))},
-        include_current=False,
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.try_subtract(F.max("ingestion_time"), F.min("ingestion_time")).alias("spread_ms"),
+            reduce(or_, differs).eqNullSafe(True).alias("conflicting"),
+        )
+        .where(F.col("deliveries") > 1)
     )
-    upper, lower = F.col("trade_id"), F.col("previous.trade_id")
-    return followed.where(upper > lower + 1).select(
-        "symbol",
-        (lower + 1).alias("first_missing_id"),
-        (upper - 1).alias("last_missing_id"),
-        F.try_subtract(upper - 1, lower).alias("missing_count"),
-        from_millis("previous.latest").alias("time_before"),
-        from_millis("earliest").alias("time_after"),
+
+
+def hourly_rejections(feed: str, checked: DataFrame, time: ColumnOrName) -> DataFrame:
+    """How many rows of a feed were refused by hour and reason, and their share of the hour."""
+    hour_start = floor_time(time, HOUR).alias("hour_start")
+    counts = checked.groupBy(hour_start, REJECT_REASON).agg(F.count("*").alias("rejected_rows"))
+    total = F.sum("rejected_rows").over(Window.partitionBy("hour_start"))
+    return rejected(counts.withColumn("checked_rows", total)).select(
+        F.lit(feed).alias("feed"),
+        "*",
+        (F.col("rejected_rows") / F.col("checked_rows")).alias("rejected_share"),
+    )
+
+
+def partition_loads(messages: DataFrame) -> DataFrame:
+    """Each topic partition's messages and keys, and the share of its busiest key.
+
+    One consumer reads all messages of a key, so that share limits what more partitions can gain.
+    """
+    per_key = messages.groupBy("msg_partition", "msg_key").agg(F.count("*").alias("messages"))
+    busiest = F.min(F.struct((-F.col("messages")).alias("fewer"), "msg_key"))
+    return per_key.groupBy("msg_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.count("msg_key").alias("distinct_keys"),
+        busiest["msg_key"].alias("busiest_key"),
+        (F.max("messages") / F.sum("messages")).alias("busiest_share"),
+    )
+
+
+def outdated_bars(rollup: DataFrame, candles: DataFrame) -> DataFrame:
+    """The buckets that the rollup is ``missing``, or in which it is ``stale`` against the candles.
+
+    The refresh policy never returns to old buckets, so late corrections of candles end up here.
+    """
+    key = ["bucket", "symbol"]
+    values = [name for name in ROLLUP if name not in key]
+    stored = rollup.select(*key, F.struct(*values).alias("stored"))
+
+    def agrees(name: str) -> Column:
+        old, new = F.col("stored")[name], F.col(name)
+        close = F.abs(old - finite(new)) <= _SUM_TOLERANCE * F.abs(new)
+        return old.eqNullSafe(new) | close.eqNullSafe(True)
+
+    status = F.when(F.col("stored").isNull(), "missing").when(
+        ~reduce(and_, map(agrees, values)), "stale"
+    )
+    compared = roll_up(candles).join(stored, key, "left")
+    return compared.where(status.isNotNull()).select(
+        *key,
+        status.alias("status"),
+        F.col("stored.trades").alias("stored_trades"),
+        "trades",
+        F.col("stored.volume").alias("stored_volume"),
+        "volume",
     )
 
 
@@ -162,7 +239,7 @@ def compare_with_trades(candles: DataFrame, trades: DataFrame) -> DataFrame:
         F.lit(True).alias("is_stored"),
     )
     agrees = (F.col("trade_count") == F.col("stored_count")) & (
-        F.abs(F.col("volume") - F.col("stored_volume")) <= _VOLUME_TOLERANCE * F.col("volume")
+        F.abs(F.col("volume") - F.col("stored_volume")) <= _SUM_TOLERANCE * F.col("volume")
     )
     status = (
         F.when(F.col("is_stored").isNull(), "missing_candle")

@@ -10,7 +10,7 @@ from tickflow.functions.clock import DAY, HOUR, MINUTE, WEEK, floor_time, interv
 from tickflow.functions.json_records import COMPACT, to_messages
 from tickflow.functions.numbers import finite
 from tickflow.operators.trades import notional
-from tickflow.schemas import CANDLE, CANDLE_KEY
+from tickflow.schemas import CANDLE, CANDLE_KEY, ddl
 
 # The chart intervals by the names that callers use.
 BAR_INTERVALS = {
@@ -150,6 +150,12 @@ def newest_revisions(updates: DataFrame) -> DataFrame:
     )
 
 
+def with_revisions(candles: DataFrame, updates: DataFrame) -> DataFrame:
+    """The candles as they will be once the updates have been merged in."""
+    revisions = newest_revisions(updates).select(*CANDLE)
+    return revisions.unionByName(candles.join(revisions, list(CANDLE_KEY), "left_anti"))
+
+
 def with_finite_values(candles: DataFrame) -> DataFrame:
     """Candles with null for NaN and the infinities, which JSON and SQL tables cannot hold."""
     numbers = [name for name, kind in CANDLE.items() if kind == "double"]
@@ -159,3 +165,10 @@ def with_finite_values(candles: DataFrame) -> DataFrame:
 def candle_messages(candles: DataFrame) -> DataFrame:
     """Candles as JSON messages keyed by symbol, without their null and non-finite values."""
     return to_messages(with_finite_values(candles), CANDLE, COMPACT)
+
+
+def updates_in(messages: DataFrame) -> DataFrame:
+    """The candles in a batch or stream of ``candle_messages``, as written when published."""
+    candle = F.inline(F.array(F.from_json("msg_value", ddl(CANDLE))))
+    updates = messages.select(F.col("msg_time").alias("written_at"), candle)
+    return updates.where(F.col("window_start").isNotNull())

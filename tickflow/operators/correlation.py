@@ -47,7 +47,7 @@ def closest_peers(returns: DataFrame, count: int = 5, tiling: Tiling = Tiling())
 def correlated_groups(
     symbols: DataFrame, returns: DataFrame, threshold: float = 0.5, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Each symbol's group, named after its least member: all that strong correlations chain it to."""
+    """Each symbol's group: all that strong correlations chain it to, named after the least."""
     links = _over_tiles(
         returns, tiling, lambda tile: _spanning_links(tile, threshold), "node string, root string"
     )
@@ -70,7 +70,8 @@ def _over_tiles(
 
     def measure_slab(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
         low, high, _ = key
-        moments = PairMoments.of(*(_matrix(series[series["group"] == side]) for side in (low, high)))
+        sides = (_matrix(series[series["group"] == side]) for side in (low, high))
+        moments = PairMoments.of(*sides)
         return pd.DataFrame([(low, high, moments.rows, moments.columns, moments.to_bytes())])
 
     def merge_slabs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -188,7 +188,7 @@ def value_bars(
 
 
 def _share_out(placed: DataFrame, bar_value: int) -> DataFrame:
-    """One row per distinct trade and ``bar_number``, with the ``share`` of its copies in that bar."""
+    """One row per distinct trade and ``bar_number``, with that bar's ``share`` of its copies."""
     before, value, copies = F.col("before"), F.col("value"), F.col("copies")
     first = floor_div(before, bar_value)
     last = floor_div(before + (copies - 1) * value, bar_value)

@@ -188,7 +188,7 @@ def price_shifts(closes: DataFrame, size: float = 0.01) -> DataFrame:
     """Events of a two-sided cumulative sum of log returns that resets whenever it reaches ``size``.
 
     The upward sum, floored at zero, is the log distance from the lowest close since the last
-    reset, and the downward sum that from the highest. So events are breaks of the log close's range.
+    reset, and the downward sum that from the highest. So events are breaks of a range.
     """
     levels = closes.withColumn("level", F.log("close_price"))
     breaks = range_breaks(levels, "symbol", "window_start", "level", size)

@@ -104,13 +104,11 @@ def _unchanged(in_order: WindowSpec) -> Column:
 
 
 def enrich_with_metadata(trades: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Each trade with the vendor record that was current when it happened, and that record's age."""
+    """Each trade with the vendor record that was current at its time, and that record's age."""
     records = metadata.select("symbol", "polled_at", "market_cap_rank", "current_price")
     copied = ["symbol", "trade_id", "trade_time", "price"]
-    matched = as_of_join(
-        trades.select(copied), records, "symbol", from_millis("trade_time"), from_millis("polled_at")
-    )
-    return matched.select(
+    times = from_millis("trade_time"), from_millis("polled_at")
+    return as_of_join(trades.select(copied), records, "symbol", *times).select(
         *copied,
         "match.polled_at",
         "match.market_cap_rank",

@@ -96,7 +96,7 @@ class PairMoments:
 
 
 def _careful_moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    """Means, spreads and product of one pair, measured from its first point to avoid cancellation."""
+    """Means, spreads and product of one pair, taken from its first point so no digits cancel."""
     offset_x, offset_y = x - x[0], y - y[0]
     dx, dy = offset_x - offset_x.mean(), offset_y - offset_y.mean()
     return x[0] + offset_x.mean(), y[0] + offset_y.mean(), dx @ dx, dy @ dy, dx @ dy

@@ -16,7 +16,8 @@ DEFAULT_RANGE = HOUR
 ANOMALY_ROWS = 50
 
 
-def _of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
+def of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
+    """The rows of one symbol, or all rows if none is chosen."""
     return rows if symbol is None else rows.where(F.col("symbol") == symbol)
 
 
@@ -26,7 +27,7 @@ def price_panel(
     """The rollup's bars that start in ``[start, end)``, each with its ``direction``."""
     rose = finite("close") >= finite("open")
     return (
-        _of_symbol(rollup, symbol)
+        of_symbol(rollup, symbol)
         .where(during("bucket", start, end))
         .select("symbol", F.col("bucket").alias("time"), "open", "high", "low", "close", "volume")
         .withColumn("direction", F.when(rose, "up").when(~rose, "down"))
@@ -41,7 +42,7 @@ def price_panel_from_candles(
     width: timedelta = ROLLUP_WIDTH,
 ) -> DataFrame:
     """The price panel without a stored rollup. Only the candles of the range are read."""
-    needed = _of_symbol(candles, symbol).where(during("window_start", start, end + width))
+    needed = of_symbol(candles, symbol).where(during("window_start", start, end + width))
     return price_panel(roll_up(needed, width), start, end)
 
 
@@ -49,7 +50,7 @@ def vwap_panel(
     candles: DataFrame, start: datetime, end: datetime, symbol: str | None = None
 ) -> DataFrame:
     """The volume-weighted price of each candle that starts in ``[start, end)``."""
-    shown = _of_symbol(candles, symbol).where(during("window_start", start, end))
+    shown = of_symbol(candles, symbol).where(during("window_start", start, end))
     return shown.select("symbol", F.col("window_start").alias("time"), "vwap")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.clock import MINUTE, floor_time, shift
 from tickflow.functions.numbers import finite, is_non_negative, is_positive, or_zero
 from tickflow.schemas import CANDLE_KEY, CANDLE_PRICES
+from tickflow.series.bitmaps import bits_of, word_of
 
 # A weighted mean may leave the range of its prices by this share through rounding alone.
 _RANGE_TOLERANCE = 1e-9
@@ -18,11 +19,15 @@ _RANGE_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Expectations:
-    """The columns that a table must fill, its key, and what makes one of its rows insane."""
+    """The columns that a table must fill, its key, and what makes one of its rows insane.
+
+    ``counter`` names a part of the key that is counted up, which makes it far cheaper to check.
+    """
 
     required: Sequence[str]
     key: Sequence[str]
     insane: Column
+    counter: str | None = None
 
 
 def trade_expectations() -> Expectations:
@@ -31,6 +36,7 @@ def trade_expectations() -> Expectations:
         required=("trade_time", "symbol", "price", "quantity"),
         key=("symbol", "trade_id"),
         insane=~is_positive("price") | ~is_non_negative("quantity"),
+        counter="trade_id",
     )
 
 
@@ -46,14 +52,17 @@ def candle_expectations() -> Expectations:
 
 def check_table(name: str, rows: DataFrame, expected: Expectations) -> DataFrame:
     """Three report rows, ``not_null``, ``unique_key`` and ``sane_values``, with failure counts."""
-    per_key = rows.groupBy(*expected.key).agg(
+    counter = expected.counter
+    groups = [word_of(part).alias(part) if part == counter else part for part in expected.key]
+    per_group = rows.groupBy(groups).agg(
         F.count("*").alias("rows"),
+        F.bit_count(bits_of(counter or F.lit(0))).alias("keys"),
         F.count_if(_any(map(F.isnull, expected.required))).alias("not_null"),
         F.count_if(expected.insane).alias("sane_values"),
     )
-    surplus = F.when(~_any(map(F.isnull, expected.key)), F.col("rows") - 1)
+    surplus = F.when(~_any(map(F.isnull, expected.key)), F.col("rows") - F.col("keys"))
     failures = {"not_null": "not_null", "unique_key": surplus, "sane_values": "sane_values"}
-    totals = per_key.agg(
+    totals = per_group.agg(
         or_zero(F.sum("rows")).alias("checked_rows"),
         *(or_zero(F.sum(failed)).alias(check) for check, failed in failures.items()),
     )

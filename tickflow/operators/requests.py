@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import HOUR, micros
+from tickflow.functions.numbers import floor_to
 from tickflow.operators.candles import BAR_INTERVALS
-from tickflow.operators.rollups import roll_up_intervals
+from tickflow.operators.rollups import rollup_measures
 from tickflow.operators.snapshots import CANDLE_FIELDS, TIME_TO_LIVE, is_live, snapshot_timeline
-from tickflow.series.joins import range_join, recent_join
+from tickflow.series.joins import clip_ranges, range_join, recent_join
 
 # What the history routes accept, and what they assume for a parameter that is left out.
 CHART_INTERVALS = ("1min", "5min", "15min", "1h", "1d")
@@ -44,52 +45,60 @@ def live_symbols(updates: DataFrame, markets: DataFrame, now: datetime) -> DataF
     )
 
 
-def answer_lookups(requests: DataFrame, markets: DataFrame, updates: DataFrame) -> DataFrame:
-    """The answer to each latest-candle request, from the snapshot as it stood at that moment.
+def lookup_answer(candle: str, refreshed_at: str, now: Column) -> list[Column]:
+    """The ``status`` and candle columns for a row with a ``supported`` flag and a snapshot.
 
-    ``status`` is ``unsupported`` off the allow-list, ``no_data`` once the snapshot has expired,
-    and else ``ok``. Stale candles are never served.
+    The status is ``unsupported`` off the allow-list, ``no_data`` once the snapshot has expired, and
+    else ``ok``. Stale candles are never served.
     """
-    timeline = snapshot_timeline(updates).select("symbol", "refreshed_at", "current")
-    asked = _on_route(requests, "indicators").select("request_id", "symbol", "requested_at")
-    allowed = asked.join(markets.select("symbol", "supported"), "symbol", "left")
-    matched = recent_join(allowed, timeline, "symbol", "requested_at", "refreshed_at", TIME_TO_LIVE)
     status = (
         F.when(~F.col("supported").eqNullSafe(True), "unsupported")
-        .when(is_live("match.refreshed_at", F.col("requested_at")), "ok")
+        .when(is_live(refreshed_at, now), "ok")
         .otherwise("no_data")
     )
-    served = F.when(F.col("status") == "ok", F.col("match.current"))
-    return matched.withColumn("status", status).select(
-        "request_id", "symbol", "status", *(served[name].alias(name) for name in CANDLE_FIELDS)
-    )
+    served = F.when(status == "ok", F.col(candle))
+    return [status.alias("status"), *(served[name].alias(name) for name in CANDLE_FIELDS)]
+
+
+def answer_lookups(requests: DataFrame, markets: DataFrame, updates: DataFrame) -> DataFrame:
+    """The answer to each latest-candle request, from the snapshot as it stood at that moment."""
+    timeline = snapshot_timeline(updates).select("symbol", "refreshed_at", "current")
+    asked = _on_route(requests, "indicators").select("request_id", "symbol", "requested_at")
+    allowed = asked.join(markets.select("symbol", "supported"), "symbol", "left")
+    matched = recent_join(allowed, timeline, "symbol", "requested_at", "refreshed_at", TIME_TO_LIVE)
+    answer = lookup_answer("match.current", "match.refreshed_at", F.col("requested_at"))
+    return matched.select("request_id", "symbol", *answer)
 
 
 def answer_chart_requests(requests: DataFrame, candles: DataFrame) -> DataFrame:
-    """The bars that start within each request's look-back, at the interval it asked for."""
-    chosen = F.coalesce("bar_interval", F.lit(DEFAULT_CHART_INTERVAL)).alias("bar_interval")
-    ranges = (
+    """The bars that start within each request's look-back, at the interval it asked for.
+
+    Each bar is built once, and only at the intervals that someone wants for its symbol.
+    """
+    chosen = F.coalesce("bar_interval", F.lit(DEFAULT_CHART_INTERVAL))
+    widths = (F.when(chosen == name, micros(BAR_INTERVALS[name])) for name in CHART_INTERVALS)
+    asked = (
         _with_lookback_range(_on_route(requests, "ohlcv"), DEFAULT_CHART_HOURS)
-        .select("request_id", "symbol", chosen, "since", "until")
-        .where(F.col("bar_interval").isin(*CHART_INTERVALS))
+        .select("request_id", "symbol", F.coalesce(*widths).alias("width"), "since", "until")
+        .where(F.col("width").isNotNull())
     )
-    slot = F.coalesce(
-        *(
-            F.when(F.col("bar_interval") == name, _BARS_PER_SLOT * micros(BAR_INTERVALS[name]))
-            for name in CHART_INTERVALS
-        )
+    keys, width = ["symbol", "width"], F.col("width")
+    bucket = F.timestamp_micros(floor_to(F.unix_micros("window_start"), width)).alias("bucket")
+    wanted = candles.join(asked.select(keys).distinct(), "symbol")
+    bars = wanted.groupBy(*keys, bucket).agg(*rollup_measures())
+    ranges = clip_ranges(asked, candles, "symbol", "window_start")
+    return range_join(ranges, bars, keys, "bucket", _BARS_PER_SLOT * width).select(
+        "request_id", "bucket", "symbol", "open", "high", "low", "close", "volume"
     )
-    bars = roll_up_intervals(candles, CHART_INTERVALS)
-    answers = range_join(ranges, bars, ["symbol", "bar_interval"], "bucket", slot)
-    return answers.select("request_id", "bucket", "symbol", "open", "high", "low", "close", "volume")
 
 
 def answer_anomaly_requests(requests: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """The anomalies within each request's look-back that reach its minimum score."""
+    """The stored anomalies within each request's look-back that reach its minimum score."""
     min_score = F.coalesce("min_score", F.lit(DEFAULT_MIN_SCORE)).alias("min_score")
-    ranges = _with_lookback_range(_on_route(requests, "anomalies"), DEFAULT_ANOMALY_HOURS).select(
+    asked = _with_lookback_range(_on_route(requests, "anomalies"), DEFAULT_ANOMALY_HOURS).select(
         "request_id", "symbol", min_score, "since", "until"
     )
+    ranges = clip_ranges(asked, anomalies, "symbol", "detected_at")
     answers = range_join(ranges, anomalies, ["symbol"], "detected_at", F.lit(micros(_ANOMALY_SLOT)))
     strong = answers.where(F.col("anomaly_score") >= F.col("min_score"))
     return strong.select("request_id", *anomalies.columns)

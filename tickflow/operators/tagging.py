@@ -19,6 +19,7 @@ from tickflow.schemas import TAGGED_POST
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 _MENTIONS = "array<struct<symbol: string, whole_word: boolean, matched_keywords: int>>"
+_MENTION_FIELDS = {"symbol": pa.string(), "whole_word": pa.bool_(), "matched_keywords": pa.int32()}
 _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
 
@@ -57,10 +58,9 @@ class Tagger:
 
         @F.arrow_udf(_MENTIONS)
         def find_mentions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            fields = {"symbol": pa.string(), "whole_word": pa.bool_(), "matched_keywords": pa.int32()}
             for texts in batches:
                 found = [_mentions(shared.value, text or "") for text in texts.to_pylist()]
-                yield pa.array(found, pa.list_(pa.struct(fields)))
+                yield pa.array(found, pa.list_(pa.struct(_MENTION_FIELDS)))
 
         # Marked so that Spark does not repeat the search for a filter on its result.
         once = find_mentions.asNondeterministic()
@@ -130,15 +130,14 @@ def _mentions(automaton: ahocorasick.Automaton, text: str) -> list[tuple[str, bo
         for symbol in symbols:
             keywords_of[symbol].add(keyword)
     return sorted(
-        (symbol, symbol in standing_alone, len(keywords)) for symbol, keywords in keywords_of.items()
+        (symbol, symbol in standing_alone, len(found)) for symbol, found in keywords_of.items()
     )
 
 
 def post_records(tagged: DataFrame) -> DataFrame:
     """One record per post and mentioned ``symbol``, each listing all of the post's symbols."""
-    records = tagged.withColumns(
-        {"symbols": F.col("mentions.symbol"), "created_utc": F.col("created_utc").try_cast("bigint")}
-    )
+    seconds = F.col("created_utc").try_cast("bigint")
+    records = tagged.withColumns({"symbols": F.col("mentions.symbol"), "created_utc": seconds})
     return records.select(F.explode("symbols").alias("symbol"), *TAGGED_POST)
 
 

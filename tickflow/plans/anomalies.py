@@ -52,8 +52,9 @@ def send_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volume anomaly with the forum posts just before it and the coin's rank at the time."""
     posts = read_dataset(spark, data_dir, "social_posts")
+    anomalies = volume_anomalies(read_dataset(spark, data_dir, "trade_indicators"))
     return explain_anomalies(
-        volume_anomalies(read_dataset(spark, data_dir, "trade_indicators")),
+        materialize(anomalies, "anomalies"),
         current_mentions(posts, read_dataset(spark, data_dir, "markets")),
         read_dataset(spark, data_dir, "market_metadata"),
     )

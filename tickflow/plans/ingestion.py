@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.clock import from_millis
 from tickflow.functions.json_records import from_messages
-from tickflow.operators.trades import REJECT_REASON, decode_messages, first_deliveries, valid_trades
+from tickflow.operators.trades import (
+    REJECT_REASON,
+    as_stored_trades,
+    decode_messages,
+    first_deliveries,
+    valid_trades,
+)
 from tickflow.plans.run import Run
 from tickflow.schemas import TAGGED_POST, TRADE
+from tickflow.series.extent import newest_time
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.streaming import ingest
 from tickflow.streaming.runner import BACKLOG, wait_for
@@ -60,3 +68,12 @@ def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Run(spark, "clean-trades").store.clean_trades
     table.replace_periods(first_deliveries(valid_trades(read_dataset(spark, data_dir, "trades"))))
     return table.read()
+
+
+def compact_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived trades into the raw trade table and compact its finished days."""
+    table = Run(spark, "compaction").store.raw_trades
+    trades = valid_trades(read_dataset(spark, data_dir, "trades"))
+    table.append(as_stored_trades(trades), "archive")
+    table.compact(before=newest_time(trades, from_millis("ingestion_time")))
+    return table.read().drop("ingested_at")

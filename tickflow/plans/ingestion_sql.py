@@ -5,6 +5,7 @@ from tickflow.plans.shared_sql import (
     KEYWORDS,
     READINGS,
     STREAMED_TRADES,
+    TRADE_FAULT,
     TRADES,
     json_document,
     json_field,
@@ -12,20 +13,28 @@ from tickflow.plans.shared_sql import (
 
 _DECIMAL_TEXT = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
-PUBLISHED_TRADES = f"""
-SELECT {json_field("frame", "s", "VARCHAR")} AS msg_key, msg_key AS symbol,
+CHECKED_FRAMES = f"""
+SELECT {json_field("frame", "s", "VARCHAR")} AS symbol,
        {json_field("frame", "t", "BIGINT")} AS trade_id,
        try_cast(frame ->> '$.p' AS DOUBLE) AS price,
        try_cast(frame ->> '$.q' AS DOUBLE) AS quantity,
        {json_field("frame", "m", "BOOLEAN")} AS buyer_market_maker,
        {json_field("frame", "T", "BIGINT")} AS trade_time,
        {json_field("frame", "E", "BIGINT")} AS event_time,
-       epoch_us(received_at) // 1000 AS ingestion_time
+       epoch_us(received_at) // 1000 AS ingestion_time,
+       CASE WHEN frame IS NULL THEN 'unreadable'
+            WHEN NOT list_has_all(json_keys(frame), ['s', 't', 'p', 'q', 'm', 'T', 'E'])
+                 THEN 'missing_field'
+            WHEN (regexp_full_match(frame ->> '$.p', {_DECIMAL_TEXT}) AND isfinite(price)
+                  AND regexp_full_match(frame ->> '$.q', {_DECIMAL_TEXT}) AND isfinite(quantity))
+                 IS NOT TRUE THEN 'not_a_number' END AS reject_reason
 FROM (SELECT received_at, {json_document("payload", "OBJECT")} AS frame FROM exchange_frames)
-WHERE (frame ->> '$.e') = 'trade'
-  AND list_has_all(json_keys(frame), ['s', 't', 'p', 'q', 'm', 'T', 'E'])
-  AND regexp_full_match(frame ->> '$.p', {_DECIMAL_TEXT}) AND isfinite(price)
-  AND regexp_full_match(frame ->> '$.q', {_DECIMAL_TEXT}) AND isfinite(quantity)
+WHERE frame IS NULL OR (frame ->> '$.e') = 'trade'
+"""
+
+PUBLISHED_TRADES = f"""
+SELECT symbol AS msg_key, * EXCLUDE (reject_reason) FROM ({CHECKED_FRAMES})
+WHERE reject_reason IS NULL
 """
 
 _PERCENTAGES = ", ".join(
@@ -66,19 +75,16 @@ FROM ({READINGS}) JOIN tags USING (text)
 
 DECODED_TRADES = f"""
 SELECT * EXCLUDE (arrival, unreadable), epoch_ms(trade_time) AS event_ts,
-       CASE WHEN unreadable THEN 'unreadable'
-            WHEN symbol IS NULL OR price IS NULL OR quantity IS NULL OR trade_time IS NULL
-                 THEN 'missing_field'
-            WHEN NOT (isfinite(price) AND price > 0) THEN 'bad_price'
-            WHEN NOT (isfinite(quantity) AND quantity >= 0) THEN 'bad_quantity' END AS reject_reason
+       if(unreadable, 'unreadable', {TRADE_FAULT}) AS reject_reason
 FROM ({DECODED_MESSAGES})
 """
 
 # Everything but ingested_at, which is the moment of writing.
-STORED_TRADES = f"""
+_AS_STORED = """
 SELECT ts AS time, symbol, price, quantity, price * quantity AS notional_value, buyer_market_maker
-FROM ({STREAMED_TRADES})
 """
+STORED_TRADES = f"{_AS_STORED} FROM ({STREAMED_TRADES})"
+COMPACTED_TRADES = f"{_AS_STORED} FROM ({TRADES})"
 
 FIRST_DELIVERIES = f"""
 SELECT * EXCLUDE (ts, minute),

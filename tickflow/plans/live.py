@@ -30,7 +30,8 @@ def enrich_trades_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the candle job halfway through the messages and restart it; returns the candle table."""
     run = Run(spark, "candle-restart", HOUR)
     archive = read_dataset(spark, data_dir, "trade_messages")
-    replay.replay_with_restarts(archive, run.topic, CandleOutputs(run.store.candles), run.checkpoint)
+    outputs = CandleOutputs(run.store.candles)
+    replay.replay_with_restarts(archive, run.topic, outputs, run.checkpoint)
     return run.store.candles.read()
 
 

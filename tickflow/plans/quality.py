@@ -4,11 +4,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.functions.clock import from_millis
 from tickflow.jobs.monitoring import check_quality
 from tickflow.operators import audit, quality
-from tickflow.operators.trades import valid_trades
+from tickflow.operators.candles import with_revisions
+from tickflow.operators.feeds import normalize_frames
+from tickflow.operators.rollups import roll_up
+from tickflow.operators.trades import decode_messages, valid_trades, validate_trades
 from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset
+from tickflow.storage.workspace import materialize
 
 # The stored feeds, under the names of their row counts in the coverage report.
 _FEEDS = {
@@ -57,7 +62,8 @@ def reconcile_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trade ids that were never received, to be fetched again."""
-    return audit.missing_trade_ids(read_dataset(spark, data_dir, "trades"))
+    trades = read_dataset(spark, data_dir, "trades")
+    return audit.missing_trade_ids(materialize(audit.id_gaps(trades), "id-gaps"), trades)
 
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +82,32 @@ def candle_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
         read_dataset(spark, data_dir, "candle_updates"),
         read_dataset(spark, data_dir, "trade_indicators"),
     )
+
+
+def quality_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade id that was delivered more than once, and whether its deliveries disagree."""
+    return audit.repeated_trades(read_dataset(spark, data_dir, "trades"))
+
+
+def rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the frames, messages and archived trades is refused, by hour and reason."""
+    frames = normalize_frames(read_dataset(spark, data_dir, "exchange_frames"))
+    messages = decode_messages(read_dataset(spark, data_dir, "trade_messages"))
+    trades = validate_trades(read_dataset(spark, data_dir, "trades"))
+    return (
+        audit.hourly_rejections("exchange_frames", frames, "received_at")
+        .union(audit.hourly_rejections("trade_messages", messages, "msg_time"))
+        .union(audit.hourly_rejections("trades", trades, from_millis("ingestion_time")))
+    )
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the trade topic is spread: each partition's messages and its busiest key."""
+    return audit.partition_loads(read_dataset(spark, data_dir, "trade_messages"))
+
+
+def stale_rollup_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buckets of the stored candles' rollup that the staged updates add or change."""
+    stored = read_dataset(spark, data_dir, "trade_indicators")
+    revised = with_revisions(stored, read_dataset(spark, data_dir, "candle_updates"))
+    return audit.outdated_bars(roll_up(stored), revised)

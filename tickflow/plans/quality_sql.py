@@ -1,6 +1,18 @@
 """The results of ``plans.quality`` in DuckDB SQL."""
 
-from tickflow.plans.shared_sql import CANDLES, TRADES, UPDATES, finite, newest_before
+from tickflow.plans.ingestion_sql import CHECKED_FRAMES
+from tickflow.plans.shared_sql import (
+    CANDLES,
+    DECODED_MESSAGES,
+    MERGED_CANDLES,
+    TRADE_FAULT,
+    TRADES,
+    UPDATES,
+    bucket,
+    finite,
+    five_minute_bars,
+    newest_before,
+)
 from tickflow.sources.datasets import DATASETS
 
 _LOW, _HIGH = finite("low_price"), finite("high_price")
@@ -133,7 +145,8 @@ LATE_TRADE_LOSSES = f"""
 WITH batched AS (SELECT *, floor(ingestion_time / 30000) AS batch FROM ({TRADES})),
 progress AS ({newest_before("batched", "batch")}),
 delayed AS (
-    SELECT *, unnest([10, 60, 300, 3600]) AS delay_seconds FROM batched JOIN progress USING (batch)),
+    SELECT *, unnest([10, 60, 300, 3600]) AS delay_seconds
+    FROM batched JOIN progress USING (batch)),
 judged AS (
     SELECT *, minute + INTERVAL 1 MINUTE <= newest - to_seconds(delay_seconds) AS lost FROM delayed)
 SELECT symbol, delay_seconds, count(*) AS trades, count(*) FILTER (lost) AS lost_trades,
@@ -153,3 +166,49 @@ FROM ({UPDATES}) JOIN versions USING (symbol, window_start)
 WHERE seen_at < written_at AND seen_count > trade_count
 GROUP BY symbol, window_start, written_at, batch_id, trade_count
 """
+
+REPEATED_TRADES = """
+SELECT symbol, trade_id, count(*) AS deliveries,
+       max(ingestion_time) - min(ingestion_time) AS spread_ms,
+       count(DISTINCT (trade_time, price, quantity)) > 1 AS conflicting
+FROM trades WHERE symbol IS NOT NULL AND trade_id IS NOT NULL
+GROUP BY symbol, trade_id HAVING count(*) > 1
+"""
+
+HOURLY_REJECTIONS = f"""
+WITH checked AS (
+    SELECT 'exchange_frames' AS feed, epoch_ms(ingestion_time) AS ts, reject_reason
+    FROM ({CHECKED_FRAMES})
+    UNION ALL
+    SELECT 'trade_messages', make_timestamp(arrival), if(unreadable, 'unreadable', {TRADE_FAULT})
+    FROM ({DECODED_MESSAGES})
+    UNION ALL
+    SELECT 'trades', epoch_ms(ingestion_time), {TRADE_FAULT} FROM trades),
+hourly AS (SELECT feed, {bucket("1 hour", "ts")} AS hour_start, reject_reason FROM checked)
+SELECT *, rejected_rows / checked_rows AS rejected_share
+FROM (SELECT *, count(*) AS rejected_rows FROM hourly WHERE reject_reason IS NOT NULL GROUP BY ALL)
+JOIN (SELECT feed, hour_start, count(*) AS checked_rows FROM hourly GROUP BY ALL)
+    USING (feed, hour_start)
+"""
+
+PARTITION_LOADS = """
+SELECT msg_partition, sum(n)::BIGINT AS messages, count(msg_key) AS distinct_keys,
+       first(msg_key ORDER BY n DESC, msg_key NULLS FIRST) AS busiest_key,
+       max(n) / sum(n) AS busiest_share
+FROM (SELECT msg_partition, msg_key, count(*) AS n FROM trade_messages GROUP BY ALL)
+GROUP BY msg_partition
+"""
+
+_BARS_AGREE = " AND ".join(
+    f"(was.{name} IS NOT DISTINCT FROM bar.{name} "
+    f"OR (abs(was.{name} - {finite(f'bar.{name}')}) <= 1e-9 * abs(bar.{name})) IS TRUE)"
+    for name in ("open", "high", "low", "close", "volume", "trades", "avg_vwap")
+)
+
+OUTDATED_BARS = f"""
+SELECT bar.bucket, bar.symbol, if(was.bucket IS NULL, 'missing', 'stale') AS status,
+       was.trades AS stored_trades, bar.trades, was.volume AS stored_volume, bar.volume
+FROM ({five_minute_bars(MERGED_CANDLES)}) bar
+LEFT JOIN ({five_minute_bars(CANDLES)}) was ON was.bucket = bar.bucket AND was.symbol = bar.symbol
+WHERE was.bucket IS NULL OR NOT ({_BARS_AGREE})
+"""

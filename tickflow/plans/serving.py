@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.functions.json_records import from_messages
+from tickflow.jobs.candles import rebuild_rollup
 from tickflow.operators import panels, requests
 from tickflow.operators.anomalies import volume_anomalies
 from tickflow.operators.panels import DEFAULT_RANGE
@@ -11,7 +12,9 @@ from tickflow.operators.tagging import current_mentions
 from tickflow.plans.run import Run
 from tickflow.schemas import PUSH
 from tickflow.series.extent import newest_time
+from tickflow.serving import Dashboard
 from tickflow.sources.datasets import read_dataset, stream_dataset
+from tickflow.storage.workspace import materialize
 from tickflow.streaming import serving
 from tickflow.streaming.runner import BACKLOG, wait_for
 
@@ -67,9 +70,9 @@ def serve_ohlcv_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_anomaly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies that answer each anomaly request, by its look-back and minimum score."""
+    anomalies = volume_anomalies(read_dataset(spark, data_dir, "trade_indicators"))
     return requests.answer_anomaly_requests(
-        read_dataset(spark, data_dir, "api_requests"),
-        volume_anomalies(read_dataset(spark, data_dir, "trade_indicators")),
+        read_dataset(spark, data_dir, "api_requests"), materialize(anomalies, "anomalies")
     )
 
 
@@ -80,6 +83,14 @@ def candles_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.price_panel_from_candles(candles, now - DEFAULT_RANGE, now)
 
 
+def rollup_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rollup, then serve the price and volume panels from its last hour alone."""
+    store, candles = Run(spark, "charts").store, read_dataset(spark, data_dir, "trade_indicators")
+    rebuild_rollup(store, candles)
+    now = newest_time(candles, "window_end")
+    return Dashboard(store, now - DEFAULT_RANGE, now).prices()
+
+
 def vwap_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The VWAP panel: one-minute volume-weighted prices of the last hour."""
     candles = read_dataset(spark, data_dir, "trade_indicators")

@@ -58,6 +58,13 @@ def newest_before(trades: str, batch: str) -> str:
     """
 
 
+TRADE_FAULT = """
+    CASE WHEN symbol IS NULL OR price IS NULL OR quantity IS NULL OR trade_time IS NULL
+              THEN 'missing_field'
+         WHEN NOT (isfinite(price) AND price > 0) THEN 'bad_price'
+         WHEN NOT (isfinite(quantity) AND quantity >= 0) THEN 'bad_quantity' END
+"""
+
 TRADE_MEASURES = """
     first(price ORDER BY trade_time, trade_id NULLS FIRST, price) AS open_price,
     max(price) AS high_price,

@@ -88,12 +88,25 @@ def running(
     row with the total of all blocks before it; those totals are themselves a running measure over
     one row per block, cut by the next coarser expression.
     """
+    return running_in_blocks(rows, keys, order, blocks, measures, include_current).drop(BLOCK)
+
+
+def running_in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    blocks: Sequence[Column],
+    measures: Mapping[str, Measure],
+    include_current: bool = True,
+) -> DataFrame:
+    """Like ``running``, but keeps the blocks, so that further windows over them need no shuffle."""
     values = rows.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
     frame = (Window.unboundedPreceding, 0 if include_current else -1)
 
     def accumulate(table: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(order).rowsBetween(*frame)
-        return table.withColumns({name: by(name).over(window) for name, (by, _) in measures.items()})
+        so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(*frame)
+        measured = {name: by(name).over(so_far) for name, (by, _) in measures.items()}
+        return table.withColumns(measured)
 
     if not blocks:
         return accumulate(values, *keys)
@@ -107,7 +120,7 @@ def running(
     # Without an order value the carried row sorts first in its block.
     carried = earlier.select(*keys, blocks[0].alias(BLOCK), *measures)
     together = blocked.unionByName(carried, allowMissingColumns=True)
-    return accumulate(together, *keys, BLOCK).where(F.col(order).isNotNull()).drop(BLOCK)
+    return accumulate(together, *keys, BLOCK).where(F.col(order).isNotNull())
 
 
 def trailing(

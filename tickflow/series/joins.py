@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.clock import DAY, MINUTE, floor_time, shift
 from tickflow.functions.numbers import ColumnOrName, as_column, ceil_div, floor_div
-from tickflow.series.blocks import running
+from tickflow.series.blocks import block_window, running_in_blocks
 
 MATCH = "match"
 
@@ -27,27 +27,37 @@ def as_of_join(
 ) -> DataFrame:
     """Add ``match``: the key's newest right row at or before each left row, however old.
 
-    Each slot that the left side asks about is given its own right rows and the newest one before
-    it. That table has one row per key and slot, so the left side is joined once and never sorted
-    by time. Copies of a right row count once.
+    Each slot that the left side asks about is cut into the spans in which one right row is current.
+    The left side is joined to those and never sorted by time. Its keys and times are read twice,
+    so pass stored rows. Copies of a right row count once. ``slot`` must divide a day.
     """
-    record = F.struct(as_column(right_time).alias("_at"), *_other_columns(right, key))
-    asked = left.select(key, floor_time(left_time, slot).alias("_slot")).distinct()
-    offered = right.select(key, floor_time(right_time, slot).alias("_slot"), record.alias("_row"))
-    slots = (
+    right_time, left_time = as_column(right_time), as_column(left_time)
+    record = F.struct(right_time.alias("_at"), *_other_columns(right, key))
+    offered = right.select(key, right_time.alias("_from"), record.alias(MATCH))
+    asked = left.select(key, floor_time(left_time, slot).alias("_from")).distinct()
+    cuts = (
         offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy(key, "_slot")
-        .agg(F.collect_set("_row").alias("_rows"))
+        .where(F.col("_from").isNotNull())
+        .groupBy("_from", key)
+        .agg(F.max(MATCH).alias(MATCH))
     )
-    newest = {"_before": (F.max, F.array_max("_rows"))}
-    carried = running(
-        slots, [key], "_slot", [floor_time("_slot", DAY)], newest, include_current=False
+    current = running_in_blocks(
+        cuts, [key], "_from", [floor_time("_from", DAY)], {MATCH: (F.max, MATCH)}
     )
-    candidates = carried.select(
-        key, "_slot", F.array_compact(F.array_append("_rows", F.col("_before"))).alias("_rows")
-    ).where(F.size("_rows") > 0)
-    known = F.filter("_rows", lambda row: row["_at"] <= as_column(left_time))
-    return _pick(left, candidates, key, floor_time(left_time, slot), known)
+    following = F.lead("_from").over(block_window(key, "_from"))
+    spans = current.select(
+        F.col(key).alias("_key"),
+        "_from",
+        F.coalesce(following, shift("_from", slot)).alias("_until"),
+        MATCH,
+    ).where(F.col(MATCH).isNotNull())
+    holds = [
+        floor_time(left_time, slot) == floor_time("_from", slot),
+        F.col(key) == F.col("_key"),
+        left_time >= F.col("_from"),
+        left_time < F.col("_until"),
+    ]
+    return left.join(spans, holds, "left").select(*left.columns, MATCH)
 
 
 def recent_join(
@@ -60,18 +70,37 @@ def recent_join(
 ) -> DataFrame:
     """Add ``match``: the key's greatest right row with a time in ``[left - within, left]``.
 
-    Right rows compare by their columns in order, so put the deciding column first.
+    Right rows compare by their columns in order, so put the deciding column first. They should be
+    a regular series, with a handful of rows per key in any stretch as long as ``within``.
     """
-    record = F.struct(*_other_columns(right, key))
     home = floor_time(right_time, within)
     candidates = (
         right.withColumn("_slot", F.explode(F.array(home, shift(home, within))))
         .groupBy(key, "_slot")
-        .agg(F.collect_list(record).alias("_rows"))
+        .agg(F.collect_list(F.struct(*_other_columns(right, key))).alias("_rows"))
     )
     since, until = shift(left_time, -within), as_column(left_time)
     recent = F.filter("_rows", lambda row: row[right_time].between(since, until))
-    return _pick(left, candidates, key, floor_time(left_time, within), recent)
+    return (
+        left.withColumn("_slot", floor_time(left_time, within))
+        .join(candidates, [key, "_slot"], "left")
+        .select(*left.columns, F.array_max(recent).alias(MATCH))
+    )
+
+
+def clip_ranges(ranges: DataFrame, rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Shorten each ``[since, until)`` to the days from its key's first row to its last.
+
+    After this a very long range costs ``range_join`` no more than its answer.
+    """
+    day = floor_time(time, DAY)
+    extents = rows.groupBy(key).agg(
+        F.unix_micros(F.min(day)).alias("_first"),
+        F.unix_micros(shift(F.max(day), DAY)).alias("_last"),
+    )
+    clipped = {"since": F.greatest("since", "_first"), "until": F.least("until", "_last")}
+    shortened = ranges.join(extents, key).withColumns(clipped).select(ranges.columns)
+    return shortened.where(F.col("since") < F.col("until"))
 
 
 def range_join(
@@ -84,21 +113,14 @@ def range_join(
 ) -> DataFrame:
     """Join each range to the rows of its keys whose time lies in ``[since, until)``.
 
-    ``since`` and ``until`` are in epoch microseconds, and ``slot_micros`` may depend on the keys.
-    Ranges are clipped to the times that have rows, so a very long one costs no more than its
-    answer. The result can be far larger than either input, which Spark's handling of skew cannot
-    see. Therefore a slot that many ranges ask for is split into lanes, each with a copy of its rows.
+    The bounds are in epoch microseconds, and ``slot_micros`` may depend on the keys. The result can
+    be far larger than either input, which Spark's handling of skew cannot see. Therefore a slot
+    that many ranges ask for is split into lanes, each with a copy of its rows.
     """
-    at = F.unix_micros(time)
+    at, since, until = F.unix_micros(time), F.col("since"), F.col("until")
+    covered = F.sequence(floor_div(since, slot_micros), floor_div(until - 1, slot_micros))
+    probes = ranges.where(since < until).withColumn("_slot", F.explode(covered))
     slotted = rows.withColumn("_slot", floor_div(at, slot_micros))
-    extents = slotted.groupBy(*keys).agg(F.min("_slot").alias("_min"), F.max("_slot").alias("_max"))
-    first = F.greatest(floor_div("since", slot_micros), "_min")
-    last = F.least(floor_div(F.col("until") - 1, slot_micros), "_max")
-    probes = (
-        ranges.join(extents, keys)
-        .where(first <= last)
-        .withColumn("_slot", F.explode(F.sequence(first, last)))
-    )
 
     by_slot, by_lane = [*keys, "_slot"], [*keys, "_slot", "_lane"]
     demand = probes.groupBy(*by_slot).agg(ceil_div(F.count("*"), ranges_per_lane).alias("_lanes"))
@@ -110,17 +132,10 @@ def range_join(
     copies = slotted.join(demand, by_slot).withColumn("_lane", every_lane)
     return (
         asking.join(copies.hint("merge"), by_lane)
-        .where((at >= F.col("since")) & (at < F.col("until")))
-        .drop("_min", "_max", "_slot", "_lanes", "_lane")
+        .where((at >= since) & (at < until))
+        .drop("_slot", "_lanes", "_lane")
     )
 
 
 def _other_columns(rows: DataFrame, key: str) -> list[str]:
     return [name for name in rows.columns if name != key]
-
-
-def _pick(
-    left: DataFrame, candidates: DataFrame, key: str, slot: Column, eligible: Column
-) -> DataFrame:
-    joined = left.withColumn("_slot", slot).join(candidates, [key, "_slot"], "left")
-    return joined.withColumn(MATCH, F.array_max(eligible)).drop("_slot", "_rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.clock import HOUR, SECOND, floor_time, interval
-from tickflow.operators.candles import TURNOVER, summed_turnover, turnover_measures
+from tickflow.operators.candles import TURNOVER, turnover_measures
 from tickflow.operators.sketches import message_lags
 from tickflow.operators.trades import decode_messages, trades_in
 from tickflow.series.runs import Sessions
