@@ -51,7 +51,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     """Fail unless the result has the statement's columns and rows."""
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
-    assert_same_rows(result, expected)
+    try:
+        assert_same_rows(result, expected)
+    except AssertionError as error:
+        error.add_note(f"over the datasets in {data_dir}")
+        raise
 
 
 def _in_utc(value):
