@@ -32,15 +32,15 @@ _PARSED_AS = {"string": "variant", "raw": "string"}
 def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, kind: str) -> DataFrame:
     """Add ``name``: the text as a value of type ``kind``, null unless it is exactly one such value.
 
-    The text is parsed as the first of two array elements, which makes the parser read to its end.
-    Exploding a one-element array keeps later filters from being pushed below the parse, where
-    each condition would parse the text again.
+    The text is parsed inside an envelope that ends with its hash. The parser gets that far only if
+    the text neither breaks off nor goes on after the value. Exploding a one-element array keeps
+    later filters from being pushed below the parse, where each would parse the text again.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(wrapped, f"array<{kind}>", _READING)
-    complete = (F.size(name) == 2) & F.get(name, 1).isNull()
-    parsed_once = rows.withColumn(name, F.explode(F.array(elements)))
-    return parsed_once.withColumn(name, F.when(complete, F.get(name, 0)))
+    seal = F.hash(text)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.from_json(wrapped, f"value {kind}, seal int", _READING)
+    parsed_once = rows.withColumn(name, F.explode(F.array(envelope)))
+    return parsed_once.withColumn(name, F.when(F.col(name)["seal"] == seal, F.col(name)["value"]))
 
 
 def record_type(schema: Schema) -> str:

@@ -2,7 +2,9 @@
 
 from tickflow.plans.ingestion_sql import PUBLISHED_TRADES
 from tickflow.plans.shared_sql import (
+    DECODED_MESSAGES,
     STREAMED_TRADES,
+    bucket,
     five_minute_bars,
     minute_candles,
     newest_before,
@@ -72,3 +74,16 @@ SELECT symbol, min(ts) AS first_trade_at, max(ts) AS last_trade_at, count(*) AS
        sum(quantity) AS volume, sum(price * quantity) AS notional_value
 FROM numbered GROUP BY symbol, burst
 """
+
+MESSAGE_LAGS = f"""
+SELECT msg_partition, {bucket("15 minutes", "make_timestamp(arrival)")} AS window_start,
+       list_sort(list(arrival // 1000 - trade_time)) AS lags
+FROM ({DECODED_MESSAGES}) WHERE trade_time IS NOT NULL GROUP BY ALL
+"""
+
+# What the lag monitor estimates. Its sketches are exact for windows of a few hundred messages.
+EXACT_LAGS = f"""
+SELECT msg_partition, window_start, percent, len(lags) AS messages,
+       lags[(len(lags) * percent + 99) // 100] AS lag_ms
+FROM (SELECT *, unnest([50, 95, 99]) AS percent FROM ({MESSAGE_LAGS}))
+"""

@@ -63,3 +63,16 @@ SELECT symbol, trade_id, trade_time, price, median(price) OVER neighbours AS med
 FROM ({TRADES}) WINDOW neighbours AS (PARTITION BY symbol, {bucket("5 minutes", "ts")})
 QUALIFY count(*) OVER neighbours >= 5 AND abs(deviation) > 0.05
 """
+
+# The exact answers that the two estimating queries are measured against.
+SORTED_NOTIONALS = f"""
+SELECT symbol, list_sort(list(price * quantity)) AS notionals
+FROM ({TRADES}) GROUP BY ROLLUP (symbol) HAVING count(*) > 0
+"""
+
+DISTINCT_TRADES = """
+SELECT symbol, day, count(*) AS row_count, count(DISTINCT trade) AS distinct_trades
+FROM (SELECT symbol, epoch_ms(trade_time)::DATE AS day, (symbol, trade_id) AS trade FROM trades
+      WHERE symbol IS NOT NULL AND trade_id IS NOT NULL AND trade_time IS NOT NULL)
+GROUP BY CUBE (symbol, day) HAVING count(*) > 0
+"""

@@ -153,6 +153,7 @@ def start_frame_chain(
     store: Store,
     checkpoint: str,
     trigger: Trigger = DEFAULT_TRIGGER,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> list[StreamingQuery]:
     """Run everything from exchange frames through the trade topic and candles to the rollup.
 
@@ -163,4 +164,4 @@ def start_frame_chain(
     if trigger is BACKLOG:
         wait_for(ingest)
     outputs = CandleOutputs(store.candles, rollup=store.rollup, quarantine=store.bad_messages)
-    return ingest + start_candle_job(topic.stream(), outputs, checkpoint, trigger)
+    return ingest + start_candle_job(topic.stream(), outputs, checkpoint, trigger, delay)
