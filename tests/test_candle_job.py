@@ -1,5 +1,6 @@
 """The candle job across batches, restarts and failures."""
 
+from threading import Event
 from unittest import mock
 
 import pytest
@@ -13,6 +14,7 @@ from tickflow.schemas import CANDLE, MESSAGE
 from tickflow.storage.database import embedded_database
 from tickflow.storage.tables import KeyedTable
 from tickflow.streaming.candles import CandleOutputs, start_candle_job, start_closed_rollup
+from tickflow.streaming.progress import ProgressLog
 from tickflow.streaming.runner import BACKLOG, stop_all, wait_for
 
 
@@ -68,6 +70,19 @@ def test_a_late_trade_is_dropped_only_once_its_minute_is_behind_the_watermark(ru
     assert_same_rows(_counts(store), [(at(-3600), 1), (at(0), 1), (at(120), 2)])
 
 
+def test_dropped_trades_are_reported(spark, run):
+    progress, warned = ProgressLog(), Event()
+    spark.streams.addListener(progress)
+    try:
+        with mock.patch("tickflow.streaming.progress.log.warning", lambda *_: warned.set()):
+            run(trade(0), trade(500))
+            assert not warned.is_set()
+            run(trade(1))
+            assert warned.wait(timeout=30)
+    finally:
+        spark.streams.removeListener(progress)
+
+
 def test_an_invalid_trade_does_not_move_the_watermark(run, store):
     run(trade(10), trade(9000, price=0.0))
     run(trade(20))

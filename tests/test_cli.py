@@ -17,6 +17,7 @@ def test_every_command_runs_in_one_deployment(spark, data_root, tmp_path, capsys
     data_dir, ran = str(data_root / "sf0.001"), set()
     store = Store(spark, f"{tmp_path}/store")
     shared = {
+        "data": data_dir,
         "store": store.root,
         "source": f"{tmp_path}/trades",
         "candle-topic": f"{tmp_path}/candles",
@@ -75,8 +76,12 @@ def test_every_command_runs_in_one_deployment(spark, data_root, tmp_path, capsys
     assert run("list-queries", "") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
 
+    saved = tmp_path / "regimes"
+    assert run("retrain", "data", "--model=cluster_trading_regimes", f"--model-dir={saved}") == 0
+    assert {folder.name for folder in saved.iterdir()} == {"model", "scored"}
+
     output = f"{tmp_path}/result"
-    run("query", "", "--name=latest_metadata", f"--data={data_dir}", f"--output={output}")
+    assert run("query", "data", "--name=latest_metadata", f"--output={output}") == 0
     assert_matches_sql(spark.read.parquet(output), data_dir, metadata_sql.BANDED_RECORDS)
     assert ran == {command.__name__ for command in (*streams.COMMANDS, *batches.COMMANDS)}
 

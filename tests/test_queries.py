@@ -1,13 +1,17 @@
 """The ready-made queries against their SQL statements, on sample, odd and empty datasets."""
 
 from functools import partial
+from random import Random
+from unittest import mock
 
 import pytest
 
+from tests.builders import millis, trade, write_dataset
 from tests.comparison import assert_matches_sql
 from tests.statements import STATEMENTS
 from tickflow.concurrency import side_by_side
-from tickflow.plans import candles, candles_sql, ingestion, ingestion_sql
+from tickflow.plans import candles, candles_sql, ingestion, ingestion_sql, quality, trading
+from tickflow.series import groups
 
 
 @pytest.fixture
@@ -33,3 +37,20 @@ def test_stored_trades_match_apart_from_their_time_of_writing(check):
 
 def test_published_candles_match_apart_from_their_spelling(check):
     check(candles.publish_candles, candles_sql.PUBLISHED_CANDLES, "msg_value")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [trading.notional_bars, trading.price_outlier_trades, quality.ingestion_latency],
+    ids=lambda query: query.__name__,
+)
+def test_a_crowded_group_is_split_and_gives_the_same_rows(spark, tmp_path, query):
+    random = Random(1)
+    burst = [
+        trade(number % 5, round(random.gauss(100, 2), 3), event_time=millis(-random.random() * 99))
+        for number in range(groups.MIN_CROWD + 1)
+    ]
+    write_dataset(tmp_path, "trades", [*burst, trade(-900), trade(900), trade(0, symbol="BBB")])
+    with mock.patch.object(groups, "materialize", wraps=groups.materialize) as storing_pieces:
+        assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), STATEMENTS[query])
+    storing_pieces.assert_called_once()

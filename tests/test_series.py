@@ -3,7 +3,7 @@
 import math
 import statistics
 from datetime import timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -25,6 +25,7 @@ from tickflow.series.blocks import (
 )
 from tickflow.series.breaks import range_breaks
 from tickflow.series.extent import instalments
+from tickflow.series.groups import cumulative
 from tickflow.series.joins import as_of_join, clip_ranges, range_join, recent_join
 from tickflow.series.runs import Sessions
 from tickflow.series.smoothing import smooth
@@ -153,10 +154,10 @@ def _newest_within(age: timedelta) -> list[tuple]:
     return expected
 
 
-@WIDTHS
-def test_as_of_join_finds_the_newest_row_however_old(spark, points, width):
+@pytest.mark.parametrize("candidates", [32, 2, 1], ids=["minutes", "seconds", "instants"])
+def test_as_of_join_finds_the_newest_row_however_old(spark, points, candidates):
     probes = frame(spark, POINT, _rows(PROBES))
-    matched = as_of_join(probes, points.union(points), "symbol", "time", "time", width)
+    matched = as_of_join(probes, points.union(points), "symbol", "time", "time", candidates)
     assert_same_rows(matched.select("symbol", "time", "match.value"), _newest_within(1000 * DAY))
 
 
@@ -203,14 +204,21 @@ def test_gaps_are_found_within_and_across_words(spark):
     assert_same_rows(gaps(rows, "key", "number"), expected)
 
 
+@pytest.mark.parametrize("split", [False, True], ids=["whole", "split"])
+def test_cumulative_sums_are_the_same_in_split_groups(points, split):
+    nameless = points.withColumn("symbol", F.nullif("symbol", F.lit("busy")))
+    summed = cumulative(nameless, ["symbol"], ["time"], F.col("value"), split)
+    expected = [
+        (None if symbol == "busy" else symbol, *point, so_far, sum(value for _, value in series))
+        for symbol, series in SERIES.items()
+        for point, so_far in zip(series, accumulate(value for _, value in series))
+    ]
+    assert_same_rows(summed, expected)
+
+
 def test_percentiles_and_medians_are_exact(points):
-    keys = ["symbol"]
-    ranked = ranks.with_ranks(ranks.tally(points, keys, "value"), keys, "value")
-    found = (
-        ranks.with_median(ranked, keys, "value", "median")
-        .groupBy(keys)
-        .agg(F.max("median"), ranks.percentile("value", 95))
-    )
+    ranked = ranks.ranked_values(points, ["symbol"], "value")
+    found = ranked.groupBy("symbol").agg(ranks.median("value"), ranks.percentile("value", 95))
     expected = []
     for symbol, series in SERIES.items():
         values = sorted(value for _, value in series)

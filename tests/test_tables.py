@@ -132,11 +132,17 @@ def test_a_refresh_rebuilds_only_buckets_wholly_inside_its_range(spark, store):
         assert_same_rows(store.rollup.read().select("bucket", "close"), expected)
 
 
-def test_a_second_alert_run_raises_no_alert_twice(spark, store):
-    for minutes in ((0, 5), (0, 5, 10, 30)):
+def test_a_sent_alert_is_final_and_is_never_raised_twice(spark, store):
+    def send(*minutes: int) -> None:
         send_alerts(store, frame(spark, ANOMALY, [(at(minutes=m), "AAA", 4.0) for m in minutes]))
+
+    send(0, 5)
+    send(-5, 5, 29, 30)
     outbox = store.alerts.read().select("detected_at", "held_back")
     assert_same_rows(outbox, [(at(0), 2), (at(minutes=30), 0)])
+    written = data_files(store.root)
+    send(-5, 5, 29, 30)
+    assert data_files(store.root) == written
 
 
 @pytest.mark.parametrize(("second_id", "passes"), [(2, True), (1, False)])

@@ -8,7 +8,7 @@ from tickflow.functions.clock import DAY
 from tickflow.jobs import candles, monitoring
 from tickflow.jobs.retention import KEEP_CANDLES, KEEP_TRADES, expired_folders
 from tickflow.operators.anomalies import COOLDOWN
-from tickflow.plans.catalog import QUERIES
+from tickflow.plans.catalog import MODELS, QUERIES
 from tickflow.storage.database import CandleDatabase
 from tickflow.storage.store import Store
 from tickflow.streaming.anomalies import read_anomalies
@@ -79,10 +79,13 @@ def refit_baselines(store: Store) -> None:
     monitoring.refit_baselines(store, store.candles.read())
 
 
+def retrain(spark: SparkSession, model: str, data: str, model_dir: str) -> None:
+    """Retrain a model, and save it with its scores and the rows that it scored."""
+    MODELS[model](spark, data, model_dir).write.parquet(f"{model_dir}/scored")
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query over a folder of datasets."""
-    if name not in QUERIES:
-        raise SystemExit(f"no query is called {name}; see list-queries")
     result = QUERIES[name](spark, data)
     if output:
         result.write.parquet(output)
@@ -107,6 +110,7 @@ COMMANDS = (
     check_quality,
     send_alerts,
     refit_baselines,
+    retrain,
     query,
     list_queries,
 )

@@ -6,9 +6,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from tickflow.cli import batches, streams
 from tickflow.cli.options import OPTIONS, PERIODS
 from tickflow.session import build_session
+from tickflow.streaming.progress import ProgressLog
 
 
 def build_parser() -> ArgumentParser:
@@ -28,7 +31,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickflow").setLevel(logging.INFO)
-    return 1 if given.command(**_open_options(given)) is False else 0
+    if not inspect.signature(given.command).parameters:
+        given.command()
+        return 0
+    spark = build_session(f"tickflow-{_dashed(given.command.__name__)}")
+    progress = ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        return 1 if given.command(**_open_options(spark, given)) is False else 0
+    finally:
+        spark.streams.removeListener(progress)
 
 
 def _add_options(parser: ArgumentParser, command: Callable) -> None:
@@ -49,16 +61,12 @@ def _add_options(parser: ArgumentParser, command: Callable) -> None:
         parser.add_argument("--partition-by", choices=PERIODS, default="hour", help=widths)
 
 
-def _open_options(given: Namespace) -> dict[str, Any]:
-    names = inspect.signature(given.command).parameters
-    if not names:
-        return {}
-    spark = build_session(f"tickflow-{_dashed(given.command.__name__)}")
-
+def _open_options(spark: SparkSession, given: Namespace) -> dict[str, Any]:
     def opened(name: str) -> Any:
         value = getattr(given, name)
         return None if value is None else OPTIONS[name].open(spark, value, given)
 
+    names = inspect.signature(given.command).parameters
     return {name: spark if name == "spark" else opened(name) for name in names}
 
 

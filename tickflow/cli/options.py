@@ -2,7 +2,7 @@
 
 import os
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow import schemas
 from tickflow.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tickflow.operators.candles import updates_in
+from tickflow.plans.catalog import MODELS, QUERIES
 from tickflow.schemas import Schema
 from tickflow.sources.datasets import read_files, stream_files
 from tickflow.sources.topics import Topic, open_topic
@@ -67,6 +68,15 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _one_of(names: Collection[str]) -> Callable[[str], str]:
+    def name(text: str) -> str:
+        if text not in names:
+            raise ValueError(text)
+        return text
+
+    return name
+
+
 def _table(schema: Schema) -> Opener:
     return lambda spark, path, given: read_files(spark, path, schema)
 
@@ -118,7 +128,9 @@ OPTIONS = {
     "keep_candles": Option("days for which candles are kept", days),
     "settle": Option("days after its end until a day is compacted", days),
     "delivery": Option("a name for this input, under which its refused rows are kept"),
-    "name": Option("the query to run; see list-queries"),
+    "name": Option("the query to run; see list-queries", _one_of(QUERIES)),
+    "model": Option(f"one of {', '.join(MODELS)}", _one_of(MODELS)),
+    "model_dir": Option("new folder for the model"),
     "data": Option("folder that holds the input datasets"),
     "output": Option("new folder for the result as Parquet, instead of showing its first rows"),
 }

@@ -23,12 +23,21 @@ def check_quality(store: Store, trades: DataFrame, candles: DataFrame, updates:
 
 
 def send_alerts(store: Store, anomalies: DataFrame, cooldown: timedelta = COOLDOWN) -> None:
-    """Put the alerts for these anomalies into the outbox.
+    """Put the alerts for these anomalies into the outbox, going on from each symbol's last alert.
 
-    The outbox is keyed by symbol and time, so a later run updates an alert and never repeats it.
+    An alert that has gone out is final, even if its anomaly is withdrawn or an earlier one turns
+    up. So no run repeats an alert or raises one within another's cooldown.
     """
-    with cached(raise_alerts(anomalies, cooldown)) as alerts:
-        store.alerts.upsert(alerts)
+    outbox, shown = store.alerts.read(), ["symbol", "detected_at", "anomaly_score"]
+    last_sent = outbox.groupBy("symbol").agg(
+        F.max("detected_at").alias("sent_at"),
+        F.max_by("anomaly_score", "detected_at").alias("sent_score"),
+    )
+    is_new = F.col("sent_at").isNull() | (F.col("detected_at") > F.col("sent_at"))
+    pending = anomalies.join(last_sent, "symbol", "left").where(is_new).select(shown)
+    alerts = raise_alerts(pending.union(last_sent), cooldown)
+    with cached(alerts.join(outbox, [*store.alerts.key, "held_back"], "left_anti")) as changed:
+        store.alerts.upsert(changed)
 
 
 def refit_baselines(store: Store, candles: DataFrame) -> None:

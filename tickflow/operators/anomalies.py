@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import MICROSECOND, MINUTE, micros, shift, utc_hour
@@ -86,23 +86,24 @@ def raise_alerts(anomalies: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFr
 def hourly_baselines(candles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each symbol's median volume by UTC hour of day, its spread, and the volume to alert at.
 
-    Medians are not pulled up by the very spikes that the baseline is there to detect.
+    Medians are not pulled up by the very spikes that the baseline is there to detect. A group
+    holds at most sixty candles for each day of history.
     """
     keys = ["symbol", "hour_of_day"]
     hour = utc_hour("window_start")
     volumes = candles.where(is_non_negative("volume")).withColumn("hour_of_day", hour)
     by_volume = ranks.with_ranks(ranks.tally(volumes, keys, "volume"), keys, "volume")
-    distances = ranks.with_median(by_volume, keys, "volume", "median_volume").withColumn(
+    middle = ranks.median("volume", Window.partitionBy(*keys))
+    distances = by_volume.withColumn("median_volume", middle).withColumn(
         "distance", F.abs(F.col("volume") - F.col("median_volume"))
     )
-    by_distance = ranks.with_ranks(distances, keys, "distance")
     return (
-        ranks.with_median(by_distance, keys, "distance", "mad_volume")
+        ranks.with_ranks(distances, keys, "distance")
         .groupBy(*keys)
         .agg(
             F.sum(ranks.COPIES).alias("candles"),
             F.max("median_volume").alias("median_volume"),
-            F.max("mad_volume").alias("mad_volume"),
+            ranks.median("distance").alias("mad_volume"),
         )
         .withColumn(
             "alert_volume", F.col("median_volume") + threshold * _MAD_TO_SD * F.col("mad_volume")

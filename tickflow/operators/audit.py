@@ -145,7 +145,7 @@ def hourly_latency(trades: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
     )
     negative = F.when(F.col("latency") < 0, F.col(ranks.COPIES)).otherwise(0)
     return (
-        ranks.with_ranks(ranks.tally(delays, keys, "latency"), keys, "latency")
+        ranks.ranked_values(delays, keys, "latency")
         .groupBy(*keys)
         .agg(
             F.sum(ranks.COPIES).alias("trades"),
@@ -213,7 +213,7 @@ def shrinking_updates(updates: DataFrame, candles: DataFrame) -> DataFrame:
         updates.where(counted).select(shown),
         CANDLE_KEY,
         "written_at",
-        [floor_time("written_at", DAY)],
+        [floor_time("written_at", HOUR)],
         {"best_update": (F.max, "trade_count")},
         include_current=False,
     )

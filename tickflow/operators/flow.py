@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, MINUTE, SECOND, floor_time, utc_day
+from tickflow.functions.clock import DAY, MINUTE, floor_time, utc_day
 from tickflow.functions.numbers import ceil_div, floor_div, or_zero
 from tickflow.operators.candles import price_measures, turnover_measures, vwap
 from tickflow.operators.indicators import since_midnight
@@ -17,6 +17,8 @@ from tickflow.operators.trades import notional
 from tickflow.schemas import CANDLE_PRICES
 from tickflow.series import ranks
 from tickflow.series.blocks import running, trailing
+from tickflow.series.groups import TOTAL, UP_TO, cumulative, is_crowded
+from tickflow.storage.workspace import materialize
 
 _TRADE_COLUMNS = ("symbol", "trade_id", "trade_time", "price")
 
@@ -87,7 +89,7 @@ def with_trailing_vwap(trades: DataFrame, span: timedelta = MINUTE) -> DataFrame
 
     The frames run over one row per symbol and millisecond, so the span bounds their size.
     """
-    keys = ["symbol", "trade_time"]
+    keys = ["trade_time", "symbol"]
     ticks = trades.groupBy(*keys).agg(*turnover_measures())
     sums = {
         "prior_trades": (F.sum, "trade_count"),
@@ -114,23 +116,35 @@ def price_outliers(
 ) -> DataFrame:
     """The trades priced more than ``tolerance`` away from the median of their symbol and bucket.
 
-    Medians and outliers are found among distinct prices. Only the outlying prices are joined back.
+    Only the few buckets whose highest or lowest price is that far off are joined back.
     """
+
+    def deviation(price: str) -> Column:
+        return F.try_divide(price, "median_price") - 1
+
+    def is_far(price: str) -> Column:
+        return F.abs(deviation(price)) > tolerance
+
     keys = ["bucket", "symbol"]
     bucketed = trades.select(*_TRADE_COLUMNS, floor_time("event_ts", width).alias("bucket"))
-    ranked = ranks.with_ranks(ranks.tally(bucketed, keys, "price"), keys, "price")
-    outlying = (
-        ranks.with_median(ranked, keys, "price", "median_price")
-        .withColumn("deviation", F.try_divide("price", "median_price") - 1)
-        .where((F.col(ranks.TOTAL) >= min_trades) & (F.abs("deviation") > tolerance))
-        .select(*keys, "price", "median_price", "deviation")
+    suspect = (
+        ranks.ranked_values(bucketed, keys, "price")
+        .where(F.col(TOTAL) >= min_trades)
+        .groupBy(*keys)
+        .agg(
+            ranks.median("price").alias("median_price"),
+            F.min("price").alias("lowest"),
+            F.max("price").alias("highest"),
+        )
+        .where(is_far("lowest") | is_far("highest"))
+        .select(*keys, "median_price")
     )
-    found = bucketed.join(outlying, [*keys, "price"])
-    return found.select(*_TRADE_COLUMNS, "median_price", "deviation")
+    found = bucketed.join(materialize(suspect, "suspect-buckets"), keys).where(is_far("price"))
+    return found.select(*_TRADE_COLUMNS, "median_price", deviation("price").alias("deviation"))
 
 
 def value_bars(
-    trades: DataFrame, bar_value: int = 20_000, slot: timedelta = 10 * SECOND
+    trades: DataFrame, bar_value: int = 20_000, slot: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """Candles by traded value: a trade's bar is the value before it, divided by ``bar_value``.
 
@@ -141,15 +155,13 @@ def value_bars(
     order = ["trade_time", "trade_id", "price", "quantity"]
     keys = ["slot", "symbol"]
     total = F.col("value") * F.col("copies")
+    slotted = trades.withColumn("slot", floor_time("event_ts", slot))
     distinct = (
-        trades.groupBy("symbol", *order)
+        slotted.groupBy(*keys, *order)
         .agg(F.count("*").alias("copies"))
         .withColumn("value", F.floor(notional()))
-        .withColumn("slot", floor_time(F.timestamp_millis("trade_time"), slot))
-    )
-    slots = trades.groupBy(floor_time("event_ts", slot).alias("slot"), "symbol").agg(
-        F.sum(F.floor(notional())).alias("earlier")
     )
+    slots = slotted.groupBy(*keys).agg(F.sum(F.floor(notional())).alias("earlier"))
     earlier = running(
         slots,
         ["symbol"],
@@ -158,9 +170,9 @@ def value_bars(
         {"earlier": (F.sum, "earlier")},
         include_current=False,
     )
-    in_slot = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    placed = distinct.join(earlier, keys, "left").withColumn(
-        "before", or_zero("earlier") + or_zero(F.sum(total).over(in_slot))
+    in_slot = cumulative(distinct, keys, order, total, split=is_crowded(slotted, keys))
+    placed = in_slot.join(earlier, keys, "left").withColumn(
+        "before", or_zero("earlier") + F.col(UP_TO) - total
     )
     share = F.col("share")
     return (

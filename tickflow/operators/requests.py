@@ -9,8 +9,8 @@ from tickflow.functions.clock import HOUR, micros
 from tickflow.functions.numbers import floor_to
 from tickflow.operators.candles import BAR_INTERVALS
 from tickflow.operators.rollups import rollup_measures
-from tickflow.operators.snapshots import CANDLE_FIELDS, TIME_TO_LIVE, is_live, snapshot_timeline
-from tickflow.series.joins import clip_ranges, range_join, recent_join
+from tickflow.operators.snapshots import CANDLE_FIELDS, is_live, snapshots_as_of
+from tickflow.series.joins import clip_ranges, range_join
 
 # What the history routes accept, and what they assume for a parameter that is left out.
 CHART_INTERVALS = ("1min", "5min", "15min", "1h", "1d")
@@ -45,29 +45,30 @@ def live_symbols(updates: DataFrame, markets: DataFrame, now: datetime) -> DataF
     )
 
 
-def lookup_answer(candle: str, refreshed_at: str, now: Column) -> list[Column]:
-    """The ``status`` and candle columns for a row with a ``supported`` flag and a snapshot.
+def lookup_answer(now: Column) -> list[Column]:
+    """The ``status`` and candle columns from ``supported``, ``current`` and ``refreshed_at``.
 
     The status is ``unsupported`` off the allow-list, ``no_data`` once the snapshot has expired, and
     else ``ok``. Stale candles are never served.
     """
     status = (
         F.when(~F.col("supported").eqNullSafe(True), "unsupported")
-        .when(is_live(refreshed_at, now), "ok")
+        .when(is_live("refreshed_at", now), "ok")
         .otherwise("no_data")
     )
-    served = F.when(status == "ok", F.col(candle))
+    served = F.when(status == "ok", F.col("current"))
     return [status.alias("status"), *(served[name].alias(name) for name in CANDLE_FIELDS)]
 
 
 def answer_lookups(requests: DataFrame, markets: DataFrame, updates: DataFrame) -> DataFrame:
     """The answer to each latest-candle request, from the snapshot as it stood at that moment."""
-    timeline = snapshot_timeline(updates).select("symbol", "refreshed_at", "current")
     asked = _on_route(requests, "indicators").select("request_id", "symbol", "requested_at")
-    allowed = asked.join(markets.select("symbol", "supported"), "symbol", "left")
-    matched = recent_join(allowed, timeline, "symbol", "requested_at", "refreshed_at", TIME_TO_LIVE)
-    answer = lookup_answer("match.current", "match.refreshed_at", F.col("requested_at"))
-    return matched.select("request_id", "symbol", *answer)
+    snapshots = snapshots_as_of(updates, asked, "requested_at")
+    return (
+        asked.join(snapshots, ["requested_at", "symbol"], "left")
+        .join(markets.select("symbol", "supported"), "symbol", "left")
+        .select("request_id", "symbol", *lookup_answer(F.col("requested_at")))
+    )
 
 
 def answer_chart_requests(requests: DataFrame, candles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, SECOND, floor_time, micros, shift
+from tickflow.functions.clock import DAY, MINUTE, SECOND, floor_time, micros, shift
 from tickflow.functions.numbers import ColumnOrName, as_column
 from tickflow.schemas import CANDLE, CANDLE_KEY, SNAPSHOT
 from tickflow.series.blocks import running
@@ -19,6 +19,8 @@ TIME_TO_LIVE = 120 * SECOND
 
 CANDLE_FIELDS = tuple(name for name in CANDLE if name != "symbol")
 
+_BLOCK_WIDTH = 15 * MINUTE
+
 
 def _version() -> Column:
     """A written candle as a struct whose order is that of being more current."""
@@ -50,7 +52,26 @@ def snapshot_at(snapshot: DataFrame, now: datetime) -> DataFrame:
     return snapshot.select("symbol", *CANDLE_FIELDS, "refreshed_at", live)
 
 
-def snapshot_timeline(updates: DataFrame) -> DataFrame:
+def snapshots_as_of(updates: DataFrame, instants: DataFrame, time: str) -> DataFrame:
+    """The ``current`` candle and ``refreshed_at`` as they stood at each symbol's ``time``.
+
+    The instants are sorted in among the writes, whose own times are returned as well.
+    """
+    written = F.col("written_at")
+    writes = updates.select(
+        "symbol", written.alias(time), _version().alias("current"), written.alias("refreshed_at")
+    )
+    newest = {name: (F.max, name) for name in ("current", "refreshed_at")}
+    moments = (
+        writes.unionByName(instants.select("symbol", time), allowMissingColumns=True)
+        .where(F.col("symbol").isNotNull())
+        .groupBy(time, "symbol")
+        .agg(*(F.max(name).alias(name) for name in newest))
+    )
+    return running(moments, ["symbol"], time, [floor_time(time, _BLOCK_WIDTH)], newest)
+
+
+def _timeline(updates: DataFrame) -> DataFrame:
     """Per symbol and ``refreshed_at``, the candle ``before`` that write and the ``current`` one."""
     writes = (
         updates.where(F.col("symbol").isNotNull())
@@ -61,7 +82,7 @@ def snapshot_timeline(updates: DataFrame) -> DataFrame:
         writes,
         ["symbol"],
         "refreshed_at",
-        [floor_time("refreshed_at", DAY)],
+        [floor_time("refreshed_at", _BLOCK_WIDTH)],
         {"before": (F.max, "written")},
         include_current=False,
     )
@@ -74,7 +95,7 @@ def feed_pushes(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     ``snapshot`` holds what was current before these updates.
     """
     pushed = snapshot.select("symbol", _version().alias("pushed"))
-    timeline = pushed.join(snapshot_timeline(updates), "symbol", "right").withColumns(
+    timeline = pushed.join(_timeline(updates), "symbol", "right").withColumns(
         {name: F.greatest(name, "pushed") for name in ("before", "current")}
     )
 

@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickflow.plans import (
     anomalies,
@@ -19,7 +19,7 @@ from tickflow.plans import (
     trading,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _MODULES = (
     ingestion,
@@ -41,3 +41,5 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+MODELS = {name: query for name, query in QUERIES.items() if query.__module__ == models.__name__}

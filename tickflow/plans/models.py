@@ -1,4 +1,4 @@
-"""Retraining the models. Each is saved in a new workspace, and its scored rows are returned."""
+"""Retraining the models. Each is saved in a new ``folder`` and its scored rows are returned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,39 +11,49 @@ from tickflow.sources.datasets import read_dataset
 from tickflow.storage.workspace import Workspace
 
 
-def retrain_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_volume_forecast(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One-step forecasts of log volume for the most recent fifth of the time."""
     candles = read_dataset(spark, data_dir, "trade_indicators")
-    return forecast_volumes(candles, Workspace(spark, "volume-forecast").root)
+    return forecast_volumes(candles, folder or Workspace(spark, "volume-forecast").root)
 
 
-def retrain_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_anomaly_model(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """How far each recent candle is from its symbol's normal volume, trade count and range."""
     candles = read_dataset(spark, data_dir, "trade_indicators")
-    return score_recent_candles(candles, Workspace(spark, "normal-candles").root)
+    return score_recent_candles(candles, folder or Workspace(spark, "normal-candles").root)
 
 
-def post_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_sentiment_model(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """A bullish, bearish or neutral sentiment for every post, learned from the labelled ones."""
     return classify_posts(
         read_dataset(spark, data_dir, "social_posts"),
         read_dataset(spark, data_dir, "post_labels"),
-        Workspace(spark, "sentiment").root,
+        folder or Workspace(spark, "sentiment").root,
     )
 
 
-def cluster_trading_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_trading_regimes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every hour of every symbol in one of four regimes of activity and price range."""
     candles = read_dataset(spark, data_dir, "trade_indicators")
-    return cluster_regimes(candles, Workspace(spark, "regimes").root)
+    return cluster_regimes(candles, folder or Workspace(spark, "regimes").root)
 
 
-def predict_price_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_price_direction(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """For each recent candle, the chance that the close is higher five minutes later."""
     return predict_directions(
         read_dataset(spark, data_dir, "trade_indicators"),
         read_dataset(spark, data_dir, "market_metadata"),
         read_dataset(spark, data_dir, "social_posts"),
         read_dataset(spark, data_dir, "markets"),
-        Workspace(spark, "direction").root,
+        folder or Workspace(spark, "direction").root,
     )

@@ -148,8 +148,10 @@ def trailing(
     )
     own_end, echo_end = (0, -1) if include_current else (-1, 0)
     start = Window.unboundedPreceding
-    forwards = block_window(key, "_position").rangeBetween(start, own_end)
-    backwards = block_window(key, F.desc("_position")).rangeBetween(start, echo_end)
+    # Sorting compares the first column fastest, and a busy key would tie on nearly every row.
+    block = Window.partitionBy(BLOCK, key)
+    forwards = block.orderBy("_position").rangeBetween(start, own_end)
+    backwards = block.orderBy(F.desc("_position")).rangeBetween(start, echo_end)
     measured = {
         name: _COMBINE[by](
             by(F.when(~echo, as_column(value))).over(forwards),

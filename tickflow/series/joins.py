@@ -10,12 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, MINUTE, floor_time, shift
+from tickflow.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, SECOND, floor_time, shift
 from tickflow.functions.numbers import ColumnOrName, as_column, ceil_div, floor_div
 from tickflow.series.blocks import block_window, running_in_blocks
+from tickflow.series.groups import group_sizes
 
 MATCH = "match"
 
+_BLOCKS_FOR_SLOT = {MINUTE: [DAY], SECOND: [HOUR], MICROSECOND: [MINUTE, DAY]}
+
 
 def as_of_join(
     left: DataFrame,
@@ -23,15 +26,22 @@ def as_of_join(
     key: str,
     left_time: ColumnOrName,
     right_time: ColumnOrName,
-    slot: timedelta = MINUTE,
+    max_candidates: int = 32,
 ) -> DataFrame:
     """Add ``match``: the key's newest right row at or before each left row, however old.
 
     Each slot that the left side asks about is cut into the spans in which one right row is current.
-    The left side is joined to those and never sorted by time. Its keys and times are read twice,
-    so pass stored rows. Copies of a right row count once. ``slot`` must divide a day.
+    The left side is joined to those and never sorted by time. Slots are made narrow enough to hold
+    ``max_candidates`` right rows at most. Copies of a right row count once. Both sides are read
+    twice, so pass stored rows.
     """
     right_time, left_time = as_column(right_time), as_column(left_time)
+
+    def is_narrow_enough(width: timedelta) -> bool:
+        largest, _ = group_sizes(right, [key, floor_time(right_time, width)])
+        return largest <= max_candidates
+
+    slot = next(filter(is_narrow_enough, (MINUTE, SECOND)), MICROSECOND)
     record = F.struct(right_time.alias("_at"), *_other_columns(right, key))
     offered = right.select(key, right_time.alias("_from"), record.alias(MATCH))
     asked = left.select(key, floor_time(left_time, slot).alias("_from")).distinct()
@@ -41,9 +51,8 @@ def as_of_join(
         .groupBy("_from", key)
         .agg(F.max(MATCH).alias(MATCH))
     )
-    current = running_in_blocks(
-        cuts, [key], "_from", [floor_time("_from", DAY)], {MATCH: (F.max, MATCH)}
-    )
+    blocks = [floor_time("_from", width) for width in _BLOCKS_FOR_SLOT[slot]]
+    current = running_in_blocks(cuts, [key], "_from", blocks, {MATCH: (F.max, MATCH)})
     following = F.lead("_from").over(block_window(key, "_from"))
     spans = current.select(
         F.col(key).alias("_key"),

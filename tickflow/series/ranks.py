@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import ceil_div, floor_div
+from tickflow.series.groups import TOTAL, UP_TO, cumulative, is_crowded
 
 COPIES = "_copies"
-TOTAL = "_total"
 
 
 def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -17,25 +17,27 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def with_ranks(tallied: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare a tally for ``percentile`` and ``median`` by counting up to each value."""
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = {"_up_to": F.sum(COPIES).over(ascending), TOTAL: F.sum(COPIES).over(whole)}
-    return tallied.withColumns(counts)
+    """Prepare a tally whose groups are known to be small for ``percentile`` and ``median``."""
+    return cumulative(tallied, keys, [value], F.col(COPIES))
+
+
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A tally that is ready for ``percentile`` and ``median``, for groups of any size."""
+    tallied = tally(rows, keys, value)
+    return cumulative(tallied, keys, [value], F.col(COPIES), split=is_crowded(rows, keys))
 
 
 def percentile(value: str, percent: int) -> Column:
     """Aggregate: the value at ascending position ``ceiling(n * percent / 100)``."""
-    return F.min(_from_position(value, ceil_div(F.col(TOTAL) * percent, 100)))
+    return _at_position(value, ceil_div(F.col(TOTAL) * percent, 100))
 
 
-def with_median(ranked: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the group's median to its rows: the middle value, or the mean of the middle two."""
-    group = Window.partitionBy(*keys)
-    lower = F.min(_from_position(value, ceil_div(TOTAL, 2))).over(group)
-    upper = F.min(_from_position(value, floor_div(TOTAL, 2) + 1)).over(group)
-    return ranked.withColumn(name, lower / 2 + upper / 2)
+def median(value: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function: the middle value, or the mean of the middle two."""
+    middle = [_at_position(value, ceil_div(TOTAL, 2)), _at_position(value, floor_div(TOTAL, 2) + 1)]
+    lower, upper = (each if over is None else each.over(over) for each in middle)
+    return lower / 2 + upper / 2
 
 
-def _from_position(value: str, position: Column) -> Column:
-    return F.when(F.col("_up_to") >= position, F.col(value))
+def _at_position(value: str, position: Column) -> Column:
+    return F.min(F.when(F.col(UP_TO) >= position, F.col(value)))

@@ -31,8 +31,7 @@ class MarketApi:
             .join(self.store.snapshot.read(), "symbol", "left")
             .withColumn("current", F.struct(*CANDLE_FIELDS))
         )
-        answer = requests.lookup_answer("current", "refreshed_at", F.lit(self.now))
-        return known.select("symbol", *answer)
+        return known.select("symbol", *requests.lookup_answer(F.lit(self.now)))
 
     def active_symbols(self) -> DataFrame:
         """The supported symbols whose snapshot has not expired."""

@@ -1,8 +1,10 @@
 """The candle job and its variants: windowed aggregations of the trade stream."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,9 +85,10 @@ def start_candle_job(
     that, a trade is dropped once the watermark has passed the end of its minute. Deliveries replace
     whole candles: after losing the checkpoint, replay from the start of a minute or earlier.
     """
-    windowed = with_window(watermarked_trades(messages, delay))
     if deduplicate:
-        windowed = _without_retries(windowed)
+        windowed = _unique_trades(messages, delay)
+    else:
+        windowed = with_window(watermarked_trades(messages, delay))
     # In a stream this is the time of the batch, which the checkpoint keeps for replays.
     candles = window_candles(windowed).withColumn("written_at", F.current_timestamp())
     settings = STATE_ON_DISK if deduplicate else None
@@ -102,15 +105,28 @@ def start_candle_job(
     return queries
 
 
-def _without_retries(windowed: DataFrame) -> DataFrame:
-    """Each trade once. A trade is remembered exactly as long as its window is open.
+def _unique_trades(messages: DataFrame, delay: timedelta) -> DataFrame:
+    """Each valid trade once, with its window. It is remembered as long as that window is open.
 
     A trade without an id cannot be recognised, so its place in the topic stands in for one.
     """
-    place = F.struct("msg_partition", "msg_offset", "msg_time")
-    identified = windowed.withColumn("place", F.when(F.col("trade_id").isNull(), place))
-    identity = ["window", "symbol", "trade_id", "trade_time", "price", "quantity", "place"]
-    return identified.select(identity).dropDuplicates(identity)
+    place = F.concat_ws("/", "msg_partition", "msg_offset", F.unix_micros("msg_time"))
+    identity = ["symbol", "trade_id", "trade_time", "price", "quantity", "place"]
+    identified = trades_in(messages).withColumn("place", F.when(F.col("trade_id").isNull(), place))
+    trades = identified.select(identity)
+    watermarked = (
+        trades.mapInArrow(_distinct_in_batches, trades.schema)
+        .withColumn("event_ts", F.timestamp_millis("trade_time"))
+        .withWatermark("event_ts", interval(delay))
+    )
+    return with_window(watermarked).dropDuplicates(["window", *identity])
+
+
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` would shuffle every copy of a trade to the same task."""
+    for batch in batches:
+        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
 
 
 def start_closed_rollup(
