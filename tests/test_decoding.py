@@ -36,6 +36,7 @@ MESSAGE_CASES = {
     "whole price": (_spelled("price", "2"), None),
     "zero quantity": (_spelled("quantity", "0"), None),
     "fractional id": (_spelled("trade_id", "1.5"), None),
+    "symbol like a number": (_spelled("symbol", '"1000"'), None),
     "null": (None, "unreadable"),
     "empty": ("", "unreadable"),
     "cut off": (VALID[:-1], "unreadable"),
@@ -54,6 +55,7 @@ MESSAGE_CASES = {
     "number text": (_spelled("price", '"1.5"'), "missing_field"),
     "nested price": (_spelled("price", '{"price": 1}'), "missing_field"),
     "numeric symbol": (_spelled("symbol", "7"), "missing_field"),
+    "true symbol": (_spelled("symbol", "true"), "missing_field"),
     "fractional time": (_spelled("trade_time", "1.5"), "missing_field"),
     "time beyond any calendar": (_spelled("trade_time", str(2**62)), "missing_field"),
     "zero price": (_spelled("price", "0.0"), "bad_price"),

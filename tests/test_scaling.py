@@ -47,9 +47,9 @@ def test_candles_read_few_columns_filter_in_the_scan_and_reduce_before_one_shuff
     assert "partial_sum" in plan and plan.count("hashpartitioning") == 1
 
 
-def test_a_message_is_parsed_once_and_never_shuffled(plan_of):
+def test_a_whole_message_is_parsed_once_and_never_shuffled(plan_of):
     plan = plan_of("decode_trades")
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
+    assert plan.count("from_json(StructField(value") == 1 and "Exchange" not in plan
 
 
 @pytest.mark.parametrize("name", ["candles_in_range", "vwap_in_range", "recent_anomalies"])

@@ -154,7 +154,7 @@ def _newest_within(age: timedelta) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("candidates", [32, 2, 1], ids=["minutes", "seconds", "instants"])
+@pytest.mark.parametrize("candidates", [1024, 2, 1], ids=["minutes", "seconds", "instants"])
 def test_as_of_join_finds_the_newest_row_however_old(spark, points, candidates):
     probes = frame(spark, POINT, _rows(PROBES))
     matched = as_of_join(probes, points.union(points), "symbol", "time", "time", candidates)

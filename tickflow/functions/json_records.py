@@ -5,6 +5,10 @@ first value, and turns a number into text where the schema asks for a string. Th
 accept only complete JSON and give null for a field of the wrong type.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +29,10 @@ COMPACT = {
     "ignoreNullFields": "true",
 }
 
-# A variant remembers whether the JSON value was a string; Spark's string type takes anything.
-_PARSED_AS = {"string": "variant", "raw": "string"}
+IS_OBJECT = "_is_object"
+
+# What a JSON number, array, object or truth value can begin with.
+_STARTS_OF_OTHER_VALUES = "-0123456789[{tf"
 
 
 def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, kind: str) -> DataFrame:
@@ -39,33 +45,47 @@ def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, kind: str) -> Da
     seal = F.hash(text)
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
     envelope = F.from_json(wrapped, f"value {kind}, seal int", _READING)
-    parsed_once = rows.withColumn(name, F.explode(F.array(envelope)))
-    return parsed_once.withColumn(name, F.when(F.col(name)["seal"] == seal, F.col(name)["value"]))
+    parsed_once = rows.select("*", F.inline(F.array(F.struct(envelope, seal))).alias(name, "_seal"))
+    is_complete = F.col(name)["seal"] == F.col("_seal")
+    return parsed_once.withColumn(name, F.when(is_complete, F.col(name)["value"])).drop("_seal")
 
 
-def record_type(schema: Schema) -> str:
-    """The type to parse a record as. A field of type ``raw`` gives any JSON value as text."""
-    fields = {name: _PARSED_AS.get(kind, kind) for name, kind in schema.items()}
-    return f"struct<{ddl(fields)}>"
+def with_fields(
+    rows: DataFrame, text: ColumnOrName, schema: Schema, sent_as: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add the top-level fields of the JSON text as columns, and whether it ``IS_OBJECT`` at all.
 
+    ``sent_as`` gives the JSON name of a column that has another; such names may differ only by
+    case. A column of type ``raw`` takes any JSON value, as text.
+    """
+    json_names = {name: name for name in schema} | dict(sent_as or {})
+    kinds = {name: "string" if kind == "raw" else kind for name, kind in schema.items()}
+    sent = {json_names[name]: kind for name, kind in kinds.items()}
+    # A cast renames by position, which works where selecting by name would be ambiguous.
+    record = F.col("_record").cast(f"struct<{ddl(kinds)}>")
+    fields = {
+        name: _if_string(record[name], text, json_names[name]) if kind == "string" else record[name]
+        for name, kind in schema.items()
+    }
+    parsed = with_parsed(rows, "_record", text, f"struct<{ddl(sent)}>")
+    return parsed.withColumns(fields | {IS_OBJECT: F.col("_record").isNotNull()}).drop("_record")
 
-def text_or_null(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
+def _if_string(value: Column, text: ColumnOrName, name: str) -> Column:
+    """The field's value if it was a JSON string. Only a doubtful one is parsed again to tell."""
+    doubtful = F.lit(_STARTS_OF_OTHER_VALUES).contains(F.substring(value, 1, 1))
+    kind = F.schema_of_variant(F.from_json(text, ddl({name: "variant"}), _READING)[name])
+    return F.when(value.isNull() | ~doubtful, value).when(kind == "STRING", value)
 
-def record_fields(record: str, schema: Schema) -> dict[str, Column]:
-    """The typed fields of a column that was parsed as ``record_type(schema)``."""
-    fields = {name: F.col(record)[name] for name in schema}
-    return {
-        name: text_or_null(value) if schema[name] == "string" else value
-        for name, value in fields.items()
-    }
 
+def has_fields(text: ColumnOrName, sent_as: Mapping[str, str]) -> Column:
+    """Whether a JSON object names the fields of all these parsed columns, even if with a null.
 
-def has_fields(text: ColumnOrName, names: tuple[str, ...]) -> Column:
-    """Whether a JSON object names all these fields, even if with a null value."""
-    return F.size(F.array_except(F.lit(list(names)), F.json_object_keys(text))) == 0
+    The text is read again only if one of the columns is null.
+    """
+    all_filled = reduce(and_, (F.col(name).isNotNull() for name in sent_as))
+    unnamed = F.array_except(F.lit(list(sent_as.values())), F.json_object_keys(text))
+    return all_filled | (F.size(unnamed) == 0)
 
 
 def to_messages(records: DataFrame, schema: Schema, style: dict[str, str] = LOSSLESS) -> DataFrame:

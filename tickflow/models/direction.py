@@ -9,21 +9,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import MINUTE, from_millis, shift
+from tickflow.functions.clock import MINUTE, floor_time, from_millis, shift
 from tickflow.functions.numbers import finite, or_zero, percent_change
 from tickflow.models.evaluation import record_scores, training_cutoff
-from tickflow.operators.anomalies import volume_scores
-from tickflow.operators.indicators import in_time_order, usable_closes, with_rsi
+from tickflow.operators.anomalies import HISTORY, score_blocks
+from tickflow.operators.indicators import in_time_order, simple_rsi, usable_closes, with_changes
 from tickflow.operators.tagging import Tagger
 from tickflow.schemas import CANDLE_KEY
-from tickflow.series.blocks import BLOCK, own_rows, trailing, with_previous_rows
+from tickflow.series.blocks import BLOCK, own_rows
 from tickflow.series.joins import as_of_join
 from tickflow.storage.workspace import materialize
 
 HORIZON = 5 * MINUTE
 
 _MOMENTUM_CANDLES = (1, 5, 15)
-_ATTENTION = 30 * MINUTE
+_ATTENTION_MINUTES = 30
 
 
 def predict_directions(
@@ -67,24 +67,19 @@ def direction_features(candles: DataFrame, metadata: DataFrame, tagged: DataFram
         F.col("price_change_percentage_1h_in_currency").alias("change_1h"),
         F.col("price_change_percentage_24h_in_currency").alias("change_24h"),
     )
-    ends = usable_closes(candles, "window_end").drop("close_price")
-    vendor = as_of_join(ends, figures, "symbol", "window_end", from_millis("polled_at"))
     outcomes = usable_closes(candles).select(
         "symbol",
         shift("window_start", -HORIZON).alias("window_start"),
         F.col("close_price").alias("later_price"),
     )
-    key = list(CANDLE_KEY)
     joined = (
-        _with_momentum(usable_closes(candles, "vwap"))
-        .join(with_rsi(usable_closes(candles)).select(*key, "rsi"), key)
-        .join(_with_attention(vendor, tagged), key)
-        .join(volume_scores(candles).select(*key, "zscore"), key, "left")
-        .join(outcomes, key, "left")
+        as_of_join(_indicators(candles), figures, "symbol", "window_end", from_millis("polled_at"))
+        .join(_attention(tagged), list(CANDLE_KEY), "left")
+        .join(outcomes, list(CANDLE_KEY), "left")
     )
     signals = [
         *(F.col(f"change_{count}") for count in _MOMENTUM_CANDLES),
-        percent_change("vwap", "close_price"),
+        F.col("above_vwap"),
         (F.col("rsi") - 50) / 50,
         F.col("zscore"),
         F.col("match.change_1h"),
@@ -98,34 +93,30 @@ def direction_features(candles: DataFrame, metadata: DataFrame, tagged: DataFram
     return joined.select("symbol", "window_start", features.alias("features"), rose.alias("rose"))
 
 
-def _with_momentum(closes: DataFrame) -> DataFrame:
-    changes = {
-        f"change_{count}": percent_change(
-            F.lag("close_price", count).over(in_time_order()), "close_price"
-        )
-        for count in _MOMENTUM_CANDLES
-    }
-    blocked = with_previous_rows(closes, "symbol", "window_start", max(_MOMENTUM_CANDLES))
-    return own_rows(blocked.withColumns(changes)).drop(BLOCK)
+def _indicators(candles: DataFrame) -> DataFrame:
+    """Momentum, relative strength and volume score, all from one pass over the same blocks."""
+    closes = usable_closes(candles, "window_end", "vwap", "volume")
+    blocked = with_changes(closes.withColumn("volume", finite("volume")), HISTORY // MINUTE)
+    columns = {"rsi": simple_rsi(), "above_vwap": percent_change("vwap", "close_price")}
+    for count in _MOMENTUM_CANDLES:
+        earlier = F.lag("close_price", count).over(in_time_order())
+        columns[f"change_{count}"] = percent_change(earlier, "close_price")
+    return own_rows(score_blocks(blocked.withColumns(columns))).drop(BLOCK)
 
 
-def _with_attention(ends: DataFrame, tagged: DataFrame) -> DataFrame:
-    first_read = (
+def _attention(tagged: DataFrame) -> DataFrame:
+    """Per symbol and candle, the posts that were first read in the half hour up to its end."""
+    counted_for = [shift("minute", step * MINUTE) for step in range(_ATTENTION_MINUTES)]
+    return (
         tagged.select("post_id", "ingested_at", F.explode("mentions.symbol").alias("symbol"))
         .groupBy("post_id", "symbol")
-        .agg(from_millis(F.min("ingested_at")).alias("window_end"))
-        .groupBy("symbol", "window_end")
-        .agg(F.count("*").alias("posts"))
-    )
-    counted = trailing(
-        ends.unionByName(first_read, allowMissingColumns=True),
-        "symbol",
-        "window_end",
-        _ATTENTION,
-        {"recent_posts": (F.sum, "posts")},
-        include_current=False,
+        .agg(floor_time(from_millis(F.min("ingested_at")), MINUTE).alias("minute"))
+        .groupBy("symbol", "minute")
+        .count()
+        .withColumn("window_start", F.explode(F.array(*counted_for)))
+        .groupBy(*CANDLE_KEY)
+        .agg(F.sum("count").alias("recent_posts"))
     )
-    return counted.where(F.col("posts").isNull())
 
 
 def _report(scored: DataFrame, chance: Column) -> DataFrame:

@@ -27,17 +27,20 @@ def volume_scores(candles: DataFrame, history: timedelta = HISTORY) -> DataFrame
     Adds ``history_count``, ``mean_volume``, ``sd_volume`` and ``zscore``. Minutes without a candle
     are absent, not zero. The score is null with fewer than two earlier volumes or only equal ones.
     """
-    before = _preceding("window_start", history)
     blocked = with_lookback(candles.where(is_finite("volume")), "window_start", history)
-    measured = blocked.withColumns(
-        {
-            "history_count": F.count("*").over(before),
-            "mean_volume": F.avg("volume").over(before),
-            "sd_volume": F.stddev_samp("volume").over(before),
-        }
-    )
+    return own_rows(score_blocks(blocked, history)).drop(BLOCK)
+
+
+def score_blocks(blocked: DataFrame, history: timedelta = HISTORY) -> DataFrame:
+    """The columns of ``volume_scores``, for candles in blocks that already see their history."""
+    before = _preceding("window_start", history)
+    statistics = {
+        "history_count": F.count("volume").over(before),
+        "mean_volume": F.avg("volume").over(before),
+        "sd_volume": F.stddev_samp("volume").over(before),
+    }
     score = F.try_divide(F.col("volume") - F.col("mean_volume"), "sd_volume")
-    return own_rows(measured).drop(BLOCK).withColumn("zscore", score)
+    return blocked.withColumns(statistics).withColumn("zscore", score)
 
 
 def _preceding(time: str, span: timedelta) -> WindowSpec:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json_records import has_fields, record_fields, record_type, with_parsed
+from tickflow.functions.json_records import IS_OBJECT, has_fields, with_fields, with_parsed
 from tickflow.functions.numbers import finite
 from tickflow.operators.trades import REJECT_REASON
 from tickflow.schemas import METADATA, Schema
@@ -26,17 +26,15 @@ _DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # The vendor's names for the metadata columns that it calls differently.
 _VENDOR_NAMES = {"coin_id": "id", "total_volume_24h": "total_volume"}
 _VENDOR_ENTRY: Schema = {
-    _VENDOR_NAMES.get(name, name): kind
-    for name, kind in METADATA.items()
-    if name not in ("symbol", "polled_at")
+    name: kind for name, kind in METADATA.items() if name not in ("symbol", "polled_at")
 }
-# The fields that a vendor entry must name. The percentage changes are optional.
+# The columns that a vendor entry must name. The percentage changes are optional.
 _VENDOR_REQUIRED = (
     "name",
     "current_price",
     "market_cap",
     "market_cap_rank",
-    "total_volume",
+    "total_volume_24h",
     "high_24h",
     "low_24h",
     "circulating_supply",
@@ -49,26 +47,19 @@ def normalize_frames(frames: DataFrame) -> DataFrame:
 
     Only the form is checked here. Zero or negative numbers pass and are judged by the consumer.
     """
-    on_the_wire = {wire: kind for wire, _, kind in _FRAME_FIELDS}
-    renamed = {name: kind for _, name, kind in _FRAME_FIELDS}
-    # Wire names differ only by case, which Spark cannot select by. A cast renames by position.
-    parsed = with_parsed(frames, "_frame", "payload", record_type(on_the_wire)).withColumn(
-        "_frame", F.col("_frame").cast(record_type(renamed))
-    )
-    fields = record_fields("_frame", renamed)
-    is_trade = fields.pop("kind") == _TRADE_KIND
-    fields |= {name: _number(fields[name]) for name in ("price", "quantity")}
-    unreadable = F.col("_frame").isNull()
+    sent_as = {name: wire for wire, name, _ in _FRAME_FIELDS}
+    unreadable = ~F.col(IS_OBJECT)
     reason = (
         F.when(unreadable, "unreadable")
-        .when(~has_fields("payload", tuple(on_the_wire)), "missing_field")
+        .when(~has_fields("payload", sent_as), "missing_field")
         .when(F.col("price").isNull() | F.col("quantity").isNull(), "not_a_number")
     )
     return (
-        parsed.where(unreadable | is_trade)
-        .withColumns(fields)
+        with_fields(frames, "payload", {name: kind for _, name, kind in _FRAME_FIELDS}, sent_as)
+        .where(unreadable | (F.col("kind") == _TRADE_KIND))
+        .withColumns({name: _number(F.col(name)) for name in ("price", "quantity")})
         .withColumns({"ingestion_time": F.unix_millis("received_at"), REJECT_REASON: reason})
-        .drop("_frame")
+        .drop("kind", IS_OBJECT)
     )
 
 
@@ -86,25 +77,16 @@ def normalize_polls(polls: DataFrame, markets: DataFrame) -> DataFrame:
     succeeded = F.coalesce(F.col("http_status") < _FIRST_ERROR_STATUS, F.lit(False))
     fault = F.when(~succeeded, "failed_request").when(F.col("_entries").isNull(), "unreadable")
     usable = F.col("_fault").isNull()
+    pieces = F.when(usable, F.col("_entries")).otherwise(F.array("response_body"))
     texts = responses.withColumn("_fault", fault).select(
-        "poll_id",
-        "polled_at",
-        "http_status",
-        "_fault",
-        F.explode(F.when(usable, F.col("_entries")).otherwise(F.array("response_body"))).alias(
-            "text"
-        ),
-    )
-    entries = (
-        with_parsed(texts, "_entry", F.when(usable, F.col("text")), record_type(_VENDOR_ENTRY))
-        .withColumns(record_fields("_entry", _VENDOR_ENTRY))
-        .withColumnsRenamed({theirs: ours for ours, theirs in _VENDOR_NAMES.items()})
-        .drop("_entry")
+        "poll_id", "polled_at", "http_status", "_fault", F.explode(pieces).alias("text")
     )
-    incomplete = F.when(~has_fields("text", _VENDOR_REQUIRED), "missing_field")
+    entries = with_fields(texts, F.when(usable, F.col("text")), _VENDOR_ENTRY, _VENDOR_NAMES)
+    required = {name: _VENDOR_NAMES.get(name, name) for name in _VENDOR_REQUIRED}
+    incomplete = F.when(~has_fields("text", required), "missing_field")
     return (
         entries.join(markets.select("coin_id", "symbol"), "coin_id", "left")
         .where(~usable | F.col("symbol").isNotNull())
         .withColumn(REJECT_REASON, F.coalesce("_fault", incomplete))
-        .drop("_fault")
+        .drop("_fault", IS_OBJECT)
     )

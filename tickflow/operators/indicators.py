@@ -50,7 +50,7 @@ def _last(count: int) -> WindowSpec:
     return in_time_order().rowsBetween(1 - count, 0)
 
 
-def _with_changes(closes: DataFrame, reach: int) -> DataFrame:
+def with_changes(closes: DataFrame, reach: int) -> DataFrame:
     """Blocks that see ``reach`` earlier closes, with each close's ``change`` from the last."""
     blocked = with_previous_rows(closes, "symbol", "window_start", reach)
     change = F.col("close_price") - F.lag("close_price").over(in_time_order())
@@ -66,7 +66,8 @@ def _strength(gain: Column, loss: Column) -> Column:
     return F.coalesce(100 * F.try_divide(gain, gain + loss), F.lit(50.0))
 
 
-def _simple_rsi(period: int) -> Column:
+def simple_rsi(period: int = RSI_PERIOD) -> Column:
+    """The index as a window function over blocks ``with_changes``."""
     gain, loss = (F.sum(move).over(_last(period)) for move in _moves().values())
     return F.when(F.count("change").over(_last(period)) == period, _strength(gain, loss))
 
@@ -76,7 +77,7 @@ def with_rsi(closes: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
 
     It is 50 when nothing moved, and null until a symbol has that many changes.
     """
-    measured = _with_changes(closes, period).withColumn("rsi", _simple_rsi(period))
+    measured = with_changes(closes, period).withColumn("rsi", simple_rsi(period))
     return own_rows(measured).drop("change", BLOCK)
 
 
@@ -88,7 +89,7 @@ def with_wilder_rsi(closes: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     # A block that sees fewer earlier rows than it asked for sees them all. So `changes` is the
     # true count up to the period, and above the period everywhere after it.
     changes = F.col("changes")
-    counted = _with_changes(closes, period + 1).withColumn(
+    counted = with_changes(closes, period + 1).withColumn(
         "changes", F.row_number().over(in_time_order()) - 1
     )
     inputs = {
@@ -115,7 +116,7 @@ def macd(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     periods = {"fast": fast, "slow": slow, "signal": signal}
     decay = {name: (period - 1) / (period + 1) for name, period in periods.items()}
     series = {name: (rate, rate * or_zero("change")) for name, rate in decay.items()}
-    behind = smooth(own_rows(_with_changes(closes, 1)), "symbol", "window_start", series)
+    behind = smooth(own_rows(with_changes(closes, 1)), "symbol", "window_start", series)
 
     def averaged_again(name: str) -> Column:
         share = decay[name] * (1 - decay["signal"]) / (decay[name] - decay["signal"])
@@ -153,7 +154,7 @@ def with_bollinger_bands(closes: DataFrame, period: int = 20, deviations: float
 
 def rsi_signals(closes: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     """The closes at which the index crosses into overbought or oversold, with ``signal_name``."""
-    measured = _with_changes(closes, period + 1).withColumn("rsi", F.round(_simple_rsi(period), 6))
+    measured = with_changes(closes, period + 1).withColumn("rsi", F.round(simple_rsi(period), 6))
     rsi, before = F.col("rsi"), F.lag("rsi").over(in_time_order())
     name = F.when((rsi > OVERBOUGHT) & (before <= OVERBOUGHT), "overbought").when(
         (rsi < OVERSOLD) & (before >= OVERSOLD), "oversold"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import fits_timestamp, from_millis
-from tickflow.functions.json_records import record_fields, record_type, with_parsed
+from tickflow.functions.json_records import IS_OBJECT, with_fields
 from tickflow.functions.numbers import is_non_negative, is_positive
 from tickflow.schemas import TRADE
 
@@ -67,17 +67,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A field of the wrong type is null. Anything but one complete JSON object is ``unreadable``.
     """
-    parsed = with_parsed(messages, "_trade", "msg_value", record_type(TRADE))
-    checked = validate_trades(parsed.withColumns(record_fields("_trade", TRADE)))
-    reason = F.when(F.col("_trade").isNull(), "unreadable").otherwise(F.col(REJECT_REASON))
-    return checked.withColumn(REJECT_REASON, reason).drop("_trade")
+    checked = validate_trades(with_fields(messages, "msg_value", TRADE))
+    reason = F.when(F.col(IS_OBJECT), F.col(REJECT_REASON)).otherwise("unreadable")
+    return checked.withColumn(REJECT_REASON, reason).drop(IS_OBJECT)
 
 
 def trades_in(messages: DataFrame) -> DataFrame:
     """The valid trades in a batch or stream of messages, with only the fields that candles need."""
     needed = {name: TRADE[name] for name in ("trade_id", *_REQUIRED)}
-    parsed = with_parsed(messages, "_trade", "msg_value", record_type(needed))
-    return valid_trades(parsed.withColumns(record_fields("_trade", needed)).drop("_trade"))
+    return valid_trades(with_fields(messages, "msg_value", needed).drop(IS_OBJECT))
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import ColumnOrName
+from tickflow.session import shuffle_partitions
 from tickflow.storage.workspace import materialize
 
 UP_TO = "_up_to"
@@ -18,6 +19,9 @@ TOTAL = "_total"
 # One task sorts this many rows sooner than they could be split.
 MIN_CROWD = 100_000
 
+# Pieces go to tasks by their hash, which evens out only over several.
+_PIECES_PER_TASK = 8
+
 
 def group_sizes(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[int, int]:
     """The number of rows in the largest group, and in all groups."""
@@ -28,8 +32,7 @@ def group_sizes(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[int, int
 def is_crowded(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
     """Whether one group alone exceeds a task's fair share of a shuffle."""
     largest, total = group_sizes(rows, keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest > max(MIN_CROWD, total / tasks)
+    return largest > max(MIN_CROWD, total / shuffle_partitions(rows.sparkSession))
 
 
 def cumulative(
@@ -49,7 +52,8 @@ def cumulative(
 
     # As a struct, a piece equals itself even if one of its keys is null.
     piece = F.struct(*keys, F.spark_partition_id().alias("_number"))
-    ranged = rows.repartitionByRange(*keys, *order)
+    count = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(count, *keys, *order)
     pieces = materialize(ranged.withColumn("_piece", piece), "pieces")
     weighed = pieces.groupBy("_piece", *keys).agg(F.sum(weight).alias("_own"))
     offsets = cumulative(weighed, keys, ["_piece._number"], F.col("_own")).select(

@@ -14,6 +14,7 @@ from tickflow.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, SECOND, flo
 from tickflow.functions.numbers import ColumnOrName, as_column, ceil_div, floor_div
 from tickflow.series.blocks import block_window, running_in_blocks
 from tickflow.series.groups import group_sizes
+from tickflow.session import shuffle_partitions
 
 MATCH = "match"
 
@@ -26,7 +27,7 @@ def as_of_join(
     key: str,
     left_time: ColumnOrName,
     right_time: ColumnOrName,
-    max_candidates: int = 32,
+    max_candidates: int = 1024,
 ) -> DataFrame:
     """Add ``match``: the key's newest right row at or before each left row, however old.
 
@@ -136,7 +137,7 @@ def range_join(
     own_lane = F.pmod(F.xxhash64(*ranges.columns), "_lanes")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
     # A fixed number of partitions, or Spark would merge them because the inputs look small.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(ranges.sparkSession)
     asking = probes.join(demand, by_slot).withColumn("_lane", own_lane).repartition(tasks, *by_lane)
     copies = slotted.join(demand, by_slot).withColumn("_lane", every_lane)
     return (

@@ -43,6 +43,11 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds, before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the caller has not chosen, and take them back afterwards."""
