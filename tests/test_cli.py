@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tickflow.cli import batches, streams
 from tickflow.cli.main import main
 from tickflow.plans import live_sql, metadata_sql
@@ -76,6 +76,11 @@ def test_every_command_runs_in_one_deployment(spark, data_root, tmp_path, capsys
     assert run("list-queries", "") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
 
+    selected = f"{tmp_path}/selected"
+    statement = "--statement=SELECT * FROM ohlcv_5min WHERE volume > 1"
+    assert run("sql", "store", statement, f"--output={selected}") == 0
+    assert_same_rows(spark.read.parquet(selected), store.rollup.read().where("volume > 1"))
+
     saved = tmp_path / "regimes"
     assert run("retrain", "data", "--model=cluster_trading_regimes", f"--model-dir={saved}") == 0
     assert {folder.name for folder in saved.iterdir()} == {"model", "scored"}

@@ -9,6 +9,7 @@ from tickflow.jobs import candles, monitoring
 from tickflow.jobs.retention import KEEP_CANDLES, KEEP_TRADES, expired_folders
 from tickflow.operators.anomalies import COOLDOWN
 from tickflow.plans.catalog import MODELS, QUERIES
+from tickflow.serving import register_views
 from tickflow.storage.database import CandleDatabase
 from tickflow.storage.store import Store
 from tickflow.streaming.anomalies import read_anomalies
@@ -86,11 +87,13 @@ def retrain(spark: SparkSession, model: str, data: str, model_dir: str) -> None:
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query over a folder of datasets."""
-    result = QUERIES[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    _hand_over(QUERIES[name](spark, data), output)
+
+
+def sql(store: Store, statement: str, output: str | None = None) -> None:
+    """Run a Spark SQL statement over the store's tables, each known by its folder's name."""
+    register_views(store)
+    _hand_over(store.spark.sql(statement), output)
 
 
 def list_queries() -> None:
@@ -99,6 +102,13 @@ def list_queries() -> None:
         print(f"{name:28}{function.__doc__.splitlines()[0]}")
 
 
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 COMMANDS = (
     merge_updates,
     deliver_updates,
@@ -112,5 +122,6 @@ COMMANDS = (
     refit_baselines,
     retrain,
     query,
+    sql,
     list_queries,
 )

@@ -131,6 +131,7 @@ OPTIONS = {
     "name": Option("the query to run; see list-queries", _one_of(QUERIES)),
     "model": Option(f"one of {', '.join(MODELS)}", _one_of(MODELS)),
     "model_dir": Option("new folder for the model"),
+    "statement": Option("a Spark SQL query"),
     "data": Option("folder that holds the input datasets"),
     "output": Option("new folder for the result as Parquet, instead of showing its first rows"),
 }

@@ -2,8 +2,8 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import DAY, HOUR
@@ -12,10 +12,19 @@ from tickflow.operators.tagging import latest_readings
 from tickflow.series.blocks import running
 from tickflow.storage.workspace import materialize
 
-# A word, or a pictograph on its own.
+# A word or a pictograph on its own, and any two of them in a row.
 _TOKEN = r"[\p{L}\p{N}]+|\p{So}"
+_PAIR = "(?<![^ ])(?=([^ ]+ [^ ]+))"
 _FEATURES = 2**17
 
+# A post usually states its view in the title, so that counts a second time, in capitals.
+_WITH_TERMS = f"""
+SELECT *, concat(split(words, ' '), regexp_extract_all(words, '{_PAIR}')) AS terms
+FROM (SELECT *, array_join(regexp_extract_all(text, r'{_TOKEN}', 0), ' ') AS words
+      FROM (SELECT *, concat_ws(' ', upper(title), lower(title), lower(selftext)) AS text
+            FROM __THIS__))
+"""
+
 
 def classify_posts(posts: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Learn from the oldest four fifths of the labelled posts, and give every post a sentiment.
@@ -30,7 +39,8 @@ def classify_posts(posts: DataFrame, labels: DataFrame, folder: str) -> DataFram
             "post_id",
             F.coalesce("split", F.lit("unlabelled")).alias("split"),
             F.col("sentiment").alias("label"),
-            post_terms().alias("terms"),
+            "title",
+            "selftext",
         ),
         "sentiment-examples",
     )
@@ -48,21 +58,6 @@ def classify_posts(posts: DataFrame, labels: DataFrame, folder: str) -> DataFram
     return scored
 
 
-def post_terms() -> Column:
-    """The ``terms`` that the saved model reads: distinct words and pairs, the title's marked."""
-
-    def terms(text: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
-        following = F.slice(words, 2, F.size(words))
-        pairs = F.zip_with(words, following, lambda word, then: F.concat_ws(" ", word, then))
-        return F.array_union(words, pairs)
-
-    title = terms(F.col("title"))
-    body = terms(F.coalesce("selftext", F.lit("")))
-    marked = F.transform(title, lambda term: F.concat(F.lit("title:"), term))
-    return F.concat(F.array_union(title, body), marked)
-
-
 def _split_by_time(labelled: DataFrame) -> DataFrame:
     """``(post_id, sentiment, split)``, numbered in blocks of time and not in one sort."""
     ordered = materialize(
@@ -76,7 +71,9 @@ def _split_by_time(labelled: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame, sentiments: list[str]) -> PipelineModel:
+    """A model that reads ``title`` and ``selftext`` and adds ``predicted``."""
     stages = [
+        SQLTransformer(statement=_WITH_TERMS),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
         NaiveBayes(labelCol="class"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=sentiments),

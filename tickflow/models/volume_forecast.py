@@ -6,7 +6,7 @@ makes a coin traded in millions comparable with one traded in fractions.
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import is_non_negative, or_zero
@@ -44,10 +44,17 @@ def forecast_volumes(candles: DataFrame, folder: str) -> DataFrame:
 
 
 def _examples(candles: DataFrame) -> DataFrame:
+    # Log volumes are small, so differences of one running sum give all means accurately.
     def mean_of_previous(count: int) -> Column:
-        return F.avg("actual").over(in_time_order().rowsBetween(-count, -1))
+        recent = F.col("sum_before") - or_zero(F.lag("sum_before", count).over(in_time_order()))
+        return F.try_divide(recent, F.least("candles_before", F.lit(count)))
 
     series = candles.select("symbol", "window_start", F.log1p("volume").alias("actual"))
+    earlier = in_time_order().rowsBetween(Window.unboundedPreceding, -1)
+    sums = {
+        "sum_before": F.sum("actual").over(earlier),
+        "candles_before": F.count("*").over(earlier),
+    }
     level = mean_of_previous(_LEVEL_CANDLES)
     columns = {
         "naive": F.lag("actual").over(in_time_order()),
@@ -56,7 +63,8 @@ def _examples(candles: DataFrame) -> DataFrame:
         "trends": F.array(*(or_zero(mean_of_previous(count) - level) for count in _TREND_CANDLES)),
     }
     blocked = with_previous_rows(series, "symbol", "window_start", _LEVEL_CANDLES)
-    return own_rows(blocked.withColumns(columns)).select(*series.columns, *columns)
+    measured = blocked.withColumns(sums).withColumns(columns)
+    return own_rows(measured).select(*series.columns, *columns)
 
 
 def _error(forecast: str) -> Column:

@@ -95,5 +95,13 @@ class Dashboard:
         return panels.anomaly_panel(found, self.start)
 
 
+def register_views(store: Store) -> list[str]:
+    """Make each stored table a temporary SQL view of what it holds now, and return their names."""
+    written = [table for table in store.tables() if table.exists()]
+    for table in written:
+        table.read().createOrReplaceTempView(table.name)
+    return sorted(table.name for table in written)
+
+
 def _anomalies(store: Store, start: datetime, end: datetime) -> DataFrame:
     return store.anomalies.read_range(start, end).where(~F.col("withdrawn")).select(*ANOMALY)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tickflow import schemas
 from tickflow.functions.clock import DAY, HOUR
 from tickflow.schemas import CANDLE, CANDLE_KEY, Schema
-from tickflow.storage.tables import AppendTable, KeyedTable, ReplaceableTable, TimeLog
+from tickflow.storage.tables import AppendTable, KeyedTable, ReplaceableTable, Table, TimeLog
 
 _SYMBOL = {"symbol": "string"}
 _WINDOW = {"window_start": "timestamp", "window_end": "timestamp"}
@@ -111,8 +111,12 @@ class Store:
         self.bad_trades = self._quarantine("trades", schemas.TRADE)
         self.bad_updates = self._quarantine("candle_updates", schemas.CANDLE_UPDATE)
 
+    def tables(self) -> list[Table]:
+        """All tables, whether or not they have been written to."""
+        return [member for member in vars(self).values() if isinstance(member, Table)]
+
     def _quarantine(self, name: str, schema: Schema) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/quarantine/{name}", schema | _REASON)
+        return AppendTable(self.spark, f"{self.root}/quarantined_{name}", schema | _REASON)
 
     def _keyed(self, name: str, schema: Schema, time: str, *other_keys: str) -> KeyedTable:
         key = (*other_keys, time)

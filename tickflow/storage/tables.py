@@ -50,9 +50,13 @@ class Table:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def exists(self) -> bool:
+        """Whether the table has been written to."""
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows as they are stored now."""
-        return self._read_folders([self.path] if files.exists(self.spark, self.path) else [])
+        return self._read_folders([self.path] if self.exists() else [])
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
