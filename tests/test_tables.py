@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, candle, data_files, frame, trade, update
 from tests.comparison import assert_same_rows, rows_of
+from tickflow.concurrency import despite_rewrites
 from tickflow.functions.clock import DAY, HOUR, MINUTE
 from tickflow.jobs import candles as jobs
 from tickflow.jobs.monitoring import check_quality, send_alerts
@@ -55,6 +56,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     assert _closes(store.candles) == [(2.0,), (5.0,)]
 
 
+def test_a_reader_starts_over_when_a_partition_is_replaced_under_it(spark, store):
+    store.candles.upsert(frame(spark, CANDLE, [candle(0, 1.0)]))
+    rewrites = [frame(spark, CANDLE, [candle(0, 2.0)])]
+
+    def read() -> list[tuple]:
+        listed = store.candles.read().select("close_price")
+        if rewrites:
+            store.candles.upsert(rewrites.pop())
+        return listed.collect()
+
+    assert despite_rewrites(read) == [(2.0,)]
+
+
 def test_a_range_opens_only_its_partitions(spark, store):
     store.candles.upsert(frame(spark, CANDLE, [candle(minute) for minute in (-1, 0, 30, 59, 60)]))
     found = store.candles.read_range(at(minutes=30), at(minutes=60))

@@ -4,12 +4,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tickflow.cli import batches, streams
 from tickflow.cli.options import OPTIONS, PERIODS
+from tickflow.concurrency import despite_rewrites
 from tickflow.session import build_session
 from tickflow.streaming.progress import ProgressLog
 
@@ -35,12 +37,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
         given.command()
         return 0
     spark = build_session(f"tickflow-{_dashed(given.command.__name__)}")
+    run = partial(given.command, **_open_options(spark, given))
+    if given.command in batches.COMMANDS:
+        return 1 if despite_rewrites(run) is False else 0
     progress = ProgressLog()
     spark.streams.addListener(progress)
     try:
-        return 1 if given.command(**_open_options(spark, given)) is False else 0
+        run()
     finally:
         spark.streams.removeListener(progress)
+    return 0
 
 
 def _add_options(parser: ArgumentParser, command: Callable) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.clock import HOUR, floor_time, from_millis
 from tickflow.functions.json_records import IS_OBJECT, has_fields, with_fields, with_parsed
 from tickflow.functions.numbers import finite
 from tickflow.operators.trades import REJECT_REASON
@@ -40,6 +41,7 @@ _VENDOR_REQUIRED = (
     "circulating_supply",
 )
 _FIRST_ERROR_STATUS = 400
+_TOO_MANY_REQUESTS = 429
 
 
 def normalize_frames(frames: DataFrame) -> DataFrame:
@@ -90,3 +92,27 @@ def normalize_polls(polls: DataFrame, markets: DataFrame) -> DataFrame:
         .withColumn(REJECT_REASON, F.coalesce("_fault", incomplete))
         .drop("_fault", IS_OBJECT)
     )
+
+
+def hourly_poll_health(polls: DataFrame) -> DataFrame:
+    """How each hour's requests to the vendor ended, and how many entries they brought."""
+    status = F.col("http_status")
+    outcome = (
+        F.when(status.isNull(), "timed_out")
+        .when(status == _TOO_MANY_REQUESTS, "throttled")
+        .when(status >= _FIRST_ERROR_STATUS, "failed")
+        .when(F.col("_entries").isNull(), "unreadable")
+        .otherwise("usable")
+    )
+    outcomes = ("usable", "unreadable", "throttled", "failed", "timed_out")
+    brought = F.when(F.col("outcome") == "usable", F.size("_entries")).otherwise(0)
+    return (
+        with_parsed(polls, "_entries", "response_body", "array<string>")
+        .withColumn("outcome", outcome)
+        .groupBy(floor_time(from_millis("polled_at"), HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("polls"),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes),
+            F.sum(brought).alias("entries"),
+        )
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import HOUR, micros
+from tickflow.functions.clock import HOUR, floor_time, micros
 from tickflow.functions.numbers import floor_to
 from tickflow.operators.candles import BAR_INTERVALS
 from tickflow.operators.rollups import rollup_measures
@@ -67,7 +67,7 @@ def answer_lookups(requests: DataFrame, markets: DataFrame, updates: DataFrame)
     return (
         asked.join(snapshots, ["requested_at", "symbol"], "left")
         .join(markets.select("symbol", "supported"), "symbol", "left")
-        .select("request_id", "symbol", *lookup_answer(F.col("requested_at")))
+        .select(*asked.columns, *lookup_answer(F.col("requested_at")))
     )
 
 
@@ -103,3 +103,17 @@ def answer_anomaly_requests(requests: DataFrame, anomalies: DataFrame) -> DataFr
     answers = range_join(ranges, anomalies, ["symbol"], "detected_at", F.lit(micros(_ANOMALY_SLOT)))
     strong = answers.where(F.col("anomaly_score") >= F.col("min_score"))
     return strong.select("request_id", *anomalies.columns)
+
+
+def hourly_availability(answers: DataFrame) -> DataFrame:
+    """Per supported symbol and hour, how many of the ``answer_lookups`` found a live candle."""
+    served = F.count_if(F.col("status") == "ok")
+    return (
+        answers.where(F.col("status") != "unsupported")
+        .groupBy("symbol", floor_time("requested_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("lookups"),
+            served.alias("served"),
+            (served / F.count("*")).alias("availability"),
+        )
+    )

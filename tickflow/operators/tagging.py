@@ -155,3 +155,23 @@ def current_mentions(posts: DataFrame, markets: DataFrame, *columns: str) -> Dat
     latest = latest_readings(Tagger(markets).tag(posts), "mentions", "created_utc", *columns)
     created_at = from_seconds("created_utc").alias("created_at")
     return latest.select("post_id", F.inline("mentions"), created_at, *columns)
+
+
+def keyword_hits(posts: DataFrame, markets: DataFrame) -> DataFrame:
+    """For each symbol's keyword, the posts that contain it and those that hold it as a whole word.
+
+    A low ``whole_word_share`` marks a keyword that mostly tags posts by accident.
+    """
+    dictionary = keyword_dictionary(markets)
+    as_symbols = dictionary.select(
+        F.col("keyword").alias("symbol"), F.array("keyword").alias("keywords")
+    )
+    hits = (
+        current_mentions(posts, as_symbols.distinct())
+        .groupBy(F.col("symbol").alias("keyword"))
+        .agg(F.count("*").alias("posts"), F.count_if("whole_word").alias("whole_word_posts"))
+    )
+    counts = ["posts", "whole_word_posts"]
+    share = F.try_divide("whole_word_posts", "posts").alias("whole_word_share")
+    counted = dictionary.join(hits, "keyword", "left").fillna(0, counts)
+    return counted.select("symbol", "keyword", *counts, share)

@@ -8,7 +8,7 @@ from tickflow.functions.clock import from_millis
 from tickflow.jobs.monitoring import check_quality
 from tickflow.operators import audit, quality
 from tickflow.operators.candles import with_revisions
-from tickflow.operators.feeds import normalize_frames
+from tickflow.operators.feeds import hourly_poll_health, normalize_frames
 from tickflow.operators.rollups import roll_up
 from tickflow.operators.trades import decode_messages, valid_trades, validate_trades
 from tickflow.plans.run import Run
@@ -111,3 +111,8 @@ def stale_rollup_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_dataset(spark, data_dir, "trade_indicators")
     revised = with_revisions(stored, read_dataset(spark, data_dir, "candle_updates"))
     return audit.outdated_bars(roll_up(stored), revised)
+
+
+def vendor_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's vendor polls by outcome, to tell rate limiting from outages."""
+    return hourly_poll_health(read_dataset(spark, data_dir, "market_polls"))

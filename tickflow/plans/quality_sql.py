@@ -11,6 +11,7 @@ from tickflow.plans.shared_sql import (
     bucket,
     finite,
     five_minute_bars,
+    json_document,
     newest_before,
 )
 from tickflow.sources.datasets import DATASETS
@@ -212,3 +213,14 @@ FROM ({five_minute_bars(MERGED_CANDLES)}) bar
 LEFT JOIN ({five_minute_bars(CANDLES)}) was ON was.bucket = bar.bucket AND was.symbol = bar.symbol
 WHERE was.bucket IS NULL OR NOT ({_BARS_AGREE})
 """
+
+POLL_HEALTH = f"""
+SELECT {bucket("1 hour", "epoch_ms(polled_at)")} AS hour_start, count(*) AS polls,
+       count(body) FILTER (http_status < 400) AS usable,
+       count(*) FILTER (http_status < 400 AND body IS NULL) AS unreadable,
+       count(*) FILTER (http_status = 429) AS throttled,
+       count(*) FILTER (http_status >= 400 AND http_status <> 429) AS failed,
+       count(*) FILTER (http_status IS NULL) AS timed_out,
+       coalesce(sum(json_array_length(body)) FILTER (http_status < 400), 0)::BIGINT AS entries
+FROM (SELECT *, {json_document("response_body", "ARRAY")} AS body FROM market_polls) GROUP BY 1
+"""

@@ -46,6 +46,15 @@ def stream_stale_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each latest-candle request: unsupported, no live data, or the candle."""
+    return _lookup_answers(spark, data_dir).drop("requested_at")
+
+
+def lookup_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of lookups that found a live candle, per supported symbol and hour."""
+    return requests.hourly_availability(_lookup_answers(spark, data_dir))
+
+
+def _lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_lookups(
         read_dataset(spark, data_dir, "api_requests"),
         read_dataset(spark, data_dir, "markets"),

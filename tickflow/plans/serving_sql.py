@@ -141,3 +141,10 @@ FROM markets LEFT JOIN trading USING (symbol) LEFT JOIN vendor USING (symbol)
 LEFT JOIN attention USING (symbol)
 WHERE supported
 """
+
+HOURLY_AVAILABILITY = f"""
+SELECT answer.symbol, time_bucket(INTERVAL 1 HOUR, requested_at) AS hour_start, count(*) AS lookups,
+       count(*) FILTER (status = 'ok') AS served, served / lookups AS availability
+FROM ({LOOKUP_ANSWERS}) answer JOIN ({_requests("indicators")}) USING (request_id)
+WHERE status <> 'unsupported' GROUP BY 1, 2
+"""

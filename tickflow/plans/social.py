@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import social
-from tickflow.operators.tagging import Tagger, current_mentions, latest_readings
+from tickflow.operators.tagging import Tagger, current_mentions, keyword_hits, latest_readings
 from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.storage.workspace import materialize
@@ -21,6 +21,12 @@ def tag_posts_whole_word(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mentions(spark, data_dir).drop("created_at")
 
 
+def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each keyword matches, and how often only inside another word."""
+    posts = read_dataset(spark, data_dir, "social_posts")
+    return keyword_hits(posts, read_dataset(spark, data_dir, "markets"))
+
+
 def social_buzz_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forum attention beside traded volume, per symbol and hour."""
     mentions = _mentions(spark, data_dir, "subreddit", "score", "num_comments", "upvote_ratio")

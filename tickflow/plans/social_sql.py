@@ -80,3 +80,15 @@ FROM mentioned JOIN ({TRADES}) USING (symbol)
 WHERE ts >= post_minute + INTERVAL 1 MINUTE AND ts < post_minute + INTERVAL 6 MINUTE
 GROUP BY ALL
 """
+
+_STANDING_ALONE = r"'[^\pL\p{Nd}_]' || regexp_escape(keyword) || '[^\pL\p{Nd}_]'"
+
+KEYWORD_HITS = f"""
+WITH hits AS (
+    SELECT symbol, keyword, count(*) AS posts,
+           count(*) FILTER (regexp_matches(' ' || text || ' ', {_STANDING_ALONE})) AS whole
+    FROM ({LATEST_POSTS}) JOIN ({KEYWORDS}) ON contains(text, keyword) GROUP BY ALL)
+SELECT symbol, keyword, coalesce(posts, 0) AS posts, coalesce(whole, 0) AS whole_word_posts,
+       whole / posts AS whole_word_share
+FROM ({KEYWORDS}) LEFT JOIN hits USING (symbol, keyword)
+"""

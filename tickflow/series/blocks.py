@@ -27,6 +27,8 @@ _COMBINE = {
     F.max: F.greatest,
 }
 
+_SPANS_PER_BLOCK = 16
+
 
 def block_window(key: str, order: ColumnOrName) -> WindowSpec:
     """The window over one block of one series, borrowed rows included."""
@@ -39,7 +41,7 @@ def own_rows(blocked: DataFrame) -> DataFrame:
 
 
 def with_lookback(
-    rows: DataFrame, time: str, lookback: timedelta, width: timedelta = DAY
+    rows: DataFrame, time: ColumnOrName, lookback: timedelta, width: timedelta = DAY
 ) -> DataFrame:
     """Cut rows into time blocks, and lend each block the last ``lookback`` of the one before."""
     width = max(width, lookback)
@@ -134,24 +136,27 @@ def trailing(
     """Add measures over ``(t - span, t]``, or over ``[t - span, t)`` without the current instant.
 
     Spark computes a sliding frame afresh for every row, which is quadratic for long frames. With
-    blocks as wide as the span, a frame is the end of one block plus the start of the next. So each
-    row is echoed one span later, and two growing frames, one over the rows and one backwards over
-    the echoes, give the answer in linear time. Nothing is subtracted, so one huge value cannot
-    spoil the sums that follow it.
+    time cut into stretches as long as the span, a frame is the end of one stretch plus the start of
+    the next. So each row is echoed one span later, and two growing frames, one over the rows and
+    one backwards over the echoes, give the answer in linear time. Nothing is subtracted, so one
+    huge value cannot spoil the sums that follow it.
     """
     echo = F.col("_echo")
     position = F.unix_micros(time) + F.when(echo, micros(span)).otherwise(0)
+    # The echoes are made after the shuffle, so that they do not double it.
     doubled = (
-        rows.withColumn("_echo", F.explode(F.lit([False, True])))
+        with_lookback(rows, time, span, _SPANS_PER_BLOCK * span)
+        .repartition(key, BLOCK)
+        .withColumn("_echo", F.explode(F.lit([False, True])))
         .withColumn("_position", position)
-        .withColumn(BLOCK, floor_to("_position", micros(span)))
+        .withColumn("_stretch", floor_to("_position", micros(span)))
     )
     own_end, echo_end = (0, -1) if include_current else (-1, 0)
     start = Window.unboundedPreceding
     # Sorting compares the first column fastest, and a busy key would tie on nearly every row.
-    block = Window.partitionBy(BLOCK, key)
-    forwards = block.orderBy("_position").rangeBetween(start, own_end)
-    backwards = block.orderBy(F.desc("_position")).rangeBetween(start, echo_end)
+    stretch = Window.partitionBy("_stretch", key, BLOCK)
+    forwards = stretch.orderBy("_position").rangeBetween(start, own_end)
+    backwards = stretch.orderBy(F.desc("_position")).rangeBetween(start, echo_end)
     measured = {
         name: _COMBINE[by](
             by(F.when(~echo, as_column(value))).over(forwards),
@@ -159,4 +164,5 @@ def trailing(
         )
         for name, (by, value) in measures.items()
     }
-    return doubled.withColumns(measured).where(~echo).drop("_echo", "_position", BLOCK)
+    own = own_rows(doubled.withColumns(measured).where(~echo))
+    return own.drop("_echo", "_position", "_stretch", BLOCK)

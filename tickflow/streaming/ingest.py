@@ -1,13 +1,20 @@
 """The jobs at the edge: raw feeds in, normalised records out, refused input kept aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.concurrency import side_by_side
 from tickflow.functions.json_records import to_messages
 from tickflow.operators.feeds import normalize_frames, normalize_polls
 from tickflow.operators.tagging import Tagger, post_records
-from tickflow.operators.trades import accepted, as_stored_trades, decode_messages, rejected
+from tickflow.operators.trades import (
+    REJECT_REASON,
+    accepted,
+    as_stored_trades,
+    decode_messages,
+    rejected,
+)
 from tickflow.schemas import METADATA, TAGGED_POST, TRADE
 from tickflow.sources.topics import Topic
 from tickflow.storage.store import Store
@@ -30,7 +37,8 @@ def start_trade_ingest(
             lambda: store.bad_frames.append(rejected(batch), name),
         )
 
-    return [start_stream(normalize_frames(frames), deliver, checkpoint, trigger)]
+    checked = _text_only_if_rejected(normalize_frames(frames), "payload")
+    return [start_stream(checked, deliver, checkpoint, trigger)]
 
 
 def start_metadata_ingest(
@@ -44,7 +52,7 @@ def start_metadata_ingest(
     """Publish and store the vendor's records of known coins, and quarantine what is unusable."""
 
     def normalize(batch: DataFrame) -> DataFrame:
-        return normalize_polls(batch, markets)
+        return _text_only_if_rejected(normalize_polls(batch, markets), "text")
 
     def deliver(batch: DataFrame, name: str) -> None:
         side_by_side(
@@ -85,4 +93,10 @@ def start_trade_archive(
             lambda: store.unarchived_messages.append(rejected(batch), name),
         )
 
-    return [start_stream(decode_messages(messages), deliver, checkpoint, trigger)]
+    checked = _text_only_if_rejected(decode_messages(messages), "msg_value")
+    return [start_stream(checked, deliver, checkpoint, trigger)]
+
+
+def _text_only_if_rejected(checked: DataFrame, text: str) -> DataFrame:
+    """Only the quarantine needs the raw text, which would be most of a cached batch."""
+    return checked.withColumn(text, F.when(F.col(REJECT_REASON).isNotNull(), F.col(text)))
