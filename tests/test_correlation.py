@@ -48,7 +48,20 @@ def test_peers_are_the_best_of_all_pairs(matrix, returns, tiling):
 
 
 @TILINGS
-def test_groups_are_the_families(matrix, returns, tiling):
+def test_equally_good_peers_are_chosen_by_name(spark, matrix, tiling):
+    series, names = matrix["S00"].dropna(), "ABCDEFGHIJ"
+    scaled = [
+        (name, at(300 * step), value * (1 + number / 7))
+        for number, name in enumerate(names)
+        for step, value in series.items()
+    ]
+    found = closest_peers(frame(spark, RETURN, scaled), 2, tiling).select("symbol", "peer")
+    expected = [(name, peer) for name in names for peer in names.replace(name, "")[:2]]
+    assert_same_rows(found, expected)
+
+
+@TILINGS
+def test_groups_are_the_families(returns, tiling):
     groups = correlated_groups(returns.select("symbol").distinct(), returns, tiling=tiling)
     expected = [(f"S{number:02}", f"S{number % 3:02}", 5) for number in range(15)]
     assert_same_rows(groups, [*expected, ("FLAT", "FLAT", 1), ("RARE", "RARE", 1)])

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickflow.functions.numbers import ColumnOrName, as_column, floor_div, floor_to
+from tickflow.functions.numbers import ColumnOrName, as_column, floor_div
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -66,8 +66,9 @@ def shift(instant: ColumnOrName, span: timedelta) -> Column:
 
 def floor_time(instant: ColumnOrName, width: timedelta) -> Column:
     """The start of the instant's bucket. Buckets align to UTC midnight, and weeks to Monday."""
-    origin = 0 if width % WEEK else micros(_FIRST_MONDAY)
-    return F.timestamp_micros(floor_to(F.unix_micros(instant) - origin, micros(width)) + origin)
+    at = F.unix_micros(instant)
+    since_origin = at if width % WEEK else at - micros(_FIRST_MONDAY)
+    return F.timestamp_micros(at - F.pmod(since_origin, F.lit(micros(width))))
 
 
 def floor_moment(moment: datetime, width: timedelta) -> datetime:

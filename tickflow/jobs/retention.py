@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, floor_moment, utc_day
+from tickflow.functions.clock import DAY, floor_moment
 from tickflow.functions.numbers import or_zero
 from tickflow.storage.tables import TimeTable
 from tickflow.storage.workspace import Workspace, materialize
@@ -31,8 +31,7 @@ def remove_expired(
     """
 
     def counts(name: str) -> DataFrame:
-        day = utc_day(table.period_start).alias("day")
-        return table.read().groupBy(day).agg(F.count("*").alias(name))
+        return table.read().groupBy(table.day.alias("day")).agg(F.count("*").alias(name))
 
     before = materialize(counts("rows_before"), "retention")
     for folder in expired_folders(table, now, keep):

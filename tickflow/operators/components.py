@@ -4,10 +4,12 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of passes grows with the logarithm of a component's size, not with the length of its chains.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.storage.workspace import materialize
+from tickflow.storage.workspace import Workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,10 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The least node of a component gets no row of its own.
     """
-    edges = materialize(_pointing_down(links), "components")
-    while not _are_stars(edges):
-        widened = materialize(_large_star(edges), "components")
-        edges = materialize(_small_star(widened), "components")
+    workspace = Workspace(links.sparkSession, "components")
+    edges = workspace.write(_pointing_down(links), "0")
+    for number, step in enumerate(cycle((_large_star, _small_star))):
+        if _are_stars(edges):
+            break
+        edges = workspace.write(step(edges), str(number + 1))
+        workspace.remove(workspace.path(str(number)))
     return edges
 
 

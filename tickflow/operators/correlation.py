@@ -21,6 +21,9 @@ from tickflow.operators.components import connected_components
 from tickflow.operators.moments import PairMoments
 from tickflow.operators.prices import MIN_OBSERVATIONS
 
+# Later digits depend on the tiling, and must not decide between equally good peers.
+_RANKED_DECIMALS = 12
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -38,7 +41,8 @@ def closest_peers(returns: DataFrame, count: int = 5, tiling: Tiling = Tiling())
         return pd.concat(_best_per_row(view, count) for view in views)
 
     schema = "symbol string, peer string, shared_buckets bigint, correlation double"
-    by_strength = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer")
+    strength = F.round("correlation", _RANKED_DECIMALS)
+    by_strength = Window.partitionBy("symbol").orderBy(strength.desc(), "peer")
     candidates = _over_tiles(returns, tiling, best_of_tile, schema)
     ranked = candidates.withColumn("position", F.row_number().over(by_strength))
     return ranked.where(F.col("position") <= count).drop("position")
@@ -121,7 +125,7 @@ def _matrix(series: pd.DataFrame) -> pd.DataFrame:
 def _best_per_row(moments: PairMoments, count: int) -> pd.DataFrame:
     correlations = moments.correlations(MIN_OBSERVATIONS)
     # Columns are in symbol order and NaN sorts last, so a stable sort settles ties by symbol.
-    best = np.argsort(-correlations, axis=1, kind="stable")[:, :count]
+    best = np.argsort(-correlations.round(_RANKED_DECIMALS), axis=1, kind="stable")[:, :count]
     row, column = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
     found = {
         "symbol": np.array(moments.rows, dtype=object)[row],

@@ -151,7 +151,7 @@ correlations AS MATERIALIZED (
 CLOSEST_PEERS = f"""
 WITH {_RETURNS}, {_CORRELATIONS}
 SELECT * FROM correlations
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) <= 5
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 12) DESC, peer) <= 5
 """
 
 CORRELATED_GROUPS = f"""

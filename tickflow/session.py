@@ -4,7 +4,7 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Streaming state on disk instead of the heap, with only its changes uploaded per batch.
@@ -13,6 +13,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Every stream runs in a session of its own. With isolation each would compile all its code anew.
@@ -38,10 +39,12 @@ def build_session(
     name: str = "tickflow", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults, overridden by ``spark-submit`` and ``settings``."""
+    chosen = dict(settings or {})
+    # Submitted settings can be seen only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
     submitted = SparkConf()
     defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
-    chosen = defaults | dict(settings or {})
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=defaults | chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -53,7 +53,8 @@ def stream_files(spark: SparkSession, path: str, schema: Schema, paced: bool = F
     """A Parquet file, or the files that are in a folder and arrive there later, as a stream.
 
     The backlog is one batch, so that a watermark finds none of it late. A ``paced`` stream cuts it
-    into batches that the cluster can cache, for jobs that treat each record alone.
+    into batches that the cluster can cache, for jobs that treat each record alone. The names of
+    subfolders mean nothing, so every file must hold all columns.
     """
     cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(ddl(schema))

@@ -20,11 +20,8 @@ from tickflow.functions.clock import (
     epoch_micros,
     floor_moment,
     from_millis,
-    moment_at,
-    utc_day,
-    utc_hour,
+    micros,
 )
-from tickflow.functions.numbers import floor_to
 from tickflow.schemas import Schema, ddl, no_rows
 from tickflow.storage import files
 
@@ -109,17 +106,14 @@ class TimeTable(Table):
             raise ValueError(f"a table is partitioned by day or by hour, not by {self.period}")
 
     @property
-    def period_start(self) -> Column:
-        """The period that a row belongs to."""
-        clamped = F.least(
-            F.greatest(F.unix_micros(self._instant), F.lit(epoch_micros(_EARLIEST))),
-            F.lit(epoch_micros(_LATEST)),
-        )
-        return F.timestamp_micros(floor_to(clamped, self.period // MICROSECOND))
+    def day(self) -> Column:
+        """The date that a row is stored under."""
+        return F.date_add(F.lit(_EARLIEST.date().isoformat()), self._count_of(DAY))
 
     def is_in(self, periods: Iterable[datetime]) -> Column:
         """Whether a row belongs to one of these periods."""
-        return F.unix_micros(self.period_start).isin([epoch_micros(start) for start in periods])
+        numbers = [(start - _EARLIEST) // self.period for start in periods]
+        return self._count_of(self.period).isin(numbers)
 
     def folder(self, period: datetime) -> str:
         """Where the rows of one period are stored."""
@@ -136,8 +130,8 @@ class TimeTable(Table):
 
     def periods_of(self, rows: DataFrame) -> list[datetime]:
         """The periods that these rows fall into; the calendar bounds their number."""
-        starts = rows.select(F.unix_micros(self.period_start)).distinct().collect()
-        return sorted(moment_at(start) for (start,) in starts)
+        numbers = rows.select(self._count_of(self.period)).distinct().collect()
+        return sorted(_EARLIEST + number * self.period for (number,) in numbers)
 
     def around(
         self,
@@ -169,14 +163,19 @@ class TimeTable(Table):
     def _instant(self) -> Column:
         return F.col(self.time) if self.schema[self.time] == "timestamp" else from_millis(self.time)
 
+    def _count_of(self, unit: timedelta) -> Column:
+        """The whole units from the earliest partition to a row's time."""
+        first, last = F.lit(epoch_micros(_EARLIEST)), F.lit(epoch_micros(_LATEST))
+        elapsed = F.least(F.greatest(F.unix_micros(self._instant), first), last) - first
+        return F.call_function("div", elapsed, F.lit(micros(unit))).cast("int")
+
     def _labelled(self, rows: DataFrame) -> tuple[DataFrame, str]:
         """The rows with their partition column, and the name of that column."""
         column, _ = _PARTITIONS[self.period]
-        dated = rows.select(*self.schema, self.period_start.alias(column))
-        label = utc_day(column)
+        label = self.day
         if self.period == HOUR:
-            label = F.concat_ws("T", label, F.lpad(utc_hour(column), 2, "0"))
-        return dated.withColumn(column, label), column
+            label = F.concat_ws("T", label, F.lpad(self._count_of(HOUR) % 24, 2, "0"))
+        return rows.select(*self.schema, label.alias(column)), column
 
     def _write_sorted(self, rows: DataFrame, order: Iterable[str]) -> None:
         # Rebalancing spreads a busy period over many tasks and packs quiet ones into few files.
