@@ -105,10 +105,8 @@ def test_a_replayed_or_empty_batch_changes_nothing(run, store, topic):
         return [rows_of(each.read()) for each in (store.candles, store.snapshot, topic)]
 
     run(trade(0))
-    with mock.patch.object(KeyedTable, "read_periods", autospec=True) as read_periods:
-        # The candles are upserted into an hour that seems empty, and then the rollup fails.
-        read_periods.side_effect = [frame(store.spark, CANDLE, []), OSError("made-up outage")]
-        with pytest.raises(StreamingQueryException):
+    with mock.patch("tickflow.streaming.candles.roll_up", side_effect=OSError("made-up outage")):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
             run(trade(10), trade(500))
     before = contents()
     run()

@@ -1,94 +1,147 @@
-"""The command line, driven through a whole deployment on folders."""
+"""The command line, on a whole deployment made of folders."""
+
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tickflow.cli import batches, streams
 from tickflow.cli.main import main
-from tickflow.plans import live_sql, metadata_sql
+from tickflow.concurrency import side_by_side
+from tickflow.functions.clock import DAY
+from tickflow.plans import candles_sql, live_sql, metadata_sql
 from tickflow.plans.catalog import QUERIES
+from tickflow.plans.shared_sql import NEWEST_UPDATES, five_minute_bars
 from tickflow.sources.datasets import dataset_path
 from tickflow.storage.database import embedded_database
 from tickflow.storage.store import Store
-from tickflow.storage.tables import Table
-
-
-def test_every_command_runs_in_one_deployment(spark, data_root, tmp_path, capsys):
-    data_dir, ran = str(data_root / "sf0.001"), set()
-    store = Store(spark, f"{tmp_path}/store")
-    shared = {
-        "data": data_dir,
-        "store": store.root,
-        "source": f"{tmp_path}/trades",
-        "candle-topic": f"{tmp_path}/candles",
-        "frames": dataset_path(data_dir, "exchange_frames"),
-        "polls": dataset_path(data_dir, "market_polls"),
-        "posts": dataset_path(data_dir, "social_posts"),
-        "markets": dataset_path(data_dir, "markets"),
-        "trades": dataset_path(data_dir, "trades"),
-        "updates": dataset_path(data_dir, "candle_updates"),
-    }
-
-    def run(command: str, inputs: str, *options: str) -> int:
-        ran.add(command.replace("-", "_"))
-        return main([command, *(f"--{name}={shared[name]}" for name in inputs.split()), *options])
-
-    def stream(command: str, inputs: str, *options: str) -> None:
-        progress = f"--checkpoint={tmp_path}/checkpoints/{command}"
-        assert run(command, inputs, progress, "--trigger=backlog", *options) == 0
-
-    stream("ingest-trades", "frames store", f"--publish={shared['source']}")
-    stream("build-candles", "source store", f"--publish={shared['candle-topic']}")
-    assert run("refresh-rollup", "store", "--now=2025-03-11T00:00", "--start-offset=2880") == 0
-    assert_matches_sql(store.rollup.read(), data_dir, live_sql.BARS_FROM_FRAMES)
-
-    stream("run-frame-chain", "frames", f"--publish={tmp_path}/chain", f"--store={tmp_path}/other")
-    stream("keep-snapshot", "candle-topic", f"--store={tmp_path}/other")
-    stream("ingest-metadata", "polls markets store", f"--publish={tmp_path}/metadata")
-    stream("ingest-posts", "posts markets", f"--publish={tmp_path}/posts")
-    stream("push-live-feed", "candle-topic store", f"--publish={tmp_path}/feed")
-    stream("detect-anomalies", "candle-topic store", "--threshold=1")
-    stream("monitor-outages", "candle-topic store")
-    stream("count-mentions", "posts markets store")
-    stream("track-post-reactions", "posts source markets store")
-    for name in "archive-trades close-bars slide-vwap track-indicators track-bursts".split():
-        stream(name, "source store")
-    stream("monitor-lag", "source store")
-
-    assert run("merge-updates", "updates store", "--delivery=staged") == 0
-    assert run("backfill", "trades store", "--delivery=archive") == 0
-    for name in ("rebuild-rollup", "compact", "send-alerts", "refit-baselines"):
-        assert run(name, "store") == 0
+
+_INPUTS = {
+    "frames": "exchange_frames",
+    "polls": "market_polls",
+    "posts": "social_posts",
+    "markets": "markets",
+    "trades": "trades",
+    "updates": "candle_updates",
+}
+
+
+class Deployment:
+    """Runs commands with the options that all jobs of one deployment share."""
+
+    def __init__(self, spark, data_dir: str, folder: Path):
+        self.data_dir, self.folder = data_dir, folder
+        self.store = Store(spark, f"{folder}/store")
+        self._shared = {name: dataset_path(data_dir, each) for name, each in _INPUTS.items()}
+        self._shared |= {"source": f"{folder}/trades", "candle-topic": f"{folder}/candles"}
+        self._shared |= {"data": data_dir, "store": self.store.root}
+
+    def run(self, command: str, shared: str, *options: str) -> int:
+        named = [f"--{name}={self._shared[name]}" for name in shared.split()]
+        return main([command, *named, *options])
+
+    def catch_up(self, command: str, shared: str, *options: str) -> None:
+        checkpoint = f"--checkpoint={self.folder}/checkpoints/{command}"
+        assert self.run(command, shared, checkpoint, "--trigger=backlog", *options) == 0
+
+
+@pytest.fixture
+def fresh(spark, data_root, tmp_path) -> Deployment:
+    return Deployment(spark, str(data_root / "sf0.001"), tmp_path)
+
+
+@pytest.fixture(scope="module")
+def streamed(spark, data_root, tmp_path_factory) -> Deployment:
+    """A deployment in which every stream has caught up, most of them at the same time."""
+    folder = tmp_path_factory.mktemp("deployment")
+    deployment = Deployment(spark, str(data_root / "sf0.001"), folder)
+    deployment.catch_up("ingest-trades", "frames store", f"--publish={folder}/trades")
+    deployment.catch_up("build-candles", "source store", f"--publish={folder}/candles")
+    of_trades = "archive-trades close-bars slide-vwap track-indicators track-bursts monitor-lag"
+    others = [
+        *((command, "source store") for command in of_trades.split()),
+        ("run-frame-chain", "frames", f"--publish={folder}/chain", f"--store={folder}/other"),
+        ("keep-snapshot", "candle-topic", f"--store={folder}/other"),
+        ("ingest-metadata", "polls markets store", f"--publish={folder}/metadata"),
+        ("ingest-posts", "posts markets", f"--publish={folder}/posts"),
+        ("push-live-feed", "candle-topic store", f"--publish={folder}/feed"),
+        ("detect-anomalies", "candle-topic store", "--threshold=1"),
+        ("monitor-outages", "candle-topic store"),
+        ("count-mentions", "posts markets store"),
+        ("track-post-reactions", "posts source markets store"),
+    ]
+    side_by_side(spark, *(partial(deployment.catch_up, *each) for each in others))
+    return deployment
+
+
+def test_the_streams_fill_their_tables(spark, streamed):
+    store, other = streamed.store, Store(spark, f"{streamed.folder}/other")
+    tables = [store.raw_trades, store.metadata, store.snapshot, store.feed_snapshot, store.turnover]
+    tables += [store.closed_rollup, store.sliding_vwap, store.indicators, store.bursts]
+    tables += [store.topic_lag, store.anomalies, store.mention_counts, store.live_spans]
+    tables += [other.rollup, other.snapshot]
+    assert [table.path for table in tables if table.read().isEmpty()] == []
+
+
+def test_the_refreshed_rollup_is_that_of_the_frames(streamed):
+    streamed.run("refresh-rollup", "store", "--now=2025-03-11T00:00", "--start-offset=2880")
+    assert_matches_sql(streamed.store.rollup.read(), streamed.data_dir, live_sql.BARS_FROM_FRAMES)
+
+
+def test_the_daily_jobs_run_on_the_streamed_tables(streamed):
+    store = streamed.store
+    for command in ("compact", "send-alerts", "refit-baselines"):
+        assert streamed.run(command, "store") == 0
+    assert not any("delivery=" in file for file in store.raw_trades.read().inputFiles())
+    assert not store.alerts.read().isEmpty() and not store.baselines.read().isEmpty()
+
+
+def test_dirty_data_fails_the_quality_command(streamed):
+    assert streamed.run("check-quality", "trades updates store") == 1
+
+
+def test_expired_folders_are_listed_and_left_in_place(streamed, capsys):
+    streamed.run("list-expired", "store", "--now=2025-03-18T00:00", "--keep-candles=365")
+    expired = f"{streamed.store.raw_trades.path}/day=2025-03-10"
+    assert capsys.readouterr().out.split() == [expired]
+    assert Path(expired).exists()
+
+
+def test_sql_reads_the_store(spark, streamed, tmp_path):
+    statement = "--statement=SELECT * FROM trade_indicators WHERE volume > 1"
+    streamed.run("sql", "store", statement, f"--output={tmp_path}/result")
+    expected = streamed.store.candles.read().where("volume > 1")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
+
+
+def test_a_store_can_be_backfilled_by_day(spark, fresh):
+    fresh.run("backfill", "trades store", "--delivery=archive", "--partition-by=day")
+    table = Store(spark, fresh.store.root, DAY).candles
+    stored = table.read_periods(table.stored_periods())
+    assert_matches_sql(stored, fresh.data_dir, candles_sql.MINUTE_CANDLES)
+
+
+def test_staged_candles_reach_the_rollup_and_a_database(spark, fresh):
+    fresh.run("merge-updates", "updates store", "--delivery=staged")
+    fresh.run("rebuild-rollup", "store")
+    assert_matches_sql(fresh.store.rollup.read(), fresh.data_dir, five_minute_bars(NEWEST_UPDATES))
     with embedded_database(spark) as database:
-        assert run("deliver-updates", "updates", f"--database={database.url}") == 0
-        assert not database.read().isEmpty()
-    # The sample data is dirty.
-    assert run("check-quality", "trades updates store") == 1
-
-    filled: list[Table] = [store.raw_trades, store.metadata, store.snapshot, store.indicators]
-    filled += [store.closed_rollup, store.sliding_vwap, store.bursts, store.topic_lag]
-    filled += [store.alerts, store.baselines, store.mention_counts, store.live_spans]
-    assert [table.name for table in filled if table.read().isEmpty()] == []
-
-    capsys.readouterr()
-    assert run("list-expired", "store", "--now=2025-03-18T00:00", "--keep-candles=365") == 0
-    assert capsys.readouterr().out.split() == [f"{store.raw_trades.path}/day=2025-03-10"]
-    assert run("list-queries", "") == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
-
-    selected = f"{tmp_path}/selected"
-    statement = "--statement=SELECT * FROM ohlcv_5min WHERE volume > 1"
-    assert run("sql", "store", statement, f"--output={selected}") == 0
-    assert_same_rows(spark.read.parquet(selected), store.rollup.read().where("volume > 1"))
-
-    saved = tmp_path / "regimes"
-    assert run("retrain", "data", "--model=cluster_trading_regimes", f"--model-dir={saved}") == 0
+        fresh.run("deliver-updates", "updates", f"--database={database.url}")
+        assert_matches_sql(database.read(), fresh.data_dir, candles_sql.DATABASE_CANDLES)
+
+
+def test_a_retrained_model_is_saved_with_its_scored_rows(fresh):
+    saved = fresh.folder / "regimes"
+    fresh.run("retrain", "data", "--model=cluster_trading_regimes", f"--model-dir={saved}")
     assert {folder.name for folder in saved.iterdir()} == {"model", "scored"}
 
-    output = f"{tmp_path}/result"
-    assert run("query", "data", "--name=latest_metadata", f"--output={output}") == 0
-    assert_matches_sql(spark.read.parquet(output), data_dir, metadata_sql.BANDED_RECORDS)
-    assert ran == {command.__name__ for command in (*streams.COMMANDS, *batches.COMMANDS)}
+
+def test_a_listed_query_can_be_run(spark, fresh, capsys):
+    fresh.run("list-queries", "")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    output = f"{fresh.folder}/result"
+    fresh.run("query", "data", "--name=latest_metadata", f"--output={output}")
+    assert_matches_sql(spark.read.parquet(output), fresh.data_dir, metadata_sql.BANDED_RECORDS)
 
 
 def test_a_bad_option_is_refused_before_anything_runs(capsys):

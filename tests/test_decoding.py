@@ -89,6 +89,24 @@ def test_the_shortcuts_agree_with_full_decoding(spark):
     assert_same_rows(trades_in(topic).select(shown), accepted(decoded).select(shown))
 
 
+def test_a_damaged_message_is_unreadable_exactly_when_python_cannot_parse_it(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    whole = json.dumps(trade(1) | {"extra": {"list": [1, "é"]}})
+    replacements = ["", *'"\\,:{}[]0-.e x\n']
+    texts = [whole[:cut] for cut in range(len(whole))] + [
+        whole[:cut] + new + whole[cut + skip :]
+        for cut, new, skip in product(range(len(whole)), replacements, (0, 1))
+    ]
+    decoded = decode_messages(frame(spark, MESSAGE, messages(texts)))
+    verdicts = decoded.select("msg_value", REJECT_REASON).collect()
+    assert [text for text, reason in verdicts if (reason == "unreadable") == is_object(text)] == []
+
+
 PAYLOAD = {"e": "trade", "E": 9, "s": "aaa ", "t": 7, "p": "1.5", "q": "2", "T": 8, "m": False}
 
 

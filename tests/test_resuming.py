@@ -121,8 +121,9 @@ def test_indicators_go_on_after_a_long_silence_without_reading_old_partitions(sp
     stepwise, at_once = Store(spark, f"{tmp_path}/stepwise"), Store(spark, f"{tmp_path}/at_once")
     revise(at_once, [*range(100), 9000])
     revise(stepwise, list(range(100)))
+    # Made-up damage, so that reading the first hour would fail.
     for file in data_files(stepwise.indicators.folder(at(0))):
-        file.write_text("spoiled on purpose, so that reading it would fail")
+        file.write_text("spoiled")
     revise(stepwise, [99, 9000])
     later = at(minutes=60), at(minutes=9001)
     assert_same_rows(stepwise.indicators.read_range(*later), at_once.indicators.read_range(*later))

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
@@ -77,7 +76,7 @@ def test_a_job_gives_the_same_tables_when_every_reading_task_fails_once(spark, o
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made-up loss of an executor")
 
-    trades: DataFrame = read_dataset(spark, odd_dir, "trades")
+    trades = read_dataset(spark, odd_dir, "trades")
     backfill(store, trades.mapInArrow(failing_once, trades.schema), "archive")
     assert_matches_sql(store.candles.read(), odd_dir, candles_sql.MINUTE_CANDLES)
     (valid,) = store.candles.read().agg(F.sum("trade_count")).first()

@@ -5,7 +5,7 @@ import pytest
 from tests.builders import at, frame, market, millis, update
 from tests.comparison import assert_same_rows
 from tickflow.schemas import CANDLE_UPDATE, MARKET, METADATA
-from tickflow.serving import Dashboard, MarketApi
+from tickflow.serving import Dashboard, MarketApi, register_views
 from tickflow.storage.store import Store
 from tickflow.streaming.anomalies import seed_anomalies
 from tickflow.streaming.candles import CandleOutputs
@@ -66,3 +66,12 @@ def test_the_panels_show_their_range(filled):
     assert dashboard.vwap().count() == 60
     assert_same_rows(dashboard.market().select("market_cap_rank"), [(2,)])
     assert_same_rows(dashboard.anomalies(), [(at(minutes=101), "AAA", 95.37, 101.0, 50.0)])
+
+
+def test_the_tables_can_be_asked_in_sql(spark, filled):
+    assert {"ohlcv_5min", "trade_indicators", "market_metadata"} <= set(register_views(filled))
+    spiking_bars = """
+        SELECT bar.volume FROM anomalies JOIN ohlcv_5min bar USING (symbol)
+        WHERE bucket = detected_at - INTERVAL 1 MINUTE
+    """
+    assert_same_rows(spark.sql(spiking_bars), [(9.2,), (56.0,)])

@@ -1,6 +1,7 @@
-"""Message topics. There is no broker here, so Kafka is tested up to the connector's columns."""
+"""Message topics. There is no broker here, so Kafka is tested only up to its connector."""
 
 import json
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,19 @@ def test_a_location_names_a_broker_or_a_folder(spark):
         open_topic(spark, "kafka://a:1")
 
 
+def test_kafka_is_read_from_the_chosen_offsets_and_paced_only_on_request():
+    session = mock.MagicMock()
+    session.sparkContext.defaultParallelism = 2
+    trades = KafkaTopic(session, "a:1", "trades")
+    trades.stream()
+    trades.stream(paced=True)
+    trades.stream_newest("unused")
+    given = [call.kwargs for call in session.readStream.format("kafka").options.call_args_list]
+    assert [each["startingOffsets"] for each in given] == ["earliest", "earliest", "latest"]
+    assert ["maxOffsetsPerTrigger" in each for each in given] == [False, True, False]
+    assert {each["subscribe"] for each in given} == {"trades"}
+
+
 def test_messages_survive_the_connectors_columns(spark):
     sent = frame(spark, MESSAGE, [(7, 2, at(0), "ÉTÉ", "{}"), (7, 2, at(0), None, None)])
     as_stored = {name: F.col(name).cast("binary") for name in ("key", "value")}

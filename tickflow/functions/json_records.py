@@ -42,21 +42,26 @@ def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, kind: str) -> Da
     the text neither breaks off nor goes on after the value. Exploding a one-element array keeps
     later filters from being pushed below the parse, where each would parse the text again.
     """
-    seal = F.hash(text)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    envelope = F.from_json(wrapped, f"value {kind}, seal int", _READING)
-    parsed_once = rows.select("*", F.inline(F.array(F.struct(envelope, seal))).alias(name, "_seal"))
+    both = F.struct(_envelope(text, f"value {kind}, seal int"), F.hash(text))
+    parsed_once = rows.select("*", F.inline(F.array(both)).alias(name, "_seal"))
     is_complete = F.col(name)["seal"] == F.col("_seal")
     return parsed_once.withColumn(name, F.when(is_complete, F.col(name)["value"])).drop("_seal")
 
 
+def _envelope(text: ColumnOrName, fields: str) -> Column:
+    seal = F.hash(text).cast("string")
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+    return F.from_json(wrapped, fields, _READING)
+
+
 def with_fields(
     rows: DataFrame, text: ColumnOrName, schema: Schema, sent_as: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Add the top-level fields of the JSON text as columns, and whether it ``IS_OBJECT`` at all.
 
     ``sent_as`` gives the JSON name of a column that has another; such names may differ only by
-    case. A column of type ``raw`` takes any JSON value, as text.
+    case. A column of type ``raw`` takes any JSON value, as text. The columns of a text that is no
+    object mean nothing.
     """
     json_names = {name: name for name in schema} | dict(sent_as or {})
     kinds = {name: "string" if kind == "raw" else kind for name, kind in schema.items()}
@@ -67,8 +72,12 @@ def with_fields(
         name: _if_string(record[name], text, json_names[name]) if kind == "string" else record[name]
         for name, kind in schema.items()
     }
+    # The parser takes a broken string for a mistyped one and reads on, unless it is only skipping.
+    has_strings = [record[name].isNotNull() for name, kind in kinds.items() if kind == "string"]
+    is_sound = reduce(and_, has_strings, F.lit(True)) | _envelope(text, "seal int").seal.isNotNull()
+    fields[IS_OBJECT] = F.col("_record").isNotNull() & is_sound
     parsed = with_parsed(rows, "_record", text, f"struct<{ddl(sent)}>")
-    return parsed.withColumns(fields | {IS_OBJECT: F.col("_record").isNotNull()}).drop("_record")
+    return parsed.withColumns(fields).drop("_record")
 
 
 def _if_string(value: Column, text: ColumnOrName, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -35,6 +35,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def with_finite_values(rows: DataFrame) -> DataFrame:
+    """The rows with null for NaN and the infinities, which JSON and SQL tables cannot hold."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, with zero in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.clock import DAY, HOUR, MINUTE, WEEK, floor_time, interval, shift
 from tickflow.functions.json_records import COMPACT, to_messages
-from tickflow.functions.numbers import finite
+from tickflow.functions.numbers import with_finite_values
 from tickflow.operators.trades import notional
 from tickflow.schemas import CANDLE, CANDLE_KEY, ddl
 
@@ -156,12 +156,6 @@ def with_revisions(candles: DataFrame, updates: DataFrame) -> DataFrame:
     return revisions.unionByName(candles.join(revisions, list(CANDLE_KEY), "left_anti"))
 
 
-def with_finite_values(candles: DataFrame) -> DataFrame:
-    """Candles with null for NaN and the infinities, which JSON and SQL tables cannot hold."""
-    numbers = [name for name, kind in CANDLE.items() if kind == "double"]
-    return candles.withColumns({name: finite(name) for name in numbers})
-
-
 def candle_messages(candles: DataFrame) -> DataFrame:
     """Candles as JSON messages keyed by symbol, without their null and non-finite values."""
     return to_messages(with_finite_values(candles), CANDLE, COMPACT)

@@ -67,7 +67,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A field of the wrong type is null. Anything but one complete JSON object is ``unreadable``.
     """
-    checked = validate_trades(with_fields(messages, "msg_value", TRADE))
+    if_readable = {name: F.when(F.col(IS_OBJECT), F.col(name)) for name in TRADE}
+    checked = validate_trades(with_fields(messages, "msg_value", TRADE).withColumns(if_readable))
     reason = F.when(F.col(IS_OBJECT), F.col(REJECT_REASON)).otherwise("unreadable")
     return checked.withColumn(REJECT_REASON, reason).drop(IS_OBJECT)
 
@@ -75,7 +76,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def trades_in(messages: DataFrame) -> DataFrame:
     """The valid trades in a batch or stream of messages, with only the fields that candles need."""
     needed = {name: TRADE[name] for name in ("trade_id", *_REQUIRED)}
-    return valid_trades(with_fields(messages, "msg_value", needed).drop(IS_OBJECT))
+    return valid_trades(with_fields(messages, "msg_value", needed).where(IS_OBJECT)).drop(IS_OBJECT)
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:

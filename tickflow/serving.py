@@ -13,6 +13,9 @@ from tickflow.operators.metadata import newest_records, with_change_band
 from tickflow.operators.snapshots import CANDLE_FIELDS, is_live
 from tickflow.schemas import ANOMALY
 from tickflow.storage.store import Store
+from tickflow.streaming.activity import read_bursts
+from tickflow.streaming.anomalies import read_anomalies
+from tickflow.streaming.serving import read_outages
 
 
 @dataclass(frozen=True)
@@ -96,11 +99,19 @@ class Dashboard:
 
 
 def register_views(store: Store) -> list[str]:
-    """Make each stored table a temporary SQL view of what it holds now, and return their names."""
-    written = [table for table in store.tables() if table.exists()]
-    for table in written:
-        table.read().createOrReplaceTempView(table.name)
-    return sorted(table.name for table in written)
+    """Make each stored table a temporary SQL view of what it holds now, and return their names.
+
+    ``anomalies``, ``bursts`` and ``outages`` show their jobs' results without the bookkeeping.
+    """
+    views = {table.name: table.read() for table in store.tables() if table.exists()}
+    views |= {
+        "anomalies": read_anomalies(store),
+        "bursts": read_bursts(store),
+        "outages": read_outages(store),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return sorted(views)
 
 
 def _anomalies(store: Store, start: datetime, end: datetime) -> DataFrame:

@@ -1,12 +1,14 @@
 """Questions about folders, answered by whichever Hadoop file system holds them."""
 
-from py4j.java_gateway import JavaObject
+from collections.abc import Iterable
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing_children(spark: SparkSession, path: str, names: Iterable[str]) -> list[str]:
+    """The paths of those names that are there inside a folder, without listing it."""
+    system, location = locate(spark, path)
+    child = _path_class(spark)
+    return [f"{path}/{name}" for name in names if system.exists(child(location, name))]
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in a single file; ``None`` for a folder or a missing path."""
     system, location = locate(spark, path)
@@ -41,3 +50,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

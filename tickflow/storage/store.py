@@ -25,6 +25,11 @@ _ALERT = _SYMBOL | {"detected_at": "timestamp", "anomaly_score": "double", "held
 _INDICATORS = schemas.INDICATOR_INPUT | {"rsi": "double", "zscore": "double"}
 _SLIDING_VWAP = _WINDOW | _SYMBOL | {"trade_count": "bigint", "volume": "double", "vwap": "double"}
 _MENTION_COUNT = _SYMBOL | _WINDOW | {"posts": "bigint"}
+_OUTAGE = _SYMBOL | {
+    "stale_from": "timestamp",
+    "stale_until": "timestamp",
+    "stale_seconds": "double",
+}
 _LAG = {
     "msg_partition": "int",
     "window_start": "timestamp",
@@ -101,6 +106,7 @@ class Store:
         self.topic_lag = self._keyed("topic_lag", _LAG, "window_start", "msg_partition", "percent")
         self.live_spans = self._keyed("live_spans", _SPAN, "first_at", "symbol")
         self.last_writes = self._replaced("last_writes", _SYMBOL | {"last_at": "timestamp"})
+        self.silent_symbols = self._replaced("silent_symbols", _OUTAGE)
         self.quality_report = self._replaced("quality_report", _CHECK)
 
         # Where each job keeps the input that it refused.

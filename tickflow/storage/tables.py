@@ -117,8 +117,7 @@ class TimeTable(Table):
 
     def folder(self, period: datetime) -> str:
         """Where the rows of one period are stored."""
-        column, form = _PARTITIONS[self.period]
-        return f"{self.path}/{column}={period.astimezone(UTC):{form}}"
+        return f"{self.path}/{self._folder_name(period)}"
 
     def stored_periods(self) -> list[datetime]:
         """The periods that have rows, from the folder listing alone."""
@@ -145,13 +144,17 @@ class TimeTable(Table):
 
     def read_periods(self, periods: Iterable[datetime]) -> DataFrame:
         """The rows of some periods, without listing or opening the files of any other."""
-        folders = sorted({self.folder(start) for start in periods})
-        return self._read_folders([each for each in folders if files.exists(self.spark, each)])
+        names = sorted({self._folder_name(start) for start in periods})
+        return self._read_folders(files.existing_children(self.spark, self.path, names))
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows whose time lies in ``[start, end)``."""
         return self._read_overlapping(start, end).where(during(self._instant, start, end))
 
+    def _folder_name(self, period: datetime) -> str:
+        column, form = _PARTITIONS[self.period]
+        return f"{column}={period.astimezone(UTC):{form}}"
+
     def _read_overlapping(self, start: datetime, end: datetime) -> DataFrame:
         first, last = (
             floor_moment(min(max(moment, _EARLIEST), _LATEST), self.period)

@@ -52,9 +52,10 @@ def start_live_feed(
 def start_outage_monitor(
     updates: DataFrame, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
 ) -> list[StreamingQuery]:
-    """Track the spans in which each symbol's snapshot was kept alive, for ``read_outages``.
+    """Report the symbols that have fallen silent, and track past silences for ``read_outages``.
 
-    Spans only ever merge, so writes may arrive in any order and any number of times.
+    A symbol is reported as soon as any other write shows that its time is up. The past is kept as
+    spans of writes, which only ever merge, so writes may arrive in any order and more than once.
     """
     spans, last_writes = store.live_spans, store.last_writes
     kept_alive = Sessions(TIME_TO_LIVE, store.period)
@@ -63,12 +64,15 @@ def start_outage_monitor(
         named = writes.where(F.col("symbol").isNotNull())
         spans.merge(named, lambda known: kept_alive.within_periods(known.unionByName(named)))
 
-    def note_last_writes(writes: DataFrame) -> None:
+    def report_silent(writes: DataFrame) -> None:
         together = last_writes.read().unionByName(writes.drop("first_at"))
         last_writes.replace(together.groupBy("symbol").agg(F.max("last_at").alias("last_at")))
+        known = last_writes.read()
+        now = newest_time(known, "last_at")
+        store.silent_symbols.replace(current_outages(known.dropna(subset="symbol"), now))
 
     def deliver(writes: DataFrame, _: str) -> None:
-        side_by_side(store.spark, lambda: extend_spans(writes), lambda: note_last_writes(writes))
+        side_by_side(store.spark, lambda: extend_spans(writes), lambda: report_silent(writes))
 
     written = F.col("written_at")
     writes = updates.select("symbol", written.alias("first_at"), written.alias("last_at"))
@@ -76,11 +80,5 @@ def start_outage_monitor(
 
 
 def read_outages(store: Store) -> DataFrame:
-    """Every period in which a symbol's snapshot had expired, up to the newest write of all.
-
-    A symbol that has fallen silent is reported as soon as any other write shows that time is up.
-    """
-    last_writes = store.last_writes.read()
-    now = newest_time(last_writes, "last_at")
-    silent = current_outages(last_writes.where(F.col("symbol").isNotNull()), now)
-    return past_outages(store.live_spans.read()).unionByName(silent)
+    """Every period in which a symbol's snapshot had expired, up to the newest write of all."""
+    return past_outages(store.live_spans.read()).unionByName(store.silent_symbols.read())
