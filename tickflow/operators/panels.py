@@ -10,6 +10,7 @@ from tickflow.functions.numbers import finite, or_zero
 from tickflow.operators.anomalies import HISTORY, volume_anomalies
 from tickflow.operators.metadata import newest_records
 from tickflow.operators.rollups import ROLLUP_WIDTH, roll_up
+from tickflow.operators.tagging import created_during, current_mentions
 
 # The dashboard opens on the last hour and lists this many anomalies.
 DEFAULT_RANGE = HOUR
@@ -77,11 +78,12 @@ def anomaly_panel_from_candles(candles: DataFrame, start: datetime) -> DataFrame
 
 
 def overview_panel(
-    markets: DataFrame, candles: DataFrame, metadata: DataFrame, mentions: DataFrame, now: datetime
+    markets: DataFrame, candles: DataFrame, metadata: DataFrame, posts: DataFrame, now: datetime
 ) -> DataFrame:
     """One row per supported symbol: last price, recent volume, vendor figures and attention.
 
-    Each feed is reduced to one row per symbol before anything is joined.
+    Each feed is reduced to one row per symbol before anything is joined, and only the last day's
+    posts are searched for keywords.
     """
     recent_volume = F.when(during("window_start", now - HOUR, now), finite("volume"))
     trading = candles.groupBy("symbol").agg(
@@ -89,7 +91,8 @@ def overview_panel(
         F.sum(recent_volume).alias("volume_1h"),
     )
     vendor = newest_records(metadata.where(F.col("polled_at") <= (now - EPOCH) // MILLISECOND))
-    attention = mentions.where(during("created_at", now - DAY, now)).groupBy("symbol").count()
+    mentions = current_mentions(created_during(posts, now - DAY, now), markets)
+    attention = mentions.groupBy("symbol").count()
     return (
         markets.where("supported")
         .join(trading, "symbol", "left")

@@ -7,6 +7,7 @@ reads each text once however many keywords there are. A larger one is joined ins
 
 from collections import defaultdict
 from collections.abc import Iterator
+from datetime import datetime
 
 import ahocorasick
 import pyarrow as pa
@@ -147,6 +148,14 @@ def latest_readings(posts: DataFrame, *columns: str) -> DataFrame:
     return posts.groupBy("post_id").agg(*newest)
 
 
+def created_during(posts: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The last readings that date their post in ``[start, end)``."""
+    last_read = posts.groupBy("post_id").agg(F.max("ingested_at").alias("ingested_at"))
+    created = F.col("created_utc")
+    dated = posts.where((created >= start.timestamp()) & (created < end.timestamp()))
+    return dated.join(last_read, ["post_id", "ingested_at"], "left_semi")
+
+
 def current_mentions(posts: DataFrame, markets: DataFrame, *columns: str) -> DataFrame:
     """One row per post and symbol that its last reading mentions, with ``created_at``.
 

@@ -20,7 +20,7 @@ def word_of(number: ColumnOrName) -> Column:
 
 def bits_of(number: ColumnOrName) -> Column:
     """Aggregate: the bits of the numbers in one word."""
-    return F.bit_or(_bit(as_column(number).bitwiseAND(_WORD_BITS - 1)))
+    return F.bit_or(_shifted(1, as_column(number).bitwiseAND(_WORD_BITS - 1)))
 
 
 def gaps(rows: DataFrame, key: str, number: str) -> DataFrame:
@@ -54,9 +54,5 @@ def gaps(rows: DataFrame, key: str, number: str) -> DataFrame:
     )
 
 
-def _bit(position: Column) -> Column:
-    return _shifted(1, position)
-
-
 def _shifted(pattern: int, position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), position.cast("int"))
