@@ -6,9 +6,10 @@ number of passes grows with the logarithm of a component's size, not with the le
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.session import shuffle_partitions
 from tickflow.storage.workspace import Workspace
 
 
@@ -37,22 +38,32 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("root", "node"))
 
 
-def _least_around(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
+def _salted(edges: DataFrame) -> DataFrame:
+    """Spread each node's edges over as many groups as there are tasks, since it may be a hub."""
+    salts = F.lit(shuffle_partitions(edges.sparkSession))
+    return edges.withColumn("salt", F.pmod(F.xxhash64("root"), salts))
+
+
+def _least_around(salted: DataFrame) -> DataFrame:
+    """The least of a node and all its neighbours, once for each of its salts."""
+    parts = salted.groupBy("node", "salt").agg(F.min("root").alias("least"))
+    least = F.least(F.min("least").over(Window.partitionBy("node")), "node")
+    return parts.withColumn("least", least)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
-    neighbours = _both_ways(edges)
+    neighbours = _salted(_both_ways(edges))
     greater = neighbours.where(F.col("root") > F.col("node"))
-    moved = greater.join(_least_around(neighbours), "node").select("root", "least")
+    moved = greater.join(_least_around(neighbours), ["node", "salt"]).select("root", "least")
     return _pointing_down(moved.toDF("node", "root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = _least_around(edges)
-    moved = edges.join(least, "node").select("root", "least").union(least)
+    lesser = _salted(edges)
+    joined = lesser.join(_least_around(lesser), ["node", "salt"])
+    moved = joined.select(F.explode(F.array("node", "root")), "least")
     return _pointing_down(moved.toDF("node", "root"))
 
 
