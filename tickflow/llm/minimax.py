@@ -11,6 +11,7 @@ import operator
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,12 @@ def minimax_cuts(boundaries: DataFrame, shards: int) -> list[int]:
         )
         safe = outline.fill(capacity, shards, False)
         if safe[-1] == total:
-            return [outline.rows[cut] for cut in outline.even_cuts(capacity, shards)]
+            break
         hoped = outline.fill(capacity, shards, True)
         outline.explore(outline.gaps_around(hoped + safe), _ZOOM_BITS)
+    while wide := outline.gaps_over(outline.even_share(shards) / 2):
+        outline.explore(wide, _ZOOM_BITS)
+    return [outline.rows[cut] for cut in outline.even_cuts(capacity, shards)]
 
 
 class _Outline:
@@ -65,7 +69,7 @@ class _Outline:
         for shift, number in cells:
             by_shift[shift].append(number)
         inside = {
-            shift: F.shiftright("offset", shift).isin(numbers) for shift, numbers in by_shift.items()
+            shift: F.shiftright("offset", shift).isin(by_shift[shift]) for shift in sorted(by_shift)
         }
         finer = F.coalesce(*(F.when(test, max(shift - bits, 0)) for shift, test in inside.items()))
         chosen = self._boundaries.where(reduce(operator.or_, inside.values()))
@@ -98,16 +102,35 @@ class _Outline:
         near = (self._offsets[max(at - _NEIGHBOURS, 0) : at + _NEIGHBOURS] for at in places)
         return {self._gaps[start] for starts in near for start in starts if start in self._gaps}
 
+    def gaps_over(self, size: float) -> set[Cell]:
+        """The unexplored cells whose gap is larger than this."""
+        wide = (start for start, end in pairwise(self._offsets) if end - start > size)
+        return {self._gaps[start] for start in wide if start in self._gaps}
+
+    def even_share(self, shards: int) -> float:
+        """What each shard gets once every group that is larger has a shard to itself."""
+        groups = (end - start for start, end in pairwise(self._offsets) if start not in self._gaps)
+        rest = self._total
+        for size in sorted(groups, reverse=True):
+            if size <= rest / shards:
+                break
+            rest, shards = rest - size, shards - 1
+        return max(rest / shards, 1)
+
     def even_cuts(self, capacity: int, shards: int) -> list[int]:
         """Cuts within a feasible capacity, each nearest to an even share of what is left."""
         earliest = [self._total]
         for _ in range(shards - 1):
             earliest.append(self._at_least(earliest[-1] - capacity))
-        cuts, cut = [], 0
+        share = self.even_share(shards)
+        marks = [0, *accumulate(min(end - start, share) for start, end in pairwise(self._offsets))]
+        cuts, cut, last = [], 0, len(marks) - 1
         for left in range(shards, 1, -1):
-            even = cut + -(-(self._total - cut) // left)
-            choices = {self._at_most(even), self._at_least(even)} - {cut} or {cut}
-            nearest = min(choices, key=lambda offset: (abs(offset - even), offset))
+            at = bisect_left(self._offsets, cut)
+            even = marks[at] + (marks[last] - marks[at]) / left
+            above = min(bisect_left(marks, even), last)
+            below_is_nearer = above - 1 > at and even - marks[above - 1] < marks[above] - even
+            nearest = self._offsets[above - below_is_nearer]
             cut = min(max(nearest, earliest[left - 1]), self._at_most(cut + capacity))
             cuts.append(cut)
         return cuts

@@ -68,7 +68,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _cut(lined_up: DataFrame, starts: Sequence[int]) -> DataFrame:
-    """Find each row's shard by its ``number``. Of shards with one start, all but the last are empty."""
+    """Find each row's shard by its ``number``. Of shards with one start, the last gets rows."""
     shard_at = {start: shard for shard, start in enumerate(starts)}
     splits = [-float("inf"), *map(float, shard_at), float("inf")]
     found = Bucketizer(splits=splits, inputCol="number", outputCol="bucket").transform(lined_up)
