@@ -99,9 +99,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     scored = detector.scorer.transform(_with_vectors(propose(docs)))
     limits = F.create_map(*(F.lit(part) for pair in detector.thresholds.items() for part in pair))
     selected = scored.where(F.col("base") | (F.col("probability") >= limits[F.col("kind")]))
-    return without_covered(
-        selected.select("key", "key.doc_id", "kind", "start", "end", "base", "probability")
-    )
+    spans = selected.select("key", "key.doc_id", "kind", "start", "end", "base", "probability")
+    return without_covered(spans, KINDS)
 
 
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def find_secrets(
         copied = (owners >= many_owners) | ((owners > 1) & (repositories >= many_repositories))
         status = F.when(copied, "example").when(F.col("plausible"), "live").otherwise("placeholder")
         judged = counted.withColumn("status", status)
-        reported = without_covered(judged.where(F.col("base") | (F.col("status") == "live")))
+        notable = judged.where(F.col("base") | (F.col("status") == "live"))
+        reported = without_covered(notable, [*BASE_PATTERNS, *WIDER_PATTERNS])
         where = ["key", "key.row.doc_id", "kind", "start", "end", "base"]
         what = ["secret_hash", "n_owners", "n_repositories", "status"]
         return stored(reported.select(*where, *what), "secrets")

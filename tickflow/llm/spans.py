@@ -70,9 +70,13 @@ def find_spans(
     return placed.select("key", "pattern", start, "end", "value", "before", "after")
 
 
-def without_covered(spans: DataFrame) -> DataFrame:
-    """Drop each span that lies within another of its ``key``, unless it is a ``base`` span."""
-    widest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("base"), "kind")
+def without_covered(spans: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Drop each span that lies within another of its ``key``, unless it is a ``base`` span.
+
+    Of equal spans, the one whose kind comes first in ``kinds`` stays.
+    """
+    rank = F.array_position(F.lit(list(kinds)), F.col("kind"))
+    widest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("base"), rank)
     reach = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spans.withColumn("_covered", F.coalesce(reach >= F.col("end"), F.lit(False)))
     return flagged.where(F.col("base") | ~F.col("_covered")).drop("_covered")
