@@ -23,7 +23,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     ``source_digest`` (of the response's payload), ``block_digest`` (of the new content),
     ``problem``, and the record itself as ``head`` and ``content``. The problem is the first that
     applies of ``truncated``, ``digest_mismatch``, ``not_http``, ``not_text`` and ``undecodable``.
-    Stated digests are kept as they are; they are checked if they are SHA-1, and computed if missing.
+    Stated digests are kept as they are and checked if they are SHA-1; missing ones are computed.
 
     Null, empty and malformed records and those of other types give nothing. A missing field gives a
     null, and an empty page an empty conversion. Bodies of any length are converted whole. Repeated
@@ -42,7 +42,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     both = F.array(
         derived(METADATA, _envelope(), F.col("conversion_id")),
-        derived(CONVERSION, F.col("page.text"), F.col("metadata_id")),
+        derived(CONVERSION, F.col("text"), F.col("metadata_id")),
     )
     made = F.slice(both, 1, F.when(F.col("conversion_id").isNull(), 1).otherwise(2))
     inherited = ["refers_to", "target_uri", "date", "source_digest"]
@@ -124,7 +124,7 @@ def _described(responses: DataFrame) -> DataFrame:
     def new_id(kind: str) -> Column:
         return warc.record_id(F.concat_ws(" ", F.lit(kind), "block_sha1", "warc"))
 
-    return read.withColumns(
+    return read.select("*", "page.text", "page.title", "page.links").withColumns(
         {
             "problem": problem,
             "source_digest": F.coalesce("payload_stated", warc.sha1_label("payload_sha1")),
@@ -155,7 +155,7 @@ def _envelope() -> Column:
             F.coalesce("block_stated", warc.sha1_label("block_sha1")).alias("block_digest"),
             F.col("source_digest").alias("payload_digest"),
             "payload_length",
-            "page.title",
-            "page.links",
+            "title",
+            "links",
         )
     )
