@@ -38,7 +38,7 @@ def flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def label_windows(values: pa.Array, window: int, gram: int) -> Runs:
-    """The runs of windows of ``window`` bytes that have their minimizer of ``gram`` bytes in common.
+    """The runs of windows of ``window`` bytes that share their minimizer of ``gram`` bytes.
 
     Every value must hold a window. A tie goes to the leftmost substring, so two equal windows are
     never in the same run.

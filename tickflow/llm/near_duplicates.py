@@ -133,7 +133,8 @@ def _components(
 
     members = scratch.write(_bucket_members(nodes, similarity, scratch))
     involved = nodes.join(members.select("node").distinct(), "node", "semi")
-    texts = docs.select(row_key().alias("key"), "text").join(involved, "key").dropDuplicates(["key"])
+    keyed = docs.select(row_key().alias("key"), "text")
+    texts = keyed.join(involved, "key").dropDuplicates(["key"])
     sets = scratch.write(texts.select("node", "n_shingles", "registers", "text"))
 
     components = connected_components(
@@ -158,7 +159,9 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity, scratch: Scratch)
         (F.col("n_shingles") + _NODE_LOAD).alias("load"),
     )
     buckets = banded.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("node").alias("leader"), F.sum("load").alias("bucket_load")
+        F.count("*").alias("size"),
+        F.min("node").alias("leader"),
+        F.sum("load").alias("bucket_load"),
     )
     shared = scratch.write(buckets.where(F.col("size") > 1))
     return lookup(banded, shared, "bucket", "size").drop("size")
@@ -173,7 +176,7 @@ def _leader_seats(members: DataFrame) -> DataFrame:
     votes = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader")
     ballots = votes.agg(F.count("*").alias("votes"), F.max("bucket_load").alias("bucket_load"))
     choice = F.max(F.struct("votes", -F.col("leader"), "leader", "bucket_load")).alias("choice")
-    chosen = ballots.groupBy("node").agg(choice).select("node", "choice.leader", "choice.bucket_load")
+    chosen = ballots.groupBy("node").agg(choice).select("node", "choice.*")
 
     halvings = F.greatest(F.ceil(F.log2(F.col("bucket_load") / BLOCK_LOAD)), F.lit(0))
     dealt = chosen.withColumn("deal", F.explode(F.sequence(F.lit(0), (halvings > 0).cast("int"))))
@@ -203,7 +206,7 @@ def _remaining_seats(members: DataFrame, scratch: Scratch) -> DataFrame:
     unsettled = scratch.write(buckets.where(F.col("largest.load") < F.col("whole")))
 
     inner_load = F.when(F.col("whole") > BLOCK_LOAD, F.col("largest.load")).otherwise(0)
-    inner, outer = F.ceil(inner_load / BLOCK_LOAD), F.ceil((F.col("whole") - inner_load) / BLOCK_LOAD)
+    inner, outer = (F.ceil(load / BLOCK_LOAD) for load in (inner_load, F.col("whole") - inner_load))
     is_inner = (inner > 0) & (F.col("component") == F.col("largest.component"))
     lot = F.xxhash64("node")
     own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))

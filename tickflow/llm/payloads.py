@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 MAX_UNPACKED_BYTES = 256 * 1024 * 1024
 
 _READING = pa.struct(
-    {"text": pa.string(), "title": pa.string(), "links": pa.list_(pa.string()), "problem": pa.string()}
+    {
+        "text": pa.string(),
+        "title": pa.string(),
+        "links": pa.list_(pa.string()),
+        "problem": pa.string(),
+    }
 )
 
 # Whatever is left open runs to the end, so no pattern searches the same text twice.

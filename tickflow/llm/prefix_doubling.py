@@ -45,7 +45,7 @@ def rank_suffixes(regions: DataFrame, depth: int, scratch: Scratch) -> DataFrame
 
 
 def merge_touching(spans: DataFrame, within: Sequence[str], equal: Sequence[str] = ()) -> DataFrame:
-    """Join consecutive spans that touch or overlap and agree in ``equal``; none may lie in another."""
+    """Join neighbours that touch or overlap and agree in ``equal``. None may lie in another."""
     in_order = Window.partitionBy(*within).orderBy("start")
     continues = F.lag("end").over(in_order) >= F.col("start")
     goes_on = F.lead("start").over(in_order) <= F.col("end")
@@ -79,7 +79,8 @@ def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
         for name, is_ahead in (("own", False), ("ahead", True))
     }
     start, shift = F.col("start"), F.col("own.shift")
-    paired = events.withColumns(latest).where((F.col("own.end") > start) & (F.col("ahead.end") > start))
+    has_both = (F.col("own.end") > start) & (F.col("ahead.end") > start)
+    paired = events.withColumns(latest).where(has_both)
 
     low, high = start + shift, F.least("own.end", "ahead.end") + shift
     cells = F.sequence(F.shiftright(low, _CELL_BITS), F.shiftright(high - 1, _CELL_BITS))
@@ -94,7 +95,8 @@ def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
         F.greatest(low, F.shiftleft("cell", _CELL_BITS)).alias("low"),
         F.least(high, F.shiftleft(F.col("cell") + 1, _CELL_BITS)).alias("high"),
     )
-    return paired.withColumn("cell", F.explode(cells)).select("doc", shift, stretch.alias("stretch"))
+    in_cells = paired.withColumn("cell", F.explode(cells))
+    return in_cells.select("doc", shift, stretch.alias("stretch"))
 
 
 def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:

@@ -32,7 +32,7 @@ def with_prefix_sums(
     )
     local = scratch.write(local)
 
-    totals = local.groupBy("_range").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    totals = local.groupBy("_range").agg(*(F.sum(sums[name]).alias(name) for name in sums))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
     raised = local.join(

@@ -144,9 +144,9 @@ def _with_verdict(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     group = group_key("lang", "source").alias("group")
     limits = thresholds.select(group, "documents", "limits")
     joined = lookup(measured.select("*", group), limits, "group", "documents", "left")
+    own = F.col("limits")
     beyond = [
-        F.when(~_ratio(name).between(F.col(f"limits.{name}.low"), F.col(f"limits.{name}.high")), name)
-        for name in SIGNALS
+        F.when(~_ratio(name).between(own[name]["low"], own[name]["high"]), name) for name in SIGNALS
     ]
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words

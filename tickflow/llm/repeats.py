@@ -29,7 +29,7 @@ _LAST_ID = 2**63 - 1
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` and what is ``kept``.
+    """For each row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` and ``kept``.
 
     Texts are UTF-8 bytes, ordered by ``doc_id``. Spans are maximal, sorted and end-exclusive, and
     ``kept`` is the bytes outside them. Matches may overlap but never cross documents.
@@ -69,7 +69,8 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), size.alias("end")))
     is_copy = F.col("variant").isNull() & (size >= min_bytes)
     joined = packed(docs, **_identity()).join(originals, ["doc", "digest"], "left")
-    return joined.select("row", F.coalesce("spans", F.when(is_copy, whole), F.array()).alias("spans"))
+    spans = F.coalesce("spans", F.when(is_copy, whole), F.array())
+    return joined.select("row", spans.alias("spans"))
 
 
 def _spans_of_originals(docs: DataFrame, min_bytes: int) -> DataFrame:

@@ -100,7 +100,8 @@ def _rank_pieces(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     docs = np.repeat(pieces["doc"].to_numpy(), counts)
     places = ranges(pieces["start"].to_numpy(), counts)
     seeds = sliding_window_view(data, length)[ranges(offsets[:-1], counts)]
-    names = codes_of(pa.Array.from_buffers(pa.binary(length), len(seeds), [None, pa.py_buffer(seeds)]))
+    buffers = [None, pa.py_buffer(seeds)]
+    names = codes_of(pa.Array.from_buffers(pa.binary(length), len(seeds), buffers))
 
     earliest = run_starts(np.maximum.accumulate(names))
     recurring = np.flatnonzero(np.bincount(names)[names] > 1)

@@ -19,7 +19,7 @@ _SLOT_BITS = 24
 
 
 def sketch_sets(elements: np.ndarray, sizes: np.ndarray, registers: int) -> np.ndarray:
-    """A row of registers for each set; ``elements`` holds their 64-bit hashes one set after another.
+    """A row of registers for each set. ``elements`` holds their 64-bit hashes, set after set.
 
     An element's values are drawn in rising order, as the arrivals of one Poisson process dealt to
     random registers. It stops once it is past every minimum of its set, so most elements of a large

@@ -60,7 +60,8 @@ class Similarity:
     def least_estimate(self) -> float:
         """The estimate below which a pair is not worth confirming."""
         threshold = self.percent / 100
-        return threshold - _STANDARD_ERRORS * math.sqrt(threshold * (1 - threshold) / self.registers)
+        standard_error = math.sqrt(threshold * (1 - threshold) / self.registers)
+        return threshold - _STANDARD_ERRORS * standard_error
 
 
 def screen(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

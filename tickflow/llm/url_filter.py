@@ -81,7 +81,7 @@ def judge_urls(
 
     A null url, or one without ``://``, has an empty host and path and is allowed. Null, empty and
     repeated entries of the list mean nothing. Every row is judged by its whole url and stays,
-    repeated or not; columns that have one of the five names are replaced. Either table may be empty.
+    repeated or not; columns with one of the five names are replaced. Either table may be empty.
     """
     entry = F.trim("url")
     address = F.when(entry.rlike(r"\A[\w+.-]*://"), entry).otherwise(F.concat(F.lit("://"), entry))
@@ -93,9 +93,8 @@ def judge_urls(
         hits = suspects.groupBy("canonical").count().join(entries.hint("shuffle_hash"), "canonical")
         hits = stored(hits.select(digest("canonical").alias("address"), "count"), "url-hits")
 
-    checked = lookup(
-        suspects.select("row", digest("canonical").alias("address")), hits, "address", "count", "left"
-    )
+    keyed = suspects.select("row", digest("canonical").alias("address"))
+    checked = lookup(keyed, hits, "address", "count", "left")
     cleared = probed.where(~F.col("possible")).select("row", F.lit(False).alias("listed"))
     known = cleared.union(checked.select("row", F.col("count").isNotNull()))
     url = F.col("row.url")

@@ -26,7 +26,7 @@ _BATCH_BYTES = 16 * 1024 * 1024
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and bytes of each ``record`` in WARC files, plain or gzipped, of up to 2 GB each.
+    """The ``file`` and bytes of each ``record`` in plain or gzipped WARC files of up to 2 GB.
 
     Bytes between records are skipped. A record that the file cuts short is returned as far as it
     can be read, and damaged compression ends the file.
@@ -52,7 +52,8 @@ def unfolded(head: ColumnOrName) -> Column:
 
 def field(head: ColumnOrName, name: str) -> Column:
     """The first value of a field in an unfolded head; null if it is missing or empty."""
-    return F.nullif(F.rtrim(F.regexp_extract(head, rf"\n(?i:{name}):[ \t]*+([^\r\n]*+)", 1)), F.lit(""))
+    value = F.rtrim(F.regexp_extract(head, rf"\n(?i:{name}):[ \t]*+([^\r\n]*+)", 1))
+    return F.nullif(value, F.lit(""))
 
 
 def all_fields(head: ColumnOrName) -> Column:
