@@ -8,14 +8,21 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import Feed, at, crashing_after_delivery, data_files, frame, messages, trade
 from tests.comparison import assert_same_rows, rows_of
-from tickflow.functions.clock import MILLISECOND
+from tickflow.functions.clock import EPOCH, MILLISECOND, MINUTE
 from tickflow.operators.candles import newest_revisions, updates_in
 from tickflow.schemas import CANDLE, MESSAGE
+from tickflow.sources import datasets
 from tickflow.storage.database import embedded_database
 from tickflow.storage.tables import KeyedTable
-from tickflow.streaming.candles import CandleOutputs, start_candle_job, start_closed_rollup
+from tickflow.streaming.candles import (
+    WATERMARK_DELAY,
+    CandleOutputs,
+    start_candle_job,
+    start_closed_rollup,
+)
 from tickflow.streaming.progress import ProgressLog
 from tickflow.streaming.runner import BACKLOG, stop_all, wait_for
+from tickflow.streaming.totals import Intake
 
 
 @pytest.fixture
@@ -39,7 +46,8 @@ def run(feed, outputs, checkpoint):
         if values:
             feed.add(messages(values, first_offset=len(sent)))
             sent.extend(values)
-        wait_for(start_candle_job(feed.stream(), outputs, checkpoint, BACKLOG, **options))
+        intake = Intake(WATERMARK_DELAY, **options)
+        wait_for(start_candle_job(feed.stream(), outputs, checkpoint, BACKLOG, intake))
 
     return catch_up
 
@@ -70,19 +78,52 @@ def test_a_late_trade_is_dropped_only_once_its_minute_is_behind_the_watermark(ru
     assert_same_rows(_counts(store), [(at(-3600), 1), (at(0), 1), (at(120), 2)])
 
 
-def test_dropped_trades_are_reported(spark, run):
+def test_dropped_trades_are_reported(run, caplog):
+    run(trade(0), trade(500))
+    assert "late" not in caplog.text
+    run(trade(1), trade(2))
+    assert "dropped 2 late trades" in caplog.text
+
+
+def test_trades_too_late_for_a_closed_bar_are_reported(spark, feed, store, checkpoint):
     progress, warned = ProgressLog(), Event()
     spark.streams.addListener(progress)
     try:
         with mock.patch("tickflow.streaming.progress.log.warning", lambda *_: warned.set()):
-            run(trade(0), trade(500))
-            assert not warned.is_set()
-            run(trade(1))
+            for seconds in (500, 1):
+                assert not warned.is_set()
+                feed.add(messages([trade(seconds)]))
+                wait_for(start_closed_rollup(feed.stream(), store, checkpoint, BACKLOG))
             assert warned.wait(timeout=30)
     finally:
         spark.streams.removeListener(progress)
 
 
+def test_a_backlog_in_many_batches_has_no_late_trades(monkeypatch, feed, run, store):
+    monkeypatch.setattr(datasets, "TASK_BYTES", 1)
+    for batch in ([trade(9000)], [trade(0), trade(0, trade_time=-1)], [trade(1)]):
+        feed.add(messages(batch))
+    run()
+    assert store.candles.manifest().number == 3
+    run(trade(2))
+    assert_same_rows(_counts(store), [(EPOCH - MINUTE, 1), (at(0), 2), (at(9000), 1)])
+
+
+def test_a_bar_from_before_1970_is_closed_too(feed, store, checkpoint):
+    feed.add(messages([trade(0, trade_time=-1), trade(0, trade_time=0), trade(0)]))
+    wait_for(start_closed_rollup(feed.stream(), store, checkpoint, BACKLOG))
+    closed = store.closed_rollup.read().select("bucket", "trades")
+    assert_same_rows(closed, [(EPOCH - 5 * MINUTE, 1), (EPOCH, 1)])
+
+
+def test_a_guard_quarantines_trades_that_would_close_all_minutes(run, store):
+    run(trade(0), trade(10**6), trade(0, trade_time=2**62), max_lead=MINUTE)
+    run(trade(1), max_lead=MINUTE)
+    assert_same_rows(_counts(store), [(at(0), 2)])
+    refused = store.bad_messages.read().select("reject_reason")
+    assert_same_rows(refused, [("ahead_of_time",), ("time_out_of_range",)])
+
+
 def test_an_invalid_trade_does_not_move_the_watermark(run, store):
     run(trade(10), trade(9000, price=0.0))
     run(trade(20))
@@ -132,17 +173,18 @@ def test_candles_reach_a_database(spark, feed, store, checkpoint):
         assert_same_rows(database.read(), store.candles.read())
 
 
-def test_the_live_job_starts_at_the_newest_offsets(spark, store, topic, checkpoint):
+def test_the_live_job_skips_the_backlog_and_drops_late_trades(spark, store, topic, checkpoint):
     topic.publish(frame(spark, MESSAGE, messages([trade(10)])), "before")
     arriving = topic.stream_newest(f"{checkpoint}/bookmark")
     queries = start_candle_job(arriving, CandleOutputs(store.candles), checkpoint, 50 * MILLISECOND)
     try:
-        topic.publish(frame(spark, MESSAGE, messages([trade(70)], first_offset=1)), "after")
-        queries[0].processAllAvailable()
+        for offset, seconds in enumerate((70, 60, 200, 100), 1):
+            topic.publish(frame(spark, MESSAGE, messages([trade(seconds)], offset)), str(offset))
+            queries[0].processAllAvailable()
         assert queries[0].isActive
     finally:
         stop_all(queries)
-    assert_same_rows(_counts(store), [(at(60), 1)])
+    assert_same_rows(_counts(store), [(at(60), 2), (at(180), 1)])
 
 
 def test_a_bar_is_appended_once_the_watermark_has_passed_it(feed, store, checkpoint):

@@ -61,6 +61,7 @@ def streamed(spark, data_root, tmp_path_factory) -> Deployment:
     others = [
         *((command, "source store") for command in of_trades.split()),
         ("run-frame-chain", "frames", f"--publish={folder}/chain", f"--store={folder}/other"),
+        ("run-alert-chain", "source", f"--publish={folder}/linked", f"--store={folder}/alerting"),
         ("keep-snapshot", "candle-topic", f"--store={folder}/other"),
         ("ingest-metadata", "polls markets store", f"--publish={folder}/metadata"),
         ("ingest-posts", "posts markets", f"--publish={folder}/posts"),
@@ -80,6 +81,7 @@ def test_the_streams_fill_their_tables(spark, streamed):
     tables += [store.closed_rollup, store.sliding_vwap, store.indicators, store.bursts]
     tables += [store.topic_lag, store.anomalies, store.mention_counts, store.live_spans]
     tables += [other.rollup, other.snapshot]
+    tables += [Store(spark, f"{streamed.folder}/alerting").volume_history]
     assert [table.path for table in tables if table.read().isEmpty()] == []
 
 
@@ -90,9 +92,10 @@ def test_the_refreshed_rollup_is_that_of_the_frames(streamed):
 
 def test_the_daily_jobs_run_on_the_streamed_tables(streamed):
     store = streamed.store
+    assert store.raw_trades.manifest().number == 1
     for command in ("compact", "send-alerts", "refit-baselines"):
         assert streamed.run(command, "store") == 0
-    assert not any("delivery=" in file for file in store.raw_trades.read().inputFiles())
+    assert store.raw_trades.manifest().number == 2 and store.raw_trades.compact(2**62) == []
     assert not store.alerts.read().isEmpty() and not store.baselines.read().isEmpty()
 
 
@@ -100,11 +103,18 @@ def test_dirty_data_fails_the_quality_command(streamed):
     assert streamed.run("check-quality", "trades updates store") == 1
 
 
-def test_expired_folders_are_listed_and_left_in_place(streamed, capsys):
-    streamed.run("list-expired", "store", "--now=2025-03-18T00:00", "--keep-candles=365")
-    expired = f"{streamed.store.raw_trades.path}/day=2025-03-10"
-    assert capsys.readouterr().out.split() == [expired]
-    assert Path(expired).exists()
+def test_expired_days_leave_their_table_and_their_folders_are_listed(streamed, capsys):
+    table = streamed.store.raw_trades
+    streamed.run("expire", "store", "--now=2025-03-18T00:00", "--keep-candles=365")
+    assert table.read().isEmpty() and not streamed.store.candles.read().isEmpty()
+    streamed.run("list-unused", "store")
+    assert capsys.readouterr().out == ""
+
+    streamed.run("list-unused", "store", "--now=9999-01-01T00:00")
+    listed = set(capsys.readouterr().out.split())
+    expired = set(map(str, Path(table.path).glob("day=2025-03-10/*")))
+    assert expired and expired <= listed
+    assert not listed & streamed.store.candles.manifest().folders()
 
 
 def test_sql_reads_the_store(spark, streamed, tmp_path):

@@ -14,7 +14,7 @@ from tickflow.operators.trades import (
     REJECT_REASON,
     accepted,
     decode_messages,
-    invalid_messages,
+    refuse_untimely,
     rejected,
     trades_in,
 )
@@ -57,7 +57,7 @@ MESSAGE_CASES = {
     "numeric symbol": (_spelled("symbol", "7"), "missing_field"),
     "true symbol": (_spelled("symbol", "true"), "missing_field"),
     "fractional time": (_spelled("trade_time", "1.5"), "missing_field"),
-    "time beyond any calendar": (_spelled("trade_time", str(2**62)), "missing_field"),
+    "time beyond any calendar": (_spelled("trade_time", str(2**62)), None),
     "zero price": (_spelled("price", "0.0"), "bad_price"),
     "overflowing price": (_spelled("price", "1e999"), "bad_price"),
     "negative quantity": (_spelled("quantity", "-1"), "bad_quantity"),
@@ -77,14 +77,13 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(spark):
     assert_same_rows(decoded.select(*TRADE, "event_ts"), [(*expected.values(), at(1.5))])
 
 
-def test_the_shortcuts_agree_with_full_decoding(spark):
+def test_the_shortcut_agrees_with_full_decoding(spark):
     spellings = "0 0.0 0.001 00 01 1. .5 -0 -1 1e2 1e999 1E-999 null true nul".split()
     spellings += ['""', '"A"', '"a b"', '"\\"', "9" * 15, "9" * 16, "9" * 400, f"0.{'0' * 400}1"]
     texts = [_spelled(field, text) for field, text in product(TRADE, spellings)]
     texts += [text for text, _ in MESSAGE_CASES.values()]
     topic = frame(spark, MESSAGE, messages(texts))
-    decoded = decode_messages(topic)
-    assert_same_rows(invalid_messages(topic), rejected(decoded).select(*MESSAGE, REJECT_REASON))
+    decoded = refuse_untimely(decode_messages(topic))
     shown = ["msg_offset", "symbol", "trade_id", "price", "quantity", F.unix_micros("event_ts")]
     assert_same_rows(trades_in(topic).select(shown), accepted(decoded).select(shown))
 

@@ -6,16 +6,18 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import at, candle, dataset_rows, frame, market, write_dataset
+from tests.builders import at, candle, dataset_rows, frame, market, millis, post, write_dataset
 from tests.comparison import assert_same_rows
-from tickflow.models.direction import predict_directions
+from tickflow.models.direction import direction_features, predict_directions
 from tickflow.models.normal_candles import score_recent_candles
 from tickflow.models.regimes import cluster_regimes, label_regimes
 from tickflow.models.sentiment import classify_posts
 from tickflow.models.volume_forecast import forecast_volumes
-from tickflow.plans import models
+from tickflow.operators.tagging import Tagger, current_mentions
+from tickflow.plans import models, social
 from tickflow.schemas import CANDLE, MARKET, METADATA, POST
 from tickflow.sources.datasets import read_dataset
 
@@ -145,3 +147,46 @@ def test_the_direction_model_learns_a_trend_but_nothing_from_a_random_walk(spark
 
     assert accuracy("waves", 100 + np.sin(np.arange(2000) / 30)) > 0.85
     assert accuracy("walk", 100 + np.random.default_rng(1).normal(0, 0.1, 2000).cumsum()) < 0.65
+
+
+def _foretold(spark, feed: str) -> list:
+    """Half-hours of random direction, each announced only by one poll or one made-up post."""
+    random, candles, polls, posts = Random(4), [], [], []
+    for minute in range(0, 8000, 40):
+        rises, price = random.random() < 0.5, random.uniform(90, 110)
+        candles += [candle(minute, price), candle(minute + 5, price + (1 if rises else -1))]
+        change = {"price_change_percentage_1h_in_currency": float(rises)}
+        if feed == "vendor":
+            polls.append({"symbol": "AAA", "polled_at": millis(60 * minute)} | change)
+        elif rises:
+            posts.append(post(str(minute), "ket", 60 * minute))
+    markets = frame(spark, MARKET, [market("AAA", "ket")])
+    feeds = (CANDLE, candles), (METADATA, polls), (POST, posts)
+    return [*(frame(spark, *each) for each in feeds), markets]
+
+
+@pytest.mark.parametrize("feed", ["vendor", "forum"])
+def test_the_direction_model_learns_from_each_feed_but_not_from_its_future(spark, tmp_path, feed):
+    candles, polls, posts, markets = _foretold(spark, feed)
+    predict_directions(candles, polls, posts, markets, str(tmp_path))
+    assert _recorded(spark, tmp_path).accuracy > 0.95
+
+    moment, tagger = millis(60 * 4006), Tagger(markets)
+    known = polls.where(F.col("polled_at") <= moment), posts.where(F.col("ingested_at") < moment)
+    then, now = (
+        direction_features(candles, seen_polls, tagger.tag(seen_posts))
+        .where(F.unix_millis("window_start") < moment)
+        for seen_polls, seen_posts in (known, (polls, posts))
+    )
+    assert_same_rows(then, now)
+
+
+def test_streamed_posts_get_the_sentiment_of_the_saved_model(spark, sample_dir):
+    posts, markets = (read_dataset(spark, sample_dir, name) for name in ("social_posts", "markets"))
+    predictions = models.post_sentiment_model(spark, sample_dir)
+    scored = current_mentions(posts, markets).join(predictions, "post_id")
+    hour = Window.partitionBy("symbol", F.floor(F.unix_seconds("created_at") / 3600))
+    mood = F.expr("int(predicted = 'bullish') - int(predicted = 'bearish')")
+    summary = F.count("*").over(hour), F.avg(mood).over(hour)
+    expected = scored.select("symbol", "post_id", "predicted", *summary)
+    assert_same_rows(social.posts_to_sentiment(spark, sample_dir).drop("hour_start"), expected)

@@ -10,7 +10,7 @@ from tickflow.functions.clock import MINUTE
 from tickflow.operators import anomalies, audit, flow, indicators, metadata, requests, snapshots
 from tickflow.operators.candles import build_candles
 from tickflow.operators.rollups import roll_up, roll_up_intervals
-from tickflow.operators.trades import first_deliveries, valid_trades
+from tickflow.operators.trades import dated_trades, first_deliveries
 from tickflow.schemas import (
     ANOMALY,
     CANDLE,
@@ -27,7 +27,7 @@ from tickflow.sources.datasets import read_dataset
 
 @pytest.fixture
 def trades(spark):
-    return lambda *rows: valid_trades(frame(spark, TRADE, rows))
+    return lambda *rows: dated_trades(frame(spark, TRADE, rows))
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ class TestCandles:
         assert build_candles(trades(*bad_prices, *bad_sizes, *unplaced)).isEmpty()
 
     def test_rolled_up_minutes_equal_wider_candles_in_any_partitioning(self, spark, odd_dir):
-        valid = valid_trades(read_dataset(spark, odd_dir, "trades"))
+        valid = dated_trades(read_dataset(spark, odd_dir, "trades"))
         rolled = roll_up(build_candles(valid.repartition(16))).drop("avg_vwap")
         direct = build_candles(valid.coalesce(1), 5 * MINUTE).drop("window_end", "vwap")
         assert_same_rows(rolled, direct)

@@ -44,13 +44,19 @@ def test_published_candles_match_apart_from_their_spelling(check):
     [trading.notional_bars, trading.price_outlier_trades, quality.ingestion_latency],
     ids=lambda query: query.__name__,
 )
-def test_a_crowded_group_is_split_and_gives_the_same_rows(spark, tmp_path, query):
+def test_only_a_crowded_group_is_split_and_it_gives_the_same_rows(spark, tmp_path, query):
     random = Random(1)
     burst = [
         trade(number % 5, round(random.gauss(100, 2), 3), event_time=millis(-random.random() * 99))
         for number in range(groups.MIN_CROWD + 1)
     ]
     write_dataset(tmp_path, "trades", [*burst, trade(-900), trade(900), trade(0, symbol="BBB")])
-    with mock.patch.object(groups, "materialize", wraps=groups.materialize) as storing_pieces:
+    split_symbols, in_pieces = [], groups._in_pieces
+
+    def splitting(rows, *arguments):
+        split_symbols.extend(rows.select("symbol").distinct().collect())
+        return in_pieces(rows, *arguments)
+
+    with mock.patch.object(groups, "_in_pieces", splitting):
         assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), STATEMENTS[query])
-    storing_pieces.assert_called_once()
+    assert split_symbols == [("AAA",)]

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     Feed,
@@ -12,9 +13,13 @@ from tests.builders import (
     data_files,
     dataset_rows,
     frame,
+    market,
+    messages,
+    post,
+    trade,
+    update,
 )
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tickflow.functions.clock import DAY
 from tickflow.functions.json_records import from_messages
 from tickflow.operators.snapshots import snapshot_at
 from tickflow.plans import anomalies_sql, ingestion_sql, live_sql, serving_sql, social_sql
@@ -25,10 +30,10 @@ from tickflow.series.extent import newest_time
 from tickflow.sources.datasets import DATASETS, read_dataset
 from tickflow.storage.store import Store
 from tickflow.streaming import activity, anomalies, candles, indicators, ingest, serving, social
+from tickflow.streaming.alerts import read_alerts, start_alert_chain
 from tickflow.streaming.runner import BACKLOG, wait_for
-
-# The odd datasets reach back to 1970. With this watermark no part of them is late.
-PATIENT = 100 * 365 * DAY
+from tickflow.streaming.sentiment import read_sentiments, start_sentiment_job
+from tickflow.streaming.totals import Intake
 
 
 @pytest.fixture
@@ -93,23 +98,23 @@ def test_trade_archive(in_parts, odd_dir, store):
 
 
 def test_frame_chain(in_parts, odd_dir, topic, store):
-    in_parts("exchange_frames", candles.start_frame_chain, topic, store, delay=PATIENT)
+    in_parts("exchange_frames", candles.start_frame_chain, topic, store)
     assert_matches_sql(store.rollup.read(), odd_dir, live_sql.BARS_FROM_FRAMES)
 
 
 def test_unique_trade_candles(in_parts, odd_dir, store):
     outputs = candles.CandleOutputs(store.candles)
-    in_parts("trade_messages", candles.start_candle_job, outputs, delay=PATIENT, deduplicate=True)
+    in_parts("trade_messages", candles.start_candle_job, outputs, intake=Intake(deduplicate=True))
     assert_matches_sql(store.candles.read(), odd_dir, live_sql.UNIQUE_TRADE_CANDLES)
 
 
 def test_sliding_vwap(in_parts, odd_dir, store):
-    in_parts("trade_messages", candles.start_sliding_vwap, store, delay=PATIENT)
+    in_parts("trade_messages", candles.start_sliding_vwap, store)
     assert_matches_sql(store.sliding_vwap.read(), odd_dir, live_sql.SLIDING_VWAP)
 
 
 def test_indicators(in_parts, odd_dir, store):
-    in_parts("trade_messages", indicators.start_indicator_job, store, delay=PATIENT)
+    in_parts("trade_messages", indicators.start_indicator_job, store)
     assert_matches_sql(store.indicators.read(), odd_dir, live_sql.LIVE_INDICATORS)
 
 
@@ -129,6 +134,23 @@ def test_indicators_go_on_after_a_long_silence_without_reading_old_partitions(sp
     assert_same_rows(stepwise.indicators.read_range(*later), at_once.indicators.read_range(*later))
 
 
+def test_a_deep_revision_reads_no_further_back_than_it_needs(spark, tmp_path):
+    def revise(store: Store, minutes: range, price: float = 0) -> None:
+        rows = [candle(each, price or 50.0 + each % 7, volume=1.0 + each % 5) for each in minutes]
+        indicators.revise_indicators(store, frame(spark, INDICATOR_INPUT, rows))
+
+    spoiled, intact = Store(spark, f"{tmp_path}/spoiled"), Store(spark, f"{tmp_path}/intact")
+    revise(intact, range(360, 361), 9.0)
+    for store in (spoiled, intact):
+        revise(store, range(1, 900, 3))
+    # Made-up damage, so that reading the first hour would fail.
+    for file in data_files(spoiled.indicators.folder(at(0))):
+        file.write_text("spoiled")
+    revise(spoiled, range(360, 361), 9.0)
+    later = at(minutes=60), at(minutes=900)
+    assert_same_rows(spoiled.indicators.read_range(*later), intact.indicators.read_range(*later))
+
+
 def test_bursts(in_parts, odd_dir, store):
     in_parts("trade_messages", activity.start_burst_job, store)
     assert_matches_sql(activity.read_bursts(store), odd_dir, live_sql.TRADE_BURSTS)
@@ -166,11 +188,71 @@ def test_snapshot(spark, in_parts, odd_dir, store):
 
 
 def test_live_feed(in_parts, odd_dir, topic, store):
+    in_parts("candle_updates", serving.start_live_feed, topic, store)
+    settled = serving.read_pushes(store)
+    assert_matches_sql(settled, odd_dir, serving_sql.FEED_PUSHES)
+    assert settled.exceptAll(from_messages(topic.read(), PUSH).select(*PUSH)).isEmpty()
+    positions = topic.read().select("msg_partition", "msg_offset")
+    assert positions.distinct().count() == positions.count()
+
+
+def test_writes_that_arrive_in_order_are_pushed_once(in_parts, odd_dir, topic, store):
     in_parts("candle_updates", serving.start_live_feed, topic, store, by="written_at")
     pushes = from_messages(topic.read(), PUSH).select(*PUSH)
     assert_matches_sql(pushes, odd_dir, serving_sql.FEED_PUSHES)
 
 
+def test_the_live_feed_outlasts_hours_of_silence(spark, tmp_path, topic, store, checkpoint):
+    feed = Feed(spark, tmp_path / "updates", DATASETS["candle_updates"])
+    for written, minute in ((90, 1), (90_000, 1), (9000, 0), (30, 0)):
+        feed.add([update(written, minute)])
+        wait_for(serving.start_live_feed(feed.stream(), topic, store, checkpoint, BACKLOG))
+    for pushes in (serving.read_pushes(store), from_messages(topic.read(), PUSH)):
+        assert_same_rows(pushes.select("written_at"), [(at(30),), (at(90),)])
+
+
+def test_alert_chain(in_parts, odd_dir, topic, store):
+    in_parts("trade_messages", start_alert_chain, topic, store)
+    assert_matches_sql(read_alerts(store), odd_dir, live_sql.STREAMED_ALERTS)
+
+
+def test_a_late_trade_withdraws_an_alert(spark, tmp_path, topic, store, checkpoint):
+    feed = Feed(spark, tmp_path / "messages", DATASETS["trade_messages"])
+    steps = [
+        ({-10: 1.0, -9: 2.0, -5: 50.0}, (at(minutes=-4), 0)),
+        ({5: 5000.0}, (at(minutes=-4), 1)),
+        ({-10: 59.0}, (at(minutes=6), 0)),
+    ]
+    for volumes, alert in steps:
+        feed.add(messages(trade(60 * minute, quantity=volumes[minute]) for minute in volumes))
+        wait_for(start_alert_chain(feed.stream(), topic, store, checkpoint, BACKLOG))
+        assert_same_rows(read_alerts(store).select("detected_at", "held_back"), [alert])
+
+
+def test_an_edit_changes_a_posts_sentiment_symbols_and_hour(spark, tmp_path, store, checkpoint):
+    feed = Feed(spark, tmp_path / "posts", DATASETS["social_posts"])
+    markets = frame(spark, DATASETS["markets"], [market("KET", "ket"), market("BEE", "bee")])
+
+    def catch_up(*readings: dict) -> None:
+        def first_word(posts):
+            return posts.withColumn("predicted", F.substring_index("title", " ", 1))
+
+        feed.add(readings)
+        posts = feed.stream()
+        wait_for(start_sentiment_job(posts, markets, first_word, store, checkpoint, BACKLOG))
+
+    # The posts are made up.
+    untouched = post("r", "neutral ket", 3700)
+    catch_up(post("p", "bullish ket bee", 10), post("q", "bullish ket"), untouched)
+    with crashing_after_delivery():
+        catch_up(post("p", "bearish ket", 3600), post("q", "gone", ingested_at=2**50))
+    catch_up(post("p", "neutral bee"))
+    hour = at(3600), 2, -0.5
+    expected = [("KET", "p", "bearish", *hour), ("KET", "r", "neutral", *hour)]
+    assert_same_rows(read_sentiments(store), expected)
+    assert_same_rows(store.hourly_sentiment.read().where("posts > 0"), [("KET", *hour)])
+
+
 def test_outages(in_parts, odd_dir, store):
     in_parts("candle_updates", serving.start_outage_monitor, store)
     assert_matches_sql(serving.read_outages(store), odd_dir, serving_sql.STALE_PERIODS)

@@ -23,6 +23,7 @@ IN_THE_JVM = """
     largest_trades volume_profile notional_bars trade_trailing_vwap price_outlier_trades
     reconcile_candles ingestion_latency candle_regressions latest_metadata market_cap_share
     trades_with_metadata vendor_price_divergence stale_rollup_buckets rejection_rates
+    backtest_rsi_strategies
 """.split()
 
 

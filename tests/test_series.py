@@ -207,7 +207,8 @@ def test_gaps_are_found_within_and_across_words(spark):
 @pytest.mark.parametrize("split", [False, True], ids=["whole", "split"])
 def test_cumulative_sums_are_the_same_in_split_groups(points, split):
     nameless = points.withColumn("symbol", F.nullif("symbol", F.lit("busy")))
-    summed = cumulative(nameless, ["symbol"], ["time"], F.col("value"), split)
+    crowded = nameless.select("symbol").where("symbol IS NULL") if split else None
+    summed = cumulative(nameless, ["symbol"], ["time"], F.col("value"), crowded)
     expected = [
         (None if symbol == "busy" else symbol, *point, so_far, sum(value for _, value in series))
         for symbol, series in SERIES.items()

@@ -68,6 +68,18 @@ def test_the_panels_show_their_range(filled):
     assert_same_rows(dashboard.anomalies(), [(at(minutes=101), "AAA", 95.37, 101.0, 50.0)])
 
 
+def test_charts_come_in_time_order_across_symbols_and_hours(filled):
+    dashboard = Dashboard(filled, at(0), NOW)
+    for panel in (dashboard.prices(), dashboard.vwap(), *dashboard.charts()):
+        served = panel.select("time", "symbol").collect()
+        assert served == sorted(served) and served[1].symbol == "BBB"
+
+
+def test_the_market_panel_shows_a_poll_of_any_age(filled):
+    week_later = Dashboard(filled, at(minutes=10_000), at(minutes=10_060))
+    assert_same_rows(week_later.market().select("symbol", "market_cap_rank"), [("AAA", 1)])
+
+
 def test_the_tables_can_be_asked_in_sql(spark, filled):
     assert {"ohlcv_5min", "trade_indicators", "market_metadata"} <= set(register_views(filled))
     spiking_bars = """

@@ -1,21 +1,23 @@
 """Parquet tables: repeated writes, failed writes, untouched partitions and removal."""
 
+import time
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import at, candle, data_files, frame, trade, update
+from tests.builders import at, candle, data_files, frame, millis, trade, update
 from tests.comparison import assert_same_rows, rows_of
-from tickflow.concurrency import despite_rewrites
-from tickflow.functions.clock import DAY, HOUR, MINUTE
+from tickflow.functions.clock import DAY, HOUR, MINUTE, epoch_millis
 from tickflow.jobs import candles as jobs
 from tickflow.jobs.monitoring import check_quality, send_alerts
 from tickflow.jobs.retention import remove_expired
-from tickflow.operators.trades import as_stored_trades, valid_trades
+from tickflow.operators.trades import as_stored_trades, dated_trades
 from tickflow.plans.run import Run
 from tickflow.schemas import ANOMALY, CANDLE, CANDLE_UPDATE, TRADE
+from tickflow.storage import files, manifest
 from tickflow.storage.store import Store
 from tickflow.storage.workspace import Workspace, staged
 
@@ -56,33 +58,66 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     assert _closes(store.candles) == [(2.0,), (5.0,)]
 
 
-def test_a_reader_starts_over_when_a_partition_is_replaced_under_it(spark, store):
-    store.candles.upsert(frame(spark, CANDLE, [candle(0, 1.0)]))
-    rewrites = [frame(spark, CANDLE, [candle(0, 2.0)])]
+def test_a_failed_commit_shows_nothing_and_a_rerun_completes_it(spark, store):
+    store.candles.upsert(frame(spark, CANDLE, [candle(0, 1.0), candle(1, 2.0)]))
+    changes = frame(spark, CANDLE, [candle(0, 5.0), candle(60, 6.0)])
+    with mock.patch.object(files, "publish_text", side_effect=OSError("made-up outage")):
+        with pytest.raises(OSError, match="made-up outage"):
+            store.candles.upsert(changes)
+    store.candles.upsert(frame(spark, CANDLE, [candle(120, 3.0)]))
+    assert _closes(store.candles) == [(1.0,), (2.0,), (3.0,)]
+    store.candles.upsert(changes)
+    assert _closes(store.candles) == [(2.0,), (3.0,), (5.0,), (6.0,)]
+
 
-    def read() -> list[tuple]:
-        listed = store.candles.read().select("close_price")
-        if rewrites:
-            store.candles.upsert(rewrites.pop())
-        return listed.collect()
+def test_a_reader_sees_the_table_as_it_was_opened(spark, store):
+    opened = []
+    for price in (1.0, 2.0, 3.0):
+        store.candles.upsert(frame(spark, CANDLE, [candle(0, price), candle(60, price)]))
+        opened.append(store.candles.read().select("close_price"))
+    assert [rows_of(rows) for rows in opened] == [[(price,)] * 2 for price in (1.0, 2.0, 3.0)]
 
-    assert despite_rewrites(read) == [(2.0,)]
+
+def test_a_process_clears_only_the_versions_that_it_wrote(spark, store, monkeypatch):
+    def versions_after_upsert() -> set[Path]:
+        store.candles.upsert(frame(spark, CANDLE, [candle(0)]))
+        return set(Path(store.candles.folder(at(0))).iterdir())
+
+    foreign = versions_after_upsert()
+    monkeypatch.setattr(manifest, "_OWN_FILES", manifest._OwnFiles())
+    monkeypatch.setattr(manifest, "READER_GRACE", 0 * MINUTE)
+    assert versions_after_upsert() & versions_after_upsert() == foreign
+    listed = manifest.superseded(spark, store.candles.path, time.time() + 1)
+    assert {Path(path) for path in listed if "version=" in path} == foreign
+
+
+def test_a_second_writer_cannot_overwrite_a_commit(spark, store):
+    outdated = store.candles.manifest()
+    store.candles.upsert(frame(spark, CANDLE, [candle(0)]))
+    with pytest.raises(FileExistsError):
+        outdated.commit({})
+
+
+def test_partitions_without_a_manifest_are_not_taken_for_an_empty_table(spark, store):
+    frame(spark, CANDLE, [candle(0)]).write.parquet(store.candles.folder(at(0)))
+    with pytest.raises(ValueError, match="no manifest"):
+        store.candles.read()
 
 
 def test_a_range_opens_only_its_partitions(spark, store):
     store.candles.upsert(frame(spark, CANDLE, [candle(minute) for minute in (-1, 0, 30, 59, 60)]))
     found = store.candles.read_range(at(minutes=30), at(minutes=60))
     assert_same_rows(found.select("window_start"), [(at(minutes=30),), (at(minutes=59),)])
-    assert {Path(file).parent.name for file in found.inputFiles()} == {"hour=2025-03-10T00"}
+    assert {Path(file).parents[1].name for file in found.inputFiles()} == {"hour=2025-03-10T00"}
 
 
 def test_rows_with_absurd_times_are_kept(spark, store):
     times = [-(10**15), 0, 8 * 10**15]
-    rows = frame(spark, TRADE, [trade(0, trade_time=time) for time in times])
+    rows = frame(spark, TRADE, [trade(0, trade_time=each) for each in times])
     for _ in range(2):
         jobs.backfill(store, rows, "archive")
     stored = store.candles.read().select(F.unix_millis("window_start") / 60_000)
-    assert_same_rows(stored, [(float(time // 60_000),) for time in times])
+    assert_same_rows(stored, [(float(each // 60_000),) for each in times])
 
 
 def test_neighbouring_periods_cover_the_reach(store):
@@ -110,13 +145,13 @@ def test_compaction_keeps_the_rows_and_leaves_the_open_day_alone(spark, store):
     table = store.raw_trades
     for delivery in ("first", "second", "second"):
         rows = frame(spark, TRADE, [trade(-2), trade(-1, symbol="BBB"), trade(5)])
-        table.append(as_stored_trades(valid_trades(rows)), delivery)
+        table.append(as_stored_trades(dated_trades(rows)), delivery)
     before, open_files = rows_of(table.read()), data_files(table.folder(at(0)))
     assert len(before) == 6
-    assert table.compact(before=at(0)) == [at(0) - DAY]
-    assert table.compact(before=at(0)) == []
+    assert table.compact(millis(0)) == [at(0) - DAY]
+    assert table.compact(millis(0)) == []
     assert rows_of(table.read()) == before
-    assert len(data_files(table.folder(at(0) - DAY))) == 1
+    assert len(table.read_periods([at(0) - DAY]).inputFiles()) == 1
     assert data_files(table.folder(at(0))) == open_files
 
 
@@ -146,17 +181,21 @@ def test_a_refresh_rebuilds_only_buckets_wholly_inside_its_range(spark, store):
         assert_same_rows(store.rollup.read().select("bucket", "close"), expected)
 
 
-def test_a_sent_alert_is_final_and_is_never_raised_twice(spark, store):
+def test_a_sent_alert_is_final_and_late_anomalies_are_accounted_for(spark, store):
     def send(*minutes: int) -> None:
         send_alerts(store, frame(spark, ANOMALY, [(at(minutes=m), "AAA", 4.0) for m in minutes]))
 
     send(0, 5)
     send(-5, 5, 29, 30)
     outbox = store.alerts.read().select("detected_at", "held_back")
-    assert_same_rows(outbox, [(at(0), 2), (at(minutes=30), 0)])
+    assert_same_rows(outbox, [(at(minutes=-5), 0), (at(0), 2), (at(minutes=30), 0)])
     written = data_files(store.root)
     send(-5, 5, 29, 30)
     assert data_files(store.root) == written
+    send(-190, -170, -5, -1, 0, 5, 10, 29, 30)
+    held_back = {-190: 1, -5: 1, 0: 3, 30: 0}
+    outbox = store.alerts.read().select("detected_at", "held_back")
+    assert_same_rows(outbox, [(at(minutes=minute), count) for minute, count in held_back.items()])
 
 
 @pytest.mark.parametrize(("second_id", "passes"), [(2, True), (1, False)])
@@ -174,7 +213,7 @@ def test_retention_removes_whole_days_and_then_nothing(spark, period):
     table.upsert(frame(spark, CANDLE, [candle(-90), candle(-1), candle(0), candle(700)]))
     kept = data_files(table.folder(at(0)))
     for expected in ([(2, 0, True), (2, 2, False)], [(2, 2, False)]):
-        report = remove_expired(table, now, 30 * DAY, run)
+        report = remove_expired(table, epoch_millis(now), 30 * DAY, run)
         assert_same_rows(report.select("rows_before", "rows_after", "dropped"), expected)
     assert data_files(table.folder(at(0))) == kept
 
@@ -183,7 +222,7 @@ def test_nothing_outside_a_workspace_is_removed(spark, store):
     store.candles.upsert(frame(spark, CANDLE, [candle(0)]))
     workspace = Workspace(spark, "retention")
     with pytest.raises(PermissionError):
-        remove_expired(store.candles, at(0) + 99 * DAY, DAY, workspace)
+        remove_expired(store.candles, epoch_millis(at(0) + 99 * DAY), DAY, workspace)
     for path in (workspace.path("../other"), f"{workspace.root}-other"):
         with pytest.raises(PermissionError):
             workspace.remove(path)

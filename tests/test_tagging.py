@@ -28,6 +28,7 @@ def test_keywords_are_literal_and_match_inside_words(spark, markets, limit):
         ("$KET", None, ("KET", True, 1)),
         ("market", "ket/usd k.t", ("KET", True, 2)),
         ("ket_ 9ket", "éket", ("KET", False, 1)),
+        ("\u0870ket", None, ("KET", False, 1)),
         ("🚀ÉTÉ🚀", "", ("SUM", True, 1)),
         ("up to", "the moon", ("SUM", True, 1)),
         ("long", "x" * 20_000 + "bee", ("BEE", False, 1)),

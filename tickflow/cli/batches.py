@@ -4,13 +4,13 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.functions.clock import DAY
-from tickflow.jobs import candles, monitoring
-from tickflow.jobs.retention import KEEP_CANDLES, KEEP_TRADES, expired_folders
+from tickflow.functions.clock import DAY, epoch_millis
+from tickflow.jobs import candles, monitoring, retention, upkeep
 from tickflow.operators.anomalies import COOLDOWN
 from tickflow.plans.catalog import MODELS, QUERIES
 from tickflow.serving import register_views
 from tickflow.storage.database import CandleDatabase
+from tickflow.storage.manifest import superseded
 from tickflow.storage.store import Store
 from tickflow.streaming.anomalies import read_anomalies
 
@@ -48,19 +48,24 @@ def rebuild_rollup(store: Store) -> None:
 def compact(store: Store, now: datetime | None = None, settle: timedelta = DAY) -> None:
     """Rewrite the settled days of the append-only tables as few, sorted files."""
     for table in (store.raw_trades, store.metadata, store.closed_rollup):
-        table.compact(before=(now or datetime.now(UTC)) - settle)
+        table.compact(epoch_millis((now or datetime.now(UTC)) - settle))
 
 
-def list_expired(
+def expire(
     store: Store,
     now: datetime | None = None,
-    keep_trades: timedelta = KEEP_TRADES,
-    keep_candles: timedelta = KEEP_CANDLES,
+    keep_trades: timedelta = retention.KEEP_TRADES,
+    keep_candles: timedelta = retention.KEEP_CANDLES,
 ) -> None:
-    """Print the folders that are past their retention, for the storage system to delete."""
-    for table, keep in ((store.raw_trades, keep_trades), (store.candles, keep_candles)):
-        for folder in expired_folders(table, now or datetime.now(UTC), keep):
-            print(folder)
+    """Take the days that are past their retention out of the trade and candle tables."""
+    upkeep.maintain(store, epoch_millis(now or datetime.now(UTC)), keep_trades, keep_candles)
+
+
+def list_unused(store: Store, now: datetime | None = None) -> None:
+    """Print the expired and replaced paths that no reader needs, for the storage to delete."""
+    for table in store.tables():
+        for path in superseded(store.spark, table.path, (now or datetime.now(UTC)).timestamp()):
+            print(path)
 
 
 def check_quality(trades: DataFrame, updates: DataFrame, store: Store) -> bool:
@@ -116,7 +121,8 @@ COMMANDS = (
     refresh_rollup,
     rebuild_rollup,
     compact,
-    list_expired,
+    expire,
+    list_unused,
     check_quality,
     send_alerts,
     refit_baselines,

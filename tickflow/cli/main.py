@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 from tickflow.cli import batches, streams
 from tickflow.cli.options import OPTIONS, PERIODS
-from tickflow.concurrency import despite_rewrites
 from tickflow.session import build_session
 from tickflow.streaming.progress import ProgressLog
 
@@ -39,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"tickflow-{_dashed(given.command.__name__)}")
     run = partial(given.command, **_open_options(spark, given))
     if given.command in batches.COMMANDS:
-        return 1 if despite_rewrites(run) is False else 0
+        return 1 if run() is False else 0
     progress = ProgressLog()
     spark.streams.addListener(progress)
     try:

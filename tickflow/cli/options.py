@@ -117,6 +117,8 @@ OPTIONS = {
     "checkpoint": Option("folder in which this job keeps its progress"),
     "trigger": Option("seconds between batches, or 'backlog' to catch up and stop", trigger),
     "watermark": Option("seconds that a window waits for late trades", seconds),
+    "max_lead": Option("seconds after its message beyond which a trade is refused", seconds),
+    "drift": Option("minutes that a partition may fall behind and still be measured", minutes),
     "from_newest": Option("on the first start, skip the messages that are already there"),
     "deduplicate": Option("count a trade once however often it is delivered"),
     "threshold": Option("standard deviations above which a volume is an anomaly", float),
@@ -131,6 +133,7 @@ OPTIONS = {
     "name": Option("the query to run; see list-queries", _one_of(QUERIES)),
     "model": Option(f"one of {', '.join(MODELS)}", _one_of(MODELS)),
     "model_dir": Option("new folder for the model"),
+    "sentiment_model": Option("the folder in which retrain saved post_sentiment_model"),
     "statement": Option("a Spark SQL query"),
     "data": Option("folder that holds the input datasets"),
     "output": Option("new folder for the result as Parquet, instead of showing its first rows"),

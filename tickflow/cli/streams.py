@@ -4,14 +4,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tickflow.models.sentiment import load_predictor
 from tickflow.operators.anomalies import THRESHOLD
 from tickflow.operators.trades import trades_in
 from tickflow.sources.topics import Topic
 from tickflow.storage.database import CandleDatabase
 from tickflow.storage.store import Store
 from tickflow.streaming import activity, anomalies, candles, indicators, ingest, serving, social
+from tickflow.streaming.alerts import start_alert_chain
 from tickflow.streaming.candles import WATERMARK_DELAY, CandleOutputs
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, wait_for
+from tickflow.streaming.sentiment import start_sentiment_job
+from tickflow.streaming.totals import Intake
 
 
 def ingest_trades(
@@ -65,6 +69,7 @@ def build_candles(
     watermark: timedelta = WATERMARK_DELAY,
     from_newest: bool = False,
     deduplicate: bool = False,
+    max_lead: timedelta | None = None,
 ) -> None:
     """The main job: deliver one-minute candles to the table, the snapshot and other outputs."""
     messages = source.stream_newest(f"{checkpoint}/bookmark") if from_newest else source.stream()
@@ -75,10 +80,8 @@ def build_candles(
         database=database,
         quarantine=store.bad_messages,
     )
-    queries = candles.start_candle_job(
-        messages, outputs, checkpoint, trigger, watermark, deduplicate
-    )
-    wait_for(queries)
+    intake = Intake(watermark, deduplicate, max_lead)
+    wait_for(candles.start_candle_job(messages, outputs, checkpoint, trigger, intake))
 
 
 def run_frame_chain(
@@ -92,6 +95,13 @@ def run_frame_chain(
     wait_for(candles.start_frame_chain(frames, publish, store, checkpoint, trigger))
 
 
+def run_alert_chain(
+    source: Topic, publish: Topic, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
+) -> None:
+    """Run all stages from trade messages through published candles to anomalies and alerts."""
+    wait_for(start_alert_chain(source.stream(), publish, store, checkpoint, trigger))
+
+
 def close_bars(
     source: Topic,
     store: Store,
@@ -100,29 +110,22 @@ def close_bars(
     watermark: timedelta = WATERMARK_DELAY,
 ) -> None:
     """Append each finished five-minute bar once."""
-    wait_for(candles.start_closed_rollup(source.stream(), store, checkpoint, trigger, watermark))
+    messages = source.stream(paced=False)
+    wait_for(candles.start_closed_rollup(messages, store, checkpoint, trigger, watermark))
 
 
 def slide_vwap(
-    source: Topic,
-    store: Store,
-    checkpoint: str,
-    trigger: Trigger = DEFAULT_TRIGGER,
-    watermark: timedelta = WATERMARK_DELAY,
+    source: Topic, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
 ) -> None:
     """Keep a five-minute volume-weighted price that moves on every minute."""
-    wait_for(candles.start_sliding_vwap(source.stream(), store, checkpoint, trigger, watermark))
+    wait_for(candles.start_sliding_vwap(source.stream(), store, checkpoint, trigger))
 
 
 def track_indicators(
-    source: Topic,
-    store: Store,
-    checkpoint: str,
-    trigger: Trigger = DEFAULT_TRIGGER,
-    watermark: timedelta = WATERMARK_DELAY,
+    source: Topic, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
 ) -> None:
     """Keep the VWAP, relative strength and volume score of every traded minute."""
-    wait_for(indicators.start_indicator_job(source.stream(), store, checkpoint, trigger, watermark))
+    wait_for(indicators.start_indicator_job(source.stream(), store, checkpoint, trigger))
 
 
 def track_bursts(
@@ -133,10 +136,15 @@ def track_bursts(
 
 
 def monitor_lag(
-    source: Topic, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
+    source: Topic,
+    store: Store,
+    checkpoint: str,
+    trigger: Trigger = DEFAULT_TRIGGER,
+    drift: timedelta = activity.PARTITION_DRIFT,
 ) -> None:
     """Keep percentiles of how far messages lag behind their trades."""
-    wait_for(activity.start_lag_monitor(source.stream(), store, checkpoint, trigger))
+    messages = source.stream(paced=False)
+    wait_for(activity.start_lag_monitor(messages, store, checkpoint, trigger, drift))
 
 
 def detect_anomalies(
@@ -199,6 +207,19 @@ def track_post_reactions(
     wait_for(social.start_post_trade_join(posts, trades, markets, store, checkpoint, trigger))
 
 
+def track_sentiment(
+    posts: DataFrame,
+    markets: DataFrame,
+    sentiment_model: str,
+    store: Store,
+    checkpoint: str,
+    trigger: Trigger = DEFAULT_TRIGGER,
+) -> None:
+    """Score forum posts with a saved model and keep each symbol's hourly sentiment."""
+    predict = load_predictor(store.spark, sentiment_model)
+    wait_for(start_sentiment_job(posts, markets, predict, store, checkpoint, trigger))
+
+
 COMMANDS = (
     ingest_trades,
     ingest_metadata,
@@ -206,6 +227,7 @@ COMMANDS = (
     archive_trades,
     build_candles,
     run_frame_chain,
+    run_alert_chain,
     close_bars,
     slide_vwap,
     track_indicators,
@@ -217,4 +239,5 @@ COMMANDS = (
     monitor_outages,
     count_mentions,
     track_post_reactions,
+    track_sentiment,
 )

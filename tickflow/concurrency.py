@@ -1,16 +1,12 @@
-"""Running Spark actions side by side, and beside a stream that rewrites what they read."""
+"""Running Spark actions side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-_FILE_IS_GONE = "FAILED_READ_FILE.FILE_NOT_EXIST"
-
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once and return their results in order.
@@ -21,14 +17,3 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in running]
-
-
-def despite_rewrites(action: Callable[[], Any], attempts: int = 5) -> Any:
-    """Run a repeatable action, and start over if a partition was replaced while it was read."""
-    for _ in range(attempts - 1):
-        try:
-            return action()
-        except (Py4JJavaError, PySparkException) as error:
-            if _FILE_IS_GONE not in str(error):
-                raise
-    return action()

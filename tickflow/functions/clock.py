@@ -21,6 +21,9 @@ _FIRST_MONDAY = 4 * DAY
 # A little short of where a timestamp's microseconds overflow, leaving room to add a window.
 _MAX_SECONDS = 9_000_000_000_000
 
+# About three thousand years.
+_PLAUSIBLE_MILLIS = 10**14
+
 
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
@@ -32,6 +35,11 @@ def epoch_micros(moment: datetime) -> int:
     return micros(moment - EPOCH)
 
 
+def epoch_millis(moment: datetime) -> int:
+    """A moment with a time zone as epoch milliseconds."""
+    return (moment - EPOCH) // MILLISECOND
+
+
 def moment_at(since_epoch: int) -> datetime:
     """Epoch microseconds as a moment in UTC."""
     return EPOCH + since_epoch * MICROSECOND
@@ -52,6 +60,22 @@ def from_millis(millis: ColumnOrName) -> Column:
     return F.when(fits_timestamp(millis), F.timestamp_millis(millis))
 
 
+def as_ticks(number: ColumnOrName) -> Column:
+    """Any whole number as a timestamp of so many microseconds, for operators that cut by time."""
+    return F.timestamp_micros(_within(number, _MAX_SECONDS * micros(SECOND)))
+
+
+def ordered_instant(millis: ColumnOrName) -> Column:
+    """Epoch milliseconds as an instant. Absurd ones, such as nanoseconds, only keep their order."""
+    stretch = 999 * _within(millis, _PLAUSIBLE_MILLIS)
+    return F.timestamp_micros(F.unix_micros(as_ticks(millis)) + stretch)
+
+
+def _within(number: ColumnOrName, bound: int) -> Column:
+    number = as_column(number)
+    return F.when(number > bound, bound).when(number < -bound, -bound).otherwise(number)
+
+
 def from_seconds(seconds: ColumnOrName) -> Column:
     """Epoch seconds, possibly with a fraction, as an instant; null if out of range or NaN."""
     seconds = as_column(seconds)

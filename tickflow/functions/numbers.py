@@ -51,8 +51,9 @@ def floor_to(value: ColumnOrName, step: int | Column) -> Column:
 
 
 def floor_div(value: ColumnOrName, divisor: int | Column) -> Column:
-    """Whole-number division that goes down, without a detour through doubles."""
-    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
+    """Division by a positive whole number that goes down, without a detour through doubles."""
+    towards_zero = F.call_function("div", as_column(value), F.lit(divisor))
+    return towards_zero - (as_column(value) % divisor < 0).cast("int")
 
 
 def ceil_div(value: ColumnOrName, divisor: int | Column) -> Column:

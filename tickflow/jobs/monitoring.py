@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.anomalies import COOLDOWN, hourly_baselines, raise_alerts
+from tickflow.operators.anomalies import COOLDOWN, extend_alerts, hourly_baselines, raise_alerts
 from tickflow.operators.quality import candle_expectations, check_table, trade_expectations
 from tickflow.storage.store import Store
-from tickflow.storage.workspace import cached
+from tickflow.storage.workspace import cached, staged
 
 
 def check_quality(store: Store, trades: DataFrame, candles: DataFrame, updates: DataFrame) -> bool:
@@ -23,21 +23,21 @@ def check_quality(store: Store, trades: DataFrame, candles: DataFrame, updates:
 
 
 def send_alerts(store: Store, anomalies: DataFrame, cooldown: timedelta = COOLDOWN) -> None:
-    """Put the alerts for these anomalies into the outbox, going on from each symbol's last alert.
+    """Put the alerts for these anomalies into the outbox, beside those that have already gone out.
 
-    An alert that has gone out is final, even if its anomaly is withdrawn or an earlier one turns
-    up. So no run repeats an alert or raises one within another's cooldown.
+    A sent alert is final, even if its anomaly is withdrawn or an earlier one turns up, so no run
+    repeats one. Every anomaly is accounted for: one within the cooldown after an alert is held
+    back by it, and any other raises its own, however late it comes.
     """
-    outbox, shown = store.alerts.read(), ["symbol", "detected_at", "anomaly_score"]
-    last_sent = outbox.groupBy("symbol").agg(
-        F.max("detected_at").alias("sent_at"),
-        F.max_by("anomaly_score", "detected_at").alias("sent_score"),
-    )
-    is_new = F.col("sent_at").isNull() | (F.col("detected_at") > F.col("sent_at"))
-    pending = anomalies.join(last_sent, "symbol", "left").where(is_new).select(shown)
-    alerts = raise_alerts(pending.union(last_sent), cooldown)
-    with cached(alerts.join(outbox, [*store.alerts.key, "held_back"], "left_anti")) as changed:
-        store.alerts.upsert(changed)
+    outbox = store.alerts
+    if not outbox.stored_periods():
+        outbox.replace_periods(raise_alerts(anomalies, cooldown))
+        return
+    with staged(anomalies.select("symbol", "detected_at", "anomaly_score"), "anomalies") as known:
+        sent = outbox.read_periods(outbox.around(outbox.periods_of(known), before=cooldown))
+        alerts = extend_alerts(sent, known, cooldown)
+        with cached(alerts.join(sent, [*outbox.key, "held_back"], "left_anti")) as changed:
+            outbox.upsert(changed)
 
 
 def refit_baselines(store: Store, candles: DataFrame) -> None:

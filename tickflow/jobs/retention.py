@@ -1,11 +1,14 @@
-"""Retention by whole days. Expiry is decided from folder names, and kept days are not rewritten."""
+"""Retention by whole days. Expiry is decided from folder names, and kept days are not rewritten.
 
-from datetime import datetime, timedelta
+"Now" is given in epoch milliseconds, since it may be taken from data that no calendar can hold.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, floor_moment
+from tickflow.functions.clock import DAY, MILLISECOND, utc_day
 from tickflow.functions.numbers import or_zero
 from tickflow.storage.tables import TimeTable
 from tickflow.storage.workspace import Workspace, materialize
@@ -15,31 +18,34 @@ KEEP_TRADES = 7 * DAY
 KEEP_CANDLES = 30 * DAY
 
 
-def expired_folders(table: TimeTable, now: datetime, keep: timedelta) -> list[str]:
-    """The partitions of days that end at or before ``now - keep``. A later day stays whole."""
-    cutoff = floor_moment(now - keep, DAY)
-    return [table.folder(start) for start in table.stored_periods() if start < cutoff]
+def expire(
+    table: TimeTable, now_millis: int, keep: timedelta, workspace: Workspace | None = None
+) -> None:
+    """Take the days that end at or before ``now - keep`` out of a table. A later day stays whole.
+
+    The library deletes nothing that it did not make in the same run. So their folders are removed
+    only from a table in ``workspace``; elsewhere ``manifest.superseded`` lists them for clearing.
+    """
+    oldest = now_millis - keep // MILLISECOND
+    cutoff = oldest - oldest % (DAY // MILLISECOND)
+    if workspace:
+        for period in table.periods_ended_by(cutoff):
+            workspace.remove(table.folder(period))
+    table.forget_before(cutoff)
 
 
 def remove_expired(
-    table: TimeTable, now: datetime, keep: timedelta, workspace: Workspace
+    table: TimeTable, now_millis: int, keep: timedelta, workspace: Workspace
 ) -> DataFrame:
-    """Remove the expired days of a table in ``workspace``, and count each day's rows around it.
-
-    The library deletes nothing that it did not make in the same run. For any other table, hand
-    ``expired_folders`` to the storage system's own lifecycle tooling.
-    """
-
-    def counts(name: str) -> DataFrame:
-        return table.read().groupBy(table.day.alias("day")).agg(F.count("*").alias(name))
-
-    before = materialize(counts("rows_before"), "retention")
-    for folder in expired_folders(table, now, keep):
-        workspace.remove(folder)
-    return before.join(counts("rows_after"), "day", "left").select(
-        F.lit(table.name).alias("table_name"),
-        "day",
-        "rows_before",
-        or_zero("rows_after").alias("rows_after"),
-        F.col("rows_after").isNull().alias("dropped"),
-    )
+    """Remove the expired days of a table in ``workspace``, and count each day's rows around it."""
+    before = materialize(rows_by_day(table, "rows_before"), "retention")
+    expire(table, now_millis, keep, workspace)
+    after = F.col("rows_after")
+    both = before.join(rows_by_day(table, "rows_after"), ["table_name", "day"], "left")
+    return both.withColumns({"rows_after": or_zero(after), "dropped": after.isNull()})
+
+
+def rows_by_day(table: TimeTable, name: str) -> DataFrame:
+    """The ``table_name``, each UTC ``day`` and, under ``name``, the number of its stored rows."""
+    keys = F.lit(table.name).alias("table_name"), utc_day(table.instant).alias("day")
+    return table.read().groupBy(*keys).agg(F.count("*").alias(name))

@@ -4,6 +4,8 @@ Every feature is known when the candle ends: vendor figures count from the time
 and posts from the time they were first read.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -20,10 +22,13 @@ from tickflow.series.blocks import BLOCK, own_rows
 from tickflow.series.joins import as_of_join
 from tickflow.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 HORIZON = 5 * MINUTE
 
 _MOMENTUM_CANDLES = (1, 5, 15)
 _ATTENTION_MINUTES = 30
+_MAX_ITERATIONS = 200
 
 
 def predict_directions(
@@ -45,7 +50,10 @@ def predict_directions(
     if training.isEmpty():
         return _report(held_out, F.lit(0.5))
 
-    LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training).save(f"{folder}/model")
+    model = LogisticRegression(regParam=0.01, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("the direction model has not converged after %d iterations", _MAX_ITERATIONS)
+    model.save(f"{folder}/model")
     scored = LogisticRegressionModel.load(f"{folder}/model").transform(held_out)
     predictions = _report(scored, 1 - vector_to_array("probability")[0])
     rises = F.avg(F.col("rose").cast("double"))

@@ -5,6 +5,8 @@ result repeatable and never worse than the quadrants, which a random start canno
 iteration is one aggregation that returns four rows.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tickflow.functions.clock import HOUR, floor_time
 from tickflow.functions.numbers import is_positive
 from tickflow.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 REGIMES = 4
 
 _FEATURES = ("activity", "price_range")
@@ -92,6 +96,8 @@ def _fit_centres(points: DataFrame) -> list[Point]:
         if changed <= _SETTLED * total and len(following) == len(clusters):
             break
         centres, clusters = moved, following
+    else:
+        log.warning("the regimes have not settled after %d iterations", _MAX_ITERATIONS)
     return centres
 
 

@@ -1,15 +1,18 @@
 """Bullish, bearish or neutral: naive Bayes on the words and word pairs of a post."""
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import DAY, HOUR
 from tickflow.models.evaluation import record_scores, training_size
 from tickflow.operators.tagging import latest_readings
 from tickflow.series.blocks import running
+from tickflow.storage import files
 from tickflow.storage.workspace import materialize
 
 # A word or a pictograph on its own, and any two of them in a row.
@@ -46,18 +49,26 @@ def classify_posts(posts: DataFrame, labels: DataFrame, folder: str) -> DataFram
     )
     training = examples.where(F.col("split") == "train")
     sentiments = sorted(training.agg(F.collect_set("label")).first()[0])
-    shown = ["post_id", "split", "label"]
-    if not sentiments:
-        return examples.select(*shown, F.lit(None).cast("string").alias("predicted"))
-
-    _fit(training, sentiments).save(f"{folder}/model")
-    scored = PipelineModel.load(f"{folder}/model").transform(examples).select(*shown, "predicted")
+    files.make_folder(posts.sparkSession, folder)
+    if sentiments:
+        _fit(training, sentiments).save(f"{folder}/model")
+    predict = load_predictor(posts.sparkSession, folder)
+    scored = predict(examples).select("post_id", "split", "label", "predicted")
     accuracy = F.avg((F.col("predicted") == F.col("label")).cast("double"))
     held_out = scored.where(F.col("split") == "test")
     record_scores(held_out, {"rows": F.count("*"), "accuracy": accuracy}, folder)
     return scored
 
 
+def load_predictor(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """What ``classify_posts`` saved, to add ``predicted``: null if it had nothing to learn from."""
+    if files.exists(spark, f"{folder}/model"):
+        return PipelineModel.load(f"{folder}/model").transform
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return lambda posts: posts.withColumn("predicted", F.lit(None).cast("string"))
+
+
 def _split_by_time(labelled: DataFrame) -> DataFrame:
     """``(post_id, sentiment, split)``, numbered in blocks of time and not in one sort."""
     ordered = materialize(

@@ -10,6 +10,7 @@ from tickflow.functions.numbers import is_finite, is_non_negative
 from tickflow.series import ranks
 from tickflow.series.blocks import BLOCK, block_window, own_rows, with_lookback
 from tickflow.series.breaks import range_breaks
+from tickflow.series.joins import MATCH, recent_join
 
 # A volume is anomalous above this many standard deviations over the mean of this much history.
 THRESHOLD = 3.0
@@ -17,18 +18,24 @@ HISTORY = 30 * MINUTE
 
 COOLDOWN = 30 * MINUTE
 
+# Where volumes are fresh sums of doubles, a spread up to this share of their mean is rounding.
+ROUNDING_NOISE = 1e-9
+
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SD = 1.4826
 
 
-def volume_scores(candles: DataFrame, history: timedelta = HISTORY) -> DataFrame:
+def volume_scores(candles: DataFrame, history: timedelta = HISTORY, noise: float = 0) -> DataFrame:
     """Score each finite volume against its symbol's volumes in ``[t - history, t)``.
 
     Adds ``history_count``, ``mean_volume``, ``sd_volume`` and ``zscore``. Minutes without a candle
-    are absent, not zero. The score is null with fewer than two earlier volumes or only equal ones.
+    are absent, not zero. The score is null with fewer than two earlier volumes or only equal ones,
+    and with a ``noise`` also if their spread is at most that share of their mean.
     """
     blocked = with_lookback(candles.where(is_finite("volume")), "window_start", history)
-    return own_rows(score_blocks(blocked, history)).drop(BLOCK)
+    scored = own_rows(score_blocks(blocked, history)).drop(BLOCK)
+    varies = F.col("sd_volume") > noise * F.col("mean_volume")
+    return scored.withColumn("zscore", F.when(varies, F.col("zscore"))) if noise else scored
 
 
 def score_blocks(blocked: DataFrame, history: timedelta = HISTORY) -> DataFrame:
@@ -52,9 +59,12 @@ def detection_time() -> Column:
     return shift("window_start", MINUTE)
 
 
-def volume_anomalies(candles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def volume_anomalies(
+    candles: DataFrame, threshold: float = THRESHOLD, noise: float = 0
+) -> DataFrame:
     """The candles whose volume scores above the threshold. A drop is never an anomaly."""
-    scored = volume_scores(candles.select("symbol", "window_start", "close_price", "volume"))
+    series = candles.select("symbol", "window_start", "close_price", "volume")
+    scored = volume_scores(series, noise=noise)
     return scored.where((F.col("zscore") > threshold) & ~F.isnan("zscore")).select(
         detection_time().alias("detected_at"),
         "symbol",
@@ -86,6 +96,25 @@ def raise_alerts(anomalies: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFr
     return alerts.select("symbol", "detected_at", "anomaly_score", "held_back")
 
 
+def extend_alerts(sent: DataFrame, anomalies: DataFrame, cooldown: timedelta) -> DataFrame:
+    """The sent alerts and those that the anomalies outside their cooldowns raise.
+
+    ``held_back`` is counted anew, each anomaly towards the latest alert before it. Alerts that
+    account for none of the anomalies are left out.
+    """
+    shown = ["symbol", "detected_at", "anomaly_score"]
+
+    def with_latest(alerts: DataFrame) -> DataFrame:
+        sides = anomalies.select(shown), alerts.select(shown)
+        return recent_join(*sides, "symbol", "detected_at", "detected_at", cooldown - MICROSECOND)
+
+    raised = raise_alerts(with_latest(sent).where(F.col(MATCH).isNull()), cooldown)
+    is_held = F.col("detected_at") > F.col(f"{MATCH}.detected_at")
+    counted = with_latest(sent.unionByName(raised)).groupBy("symbol", MATCH)
+    alerts = counted.agg(F.count_if(is_held).alias("held_back"))
+    return alerts.select("symbol", f"{MATCH}.*", "held_back")
+
+
 def hourly_baselines(candles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each symbol's median volume by UTC hour of day, its spread, and the volume to alert at.
 

@@ -1,7 +1,7 @@
 """Audits of the pipeline itself: what it lost, delayed or overwrote."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_, or_
 
@@ -16,6 +16,7 @@ from tickflow.functions.clock import (
     floor_time,
     from_millis,
     micros,
+    ordered_instant,
     shift,
 )
 from tickflow.functions.numbers import ColumnOrName, finite, or_zero
@@ -104,10 +105,11 @@ def partition_loads(messages: DataFrame) -> DataFrame:
     )
 
 
-def outdated_bars(rollup: DataFrame, candles: DataFrame) -> DataFrame:
+def outdated_bars(rollup: DataFrame, candles: DataFrame, refreshed_from: datetime) -> DataFrame:
     """The buckets that the rollup is ``missing``, or in which it is ``stale`` against the candles.
 
-    The refresh policy never returns to old buckets, so late corrections of candles end up here.
+    The refresh policy never returns to buckets before ``refreshed_from``. Those are marked
+    ``beyond_policy``, and only a rebuild mends them.
     """
     key = ["bucket", "symbol"]
     values = [name for name in ROLLUP if name not in key]
@@ -129,6 +131,7 @@ def outdated_bars(rollup: DataFrame, candles: DataFrame) -> DataFrame:
         "trades",
         F.col("stored.volume").alias("stored_volume"),
         "volume",
+        (F.col("bucket") < F.lit(refreshed_from)).alias("beyond_policy"),
     )
 
 
@@ -166,14 +169,11 @@ def late_trade_losses(
     Trades arrive in one batch per ``trigger``. A batch's watermark trails the newest trade of all
     earlier batches, and a trade is lost if its minute has ended by then.
     """
-    cells = trades.groupBy(
-        floor_time(from_millis("ingestion_time"), trigger).alias("batch"),
-        floor_time("event_ts", MINUTE).alias("minute"),
-        "symbol",
-    ).agg(*turnover_measures())
-    batches = trades.groupBy(floor_time(from_millis("ingestion_time"), trigger).alias("batch")).agg(
-        F.max("event_ts").alias("newest")
-    )
+    batch = floor_time(ordered_instant("ingestion_time"), trigger).alias("batch")
+    traded_at = ordered_instant("trade_time")
+    minute = floor_time(traded_at, MINUTE).alias("minute")
+    cells = trades.groupBy(batch, minute, "symbol").agg(*turnover_measures())
+    batches = trades.groupBy(batch).agg(F.max(traded_at).alias("newest"))
     progress = running(
         batches,
         [],

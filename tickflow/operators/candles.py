@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, HOUR, MINUTE, WEEK, floor_time, interval, shift
+from tickflow.functions.clock import DAY, HOUR, MINUTE, WEEK, floor_time, shift
 from tickflow.functions.json_records import COMPACT, to_messages
 from tickflow.functions.numbers import with_finite_values
 from tickflow.operators.trades import notional
@@ -22,6 +22,8 @@ BAR_INTERVALS = {
     "1w": WEEK,
 }
 
+SLIDING_LENGTH = 5 * MINUTE
+
 
 def price_measures() -> list[Column]:
     """Open, high, low and close of a group of trades.
@@ -64,36 +66,50 @@ def window_bounds() -> dict[str, Column]:
     return {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
 
 
-def with_window(trades: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """Replace ``event_ts`` by its tumbling ``window``, which takes over a stream's watermark."""
-    others = [name for name in trades.columns if name != "event_ts"]
-    return trades.select(F.window("event_ts", interval(width)), *others)
-
-
-def summarize_windows(windowed: DataFrame) -> DataFrame:
-    """Prices, turnover and ``vwap`` per ``window`` and symbol.
-
-    Each task reduces its trades before the shuffle, so a busy symbol moves one row per window.
-    """
-    grouped = windowed.groupBy("window", "symbol").agg(*price_measures(), *turnover_measures())
-    return grouped.withColumn("vwap", vwap())
+def as_totals() -> dict[str, Column]:
+    """A single trade as the totals of its minute."""
+    sequence = F.struct("trade_time", "trade_id", "price")
+    return {
+        "first": sequence,
+        "last": sequence,
+        "high_price": F.col("price"),
+        "low_price": F.col("price"),
+        "trade_count": F.lit(1),
+        "volume": F.col("quantity"),
+        "notional_value": notional(),
+    }
+
+
+def merged_totals() -> list[Column]:
+    """The totals of a group of totals. Unlike candles, they can be merged in any order."""
+    return [
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        *summed_turnover(),
+    ]
 
 
-def window_candles(windowed: DataFrame) -> DataFrame:
-    """One candle per ``window`` and symbol."""
-    return summarize_windows(windowed).withColumns(window_bounds()).select(*CANDLE)
+def candles_of(totals: DataFrame) -> DataFrame:
+    """The candle of each minute's totals, with the time that they were ``written_at``."""
+    completed = {
+        "window_end": shift("window_start", MINUTE),
+        "open_price": F.col("first.price"),
+        "close_price": F.col("last.price"),
+        "vwap": vwap(),
+    }
+    return totals.withColumns(completed).select(*CANDLE, "written_at")
 
 
 def build_candles(trades: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """One candle per symbol and traded window ``[window_start, window_end)`` of valid trades."""
-    if trades.isStreaming:
-        return window_candles(with_window(trades, width))
+    """One candle per symbol and traded window ``[window_start, window_end)`` of dated trades."""
     completed = {"window_end": shift("window_start", width), "vwap": vwap()}
     return _summarize_buckets(trades, width).withColumns(completed).select(*CANDLE)
 
 
 def _summarize_buckets(trades: DataFrame, width: timedelta) -> DataFrame:
-    """A batch needs no watermark, and sorts faster on a timestamp than on a window struct."""
+    """Tasks reduce their trades before the shuffle, so a busy symbol moves one row per window."""
     start = floor_time("event_ts", width).alias("window_start")
     return trades.groupBy(start, "symbol").agg(*price_measures(), *turnover_measures())
 
@@ -131,13 +147,12 @@ def build_interval_candles(trades: DataFrame, intervals: Sequence[str]) -> DataF
     )
 
 
-def sliding_vwap(
-    trades: DataFrame, length: timedelta = 5 * MINUTE, step: timedelta = MINUTE
-) -> DataFrame:
-    """Turnover and ``vwap`` per symbol over overlapping windows."""
-    window = F.window("event_ts", interval(length), interval(step))
-    grouped = trades.groupBy(window, "symbol").agg(*turnover_measures())
-    return grouped.withColumns(window_bounds() | {"vwap": vwap()}).drop("window")
+def sliding_vwap(totals: DataFrame, length: timedelta = SLIDING_LENGTH) -> DataFrame:
+    """Turnover and ``vwap`` per symbol over windows that start every minute, from minute totals."""
+    starts = F.array(*(shift("window_start", -back * MINUTE) for back in range(length // MINUTE)))
+    windows = totals.withColumn("window_start", F.explode(starts)).groupBy(*CANDLE_KEY)
+    completed = {"window_end": shift("window_start", length), "vwap": vwap()}
+    return windows.agg(*summed_turnover()).withColumns(completed)
 
 
 def newest_revisions(updates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, MINUTE, floor_time, utc_day
+from tickflow.functions.clock import DAY, MILLISECOND, MINUTE, as_ticks, floor_time, utc_day
 from tickflow.functions.numbers import ceil_div, floor_div, or_zero
 from tickflow.operators.candles import price_measures, turnover_measures, vwap
 from tickflow.operators.indicators import since_midnight
@@ -17,8 +17,8 @@ from tickflow.operators.trades import notional
 from tickflow.schemas import CANDLE_PRICES
 from tickflow.series import ranks
 from tickflow.series.blocks import running, trailing
-from tickflow.series.groups import TOTAL, UP_TO, cumulative, is_crowded
-from tickflow.storage.workspace import materialize
+from tickflow.series.groups import UP_TO, crowded_groups, cumulative
+from tickflow.storage.workspace import materialize, staged
 
 _TRADE_COLUMNS = ("symbol", "trade_id", "trade_time", "price")
 
@@ -96,8 +96,9 @@ def with_trailing_vwap(trades: DataFrame, span: timedelta = MINUTE) -> DataFrame
         "prior_volume": (F.sum, "volume"),
         "prior_value": (F.sum, "notional_value"),
     }
+    # On a clock that counts a millisecond as a microsecond, every trade time has a place.
     benchmarks = trailing(
-        ticks, "symbol", F.timestamp_millis("trade_time"), span, sums, include_current=False
+        ticks, "symbol", as_ticks("trade_time"), span / 1000, sums, include_current=False
     ).select(
         *keys,
         or_zero("prior_trades").alias("prior_trades"),
@@ -116,31 +117,27 @@ def price_outliers(
 ) -> DataFrame:
     """The trades priced more than ``tolerance`` away from the median of their symbol and bucket.
 
-    Only the few buckets whose highest or lowest price is that far off are joined back.
+    A bucket can hold one only if its highest and lowest price are that far apart, so medians are
+    taken of those buckets alone.
     """
-
-    def deviation(price: str) -> Column:
-        return F.try_divide(price, "median_price") - 1
-
-    def is_far(price: str) -> Column:
-        return F.abs(deviation(price)) > tolerance
-
     keys = ["bucket", "symbol"]
-    bucketed = trades.select(*_TRADE_COLUMNS, floor_time("event_ts", width).alias("bucket"))
-    suspect = (
-        ranks.ranked_values(bucketed, keys, "price")
-        .where(F.col(TOTAL) >= min_trades)
-        .groupBy(*keys)
-        .agg(
-            ranks.median("price").alias("median_price"),
-            F.min("price").alias("lowest"),
-            F.max("price").alias("highest"),
-        )
-        .where(is_far("lowest") | is_far("highest"))
-        .select(*keys, "median_price")
-    )
-    found = bucketed.join(materialize(suspect, "suspect-buckets"), keys).where(is_far("price"))
-    return found.select(*_TRADE_COLUMNS, "median_price", deviation("price").alias("deviation"))
+    bucket = floor_div("trade_time", width // MILLISECOND).alias("bucket")
+    bucketed = trades.select(*_TRADE_COLUMNS, bucket)
+    spreads = bucketed.groupBy(*keys).agg(
+        F.count("*").alias("count"), (F.max("price") / F.min("price") - 1).alias("spread")
+    )
+    wide = spreads.where((F.col("count") >= min_trades) & (F.col("spread") > tolerance))
+    with (
+        staged(wide, "wide-buckets") as wide,
+        staged(bucketed.join(wide, keys, "semi"), "suspect-trades") as suspects,
+    ):
+        ranked = ranks.ranked_values(suspects, keys, "price", sizes=wide)
+        medians = ranked.groupBy(*keys).agg(ranks.median("price").alias("median_price"))
+        deviation = F.try_divide("price", "median_price") - 1
+        with staged(medians, "medians") as medians:
+            found = suspects.join(medians, keys).where(F.abs(deviation) > tolerance)
+            shown = found.select(*_TRADE_COLUMNS, "median_price", deviation.alias("deviation"))
+            return materialize(shown, "outliers")
 
 
 def value_bars(
@@ -155,22 +152,23 @@ def value_bars(
     order = ["trade_time", "trade_id", "price", "quantity"]
     keys = ["slot", "symbol"]
     total = F.col("value") * F.col("copies")
-    slotted = trades.withColumn("slot", floor_time("event_ts", slot))
+    slotted = trades.withColumn("slot", floor_div("trade_time", slot // MILLISECOND))
     distinct = (
         slotted.groupBy(*keys, *order)
         .agg(F.count("*").alias("copies"))
         .withColumn("value", F.floor(notional()))
     )
-    slots = slotted.groupBy(*keys).agg(F.sum(F.floor(notional())).alias("earlier"))
+    totals = F.sum(F.floor(notional())).alias("earlier"), F.count("*").alias("count")
+    slots = materialize(slotted.groupBy(*keys).agg(*totals), "slot-values")
     earlier = running(
-        slots,
+        slots.drop("count"),
         ["symbol"],
         "slot",
-        [floor_time("slot", DAY)],
+        [floor_div("slot", max(DAY // slot, 1))],
         {"earlier": (F.sum, "earlier")},
         include_current=False,
     )
-    in_slot = cumulative(distinct, keys, order, total, split=is_crowded(slotted, keys))
+    in_slot = cumulative(distinct, keys, order, total, crowded_groups(slots, keys))
     placed = in_slot.join(earlier, keys, "left").withColumn(
         "before", or_zero("earlier") + F.col(UP_TO) - total
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, HOUR, floor_time, from_millis
+from tickflow.functions.clock import DAY, HOUR, floor_time, from_millis, ordered_instant
 from tickflow.functions.numbers import finite, is_positive, percent_change
 from tickflow.operators.prices import with_recent_close
 from tickflow.series.blocks import BLOCK, block_window
@@ -107,7 +107,7 @@ def enrich_with_metadata(trades: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each trade with the vendor record that was current at its time, and that record's age."""
     records = metadata.select("symbol", "polled_at", "market_cap_rank", "current_price")
     copied = ["symbol", "trade_id", "trade_time", "price"]
-    times = from_millis("trade_time"), from_millis("polled_at")
+    times = ordered_instant("trade_time"), ordered_instant("polled_at")
     return as_of_join(trades.select(copied), records, "symbol", *times).select(
         *copied,
         "match.polled_at",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.clock import DAY, MINUTE, SECOND, floor_time, micros, shift
 from tickflow.functions.numbers import ColumnOrName, as_column
-from tickflow.schemas import CANDLE, CANDLE_KEY, SNAPSHOT
+from tickflow.schemas import CANDLE, CANDLE_VERSION, FEED_STEP, SNAPSHOT
 from tickflow.series.blocks import running
 
 # A snapshot expires this long after its symbol's last write.
@@ -24,8 +24,7 @@ _BLOCK_WIDTH = 15 * MINUTE
 
 def _version() -> Column:
     """A written candle as a struct whose order is that of being more current."""
-    values = [name for name in CANDLE if name not in CANDLE_KEY]
-    return F.struct("window_start", "written_at", *values)
+    return F.struct(*CANDLE_VERSION)
 
 
 def is_live(refreshed_at: ColumnOrName, now: Column, ttl: timedelta = TIME_TO_LIVE) -> Column:
@@ -33,17 +32,16 @@ def is_live(refreshed_at: ColumnOrName, now: Column, ttl: timedelta = TIME_TO_LI
     return as_column(refreshed_at) > shift(now, -ttl)
 
 
-def merge_snapshot(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-    """The snapshot after some updates. Their order and any repeats make no difference."""
-    written = updates.where(F.col("symbol").isNotNull()).withColumn(
-        "refreshed_at", F.col("written_at")
-    )
-    return (
-        snapshot.unionByName(written.select(*SNAPSHOT))
-        .groupBy("symbol")
-        .agg(F.max(_version()).alias("current"), F.max("refreshed_at").alias("refreshed_at"))
-        .select("symbol", "current.*", "refreshed_at")
-    )
+def as_snapshots(updates: DataFrame) -> DataFrame:
+    """Each update of a symbol as the snapshot that it alone would leave."""
+    named = updates.where(F.col("symbol").isNotNull())
+    return named.withColumn("refreshed_at", F.col("written_at")).select(*SNAPSHOT)
+
+
+def merge_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One snapshot for each symbol. The order of the rows and any repeats make no difference."""
+    newest = F.max(_version()).alias("current"), F.max("refreshed_at").alias("refreshed_at")
+    return snapshots.groupBy("symbol").agg(*newest).select("symbol", "current.*", "refreshed_at")
 
 
 def snapshot_at(snapshot: DataFrame, now: datetime) -> DataFrame:
@@ -71,42 +69,42 @@ def snapshots_as_of(updates: DataFrame, instants: DataFrame, time: str) -> DataF
     return running(moments, ["symbol"], time, [floor_time(time, _BLOCK_WIDTH)], newest)
 
 
-def _timeline(updates: DataFrame) -> DataFrame:
-    """Per symbol and ``refreshed_at``, the candle ``before`` that write and the ``current`` one."""
-    writes = (
-        updates.where(F.col("symbol").isNotNull())
-        .groupBy(F.col("written_at").alias("refreshed_at"), "symbol")
-        .agg(F.max(_version()).alias("written"))
-    )
-    timeline = running(
-        writes,
-        ["symbol"],
-        "refreshed_at",
-        [floor_time("refreshed_at", _BLOCK_WIDTH)],
-        {"before": (F.max, "written")},
-        include_current=False,
-    )
-    return timeline.withColumn("current", F.greatest("before", "written")).drop("written")
+def newest_writes(updates: DataFrame) -> DataFrame:
+    """Per symbol and ``written_at``, the most ``current`` candle that was written just then."""
+    named = updates.where(F.col("symbol").isNotNull())
+    return named.groupBy("written_at", "symbol").agg(F.max(_version()).alias("current"))
 
 
-def feed_pushes(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-    """One push for each write that really changes its symbol's current candle.
+def extend_timeline(timeline: DataFrame, snapshot: DataFrame, writes: DataFrame) -> DataFrame:
+    """Sort ``newest_writes`` into a timeline of ``FEED_STEP`` rows; repeating them changes nothing.
 
-    ``snapshot`` holds what was current before these updates.
+    ``timeline`` holds all steps since some moment before the writes. What was current then is told
+    by each symbol's first step, and for a symbol without one by the ``snapshot``.
     """
-    pushed = snapshot.select("symbol", _version().alias("pushed"))
-    timeline = pushed.join(_timeline(updates), "symbol", "right").withColumns(
-        {name: F.greatest(name, "pushed") for name in ("before", "current")}
+    first_steps = timeline.groupBy("symbol").agg(F.min_by("before", "written_at").alias("carried"))
+    quiet = snapshot.join(first_steps, "symbol", "anti").select("symbol", _version())
+    steps = timeline.select(*writes.columns).union(writes).groupBy("written_at", "symbol")
+    ordered = running(
+        steps.agg(F.max("current").alias("current")),
+        ["symbol"],
+        "written_at",
+        [floor_time("written_at", _BLOCK_WIDTH)],
+        {"before": (F.max, "current")},
+        include_current=False,
     )
+    caught_up = {name: F.greatest("carried", "before", name) for name in ("before", "current")}
+    joined = ordered.join(first_steps.union(quiet), "symbol", "left")
+    return joined.withColumns(caught_up).select(*FEED_STEP)
+
+
+def feed_pushes(timeline: DataFrame) -> DataFrame:
+    """One push for each step that really changes its symbol's current candle."""
 
     def candle(version: str) -> Column:
         return F.struct(*(F.col(version)[name].alias(name) for name in CANDLE_FIELDS))
 
-    return (
-        timeline.where(~candle("current").eqNullSafe(candle("before")))
-        .select("symbol", "refreshed_at", candle("current").alias("candle"))
-        .select("symbol", F.col("refreshed_at").alias("written_at"), "candle.*")
-    )
+    changes = timeline.where(~candle("current").eqNullSafe(candle("before")))
+    return changes.select("symbol", "written_at", *(f"current.{name}" for name in CANDLE_FIELDS))
 
 
 def past_outages(live_spans: DataFrame, ttl: timedelta = TIME_TO_LIVE) -> DataFrame:

@@ -21,7 +21,6 @@ MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 _MENTIONS = "array<struct<symbol: string, whole_word: boolean, matched_keywords: int>>"
 _MENTION_FIELDS = {"symbol": pa.string(), "whole_word": pa.bool_(), "matched_keywords": pa.int32()}
-_WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
 
 def post_text() -> Column:
@@ -68,10 +67,22 @@ class Tagger:
         return posts.withColumn("mentions", once(post_text())).drop("selftext")
 
     def _tag_by_join(self, posts: DataFrame) -> DataFrame:
-        """Join every stretch of text that is as long as some keyword to the dictionary."""
+        """Join every stretch of text that is as long as some keyword to the dictionary.
+
+        Python decides on case and letters here too, as Java may know another version of Unicode.
+        """
+
+        @F.arrow_udf("string")
+        def lowered(texts: pa.Array) -> pa.Array:
+            return pa.array([(text or "").lower() for text in texts.to_pylist()], pa.string())
+
+        @F.arrow_udf("boolean")
+        def stands_alone(neighbours: pa.Array) -> pa.Array:
+            return pa.array(map(_are_separators, neighbours.to_pylist()), pa.bool_())
+
         lengths = self._dictionary.agg(F.collect_set(F.length("keyword"))).first()[0]
         keyed = posts.withColumn("_digest", F.sha2(post_text(), 256))
-        texts = keyed.select("_digest", F.split(F.lower(post_text()), "").alias("characters"))
+        texts = keyed.select("_digest", F.split(lowered(post_text()), "").alias("characters"))
 
         start, length = F.col("start"), F.col("length")
         neighbours = F.concat_ws(
@@ -84,18 +95,18 @@ class Tagger:
             .select(
                 "_digest",
                 F.array_join(F.slice("characters", start + 1, length), "").alias("keyword"),
-                (~neighbours.rlike(_WORD_CHARACTER)).alias("whole_word"),
+                neighbours.alias("neighbours"),
             )
-            .groupBy("_digest", "keyword")
-            .agg(F.bool_or("whole_word").alias("whole_word"))
+            .distinct()
         )
         mention = F.struct(
             "symbol",
             F.bool_or("whole_word").alias("whole_word"),
-            F.count("*").cast("int").alias("matched_keywords"),
+            F.size(F.collect_set("keyword")).alias("matched_keywords"),
         )
         found = (
             stretches.join(self._dictionary.hint("merge"), "keyword")
+            .withColumn("whole_word", stands_alone("neighbours"))
             .groupBy("_digest", "symbol")
             .agg(mention.alias("mention"))
             .groupBy("_digest")
@@ -120,13 +131,17 @@ def _build_automaton(dictionary: list[tuple[str, str]]) -> ahocorasick.Automaton
     return automaton
 
 
+def _are_separators(neighbours: str) -> bool:
+    return not any(each.isalpha() or each.isdecimal() or each == "_" for each in neighbours)
+
+
 def _mentions(automaton: ahocorasick.Automaton, text: str) -> list[tuple[str, bool, int]]:
     text = text.lower()
     keywords_of, standing_alone = defaultdict(set), set()
     for last, (keyword, symbols) in automaton.iter(text):
         first = last + 1 - len(keyword)
         neighbours = text[max(first - 1, 0) : first] + text[last + 1 : last + 2]
-        if not any(each.isalpha() or each.isdecimal() or each == "_" for each in neighbours):
+        if _are_separators(neighbours):
             standing_alone.update(symbols)
         for symbol in symbols:
             keywords_of[symbol].add(keyword)

@@ -1,12 +1,13 @@
 """Decoding and validating trades."""
 
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import fits_timestamp, from_millis
+from tickflow.functions.clock import fits_timestamp, from_millis, shift
 from tickflow.functions.json_records import IS_OBJECT, with_fields
 from tickflow.functions.numbers import is_non_negative, is_positive
 from tickflow.schemas import TRADE
@@ -15,18 +16,6 @@ REJECT_REASON = "reject_reason"
 
 _REQUIRED = ("symbol", "price", "quantity", "trade_time")
 
-# The plainest way to write each field of a valid trade. Nearly all messages look like this.
-_WHOLE = r"(?:0|[1-9]\d{0,14}+)"
-_DECIMAL = _WHOLE + r"(?:\.\d{1,20}+)?+"
-_PLAIN_VALUES = {
-    "symbol": r'"\w{1,64}+"',
-    "price": r"(?=[0.]*+[1-9])" + _DECIMAL,
-    "quantity": _DECIMAL,
-    "buyer_market_maker": "(?:true|false)",
-}
-_PLAIN_FIELDS = ", ?".join(f'"{name}": ?{_PLAIN_VALUES.get(name, _WHOLE)}' for name in TRADE)
-_PLAINLY_VALID = rf"\A\{{{_PLAIN_FIELDS}\}}\z"
-
 
 def notional() -> Column:
     """The value of a trade in the quote currency."""
@@ -37,7 +26,7 @@ def _requirements() -> dict[str, Column]:
     """What a trade must satisfy, each under the reason given when it does not, in order."""
     present = [F.col(name).isNotNull() for name in _REQUIRED]
     return {
-        "missing_field": reduce(and_, present) & fits_timestamp("trade_time"),
+        "missing_field": reduce(and_, present),
         "bad_price": is_positive("price"),
         "bad_quantity": is_non_negative("quantity"),
     }
@@ -53,13 +42,33 @@ def validate_trades(trades: DataFrame) -> DataFrame:
     return trades.withColumns(verdict)
 
 
+def refuse_untimely(checked: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
+    """Give a ``reject_reason`` to valid trades that a job which stores them by time cannot take.
+
+    It is ``time_out_of_range`` if no timestamp can hold the time, and ``ahead_of_time`` if that
+    lies more than ``max_lead`` after the message's arrival.
+    """
+    reasons = [F.col(REJECT_REASON), F.when(F.col("event_ts").isNull(), "time_out_of_range")]
+    if max_lead is not None:
+        reasons.append(F.when(F.col("event_ts") > shift("msg_time", max_lead), "ahead_of_time"))
+    return checked.withColumn(REJECT_REASON, F.coalesce(*reasons))
+
+
 def valid_trades(trades: DataFrame) -> DataFrame:
     """The trades with a symbol, a time, a positive price and a quantity of zero or more.
 
-    Adds ``event_ts``. The filter is made of plain comparisons and so reaches the scan.
+    The filter is made of plain comparisons and so reaches the scan.
     """
-    valid = trades.where(reduce(and_, _requirements().values()))
-    return valid.withColumn("event_ts", F.timestamp_millis("trade_time"))
+    return trades.where(reduce(and_, _requirements().values()))
+
+
+def dated_trades(trades: DataFrame) -> DataFrame:
+    """The valid trades with their ``event_ts``, for results that are keyed by a timestamp or date.
+
+    No such key exists for a time more than 285,000 years from 1970, so those trades have no row.
+    """
+    dated = valid_trades(trades).where(fits_timestamp("trade_time"))
+    return dated.withColumn("event_ts", F.timestamp_millis("trade_time"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -74,18 +83,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def trades_in(messages: DataFrame) -> DataFrame:
-    """The valid trades in a batch or stream of messages, with only the fields that candles need."""
+    """The dated trades in a batch or stream of messages, with only the fields that candles need."""
     needed = {name: TRADE[name] for name in ("trade_id", *_REQUIRED)}
-    return valid_trades(with_fields(messages, "msg_value", needed).where(IS_OBJECT)).drop(IS_OBJECT)
-
-
-def invalid_messages(messages: DataFrame) -> DataFrame:
-    """The messages that hold no valid trade, each with its ``reject_reason``.
-
-    A pattern clears the plainly valid ones at a fraction of the cost of parsing them.
-    """
-    doubtful = messages.where(~F.col("msg_value").rlike(_PLAINLY_VALID).eqNullSafe(True))
-    return rejected(decode_messages(doubtful)).select(*messages.columns, REJECT_REASON)
+    return dated_trades(with_fields(messages, "msg_value", needed).where(IS_OBJECT)).drop(IS_OBJECT)
 
 
 def accepted(rows: DataFrame) -> DataFrame:

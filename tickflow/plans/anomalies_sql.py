@@ -5,6 +5,7 @@ from tickflow.plans.shared_sql import (
     CANDLES,
     MENTIONS,
     MERGED_CANDLES,
+    alerts,
     anomalies,
     volume_scores,
 )
@@ -22,19 +23,7 @@ FROM ({ANOMALIES}) earlier
 FULL JOIN ({anomalies(MERGED_CANDLES)}) later USING (symbol, detected_at)
 """
 
-ALERTS = f"""
-WITH RECURSIVE found AS MATERIALIZED ({ANOMALIES}),
-alerts(symbol, raised_at) AS (
-    SELECT symbol, min(detected_at) FROM found GROUP BY symbol
-    UNION ALL
-    SELECT symbol, min(detected_at) FROM alerts JOIN found USING (symbol)
-    WHERE detected_at >= raised_at + INTERVAL 30 MINUTE GROUP BY symbol)
-SELECT symbol, raised_at AS detected_at, arg_min(anomaly_score, found.detected_at) AS anomaly_score,
-       count(*) - 1 AS held_back
-FROM alerts JOIN found USING (symbol)
-WHERE found.detected_at >= raised_at AND found.detected_at < raised_at + INTERVAL 30 MINUTE
-GROUP BY symbol, raised_at
-"""
+ALERTS = alerts(ANOMALIES)
 
 EXPLAINED_ANOMALIES = f"""
 WITH mentioned AS MATERIALIZED ({MENTIONS})

@@ -3,6 +3,7 @@
 from tickflow.plans.shared_sql import CANDLES, CLOSES, PRICED_CANDLES, bucket, simple_rsi
 
 _BY_SYMBOL = "PARTITION BY symbol ORDER BY window_start"
+_BY_RULE = "PARTITION BY symbol, period, threshold ORDER BY step"
 
 _STEPS = f"""
 steps AS MATERIALIZED (
@@ -172,3 +173,28 @@ SELECT symbol, count(*) AS observations, regr_intercept(own, market) AS alpha,
        if(min(own) < max(own), regr_r2(own, market), NULL) AS r_squared
 FROM observed GROUP BY symbol HAVING count(*) >= 20 AND min(market) < max(market)
 """
+
+STRATEGY_OUTCOMES = f"""
+WITH {_STEPS},
+judged AS (
+    SELECT *, CASE WHEN step > period THEN round(coalesce(
+               100 * sum(greatest(close_price - previous, 0)) OVER recent
+               / nullif(sum(abs(close_price - previous)) OVER recent, 0), 50), 6) END AS rsi
+    FROM steps, (VALUES (7), (14), (28)) periods(period)
+    WINDOW recent AS (PARTITION BY symbol, period ORDER BY step ROWS period - 1 PRECEDING)),
+wished AS (
+    SELECT *, last_value(CASE WHEN rsi < threshold THEN 1 WHEN rsi > 100 - threshold THEN 0 END
+                         IGNORE NULLS) OVER ({_BY_RULE}) AS wish
+    FROM judged, (VALUES (20), (30), (40)) thresholds(threshold)),
+held AS (
+    SELECT *, coalesce(lag(wish, 2) OVER ({_BY_RULE}), 0) AS was_in,
+           coalesce(lag(wish) OVER ({_BY_RULE}), 0) AS is_in
+    FROM wished),
+valued AS (
+    SELECT *, product(if(was_in = 1, close_price / previous, 1) * if(was_in = is_in, 1, 0.999))
+              OVER ({_BY_RULE}) AS equity
+    FROM held)
+SELECT symbol, period, threshold, count(*) FILTER (was_in <> is_in) AS fills,
+       arg_max(equity, step) AS final_equity, max(1 - equity / peak) AS max_drawdown
+FROM (SELECT *, max(equity) OVER ({_BY_RULE}) AS peak FROM valued) GROUP BY ALL
+"""

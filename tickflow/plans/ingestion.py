@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import from_millis
 from tickflow.functions.json_records import from_messages
 from tickflow.operators.trades import (
     REJECT_REASON,
     as_stored_trades,
+    dated_trades,
     decode_messages,
     first_deliveries,
     valid_trades,
 )
 from tickflow.plans.run import Run
 from tickflow.schemas import TAGGED_POST, TRADE
-from tickflow.series.extent import newest_time
+from tickflow.series.extent import newest_millis
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.streaming import ingest
 from tickflow.streaming.runner import BACKLOG, wait_for
@@ -23,7 +23,7 @@ from tickflow.streaming.runner import BACKLOG, wait_for
 def ingest_exchange_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the exchange's frames into trade messages, and read those back."""
     run = Run(spark, "trade-ingest")
-    frames = stream_dataset(spark, data_dir, "exchange_frames", paced=True)
+    frames = stream_dataset(spark, data_dir, "exchange_frames")
     wait_for(ingest.start_trade_ingest(frames, run.topic, run.store, run.checkpoint, BACKLOG))
     return from_messages(run.topic.read(), TRADE).drop("msg_value")
 
@@ -31,7 +31,7 @@ def ingest_exchange_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_market_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise, publish and store the vendor's records of known coins; returns the stored ones."""
     run = Run(spark, "metadata-ingest")
-    polls = stream_dataset(spark, data_dir, "market_polls", paced=True)
+    polls = stream_dataset(spark, data_dir, "market_polls")
     markets = read_dataset(spark, data_dir, "markets")
     wait_for(
         ingest.start_metadata_ingest(polls, markets, run.topic, run.store, run.checkpoint, BACKLOG)
@@ -42,7 +42,7 @@ def ingest_market_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_social_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag forum posts and publish one message per post and symbol; returns those messages."""
     run = Run(spark, "post-ingest")
-    posts = stream_dataset(spark, data_dir, "social_posts", paced=True)
+    posts = stream_dataset(spark, data_dir, "social_posts")
     markets = read_dataset(spark, data_dir, "markets")
     wait_for(ingest.start_post_ingest(posts, markets, run.topic, run.checkpoint, BACKLOG))
     published = from_messages(run.topic.read(), TAGGED_POST).drop("msg_value")
@@ -58,7 +58,7 @@ def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid streamed trades to the raw trade table, and return it."""
     run = Run(spark, "trade-archive")
-    messages = stream_dataset(spark, data_dir, "trade_messages", paced=True)
+    messages = stream_dataset(spark, data_dir, "trade_messages")
     wait_for(ingest.start_trade_archive(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.raw_trades.read()
 
@@ -73,7 +73,7 @@ def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived trades into the raw trade table and compact its finished days."""
     table = Run(spark, "compaction").store.raw_trades
-    trades = valid_trades(read_dataset(spark, data_dir, "trades"))
+    trades = dated_trades(read_dataset(spark, data_dir, "trades"))
     table.append(as_stored_trades(trades), "archive")
-    table.compact(before=newest_time(trades, from_millis("ingestion_time")))
+    table.compact(newest_millis(trades, "ingestion_time"))
     return table.read().drop("ingested_at")

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.functions.clock import HOUR, MILLISECOND
 from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset, stream_dataset
-from tickflow.streaming import activity, candles, replay
-from tickflow.streaming.candles import CandleOutputs
+from tickflow.streaming import activity, alerts, candles, replay
+from tickflow.streaming.candles import WATERMARK_DELAY, CandleOutputs
 from tickflow.streaming.indicators import start_indicator_job
 from tickflow.streaming.runner import BACKLOG, wait_for
+from tickflow.streaming.totals import Intake
 
 # A replay has no reason to wait for the clock between its batches.
 _REPLAY_TRIGGER = 50 * MILLISECOND
@@ -52,19 +53,28 @@ def frames_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.store.rollup.read()
 
 
+def trades_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain from trade messages through published candles to alerts, and return those."""
+    run = Run(spark, "alert-chain", HOUR)
+    messages = stream_dataset(spark, data_dir, "trade_messages")
+    wait_for(alerts.start_alert_chain(messages, run.topic, run.store, run.checkpoint, BACKLOG))
+    return alerts.read_alerts(run.store)
+
+
 def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming candles in which a trade counts once, however often it was delivered."""
     run = Run(spark, "unique-candles", HOUR)
     messages = stream_dataset(spark, data_dir, "trade_messages")
     outputs = CandleOutputs(run.store.candles)
-    wait_for(candles.start_candle_job(messages, outputs, run.checkpoint, BACKLOG, deduplicate=True))
+    intake = Intake(WATERMARK_DELAY, deduplicate=True)
+    wait_for(candles.start_candle_job(messages, outputs, run.checkpoint, BACKLOG, intake))
     return run.store.candles.read()
 
 
 def stream_closed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute bars that the watermark has closed, each appended once."""
     run = Run(spark, "closed-rollup", HOUR)
-    messages = stream_dataset(spark, data_dir, "trade_messages")
+    messages = stream_dataset(spark, data_dir, "trade_messages", paced=False)
     wait_for(candles.start_closed_rollup(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.closed_rollup.read()
 
@@ -96,6 +106,6 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stream_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the topic's lag, per partition and quarter of an hour."""
     run = Run(spark, "topic-lag", HOUR)
-    messages = stream_dataset(spark, data_dir, "trade_messages")
+    messages = stream_dataset(spark, data_dir, "trade_messages", paced=False)
     wait_for(activity.start_lag_monitor(messages, run.store, run.checkpoint, BACKLOG))
     return run.store.topic_lag.read()

@@ -4,6 +4,7 @@ from tickflow.plans.ingestion_sql import PUBLISHED_TRADES
 from tickflow.plans.shared_sql import (
     DECODED_MESSAGES,
     STREAMED_TRADES,
+    alerts,
     bucket,
     five_minute_bars,
     minute_candles,
@@ -62,6 +63,16 @@ SELECT symbol, window_start, close_price, volume, vwap, rsi,
 FROM ({volume_scores(simple_rsi(STREAMED_CANDLES))})
 """
 
+_STREAMED_ANOMALIES = f"""
+SELECT symbol, window_start + INTERVAL 1 MINUTE AS detected_at, volume, zscore AS anomaly_score
+FROM ({LIVE_INDICATORS}) WHERE zscore > 3
+"""
+
+STREAMED_ALERTS = f"""
+SELECT symbol, detected_at, volume, raised.anomaly_score, held_back
+FROM ({alerts(_STREAMED_ANOMALIES)}) raised JOIN ({_STREAMED_ANOMALIES}) USING (symbol, detected_at)
+"""
+
 TRADE_BURSTS = f"""
 WITH marked AS (
     SELECT *, trade_time - lag(trade_time) OVER (PARTITION BY symbol ORDER BY trade_time) AS pause

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import metadata
+from tickflow.operators.indicators import usable_closes
+from tickflow.operators.price_index import price_index
 from tickflow.operators.trades import valid_trades
 from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset
@@ -22,6 +24,12 @@ def market_cap_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.hourly_cap_shares(_records(spark, data_dir))
 
 
+def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A value-weighted index of the whole market, minute by minute, unbroken when coins join."""
+    closes = usable_closes(read_dataset(spark, data_dir, "trade_indicators"))
+    return price_index(closes, _records(spark, data_dir))
+
+
 def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each coin's names and ranks with their periods of validity, and return that table."""
     table = Run(spark, "metadata-history").store.metadata_history

@@ -55,3 +55,24 @@ WHERE isfinite(current_price) AND current_price > 0
 QUALIFY row_number() OVER (PARTITION BY symbol, polled_at ORDER BY window_start DESC) = 1
     AND abs(round(divergence_pct, 6)) > 1
 """
+
+PRICE_INDEX = f"""
+WITH prices AS MATERIALIZED ({PRICED_CANDLES}),
+supplies AS (
+    SELECT DISTINCT symbol, epoch_ms(polled_at) AS polled, circulating_supply AS supply
+    FROM market_metadata WHERE isfinite(circulating_supply) AND circulating_supply > 0),
+steps AS (
+    SELECT window_start AS now, lag(window_start) OVER (ORDER BY window_start) AS previous
+    FROM prices GROUP BY window_start),
+valued AS (
+    SELECT now, count(*) AS members, sum(supply * later.close_price) AS market_value,
+           sum(supply * earlier.close_price) AS was_worth
+    FROM (FROM steps, (SELECT DISTINCT symbol FROM prices) WHERE previous IS NOT NULL) asked
+    ASOF JOIN supplies ON supplies.symbol = asked.symbol AND polled <= previous
+    ASOF JOIN prices earlier ON earlier.symbol = asked.symbol AND earlier.window_start <= previous
+    ASOF JOIN prices later ON later.symbol = asked.symbol AND later.window_start <= now
+    GROUP BY now)
+SELECT now AS window_start, coalesce(members, 0) AS members, market_value,
+       1000 * product(coalesce(market_value / was_worth, 1)) OVER (ORDER BY now) AS index_level
+FROM steps LEFT JOIN valued USING (now)
+"""

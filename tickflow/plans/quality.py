@@ -4,16 +4,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.functions.clock import from_millis
+from tickflow.functions.clock import floor_time, from_millis
+from tickflow.jobs.candles import refresh_start
 from tickflow.jobs.monitoring import check_quality
 from tickflow.operators import audit, quality
 from tickflow.operators.candles import with_revisions
 from tickflow.operators.feeds import hourly_poll_health, normalize_frames
-from tickflow.operators.rollups import roll_up
-from tickflow.operators.trades import decode_messages, valid_trades, validate_trades
+from tickflow.operators.rollups import ROLLUP_WIDTH, roll_up
+from tickflow.operators.trades import dated_trades, decode_messages, valid_trades, validate_trades
 from tickflow.plans.run import Run
+from tickflow.series.extent import newest_time
 from tickflow.sources.datasets import read_dataset
-from tickflow.storage.workspace import materialize
+from tickflow.storage.workspace import materialize, staged
 
 # The stored feeds, under the names of their row counts in the coverage report.
 _FEEDS = {
@@ -56,7 +58,7 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored candles against the trade archive: matching, differing, missing or unfounded."""
-    trades = valid_trades(read_dataset(spark, data_dir, "trades"))
+    trades = dated_trades(read_dataset(spark, data_dir, "trades"))
     return audit.compare_with_trades(read_dataset(spark, data_dir, "trade_indicators"), trades)
 
 
@@ -107,10 +109,15 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_rollup_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buckets of the stored candles' rollup that the staged updates add or change."""
-    stored = read_dataset(spark, data_dir, "trade_indicators")
-    revised = with_revisions(stored, read_dataset(spark, data_dir, "candle_updates"))
-    return audit.outdated_bars(roll_up(stored), revised)
+    """The rollup buckets that the staged updates change, and whether a refresh will mend them."""
+    updates = read_dataset(spark, data_dir, "candle_updates")
+    bucket = floor_time("window_start", ROLLUP_WIDTH)
+    touched = updates.select(bucket.alias("bucket"), "symbol").distinct()
+    candles = read_dataset(spark, data_dir, "trade_indicators").withColumn("bucket", bucket)
+    since = refresh_start(newest_time(updates, "written_at"))
+    with staged(candles.join(touched, touched.columns, "semi").drop("bucket"), "touched") as stored:
+        outdated = audit.outdated_bars(roll_up(stored), with_revisions(stored, updates), since)
+        return materialize(outdated, "outdated-bars")
 
 
 def vendor_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:

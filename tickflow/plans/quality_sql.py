@@ -208,7 +208,10 @@ _BARS_AGREE = " AND ".join(
 
 OUTDATED_BARS = f"""
 SELECT bar.bucket, bar.symbol, if(was.bucket IS NULL, 'missing', 'stale') AS status,
-       was.trades AS stored_trades, bar.trades, was.volume AS stored_volume, bar.volume
+       was.trades AS stored_trades, bar.trades, was.volume AS stored_volume, bar.volume,
+       epoch_us(bar.bucket + INTERVAL 1 HOUR)
+       < (SELECT epoch_us(max(written_at)) FROM candle_updates)
+       AS beyond_policy
 FROM ({five_minute_bars(MERGED_CANDLES)}) bar
 LEFT JOIN ({five_minute_bars(CANDLES)}) was ON was.bucket = bar.bucket AND was.symbol = bar.symbol
 WHERE was.bucket IS NULL OR NOT ({_BARS_AGREE})

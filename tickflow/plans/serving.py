@@ -1,16 +1,19 @@
 """What the dashboard and the API read. "Now" is the newest time in the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import pairwise
 
-from tickflow.functions.json_records import from_messages
-from tickflow.jobs.candles import rebuild_rollup
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tickflow.functions.clock import EPOCH
+from tickflow.jobs.candles import merge_updates, rebuild_rollup
 from tickflow.operators import panels, requests
 from tickflow.operators.anomalies import volume_anomalies
 from tickflow.operators.panels import DEFAULT_RANGE
 from tickflow.operators.snapshots import snapshot_at
 from tickflow.plans.run import Run
-from tickflow.schemas import PUSH
-from tickflow.series.extent import newest_time
+from tickflow.series.extent import even_cutoffs, newest_time
 from tickflow.serving import Dashboard
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.storage.workspace import materialize
@@ -32,7 +35,7 @@ def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "live-feed")
     updates = stream_dataset(spark, data_dir, "candle_updates")
     wait_for(serving.start_live_feed(updates, run.topic, run.store, run.checkpoint, BACKLOG))
-    return from_messages(run.topic.read(), PUSH).select(*PUSH)
+    return serving.read_pushes(run.store)
 
 
 def stream_stale_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +109,35 @@ def vwap_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.vwap_panel(candles, now - DEFAULT_RANGE, now)
 
 
+def serve_panels_during_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price and VWAP panels as opened after each of three deliveries and read after all."""
+    store, updates = Run(spark, "panels").store, read_dataset(spark, data_dir, "candle_updates")
+    cutoffs = even_cutoffs(updates, "written_at", 3)
+    if not cutoffs:
+        return _both_panels(Dashboard(store, EPOCH, EPOCH), 0)
+    store.candles.replace_periods(read_dataset(spark, data_dir, "trade_indicators"))
+    opened, written = [], F.col("written_at")
+    for delivery, (since, now) in enumerate(pairwise([None, *cutoffs]), 1):
+        pending = updates.where(written > F.lit(since)) if since else updates
+        merge_updates(store, pending.where(written <= F.lit(now)), f"part-{delivery}")
+        opened.append(_both_panels(Dashboard(store, now - DEFAULT_RANGE, now), delivery))
+    return reduce(DataFrame.union, opened)
+
+
+def _both_panels(dashboard: Dashboard, delivery: int) -> DataFrame:
+    prices, vwap = (
+        rows.withColumn("panel", F.lit(name))
+        for name, rows in zip(("price", "vwap"), dashboard.charts())
+    )
+    as_served = Window.partitionBy("symbol", "panel").orderBy("time")
+    return prices.unionByName(vwap, allowMissingColumns=True).select(
+        F.lit(delivery).alias("delivery"),
+        *("symbol", "panel", "time"),
+        F.row_number().over(as_served).alias("position"),
+        *("open", "high", "low", "close", "volume", "vwap"),
+    )
+
+
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly panel: the fifty newest volume anomalies of the last hour."""
     candles = read_dataset(spark, data_dir, "trade_indicators")

@@ -148,3 +148,26 @@ SELECT answer.symbol, time_bucket(INTERVAL 1 HOUR, requested_at) AS hour_start,
 FROM ({LOOKUP_ANSWERS}) answer JOIN ({_requests("indicators")}) USING (request_id)
 WHERE status <> 'unsupported' GROUP BY 1, 2
 """
+
+PANELS_AFTER_DELIVERIES = f"""
+WITH deliveries AS (
+    SELECT delivery::INTEGER AS delivery, moments[ceil(delivery * len(moments) / 3)::BIGINT] AS now
+    FROM (SELECT list_sort(list(DISTINCT written_at)) AS moments FROM ({UPDATES})),
+         range(1, 4) numbers(delivery)),
+versions AS (
+    SELECT * FROM ({UPDATES}) WHERE symbol IS NOT NULL
+    UNION ALL BY NAME SELECT *, '-infinity'::TIMESTAMP AS written_at FROM ({CANDLES})),
+states AS (
+    SELECT * FROM deliveries JOIN versions ON written_at <= now
+    QUALIFY written_at = max(written_at) OVER (PARTITION BY delivery, symbol, window_start)),
+shown AS (
+    SELECT delivery, now, symbol, 'price' AS panel,
+           time_bucket(INTERVAL 5 MINUTE, window_start) AS time, {BAR_MEASURES}
+    FROM states GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT delivery, now, symbol, 'vwap' AS panel, window_start AS time, vwap FROM states)
+SELECT delivery, symbol, panel, time,
+       row_number() OVER (PARTITION BY delivery, symbol, panel ORDER BY time)::INTEGER AS position,
+       open, high, low, close, volume, vwap
+FROM shown WHERE time >= now - INTERVAL 1 HOUR AND time < now
+"""

@@ -127,6 +127,23 @@ def anomalies(candles: str) -> str:
     """
 
 
+def alerts(found: str) -> str:
+    """The anomalies that come at least thirty minutes after their symbol's previous alert."""
+    return f"""
+    WITH RECURSIVE found AS MATERIALIZED ({found}),
+    alerts(symbol, raised_at) AS (
+        SELECT symbol, min(detected_at) FROM found GROUP BY symbol
+        UNION ALL
+        SELECT symbol, min(detected_at) FROM alerts JOIN found USING (symbol)
+        WHERE detected_at >= raised_at + INTERVAL 30 MINUTE GROUP BY symbol)
+    SELECT symbol, raised_at AS detected_at,
+           arg_min(anomaly_score, found.detected_at) AS anomaly_score, count(*) - 1 AS held_back
+    FROM alerts JOIN found USING (symbol)
+    WHERE found.detected_at >= raised_at AND found.detected_at < raised_at + INTERVAL 30 MINUTE
+    GROUP BY symbol, raised_at
+    """
+
+
 def simple_rsi(closes: str) -> str:
     """Closes with their 14-period ``rsi``."""
     return f"""

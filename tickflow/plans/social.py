@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.models.sentiment import classify_posts, load_predictor
 from tickflow.operators import social
 from tickflow.operators.tagging import Tagger, current_mentions, keyword_hits, latest_readings
 from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset, stream_dataset
 from tickflow.storage.workspace import materialize
 from tickflow.streaming.runner import BACKLOG, wait_for
+from tickflow.streaming.sentiment import read_sentiments, start_sentiment_job
 from tickflow.streaming.social import start_mention_counts, start_post_trade_join
 
 
@@ -63,3 +65,14 @@ def stream_post_trade_join(spark: SparkSession, data_dir: str) -> DataFrame:
     markets = read_dataset(spark, data_dir, "markets")
     wait_for(start_post_trade_join(posts, trades, markets, run.store, run.checkpoint, BACKLOG))
     return run.store.post_reactions.read()
+
+
+def posts_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sentiment model, stream the posts through it, and sum up each symbol's hours."""
+    run, markets = Run(spark, "sentiment-feed"), read_dataset(spark, data_dir, "markets")
+    labelled = (read_dataset(spark, data_dir, name) for name in ("social_posts", "post_labels"))
+    classify_posts(*labelled, run.path("model"))
+    predict = load_predictor(spark, run.path("model"))
+    posts = stream_dataset(spark, data_dir, "social_posts")
+    wait_for(start_sentiment_job(posts, markets, predict, run.store, run.checkpoint, BACKLOG))
+    return read_sentiments(run.store)

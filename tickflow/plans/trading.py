@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import flow, sketches
-from tickflow.operators.trades import valid_trades
+from tickflow.operators.trades import dated_trades, valid_trades
 from tickflow.plans.run import Run
 from tickflow.sources.datasets import read_dataset
 
@@ -12,19 +12,23 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_trades(read_dataset(spark, data_dir, "trades"))
 
 
+def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dated_trades(read_dataset(spark, data_dir, "trades"))
+
+
 def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's buyer-led and seller-led volume, with running daily totals."""
-    return flow.minute_order_flow(_trades(spark, data_dir))
+    return flow.minute_order_flow(_dated(spark, data_dir))
 
 
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest trades by value of each symbol and day."""
-    return flow.largest_by_day(_trades(spark, data_dir))
+    return flow.largest_by_day(_dated(spark, data_dir))
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price levels at which each symbol's daily volume was traded."""
-    return flow.daily_volume_profile(_trades(spark, data_dir))
+    return flow.daily_volume_profile(_dated(spark, data_dir))
 
 
 def notional_bars(spark: SparkSession, data_dir: str) -> DataFrame:

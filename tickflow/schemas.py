@@ -63,6 +63,20 @@ PUSH: Schema = {"symbol": "string", "written_at": "timestamp"} | CANDLE
 # written_at is when this candle was written, refreshed_at when any candle of its symbol was.
 SNAPSHOT: Schema = CANDLE | {"written_at": "timestamp", "refreshed_at": "timestamp"}
 
+# A written candle of a known symbol, with its fields in the order of being more current.
+CANDLE_VERSION: Schema = {"window_start": "timestamp", "written_at": "timestamp"} | {
+    name: kind for name, kind in CANDLE.items() if name != "symbol"
+}
+_VERSION = f"struct<{', '.join(map(': '.join, CANDLE_VERSION.items()))}>"
+
+# A symbol's current candle before and after the writes of one moment.
+FEED_STEP: Schema = {
+    "symbol": "string",
+    "written_at": "timestamp",
+    "before": _VERSION,
+    "current": _VERSION,
+}
+
 # What the anomaly detector remembers of a candle.
 VOLUME_VERSION: Schema = {
     "window_start": "timestamp",
@@ -81,6 +95,20 @@ INDICATOR_INPUT: Schema = {
     "vwap": "double",
 }
 
+# A minute's trades, reduced so that two such rows can still be merged.
+_SEQUENCE = "struct<trade_time: bigint, trade_id: bigint, price: double>"
+MINUTE_TOTALS: Schema = {
+    "window_start": "timestamp",
+    "symbol": "string",
+    "first": _SEQUENCE,
+    "last": _SEQUENCE,
+    "high_price": "double",
+    "low_price": "double",
+    "trade_count": "bigint",
+    "volume": "double",
+    "notional_value": "double",
+}
+
 ROLLUP: Schema = {
     "bucket": "timestamp",
     "symbol": "string",

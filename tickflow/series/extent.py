@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import moment_at
+from tickflow.functions.clock import DAY, floor_time, moment_at
 from tickflow.functions.numbers import ColumnOrName
+from tickflow.series.blocks import running
 
 
 def newest_time(rows: DataFrame, column: ColumnOrName) -> datetime:
@@ -17,6 +18,22 @@ def newest_time(rows: DataFrame, column: ColumnOrName) -> datetime:
     return moment_at(rows.agg(F.unix_micros(F.max(column))).first()[0] or 0)
 
 
+def newest_millis(rows: DataFrame, column: str) -> int:
+    """Like ``newest_time`` for a column of epoch milliseconds, which may hold any number."""
+    return rows.agg(F.max(column)).first()[0] or 0
+
+
+def even_cutoffs(rows: DataFrame, time: str, count: int) -> list[datetime]:
+    """The last moment of each of ``count`` equal shares of the distinct ones, if there are any."""
+    moments = rows.select(time).distinct()
+    total = moments.count()
+    wanted = [-(-total * share // count) for share in range(1, count + 1) if total]
+    ranked = running(moments, [], time, [floor_time(time, DAY)], {"position": (F.sum, F.lit(1))})
+    found = ranked.where(F.col("position").isin(wanted)).select("position", F.unix_micros(time))
+    at_position = dict(found.collect())
+    return [moment_at(at_position[position]) for position in wanted]
+
+
 def instalments(rows: DataFrame, time: str, count: int) -> dict[str, DataFrame]:
     """All rows, by name and oldest first, in ``count`` equal periods. A period includes its end."""
     bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()

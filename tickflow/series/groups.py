@@ -1,7 +1,7 @@
 """Running sums within groups that are usually small but need not be.
 
-A symbol's trades of a few minutes normally fit one task. ``is_crowded`` checks that they do, and
-``cumulative`` cuts the groups into ranges if they do not.
+A symbol's trades of a few minutes normally fit one task. ``crowded_groups`` finds those that do
+not, and ``cumulative`` cuts these alone into ranges.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import ColumnOrName
 from tickflow.session import shuffle_partitions
-from tickflow.storage.workspace import materialize
+from tickflow.storage.workspace import materialize, staged
 
 UP_TO = "_up_to"
 TOTAL = "_total"
 
-# One task sorts this many rows sooner than they could be split.
-MIN_CROWD = 100_000
+# A task sorts the first number of rows sooner than they could be split, and never gets the second.
+MIN_CROWD, MAX_CROWD = 100_000, 5_000_000
+
+_MAX_BROADCAST_GROUPS = 100_000
 
 # Pieces go to tasks by their hash, which evens out only over several.
 _PIECES_PER_TASK = 8
@@ -29,28 +31,50 @@ def group_sizes(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[int, int
     return largest or 0, total or 0
 
 
-def is_crowded(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
-    """Whether one group alone exceeds a task's fair share of a shuffle."""
-    largest, total = group_sizes(rows, keys)
-    return largest > max(MIN_CROWD, total / shuffle_partitions(rows.sparkSession))
+def crowded_groups(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups whose ``count`` exceeds a task's fair share of a shuffle, if there are any."""
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    share = (total or 0) / shuffle_partitions(sizes.sparkSession)
+    limit = min(max(share, MIN_CROWD), MAX_CROWD)
+    if (largest or 0) <= limit:
+        return None
+    groups = materialize(sizes.where(F.col("count") > limit).select(*keys), "crowded-groups")
+    return F.broadcast(groups) if groups.count() <= _MAX_BROADCAST_GROUPS else groups
 
 
 def cumulative(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, split: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Add each group's ``weight`` summed ``UP_TO`` and including the row, and in ``TOTAL``.
 
-    ``order`` must be unique within a group. To ``split`` the groups, Spark's range partitioner cuts
-    all rows into even pieces, whatever their distribution. The pieces are stored, since a second
-    run would cut them elsewhere, and each is summed from the weight of those before it.
+    ``order`` must be unique within a group. The ``crowded`` groups are spread over many tasks.
     """
-    if not split:
+    if crowded is None:
         in_order = Window.partitionBy(*keys).orderBy(*order)
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
         frames = {UP_TO: in_order.rowsBetween(start, 0), TOTAL: in_order.rowsBetween(start, end)}
         return rows.withColumns({name: F.sum(weight).over(frame) for name, frame in frames.items()})
 
-    # As a struct, a piece equals itself even if one of its keys is null.
+    # As a struct, a group equals itself even if one of its keys is null.
+    groups = crowded.select(F.struct(*keys).alias("_crowded"))
+    is_crowded = F.struct(*keys) == F.col("_crowded")
+    with staged(rows.join(groups, is_crowded, "semi"), "crowded-rows") as many:
+        split = _in_pieces(many, keys, order, weight)
+    return cumulative(rows.join(groups, is_crowded, "anti"), keys, order, weight).unionByName(split)
+
+
+def _in_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
+) -> DataFrame:
+    """Spark's range partitioner cuts the rows into even pieces, whatever their distribution.
+
+    The pieces are stored, since a second run would cut them elsewhere, and each is summed from the
+    weight of those before it.
+    """
     piece = F.struct(*keys, F.spark_partition_id().alias("_number"))
     count = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     ranged = rows.repartitionByRange(count, *keys, *order)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import ceil_div, floor_div
-from tickflow.series.groups import TOTAL, UP_TO, cumulative, is_crowded
+from tickflow.series.groups import TOTAL, UP_TO, crowded_groups, cumulative
+from tickflow.storage.workspace import cached
 
 COPIES = "_copies"
 
@@ -21,10 +22,16 @@ def with_ranks(tallied: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return cumulative(tallied, keys, [value], F.col(COPIES))
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """A tally that is ready for ``percentile`` and ``median``, for groups of any size."""
-    tallied = tally(rows, keys, value)
-    return cumulative(tallied, keys, [value], F.col(COPIES), split=is_crowded(rows, keys))
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """A tally that is ready for ``percentile`` and ``median``, for groups of any size.
+
+    ``sizes`` spares a pass over the rows if each group's ``count`` is already known.
+    """
+    with cached(rows.groupBy(*keys).count() if sizes is None else sizes) as counted:
+        crowded = crowded_groups(counted, keys)
+    return cumulative(tally(rows, keys, value), keys, [value], F.col(COPIES), crowded)
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.clock import DAY, HOUR, MICROSECOND
+from tickflow.functions.clock import HOUR, MICROSECOND
 from tickflow.operators import panels, requests
 from tickflow.operators.candles import BAR_INTERVALS
 from tickflow.operators.metadata import newest_records, with_change_band
+from tickflow.operators.rollups import ROLLUP_WIDTH
 from tickflow.operators.snapshots import CANDLE_FIELDS, is_live
 from tickflow.schemas import ANOMALY
 from tickflow.storage.store import Store
@@ -17,6 +18,8 @@ from tickflow.streaming.activity import read_bursts
 from tickflow.streaming.anomalies import read_anomalies
 from tickflow.streaming.serving import read_outages
 
+_IN_TIME = ("time", "symbol")
+
 
 @dataclass(frozen=True)
 class MarketApi:
@@ -78,18 +81,25 @@ class Dashboard:
     symbol: str | None = None
 
     def prices(self) -> DataFrame:
-        """Five-minute bars with their volume and direction, from the stored rollup."""
+        """Five-minute bars with their volume and direction, from the rollup, oldest first."""
         rollup = self.store.rollup.read_range(self.start, self.end)
-        return panels.price_panel(rollup, self.start, self.end, self.symbol)
+        return panels.price_panel(rollup, self.start, self.end, self.symbol).orderBy(*_IN_TIME)
 
     def vwap(self) -> DataFrame:
-        """One-minute volume-weighted prices."""
+        """One-minute volume-weighted prices, oldest first."""
         candles = self.store.candles.read_range(self.start, self.end)
-        return panels.vwap_panel(candles, self.start, self.end, self.symbol)
+        return panels.vwap_panel(candles, self.start, self.end, self.symbol).orderBy(*_IN_TIME)
+
+    def charts(self) -> tuple[DataFrame, DataFrame]:
+        """``prices`` and ``vwap`` from one state of the candle table, so that they always agree."""
+        candles = self.store.candles.read_range(self.start, self.end + ROLLUP_WIDTH)
+        shown = candles, self.start, self.end, self.symbol
+        prices, vwap = panels.price_panel_from_candles(*shown), panels.vwap_panel(*shown)
+        return prices.orderBy(*_IN_TIME), vwap.orderBy(*_IN_TIME)
 
     def market(self) -> DataFrame:
-        """Rank and banded 24-hour change from the last poll in the range or the day before it."""
-        polls = self.store.metadata.read_range(self.start - DAY, self.end)
+        """Rank and banded 24-hour change from the last poll before the end, however old."""
+        polls = self.store.metadata.read_until(self.end)
         return with_change_band(newest_records(panels.of_symbol(polls, self.symbol)))
 
     def anomalies(self) -> DataFrame:

@@ -22,11 +22,8 @@ DATASETS: dict[str, Schema] = {
     "markets": schemas.MARKET,
 }
 
-# Records that hold JSON, which takes far longer to parse than to shuffle.
-_JSON_RECORDS = (schemas.MESSAGE, schemas.FRAME, schemas.POLL)
-
 # Parquet's usual row group: what one task reads, since a row group cannot be split.
-_TASK_BYTES = 128 * 1024 * 1024
+TASK_BYTES = 128 * 1024 * 1024
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -44,24 +41,20 @@ def read_files(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, paced: bool = False) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, paced: bool = True) -> DataFrame:
     """A dataset of a data folder as a stream."""
     return stream_files(spark, dataset_path(data_dir, name), DATASETS[name], paced)
 
 
-def stream_files(spark: SparkSession, path: str, schema: Schema, paced: bool = False) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: Schema, paced: bool = True) -> DataFrame:
     """A Parquet file, or the files that are in a folder and arrive there later, as a stream.
 
-    The backlog is one batch, so that a watermark finds none of it late. A ``paced`` stream cuts it
-    into batches that the cluster can cache, for jobs that treat each record alone. The names of
-    subfolders mean nothing, so every file must hold all columns.
+    A ``paced`` stream cuts its backlog, between files, into batches that the cluster can cache.
+    Otherwise the backlog is one batch, so that Spark's watermark finds none of it late. The names
+    of subfolders mean nothing, so every file must hold all columns.
     """
-    cores = spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(ddl(schema))
-    size = files.file_size(spark, path)
-    if size is None:
-        pace = {"maxBytesPerTrigger": cores * _TASK_BYTES} if paced else {}
-        return reader.options(recursiveFileLookup=True, **pace).parquet(path)
+    pace = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * TASK_BYTES}
+    reader = spark.readStream.schema(ddl(schema)).options(**pace if paced else {})
     # The file source takes a folder or a pattern, so a file becomes a pattern for itself.
-    rows = reader.parquet(re.sub(r"(\w)$", r"[\1]", path))
-    return rows.repartition(cores) if schema in _JSON_RECORDS and size <= _TASK_BYTES else rows
+    source = re.sub(r"(\w)$", r"[\1]", path) if files.is_file(spark, path) else path
+    return reader.option("recursiveFileLookup", True).parquet(source)

@@ -16,6 +16,9 @@ _KAFKA_SCHEME = "kafka://"
 # A busy symbol fills one partition of a topic, so long ranges of offsets are split over tasks.
 _RECORDS_PER_TASK = 1_000_000
 
+# Spark numbers the rows of a task below this, so each delivery to a folder gets as many offsets.
+_OFFSETS_PER_DELIVERY = 2**33
+
 
 class Topic(Protocol):
     """A log of messages with the columns of ``schemas.MESSAGE``."""
@@ -23,7 +26,7 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that are there now."""
 
-    def stream(self, paced: bool = False) -> DataFrame:
+    def stream(self, paced: bool = True) -> DataFrame:
         """The backlog, as one batch unless ``paced``, and then messages as they arrive."""
 
     def stream_newest(self, bookmark: str) -> DataFrame:
@@ -46,7 +49,7 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return AppendTable(self.spark, self.path, MESSAGE).read()
 
-    def stream(self, paced: bool = False) -> DataFrame:
+    def stream(self, paced: bool = True) -> DataFrame:
         files.make_folder(self.spark, self.path)
         return stream_files(self.spark, self.path, MESSAGE, paced)
 
@@ -65,8 +68,9 @@ class FolderTopic:
         # Writing a delivery again would give it new file names, which readers take for new input.
         if log.has(delivery):
             return
+        first_offset = len(log.deliveries()) * _OFFSETS_PER_DELIVERY
         position = {
-            "msg_offset": F.monotonically_increasing_id(),
+            "msg_offset": F.monotonically_increasing_id() % _OFFSETS_PER_DELIVERY + first_offset,
             "msg_partition": F.spark_partition_id(),
             "msg_time": F.current_timestamp(),
         }
@@ -90,20 +94,20 @@ class KafkaTopic:
         reader = self.spark.read.format("kafka").options(**self._subscription("earliest"))
         return from_kafka(reader.load())
 
-    def stream(self, paced: bool = False) -> DataFrame:
-        batch_size = self.spark.sparkContext.defaultParallelism * _RECORDS_PER_TASK
-        pace = {"maxOffsetsPerTrigger": str(batch_size)} if paced else {}
-        return self._stream(self._subscription("earliest") | pace)
+    def stream(self, paced: bool = True) -> DataFrame:
+        return self._stream(self._subscription("earliest"), paced)
 
     def stream_newest(self, bookmark: str) -> DataFrame:
-        return self._stream(self._subscription("latest"))
+        return self._stream(self._subscription("latest"), paced=True)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         to_kafka(messages).write.format("kafka").options(**options).save()
 
-    def _stream(self, options: dict[str, str]) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+    def _stream(self, options: dict[str, str], paced: bool) -> DataFrame:
+        batch_size = self.spark.sparkContext.defaultParallelism * _RECORDS_PER_TASK
+        pace = {"maxOffsetsPerTrigger": str(batch_size)} if paced else {}
+        return from_kafka(self.spark.readStream.format("kafka").options(**options, **pace).load())
 
     def _subscription(self, start: str) -> dict[str, str]:
         return {

@@ -1,6 +1,8 @@
-"""Questions about folders, answered by whichever Hadoop file system holds them."""
+"""Folders and small files, on whichever Hadoop file system holds them."""
 
-from collections.abc import Iterable
+import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -18,17 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def existing_children(spark: SparkSession, path: str, names: Iterable[str]) -> list[str]:
-    """The paths of those names that are there inside a folder, without listing it."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, as opposed to a folder or nothing."""
     system, location = locate(spark, path)
-    child = _path_class(spark)
-    return [f"{path}/{name}" for name in names if system.exists(child(location, name))]
-
-
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in a single file; ``None`` for a folder or a missing path."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+    return system.isFile(location)
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
@@ -52,5 +47,35 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, path: str, pattern: str) -> dict[str, float]:
+    """The paths below a folder that match a glob, relative to it, each with its time of change."""
+    escaped = re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+    system, location = locate(spark, f"{escaped}/{pattern}")
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(found.getPath().toString().split("/")[-depth:]): found.getModificationTime() / 1000
+        for found in system.globStatus(location) or ()
+    }
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and never in place of another."""
+    folder, _, name = path.rpartition("/")
+    system, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    location = _path_class(spark)(path)
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise FileExistsError(f"{path} was written by someone else")
+
+
 def _path_class(spark: SparkSession) -> JavaClass:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -15,13 +15,27 @@ _TURNOVER = {"trade_count": "bigint", "volume": "double", "notional_value": "dou
 _SPAN = _SYMBOL | {"first_at": "timestamp", "last_at": "timestamp"}
 _MENTION = {"post_id": "string", "post_minute": "timestamp"} | _SYMBOL
 _MENTION_KEY = ("post_minute", "symbol", "post_id")
-_TOTALS = _TURNOVER | {"delivery": "string"}
 _REASON = {"reject_reason": "string"}
 
 _CLEAN_TRADE = schemas.TRADE | {"copies": "bigint"}
-_MINUTE_TOTALS = {"minute": "timestamp"} | _SYMBOL | _TOTALS
+_MINUTE_TURNOVER = {"minute": "timestamp"} | _SYMBOL | _TURNOVER
 _ANOMALY = schemas.ANOMALY | {"withdrawn": "boolean"}
 _ALERT = _SYMBOL | {"detected_at": "timestamp", "anomaly_score": "double", "held_back": "bigint"}
+_STANDING_ALERT = _SYMBOL | {
+    "detected_at": "timestamp",
+    "volume": "double",
+    "anomaly_score": "double",
+    "held_back": "bigint",
+    "withdrawn": "boolean",
+}
+_SCORED_POST = {
+    "post_id": "string",
+    "hour_start": "timestamp",
+    "ingested_at": "bigint",
+    "symbols": "array<string>",
+    "predicted": "string",
+}
+_SENTIMENT = _SYMBOL | {"hour_start": "timestamp", "posts": "bigint", "net_sentiment": "double"}
 _INDICATORS = schemas.INDICATOR_INPUT | {"rsi": "double", "zscore": "double"}
 _SLIDING_VWAP = _WINDOW | _SYMBOL | {"trade_count": "bigint", "volume": "double", "vwap": "double"}
 _MENTION_COUNT = _SYMBOL | _WINDOW | {"posts": "bigint"}
@@ -78,8 +92,8 @@ class Store:
         self.raw_trades = self._appended("raw_trades", schemas.STORED_TRADE, "time")
         self.clean_trades = self._keyed("clean_trades", _CLEAN_TRADE, "trade_time", "symbol")
         self.trade_sketches = self._keyed("trade_sketches", _SKETCH, "day_start", "symbol")
-        self.bursts = self._keyed("bursts", _SPAN | _TOTALS, "first_at", "symbol")
-        self.turnover = self._keyed("turnover", _MINUTE_TOTALS, "minute", "symbol")
+        self.bursts = self._keyed("bursts", _SPAN | _TURNOVER, "first_at", "symbol")
+        self.turnover = self._keyed("turnover", _MINUTE_TURNOVER, "minute", "symbol")
 
         self.candles = self._keyed("trade_indicators", CANDLE, *CANDLE_KEY)
         self.rollup = self._keyed("ohlcv_5min", schemas.ROLLUP, "bucket", "symbol")
@@ -89,10 +103,12 @@ class Store:
         self.indicator_history = self._replaced("indicator_history", schemas.INDICATOR_INPUT)
         self.snapshot = self._replaced("snapshot", schemas.SNAPSHOT)
         self.feed_snapshot = self._replaced("feed_snapshot", schemas.SNAPSHOT)
+        self.feed_timeline = self._keyed("feed_timeline", schemas.FEED_STEP, "written_at", "symbol")
 
         self.anomalies = self._keyed("anomalies", _ANOMALY, "detected_at", "symbol")
         self.volume_history = self._keyed("volume_history", schemas.VOLUME_VERSION, *CANDLE_KEY)
         self.alerts = self._keyed("alert_outbox", _ALERT, "detected_at", "symbol")
+        self.standing_alerts = self._keyed("alerts", _STANDING_ALERT, "detected_at", "symbol")
         self.baselines = self._replaced("volume_baselines", _BASELINE)
 
         self.metadata = self._appended("market_metadata", schemas.METADATA, "polled_at")
@@ -102,6 +118,8 @@ class Store:
         self.mention_counts = self._keyed("mention_counts", _MENTION_COUNT, *CANDLE_KEY)
         self.watched_mentions = self._keyed("watched_mentions", _MENTION, *_MENTION_KEY)
         self.post_reactions = self._keyed("post_reactions", _MENTION | _TURNOVER, *_MENTION_KEY)
+        self.post_sentiments = self._keyed("post_sentiments", _SCORED_POST, "hour_start", "post_id")
+        self.hourly_sentiment = self._keyed("hourly_sentiment", _SENTIMENT, "hour_start", "symbol")
 
         self.topic_lag = self._keyed("topic_lag", _LAG, "window_start", "msg_partition", "percent")
         self.live_spans = self._keyed("live_spans", _SPAN, "first_at", "symbol")

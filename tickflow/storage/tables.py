@@ -1,13 +1,15 @@
-"""Parquet tables whose writes can be repeated without harm.
+"""Parquet tables whose writes can be repeated without harm. Each has one writer at a time.
 
-Every write is a dynamic partition overwrite. Spark stages the new files and swaps them in once all
-tasks have succeeded, so a failed task leaves the table as it was and other partitions are never
-touched. Each table assumes one writer at a time.
+A write to a partitioned table fills new folders and then commits a manifest that names them. So
+readers see all of it or none, a failure at any point leaves the table as it was, and other
+partitions are never touched.
 """
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,15 @@ from tickflow.functions.clock import (
     DAY,
     HOUR,
     MICROSECOND,
+    MILLISECOND,
     during,
-    epoch_micros,
+    epoch_millis,
     floor_moment,
     from_millis,
-    micros,
 )
 from tickflow.schemas import Schema, ddl, no_rows
 from tickflow.storage import files
+from tickflow.storage.manifest import Manifest
 
 # The periods that a table can be partitioned by, each with the name and form of its folders.
 _PARTITIONS = {DAY: ("day", "%Y-%m-%d"), HOUR: ("hour", "%Y-%m-%dT%H")}
@@ -31,7 +34,11 @@ _PARTITIONS = {DAY: ("day", "%Y-%m-%d"), HOUR: ("hour", "%Y-%m-%dT%H")}
 # Rows with an absurd time share the first or last partition, so that every folder name is a date.
 _EARLIEST, _LATEST = datetime(1900, 1, 1, tzinfo=UTC), datetime(9000, 1, 1, tzinfo=UTC)
 
+# The delivery under which a partition that was written whole is listed.
+_WHOLE = ""
+
 Transform = Callable[[DataFrame], DataFrame]
+Note = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -55,32 +62,25 @@ class Table:
         """All rows as they are stored now."""
         return self._read_folders([self.path] if self.exists() else [])
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("recursiveFileLookup", "true")
-        return reader.parquet(*folders)
+        return reader.parquet(*sorted(folders))
 
-    def _overwrite(self, rows: DataFrame, *partitions: str) -> None:
+    def _write_folders(self, rows: DataFrame, *partitions: str) -> None:
+        """Spark stages each folder and moves it into place once all tasks have succeeded."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions).parquet(self.path)
 
 
-class ReplaceableTable(Table):
-    """A table that is replaced as a whole, such as a snapshot or a report."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Swap in new contents, which may be computed from the old."""
-        folder = f"{self.path}/edition=current"
-        old_files = files.child_names(self.spark, folder)
-        self._overwrite(rows.select(*self.schema, F.lit("current").alias("edition")), "edition")
-        if old_files and files.child_names(self.spark, folder) == old_files:
-            # Without rows Spark saw no partition to replace.
-            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
-
-
 class AppendTable(Table):
-    """A table that grows by named deliveries."""
+    """A plain folder that grows by named deliveries, so that a stream can follow it."""
+
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that have been stored."""
+        names = files.child_names(self.spark, self.path)
+        return [name.partition("=")[2] for name in names if name.startswith("delivery=")]
 
     def has(self, delivery: str) -> bool:
         """Whether this delivery has been stored."""
@@ -88,11 +88,54 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows without a shuffle. A repeated delivery replaces itself and doubles nothing."""
-        self._overwrite(rows.select(*self.schema, F.lit(delivery).alias("delivery")), "delivery")
+        named = rows.select(*self.schema, F.lit(delivery).alias("delivery"))
+        self._write_folders(named, "delivery")
+
+
+class VersionedTable(Table):
+    """A table whose manifest says which folders hold its rows.
+
+    A DataFrame read from it keeps showing the rows of that moment while the table is written to.
+    """
+
+    def manifest(self) -> Manifest:
+        """The table's newest state."""
+        return Manifest.current(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self._read_partitions(self._partition_names())
+
+    def _partition_names(self) -> list[str]:
+        """The committed partitions, except those that have since been deleted as expired."""
+        committed = self.manifest().partitions
+        return [name for name in files.child_names(self.spark, self.path) if name in committed]
+
+    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
+        return self._read_folders(self.manifest().folders(names))
+
+    def _write_version(self, rows: DataFrame, column: str, *order: str) -> dict[str, str]:
+        """Write uncommitted folders, and return the new one of each partition that got rows."""
+        name = uuid.uuid4().hex
+        versioned = rows.withColumn("version", F.lit(name))
+        in_order = versioned.sortWithinPartitions(column, "version", *order)
+        self._write_folders(in_order, column, "version")
+        written = files.matching(self.spark, self.path, f"{column}=*/version={name}")
+        return dict(folder.split("/") for folder in written)
+
+
+class ReplaceableTable(VersionedTable):
+    """A table that is replaced as a whole, such as a snapshot or a report."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Swap in new contents, which may be computed from the old."""
+        manifest = self.manifest()
+        labelled = rows.select(*self.schema, F.lit("current").alias("edition"))
+        written = self._write_version(labelled, "edition")
+        manifest.commit({name: {_WHOLE: version} for name, version in written.items()})
 
 
 @dataclass(frozen=True)
-class TimeTable(Table):
+class TimeTable(VersionedTable):
     """A table with one partition per UTC day or hour of ``time``.
 
     ``time`` is a timestamp or epoch milliseconds. A period is known by the moment it starts.
@@ -106,9 +149,9 @@ class TimeTable(Table):
             raise ValueError(f"a table is partitioned by day or by hour, not by {self.period}")
 
     @property
-    def day(self) -> Column:
-        """The date that a row is stored under."""
-        return F.date_add(F.lit(_EARLIEST.date().isoformat()), self._count_of(DAY))
+    def instant(self) -> Column:
+        """A row's time as a timestamp."""
+        return F.col(self.time) if self.schema[self.time] == "timestamp" else from_millis(self.time)
 
     def is_in(self, periods: Iterable[datetime]) -> Column:
         """Whether a row belongs to one of these periods."""
@@ -116,17 +159,22 @@ class TimeTable(Table):
         return self._count_of(self.period).isin(numbers)
 
     def folder(self, period: datetime) -> str:
-        """Where the rows of one period are stored."""
+        """Where the rows of one period are stored, in all their versions."""
         return f"{self.path}/{self._folder_name(period)}"
 
     def stored_periods(self) -> list[datetime]:
-        """The periods that have rows, from the folder listing alone."""
+        """The periods that have rows, without opening any."""
         column, form = _PARTITIONS[self.period]
-        names = [name for name in files.child_names(self.spark, self.path) if "=" in name]
+        names = self._partition_names()
         if not all(name.startswith(f"{column}=") for name in names):
             raise ValueError(f"{self.path} is not partitioned by {column}")
         return [datetime.strptime(name, f"{column}={form}").replace(tzinfo=UTC) for name in names]
 
+    def periods_ended_by(self, millis: int) -> list[datetime]:
+        """The stored periods that can hold no row at or after these epoch milliseconds."""
+        bounded = [start for start in self.stored_periods() if start < _LATEST]
+        return [start for start in bounded if epoch_millis(start + self.period) <= millis]
+
     def periods_of(self, rows: DataFrame) -> list[datetime]:
         """The periods that these rows fall into; the calendar bounds their number."""
         numbers = rows.select(self._count_of(self.period)).distinct().collect()
@@ -144,12 +192,32 @@ class TimeTable(Table):
 
     def read_periods(self, periods: Iterable[datetime]) -> DataFrame:
         """The rows of some periods, without listing or opening the files of any other."""
-        names = sorted({self._folder_name(start) for start in periods})
-        return self._read_folders(files.existing_children(self.spark, self.path, names))
+        stored = [start for start in set(periods) if files.exists(self.spark, self.folder(start))]
+        return self._read_partitions(map(self._folder_name, stored))
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows whose time lies in ``[start, end)``."""
-        return self._read_overlapping(start, end).where(during(self._instant, start, end))
+        return self._read_overlapping(start, end).where(during(self.instant, start, end))
+
+    def read_until(self, end: datetime) -> DataFrame:
+        """The rows whose time lies before ``end``, however long."""
+        return self._read_overlapping(_EARLIEST, end).where(self._millis < epoch_millis(end))
+
+    def forget_before(self, millis: int) -> None:
+        """Take the rows before a period's start out of the table; their files are cleared later.
+
+        Only the two partitions of absurd times can reach across that moment and need rewriting.
+        """
+        first, last = epoch_millis(_EARLIEST), epoch_millis(_LATEST)
+        edges = {_EARLIEST: millis <= first, _LATEST: millis > last}
+        across = [start for start in self.stored_periods() if edges.get(start)]
+        gone = {self._folder_name(start) for start in self.periods_ended_by(millis) + across}
+        manifest = self.manifest()
+        kept = {name: manifest.partitions[name] for name in set(self._partition_names()) - gone}
+        if across:
+            kept |= self._write_whole(self.read_periods(across).where(self._millis >= millis), ())
+        if kept != manifest.partitions:
+            manifest.commit(kept)
 
     def _folder_name(self, period: datetime) -> str:
         column, form = _PARTITIONS[self.period]
@@ -160,32 +228,43 @@ class TimeTable(Table):
             floor_moment(min(max(moment, _EARLIEST), _LATEST), self.period)
             for moment in (start, end - MICROSECOND)
         )
-        return self.read_periods(each for each in self.stored_periods() if first <= each <= last)
+        manifest = self.manifest()
+        lowest, highest = self._folder_name(first), self._folder_name(last)
+        stored = map(self._folder_name, self.stored_periods())
+        wanted = (name for name in stored if lowest <= name <= highest)
+        return self._read_folders(manifest.folders(wanted))
 
     @property
-    def _instant(self) -> Column:
-        return F.col(self.time) if self.schema[self.time] == "timestamp" else from_millis(self.time)
+    def _millis(self) -> Column:
+        is_timestamp = self.schema[self.time] == "timestamp"
+        return F.unix_millis(self.time) if is_timestamp else F.col(self.time)
 
     def _count_of(self, unit: timedelta) -> Column:
         """The whole units from the earliest partition to a row's time."""
-        first, last = F.lit(epoch_micros(_EARLIEST)), F.lit(epoch_micros(_LATEST))
-        elapsed = F.least(F.greatest(F.unix_micros(self._instant), first), last) - first
-        return F.call_function("div", elapsed, F.lit(micros(unit))).cast("int")
+        first, last = F.lit(epoch_millis(_EARLIEST)), F.lit(epoch_millis(_LATEST))
+        elapsed = F.least(F.greatest(self._millis, first), last) - first
+        return F.call_function("div", elapsed, F.lit(unit // MILLISECOND)).cast("int")
 
     def _labelled(self, rows: DataFrame) -> tuple[DataFrame, str]:
         """The rows with their partition column, and the name of that column."""
         column, _ = _PARTITIONS[self.period]
-        label = self.day
+        label = F.date_add(F.lit(_EARLIEST.date().isoformat()), self._count_of(DAY))
         if self.period == HOUR:
             label = F.concat_ws("T", label, F.lpad(self._count_of(HOUR) % 24, 2, "0"))
         return rows.select(*self.schema, label.alias(column)), column
 
-    def _write_sorted(self, rows: DataFrame, order: Iterable[str]) -> None:
+    def _write_whole(self, rows: DataFrame, order: Iterable[str]) -> dict[str, dict[str, str]]:
         # Rebalancing spreads a busy period over many tasks and packs quiet ones into few files.
         # The sort lets Parquet statistics skip most of a period when one symbol is asked for.
         labelled, column = self._labelled(rows)
-        balanced = labelled.hint("rebalance", column)
-        self._overwrite(balanced.sortWithinPartitions(column, *order), column)
+        written = self._write_version(labelled.hint("rebalance", column), column, *order)
+        return {name: {_WHOLE: version} for name, version in written.items()}
+
+    def _replace(self, rows: DataFrame, order: Iterable[str], note: Note | None = None) -> None:
+        written = self._write_whole(rows, order)
+        if written or note:
+            manifest = self.manifest()
+            manifest.commit({**manifest.partitions, **written}, note)
 
 
 class TimeLog(TimeTable):
@@ -193,24 +272,23 @@ class TimeLog(TimeTable):
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows without a shuffle. A repeated delivery replaces itself and doubles nothing."""
-        labelled, column = self._labelled(rows)
-        self._overwrite(labelled.withColumn("delivery", F.lit(delivery)), column, "delivery")
-
-    def compact(self, before: datetime) -> list[datetime]:
+        written = self._write_version(*self._labelled(rows))
+        manifest = self.manifest()
+        held = manifest.partitions
+        grown = {name: {**held.get(name, {}), delivery: folder} for name, folder in written.items()}
+        if grown:
+            manifest.commit({**held, **grown})
+
+    def compact(self, before_millis: int) -> list[datetime]:
         """Rewrite the deliveries of periods that ended by then as few files, sorted by symbol.
 
         Compacted rows no longer belong to a delivery, so choose a time that no unfinished batch
         still writes to. Returns the periods that were rewritten; a second run rewrites none.
         """
-
-        def has_deliveries(start: datetime) -> bool:
-            names = files.child_names(self.spark, self.folder(start))
-            return any(name.startswith("delivery=") for name in names)
-
-        ended = [start for start in self.stored_periods() if start + self.period <= before]
-        loose = [start for start in ended if has_deliveries(start)]
+        ended, held = self.periods_ended_by(before_millis), self.manifest().partitions
+        loose = [start for start in ended if held[self._folder_name(start)].keys() != {_WHOLE}]
         if loose:
-            self._write_sorted(self.read_periods(loose), ("symbol", self.time))
+            self._replace(self.read_periods(loose), ("symbol", self.time))
         return loose
 
 
@@ -219,49 +297,48 @@ class KeyedTable(TimeTable):
     """A table partitioned by time and sorted by ``key``, of which ``time`` is a part.
 
     ``merge``, ``upsert`` and ``accumulate`` rewrite only the periods that their rows fall into, and
-    return those. They read the rows more than once, so pass cached or stored ones.
+    return those. They read the rows more than once, so pass cached or stored ones. A ``note`` is
+    committed together with the rows.
     """
 
     key: tuple[str, ...]
 
-    def replace_periods(self, rows: DataFrame) -> None:
+    def replace_periods(self, rows: DataFrame, note: Note | None = None) -> None:
         """Make these rows the whole contents of each period that they fall into."""
-        self._write_sorted(rows, self.key)
+        self._replace(rows, self.key, note)
 
     def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> None:
         """Put these rows in the place of those in ``[start, end)``. A period is never emptied."""
-        kept = self._read_overlapping(start, end).where(~during(self._instant, start, end))
+        kept = self._read_overlapping(start, end).where(~during(self.instant, start, end))
         self.replace_periods(kept.unionByName(rows.select(*self.schema)))
 
-    def merge(self, rows: DataFrame, with_stored: Transform) -> list[datetime]:
+    def merge(
+        self, rows: DataFrame, with_stored: Transform, note: Note | None = None
+    ) -> list[datetime]:
         """Replace the periods of these rows by what ``with_stored`` makes of their stored rows."""
         if not self.stored_periods():
-            self.replace_periods(with_stored(no_rows(self.spark, self.schema)))
+            self.replace_periods(with_stored(no_rows(self.spark, self.schema)), note)
             return self.stored_periods()
         periods = self.periods_of(rows)
         if periods:
-            self.replace_periods(with_stored(self.read_periods(periods)))
+            self.replace_periods(with_stored(self.read_periods(periods)), note)
         return periods
 
-    def upsert(self, rows: DataFrame) -> list[datetime]:
+    def upsert(self, rows: DataFrame, note: Note | None = None) -> list[datetime]:
         """Insert rows, or replace those with the same key. The rows must be unique by key."""
+        return self.merge(rows, lambda stored: self.overlaid(stored, rows), note)
 
-        def with_stored(stored: DataFrame) -> DataFrame:
-            kept = stored.join(rows.select(*self.key), list(self.key), "left_anti")
-            return kept.unionByName(rows.select(*self.schema))
-
-        return self.merge(rows, with_stored)
+    def overlaid(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """What ``stored`` would be after an upsert of ``rows``."""
+        kept = stored.join(rows.select(*self.key), list(self.key), "left_anti")
+        return kept.unionByName(rows.select(*self.schema))
 
     def accumulate(self, rows: DataFrame, delivery: str, combine: Transform) -> list[datetime]:
         """Add rows to running totals: ``combine`` reduces the stored and new rows together.
 
-        The table needs a ``delivery`` column. It marks the periods that the latest delivery went
-        into, so repeating that delivery adds nothing.
+        The table notes its latest delivery, so repeating that one adds nothing.
         """
-
-        def with_stored(stored: DataFrame) -> DataFrame:
-            done = self.periods_of(stored.where(F.col("delivery") == delivery))
-            together = stored.drop("delivery").unionByName(rows.where(~self.is_in(done)))
-            return combine(together).withColumn("delivery", F.lit(delivery))
-
-        return self.merge(rows, with_stored)
+        note = {"delivery": delivery}
+        if self.manifest().note == note:
+            return self.periods_of(rows)
+        return self.merge(rows, lambda stored: combine(stored.unionByName(rows)), note)

@@ -17,6 +17,9 @@ from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
 # A burst ends when its symbol does not trade for longer than this.
 QUIET_GAP = 10 * SECOND
 
+# How far the partitions of a topic may drift apart before the lag monitor stops waiting for one.
+PARTITION_DRIFT = HOUR
+
 
 def start_burst_job(
     messages: DataFrame, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
@@ -28,7 +31,8 @@ def start_burst_job(
     stored bursts of their period. A trade may come any time later and still join two bursts.
     """
 
-    def sum_by_slot(trades: DataFrame) -> DataFrame:
+    def sum_by_slot(batch: DataFrame) -> DataFrame:
+        trades = trades_in(batch)
         slots = trades.groupBy("symbol", floor_time("event_ts", QUIET_GAP).alias("slot")).agg(
             F.min("event_ts").alias("first_at"),
             F.max("event_ts").alias("last_at"),
@@ -39,8 +43,7 @@ def start_burst_job(
     def deliver(slots: DataFrame, name: str) -> None:
         store.bursts.accumulate(slots, name, _bursts(store).within_periods)
 
-    trades = trades_in(messages).select("symbol", "event_ts", "price", "quantity")
-    return [start_stream(trades, deliver, checkpoint, trigger, prepare=sum_by_slot)]
+    return [start_stream(messages, deliver, checkpoint, trigger, prepare=sum_by_slot, spread=True)]
 
 
 def read_bursts(store: Store) -> DataFrame:
@@ -58,11 +61,12 @@ def start_lag_monitor(
     store: Store,
     checkpoint: str,
     trigger: Trigger = DEFAULT_TRIGGER,
-    delay: timedelta = HOUR,
+    delay: timedelta = PARTITION_DRIFT,
 ) -> list[StreamingQuery]:
     """Keep percentiles of how far messages lag behind their trades, per partition and window.
 
-    The state is one sketch per open window. ``delay`` is how far partitions may drift apart.
+    The state is one sketch per open window. After the backlog, which must be one batch, messages
+    that arrived more than ``delay`` before the newest are not counted.
     """
     lags = message_lags(decode_messages(messages).withWatermark("msg_time", interval(delay)))
 

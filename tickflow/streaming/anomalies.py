@@ -4,6 +4,8 @@ Its memory is a table of volumes, not stream state. So no candle is ever too lat
 does not depend on how the stream is cut into batches.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +40,7 @@ def start_anomaly_job(
     def deliver(batch: DataFrame, _: str) -> None:
         revise_anomalies(store, batch, threshold)
 
-    return [start_stream(versions, deliver, checkpoint, trigger)]
+    return [start_stream(versions, deliver, checkpoint, trigger, prepare=newest_revisions)]
 
 
 def seed_anomalies(store: Store, candles: DataFrame, threshold: float = THRESHOLD) -> None:
@@ -47,19 +49,22 @@ def seed_anomalies(store: Store, candles: DataFrame, threshold: float = THRESHOL
     revise_anomalies(store, versions, threshold)
 
 
-def revise_anomalies(store: Store, versions: DataFrame, threshold: float = THRESHOLD) -> None:
+def revise_anomalies(
+    store: Store, versions: DataFrame, threshold: float = THRESHOLD, noise: float = 0
+) -> list[datetime]:
     """Remember these candles, then score again the periods whose anomalies they can affect.
 
     An anomaly that no longer holds stays in the table as ``withdrawn``, so that whoever acted on it
-    can find out.
+    can find out. Returns those periods.
     """
     history, table = store.volume_history, store.anomalies
     changed = history.merge(versions, lambda known: newest_revisions(known.unionByName(versions)))
     affected = table.around(changed, after=_REACH)
     context = history.read_periods(history.around(affected, before=_REACH))
-    holding = volume_anomalies(context, threshold).where(table.is_in(affected))
+    holding = volume_anomalies(context, threshold, noise).where(table.is_in(affected))
     every = table.read_periods(affected).select(*table.key).join(holding, list(table.key), "full")
     table.replace_periods(every.withColumn("withdrawn", F.col("anomaly_score").isNull()))
+    return affected
 
 
 def read_anomalies(store: Store) -> DataFrame:

@@ -1,33 +1,34 @@
-"""The candle job and its variants: windowed aggregations of the trade stream."""
+"""The candle job and its variants: aggregations of the trade stream by time."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.concurrency import side_by_side
-from tickflow.functions.clock import SECOND, interval
+from tickflow.functions.clock import EPOCH, MINUTE, SECOND, floor_time, interval
 from tickflow.operators.candles import (
+    SLIDING_LENGTH,
     candle_messages,
+    candles_of,
+    price_measures,
     sliding_vwap,
-    summarize_windows,
-    window_candles,
-    with_window,
+    turnover_measures,
+    vwap,
 )
 from tickflow.operators.rollups import ROLLUP_WIDTH, roll_up, rollup_measures
-from tickflow.operators.snapshots import merge_snapshot
-from tickflow.operators.trades import invalid_messages, trades_in
-from tickflow.session import STATE_ON_DISK
+from tickflow.operators.snapshots import as_snapshots, merge_snapshots
+from tickflow.operators.trades import trades_in
 from tickflow.sources.topics import Topic
 from tickflow.storage.database import CandleDatabase
 from tickflow.storage.store import Store
 from tickflow.storage.tables import AppendTable, KeyedTable, ReplaceableTable
+from tickflow.storage.workspace import cached
 from tickflow.streaming.ingest import start_trade_ingest
-from tickflow.streaming.runner import BACKLOG, DEFAULT_TRIGGER, Trigger, start_stream, wait_for
+from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, in_sequence, start_stream
+from tickflow.streaming.totals import Intake, MinuteTotals
 
 # A window stays open until a trade this much later than its end has been seen.
 WATERMARK_DELAY = 10 * SECOND
@@ -48,7 +49,7 @@ class CandleOutputs:
         """Send one batch of changed candles to all outputs. Repeating it changes no table."""
         actions = [lambda: self._store(candles)]
         if self.snapshot:
-            actions.append(lambda: update_snapshot(self.snapshot, candles))
+            actions.append(lambda: update_snapshot(self.snapshot, as_snapshots(candles)))
         if self.topic:
             actions.append(lambda: self.topic.publish(candle_messages(candles), name))
         if self.database:
@@ -61,14 +62,9 @@ class CandleOutputs:
             self.rollup.replace_periods(roll_up(self.table.read_periods(changed)))
 
 
-def update_snapshot(snapshot: ReplaceableTable, updates: DataFrame) -> None:
-    """Merge written candles into a stored snapshot."""
-    snapshot.replace(merge_snapshot(snapshot.read(), updates))
-
-
-def watermarked_trades(messages: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """The valid trades of a message stream. Invalid ones cannot move the watermark."""
-    return trades_in(messages).withWatermark("event_ts", interval(delay))
+def update_snapshot(snapshot: ReplaceableTable, newer: DataFrame) -> None:
+    """Merge further snapshots of symbols into the stored ones."""
+    snapshot.replace(merge_snapshots(snapshot.read().unionByName(newer)))
 
 
 def start_candle_job(
@@ -76,57 +72,20 @@ def start_candle_job(
     outputs: CandleOutputs,
     checkpoint: str,
     trigger: Trigger = DEFAULT_TRIGGER,
-    delay: timedelta = WATERMARK_DELAY,
-    deduplicate: bool = False,
+    intake: Intake = Intake(WATERMARK_DELAY),
 ) -> list[StreamingQuery]:
     """Build one-minute candles from trade messages and deliver each one whenever it changes.
 
-    One aggregation feeds all outputs. A backlog arrives as one batch, so none of it is late; after
-    that, a trade is dropped once the watermark has passed the end of its minute. Deliveries replace
-    whole candles: after losing the checkpoint, replay from the start of a minute or earlier.
+    Each message is read once for all outputs. No trade of a backlog makes another late; after it,
+    a trade is dropped once the watermark has passed the end of its minute. Deliveries replace whole
+    candles: after losing the checkpoint, replay from the start of a minute or earlier.
     """
-    if deduplicate:
-        windowed = _unique_trades(messages, delay)
-    else:
-        windowed = with_window(watermarked_trades(messages, delay))
-    # In a stream this is the time of the batch, which the checkpoint keeps for replays.
-    candles = window_candles(windowed).withColumn("written_at", F.current_timestamp())
-    settings = STATE_ON_DISK if deduplicate else None
-    queries = [
-        start_stream(
-            candles, outputs.deliver, f"{checkpoint}/candles", trigger, "update", settings=settings
-        )
-    ]
-    if outputs.quarantine:
-        invalid = invalid_messages(messages)
-        queries.append(
-            start_stream(invalid, outputs.quarantine.append, f"{checkpoint}/quarantine", trigger)
-        )
-    return queries
-
-
-def _unique_trades(messages: DataFrame, delay: timedelta) -> DataFrame:
-    """Each valid trade once, with its window. It is remembered as long as that window is open.
-
-    A trade without an id cannot be recognised, so its place in the topic stands in for one.
-    """
-    place = F.concat_ws("/", "msg_partition", "msg_offset", F.unix_micros("msg_time"))
-    identity = ["symbol", "trade_id", "trade_time", "price", "quantity", "place"]
-    identified = trades_in(messages).withColumn("place", F.when(F.col("trade_id").isNull(), place))
-    trades = identified.select(identity)
-    watermarked = (
-        trades.mapInArrow(_distinct_in_batches, trades.schema)
-        .withColumn("event_ts", F.timestamp_millis("trade_time"))
-        .withWatermark("event_ts", interval(delay))
-    )
-    return with_window(watermarked).dropDuplicates(["window", *identity])
+    totals = MinuteTotals(messages.sparkSession, checkpoint, intake, outputs.quarantine)
 
+    def deliver(changed: DataFrame, name: str) -> None:
+        outputs.deliver(candles_of(changed), name)
 
-def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` would shuffle every copy of a trade to the same task."""
-    for batch in batches:
-        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
+    return totals.start(messages, deliver, trigger)
 
 
 def start_closed_rollup(
@@ -136,31 +95,45 @@ def start_closed_rollup(
     trigger: Trigger = DEFAULT_TRIGGER,
     delay: timedelta = WATERMARK_DELAY,
 ) -> list[StreamingQuery]:
-    """Append each five-minute bar once, when the watermark has passed its end."""
-    minutes = summarize_windows(with_window(watermarked_trades(messages, delay)))
-    bars = (
-        minutes.withColumn("minute", F.unix_micros("window.start"))
-        .groupBy(F.window("window", interval(ROLLUP_WIDTH)), "symbol")
-        .agg(*rollup_measures("minute"))
-        .withColumn("bucket", F.col("window.start"))
+    """Append each five-minute bar once, when the watermark has passed its end.
+
+    Spark's watermark moves with every batch, so the stream of messages must not be paced.
+    """
+    # The watermark starts at 1970. Earlier trades wait in its first window, under their own minute.
+    clocked = trades_in(messages).withColumns(
+        {
+            "window_start": floor_time("event_ts", MINUTE),
+            "clock": F.greatest("event_ts", F.lit(EPOCH)),
+        }
     )
+    minutes = (
+        clocked.withWatermark("clock", interval(delay))
+        .groupBy(F.window("clock", interval(MINUTE)), "window_start", "symbol")
+        .agg(*price_measures(), *turnover_measures())
+        .withColumns({"vwap": vwap(), "bucket": floor_time("window_start", ROLLUP_WIDTH)})
+    )
+    buckets = minutes.groupBy(F.window("window", interval(ROLLUP_WIDTH)), "bucket", "symbol")
+    bars = buckets.agg(*rollup_measures())
     return [start_stream(bars, store.closed_rollup.append, checkpoint, trigger)]
 
 
 def start_sliding_vwap(
-    messages: DataFrame,
-    store: Store,
-    checkpoint: str,
-    trigger: Trigger = DEFAULT_TRIGGER,
-    delay: timedelta = WATERMARK_DELAY,
+    messages: DataFrame, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
 ) -> list[StreamingQuery]:
-    """Keep a five-minute volume-weighted price per symbol that moves on every minute."""
-    windows = sliding_vwap(watermarked_trades(messages, delay))
+    """Keep a five-minute volume-weighted price per symbol that moves on every minute.
 
-    def deliver(batch: DataFrame, _: str) -> None:
-        store.sliding_vwap.upsert(batch)
+    No trade is too late: the windows that hold its minute are summed again from the minute totals.
+    """
+    totals, table = MinuteTotals(store.spark, checkpoint), store.sliding_vwap
+
+    def deliver(changed: DataFrame, _: str) -> None:
+        minutes = totals.table
+        near = minutes.around(minutes.periods_of(changed), SLIDING_LENGTH, SLIDING_LENGTH)
+        windows = sliding_vwap(minutes.overlaid(minutes.read_periods(near), changed))
+        with cached(windows.join(sliding_vwap(changed), list(table.key), "semi")) as moved:
+            table.upsert(moved)
 
-    return [start_stream(windows, deliver, checkpoint, trigger, "update")]
+    return totals.start(messages, deliver, trigger)
 
 
 def start_frame_chain(
@@ -169,15 +142,14 @@ def start_frame_chain(
     store: Store,
     checkpoint: str,
     trigger: Trigger = DEFAULT_TRIGGER,
-    delay: timedelta = WATERMARK_DELAY,
 ) -> list[StreamingQuery]:
     """Run everything from exchange frames through the trade topic and candles to the rollup.
 
-    Each stage has its own checkpoint. For a backlog the first stage finishes before the next
-    starts, so that the candle job sees all of it at once and drops nothing as late.
+    Each stage has its own checkpoint, and nothing is dropped as late.
     """
-    ingest = start_trade_ingest(frames, topic, store, f"{checkpoint}/ingest", trigger)
-    if trigger is BACKLOG:
-        wait_for(ingest)
     outputs = CandleOutputs(store.candles, rollup=store.rollup, quarantine=store.bad_messages)
-    return ingest + start_candle_job(topic.stream(), outputs, checkpoint, trigger, delay)
+    return in_sequence(
+        trigger,
+        lambda: start_trade_ingest(frames, topic, store, f"{checkpoint}/ingest", trigger),
+        lambda: start_candle_job(topic.stream(), outputs, checkpoint, trigger, Intake()),
+    )

@@ -1,51 +1,46 @@
 """Live indicators: VWAP, relative strength and volume score for every traded minute."""
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.clock import MINUTE
-from tickflow.operators.anomalies import HISTORY, volume_scores
-from tickflow.operators.candles import build_candles
+from tickflow.operators.anomalies import HISTORY, ROUNDING_NOISE, volume_scores
+from tickflow.operators.candles import candles_of
 from tickflow.operators.indicators import RSI_PERIOD, with_rsi
 from tickflow.schemas import CANDLE_KEY, INDICATOR_INPUT
 from tickflow.storage.store import Store
-from tickflow.storage.workspace import cached
-from tickflow.streaming.candles import WATERMARK_DELAY, watermarked_trades
-from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
+from tickflow.storage.tables import KeyedTable
+from tickflow.storage.workspace import cached, staged
+from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger
+from tickflow.streaming.totals import MinuteTotals
 
 # A candle's indicators depend on at most this many earlier candles. Twice as many are kept at hand
 # for each symbol, which leaves room for the newest ones to be revised.
 _REACH = max(RSI_PERIOD, HISTORY // MINUTE)
 _KEPT = 2 * _REACH
 
-# Volumes are sums of doubles, so a spread below this share of their mean is rounding noise.
-_NOISE = 1e-9
-
 
 def start_indicator_job(
-    messages: DataFrame,
-    store: Store,
-    checkpoint: str,
-    trigger: Trigger = DEFAULT_TRIGGER,
-    delay: timedelta = WATERMARK_DELAY,
+    messages: DataFrame, store: Store, checkpoint: str, trigger: Trigger = DEFAULT_TRIGGER
 ) -> list[StreamingQuery]:
-    """Keep the indicator table up to date with the trade stream."""
-    candles = build_candles(watermarked_trades(messages, delay)).select(*INDICATOR_INPUT)
+    """Keep the indicator table up to date with the trade stream. No trade is too late."""
 
-    def deliver(batch: DataFrame, _: str) -> None:
-        revise_indicators(store, batch)
+    def deliver(totals: DataFrame, _: str) -> None:
+        with staged(candles_of(totals).select(*INDICATOR_INPUT), "candles") as candles:
+            revise_indicators(store, candles)
 
-    return [start_stream(candles, deliver, checkpoint, trigger, "update")]
+    return MinuteTotals(store.spark, checkpoint).start(messages, deliver, trigger)
 
 
 def revise_indicators(store: Store, candles: DataFrame) -> None:
     """Upsert changed candles, and recompute each symbol's rows from its earliest change on.
 
     The earlier candles come from a small table of each symbol's newest, however long it has been
-    silent. Only a change that reaches back beyond those makes the job read the indicator table.
+    silent. Only a change that reaches back beyond those makes the job read the indicator table,
+    and then only as far back as that symbol needs.
     """
     changes = candles.groupBy("symbol").agg(F.min("window_start").alias("changed_from"))
     is_affected = F.col("window_start") >= F.col("changed_from")
@@ -53,19 +48,39 @@ def revise_indicators(store: Store, candles: DataFrame) -> None:
     def revised(known: DataFrame) -> DataFrame:
         return known.join(candles, list(CANDLE_KEY), "left_anti").unionByName(candles)
 
-    at_hand = store.indicator_history.read()
+    known = at_hand = store.indicator_history.read()
     too_deep = (
         at_hand.join(changes, "symbol")
-        .groupBy("symbol")
+        .groupBy("symbol", "changed_from")
         .agg(F.count("*").alias("kept"), F.count_if(~is_affected).alias("earlier"))
         .where((F.col("kept") == _KEPT) & (F.col("earlier") < _REACH))
+        .select("symbol", "changed_from")
     )
-    known = at_hand if too_deep.isEmpty() else store.indicators.read().select(*INDICATOR_INPUT)
+    if periods := _periods_reaching(store.indicators, too_deep):
+        stored = store.indicators.read_periods(periods).join(too_deep, "symbol", "semi")
+        others = at_hand.join(too_deep, "symbol", "anti")
+        known = others.unionByName(stored.select(*INDICATOR_INPUT))
     with cached(_score(revised(known).join(changes, "symbol")).where(is_affected)) as scored:
         store.indicators.upsert(scored)
     store.indicator_history.replace(_newest(revised(at_hand), _KEPT))
 
 
+def _periods_reaching(table: KeyedTable, changes: DataFrame) -> list[datetime]:
+    """The periods from the earliest change on, and enough before it; the look-back doubles."""
+    changed = table.periods_of(changes.select(F.col("changed_from").alias(table.time)))
+    if not changed:
+        return []
+    stored = table.stored_periods()
+    first, back = sum(start < changed[0] for start in stored), 1
+    while back < first:
+        rows = table.read_periods(stored[first - back :]).join(changes, "symbol", "right")
+        earlier = F.count_if(F.col("window_start") < F.col("changed_from")).alias("earlier")
+        if rows.groupBy("symbol").agg(earlier).where(F.col("earlier") < _REACH).isEmpty():
+            return stored[first - back :]
+        back *= 2
+    return stored
+
+
 def _newest(rows: DataFrame, count: int) -> DataFrame:
     """Spark keeps only each task's newest rows of a symbol before the shuffle."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("window_start")))
@@ -73,5 +88,4 @@ def _newest(rows: DataFrame, count: int) -> DataFrame:
 
 
 def _score(series: DataFrame) -> DataFrame:
-    varies = F.col("sd_volume") > _NOISE * F.col("mean_volume")
-    return volume_scores(with_rsi(series)).withColumn("zscore", F.when(varies, F.col("zscore")))
+    return volume_scores(with_rsi(series), noise=ROUNDING_NOISE)

@@ -13,6 +13,7 @@ from tickflow.operators.trades import (
     accepted,
     as_stored_trades,
     decode_messages,
+    refuse_untimely,
     rejected,
 )
 from tickflow.schemas import METADATA, TAGGED_POST, TRADE
@@ -37,8 +38,10 @@ def start_trade_ingest(
             lambda: store.bad_frames.append(rejected(batch), name),
         )
 
-    checked = _text_only_if_rejected(normalize_frames(frames), "payload")
-    return [start_stream(checked, deliver, checkpoint, trigger)]
+    def normalize(batch: DataFrame) -> DataFrame:
+        return _text_only_if_rejected(normalize_frames(batch), "payload")
+
+    return [start_stream(frames, deliver, checkpoint, trigger, prepare=normalize, spread=True)]
 
 
 def start_metadata_ingest(
@@ -62,7 +65,7 @@ def start_metadata_ingest(
             lambda: store.bad_polls.append(rejected(batch), name),
         )
 
-    return [start_stream(polls, deliver, checkpoint, trigger, prepare=normalize)]
+    return [start_stream(polls, deliver, checkpoint, trigger, prepare=normalize, spread=True)]
 
 
 def start_post_ingest(
@@ -93,8 +96,10 @@ def start_trade_archive(
             lambda: store.unarchived_messages.append(rejected(batch), name),
         )
 
-    checked = _text_only_if_rejected(decode_messages(messages), "msg_value")
-    return [start_stream(checked, deliver, checkpoint, trigger)]
+    def decode(batch: DataFrame) -> DataFrame:
+        return _text_only_if_rejected(refuse_untimely(decode_messages(batch)), "msg_value")
+
+    return [start_stream(messages, deliver, checkpoint, trigger, prepare=decode, spread=True)]
 
 
 def _text_only_if_rejected(checked: DataFrame, text: str) -> DataFrame:

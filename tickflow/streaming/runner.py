@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.clock import SECOND, interval
 from tickflow.schemas import no_rows
-from tickflow.session import SHARED_CLASSES, unless_set
+from tickflow.session import SHARED_CLASSES, STATE_ON_DISK, unless_set
 from tickflow.storage import files
 from tickflow.storage.workspace import cached
 
@@ -40,13 +40,16 @@ def start_stream(
     trigger: Trigger,
     mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    settings: Mapping[str, str] | None = None,
+    spread: bool = False,
 ) -> StreamingQuery:
     """Call ``deliver(prepare(batch), name)`` for every batch that is not empty.
 
     The prepared batch is cached, so the source is read once however many outputs there are. Its
     name is the same when the batch is replayed, and differs from every name used under an earlier,
     lost checkpoint. An error in ``deliver`` stops the stream, and the next start replays the batch.
+
+    If ``prepare`` costs more than a shuffle, ``spread`` gives every core a part of a batch that has
+    fewer partitions. Any state of the stream is kept in RocksDB.
     """
     spark = rows.sparkSession
 
@@ -55,7 +58,11 @@ def start_stream(
         started = time.monotonic()
         # A stream's own session has adaptive execution switched off. The union moves the batch
         # back to the caller's, where joins and writes adapt to its size and skew.
-        with cached(prepare(no_rows(spark, dict(batch.dtypes)).union(batch))) as prepared:
+        moved = no_rows(spark, dict(batch.dtypes)).union(batch)
+        cores = spark.sparkContext.defaultParallelism
+        if spread and batch.rdd.getNumPartitions() < cores:
+            moved = moved.repartition(cores)
+        with cached(prepare(moved)) as prepared:
             if size := prepared.count():
                 deliver(prepared, name)
         seconds = time.monotonic() - started
@@ -64,10 +71,26 @@ def start_stream(
     timing = {"availableNow": True} if trigger is BACKLOG else {"processingTime": interval(trigger)}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**timing)
     renaming = _MOUNTED_CHECKPOINTS if files.is_mounted(spark, checkpoint) else {}
-    with unless_set(spark, SHARED_CLASSES | renaming | dict(settings or {})):
+    with unless_set(spark, SHARED_CLASSES | STATE_ON_DISK | renaming):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def in_sequence(
+    trigger: Trigger, *stages: Callable[[], Sequence[StreamingQuery]]
+) -> list[StreamingQuery]:
+    """Start jobs that feed each other. For a backlog, each ends before the next looks for input."""
+    queries: list[StreamingQuery] = []
+    try:
+        for start in stages:
+            queries += start()
+            if trigger is BACKLOG:
+                wait_for(queries)
+    except BaseException:
+        stop_all(queries)
+        raise
+    return queries
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     try:

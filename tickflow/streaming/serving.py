@@ -8,12 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.concurrency import side_by_side
 from tickflow.functions.json_records import to_messages
-from tickflow.operators.snapshots import TIME_TO_LIVE, current_outages, feed_pushes, past_outages
+from tickflow.operators.snapshots import (
+    TIME_TO_LIVE,
+    as_snapshots,
+    current_outages,
+    extend_timeline,
+    feed_pushes,
+    merge_snapshots,
+    newest_writes,
+    past_outages,
+)
 from tickflow.schemas import PUSH
 from tickflow.series.extent import newest_time
 from tickflow.series.runs import Sessions
 from tickflow.sources.topics import Topic
 from tickflow.storage.store import Store
+from tickflow.storage.workspace import cached
 from tickflow.streaming.candles import update_snapshot
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
 
@@ -26,7 +36,8 @@ def start_snapshot_job(
     def deliver(batch: DataFrame, _: str) -> None:
         update_snapshot(store.snapshot, batch)
 
-    return [start_stream(updates, deliver, checkpoint, trigger)]
+    snapshots = as_snapshots(updates)
+    return [start_stream(snapshots, deliver, checkpoint, trigger, prepare=merge_snapshots)]
 
 
 def start_live_feed(
@@ -38,15 +49,28 @@ def start_live_feed(
 ) -> list[StreamingQuery]:
     """Publish a push whenever a symbol's current candle really changes.
 
-    Pushes go out before the feed notes them as sent, so a failure between the two loses none.
+    Writes may arrive in any order: the timeline is worked out again from the earliest period that a
+    batch touches, and only pushes that are new or different go out. They do so before the timeline
+    is stored, so a failure between the two loses none. ``read_pushes`` gives the settled feed.
     """
+    table = store.feed_timeline
 
-    def deliver(batch: DataFrame, name: str) -> None:
-        pushes = feed_pushes(store.feed_snapshot.read(), batch)
-        topic.publish(to_messages(pushes, PUSH), name)
-        update_snapshot(store.feed_snapshot, batch)
+    def deliver(writes: DataFrame, name: str) -> None:
+        periods = table.stored_periods()
+        since = periods and table.periods_of(writes)[0]
+        known = table.read_periods(start for start in periods if start >= since)
+        with cached(extend_timeline(known, store.feed_snapshot.read(), writes)) as timeline:
+            unsent = feed_pushes(timeline).exceptAll(feed_pushes(known))
+            topic.publish(to_messages(unsent, PUSH), name)
+            table.replace_periods(timeline)
+        update_snapshot(store.feed_snapshot, as_snapshots(writes.select("symbol", "current.*")))
 
-    return [start_stream(updates, deliver, checkpoint, trigger)]
+    return [start_stream(updates, deliver, checkpoint, trigger, prepare=newest_writes)]
+
+
+def read_pushes(store: Store) -> DataFrame:
+    """One push per symbol and moment, as they stand after all writes that have arrived."""
+    return feed_pushes(store.feed_timeline.read())
 
 
 def start_outage_monitor(

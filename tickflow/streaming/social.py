@@ -19,7 +19,7 @@ from tickflow.operators.social import (
     trading_after_posts,
 )
 from tickflow.operators.tagging import Tagger
-from tickflow.operators.trades import valid_trades
+from tickflow.operators.trades import dated_trades
 from tickflow.storage.store import Store
 from tickflow.storage.workspace import cached
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
@@ -65,7 +65,7 @@ def start_post_trade_join(
     tagger, table = Tagger(markets), store.post_reactions
     minute = floor_time("event_ts", MINUTE).alias("minute")
     both = (
-        valid_trades(trades)
+        dated_trades(trades)
         .select("symbol", minute, "price", "quantity")
         .unionByName(posts.select(F.struct(*_READING).alias("post")), allowMissingColumns=True)
     )
