@@ -11,6 +11,8 @@ from tickflow.operators.tagging import Tagger
 from tickflow.storage.store import Store
 from tickflow.streaming.runner import DEFAULT_TRIGGER, Trigger, start_stream
 
+_VIEWS = ("bullish", "bearish")
+
 
 def start_sentiment_job(
     posts: DataFrame,
