@@ -123,11 +123,16 @@ class _Outline:
         for _ in range(shards - 1):
             earliest.append(self._at_least(earliest[-1] - capacity))
         share = self.even_share(shards)
-        marks = [0, *accumulate(min(end - start, share) for start, end in pairwise(self._offsets))]
-        cuts, cut, last = [], 0, len(marks) - 1
+        sizes = [end - start for start, end in pairwise(self._offsets)]
+        # A larger group counts as one share, and the stretches between such are divided separately.
+        marks = [0, *accumulate(min(size, share) for size in sizes)]
+        stops = [at + side for at, size in enumerate(sizes) if size > share for side in (0, 1)]
+        cuts, cut, last = [], 0, len(sizes)
         for left in range(shards, 1, -1):
             at = bisect_left(self._offsets, cut)
-            even = marks[at] + (marks[last] - marks[at]) / left
+            stretch = marks[next((stop for stop in stops if stop > at), last)] - marks[at]
+            parts = max(round(left * stretch / (marks[last] - marks[at] or 1)), 1)
+            even = marks[at] + stretch / parts
             above = min(bisect_left(marks, even), last)
             below_is_nearer = above - 1 > at and even - marks[above - 1] < marks[above] - even
             nearest = self._offsets[above - below_is_nearer]
