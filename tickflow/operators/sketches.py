@@ -7,20 +7,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import DAY, MINUTE, floor_time, from_millis, interval, utc_day
+from tickflow.functions.numbers import floor_div
 from tickflow.operators.trades import notional
 
 # 2 ** 14 registers give a standard error of about 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
 
-# Rank errors are about one over these: 0.01% for trade sizes, 0.05% for lags.
-_NOTIONAL_ACCURACY = 10_000
+# The rank errors are about 0.02% for trade sizes and 0.05% for lags.
+_NOTIONAL_SKETCH_SIZE = 16_384
 _LAG_ACCURACY = 2_000
 
+# The sketches of this many tasks are merged first, so that no task gets those of all.
+_FAN_IN = 256
+
 
 def notional_quantiles(trades: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the value of valid trades, per symbol and, under a null symbol, overall."""
-    grouped = trades.rollup("symbol").agg(
-        F.count("*").alias("trades"), _estimates(notional(), percents, _NOTIONAL_ACCURACY)
+    values = trades.select(
+        F.explode(F.array("symbol", F.lit(None))).alias("symbol"),
+        floor_div(F.spark_partition_id(), _FAN_IN).alias("lane"),
+        notional().alias("value"),
+    )
+    lanes = values.groupBy("symbol", "lane").agg(
+        F.count("*").alias("trades"),
+        F.kll_sketch_agg_double("value", _NOTIONAL_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", _NOTIONAL_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([each / 100 for each in percents]))
+    grouped = lanes.groupBy("symbol").agg(
+        F.sum("trades").alias("trades"), estimates.alias("estimates")
     )
     listed = _one_row_per_percent(grouped, percents, "notional_value")
     return listed.select("symbol", "percent", "trades", "notional_value")
