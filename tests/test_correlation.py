@@ -67,7 +67,9 @@ def test_groups_are_the_families(returns, tiling):
     assert_same_rows(groups, [*expected, ("FLAT", "FLAT", 1), ("RARE", "RARE", 1)])
 
 
-def test_components_follow_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_components_follow_a_long_chain_and_a_hub(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("tickflow.operators.components.LINKS_PER_TASK", links_per_task)
     chain = Random(1).sample(range(60), 60)
     links = [*pairwise(chain), *((200, leaf) for leaf in range(100, 200)), (7, 7), (500, 500)]
     found = connected_components(frame(spark, {"node": "int", "root": "int"}, links))

@@ -2,15 +2,22 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of a component's size, not with the length of its chains.
+Before them each task collapses its own links into stars, which leaves the passes little to do.
 """
 
+import math
+from collections.abc import Iterator
 from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.session import shuffle_partitions
-from tickflow.storage.workspace import Workspace
+from tickflow.storage.workspace import Workspace, staged
+
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least node of a component gets no row of its own.
     """
     workspace = Workspace(links.sparkSession, "components")
-    edges = workspace.write(_pointing_down(links), "0")
+    with staged(links.select("node", "root"), "links") as given:
+        tasks = max(1, math.ceil(given.count() / LINKS_PER_TASK))
+        stars = given.repartition(tasks).mapInArrow(_local_stars, given.schema)
+        edges = workspace.write(stars, "0")
     for number, step in enumerate(cycle((_large_star, _small_star))):
         if _are_stars(edges):
             break
@@ -28,6 +38,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def star_links(nodes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within one task: each node that reaches a lesser one, and the least that it reaches.
+
+    The two rows of ``ends`` give the links as indexes into ``nodes``, which may repeat.
+    """
+    names, numbers = np.unique(nodes, return_inverse=True)
+    ends, roots = numbers[ends], np.arange(len(names))
+    # Hang the greater root of each link under the lesser, then point everything at its root.
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    linked = roots != np.arange(len(names))
+    return names[linked], names[roots[linked]]
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if own := list(batches):
+        links = pa.Table.from_batches(own)
+        nodes = np.concatenate([column.to_numpy() for column in links.columns])
+        stars = star_links(nodes, np.arange(len(nodes)).reshape(2, -1))
+        yield pa.record_batch(list(stars), schema=links.schema)
+
+
 def _pointing_down(edges: DataFrame) -> DataFrame:
     """Distinct edges, each from the greater node to the lesser."""
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")

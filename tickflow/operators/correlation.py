@@ -1,15 +1,18 @@
 """Correlations between all symbols, as a blocked matrix product.
 
-Symbols are hashed into groups and time is cut into slabs. One task multiplies the returns of two
-groups in one slab, and a second stage merges the slabs of each such tile. Pairs of symbols exist
-only as cells of a tile's matrices: a tile gives out its few best peers or its connected groups,
-never a row per pair. No pair is skipped, so the result is exact.
+Symbols are hashed into groups and time is cut into slabs. A task streams the slabs of two groups,
+a tile, and merges their products as it goes. Only if there are fewer tiles than tasks are a tile's
+slabs dealt into lanes, so at most one set of matrices per task is ever shuffled. Pairs of symbols
+exist only as cells of those: a tile gives out its few best peers or its connected groups, never a
+row per pair. No pair is skipped, so the result is exact.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -17,19 +20,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.clock import DAY, floor_time
-from tickflow.operators.components import connected_components
+from tickflow.operators.components import connected_components, star_links
 from tickflow.operators.moments import PairMoments
 from tickflow.operators.prices import MIN_OBSERVATIONS
+from tickflow.session import shuffle_partitions
 
 # Later digits depend on the tiling, and must not decide between equally good peers.
 _RANKED_DECIMALS = 12
 
+_LANE = ("low", "high", "lane")
+
 
 @dataclass(frozen=True)
 class Tiling:
     """The size of one task's share. The defaults need a few megabytes per matrix."""
 
-    symbols_per_group: int = 256
+    symbols_per_group: int = 512
     slab: timedelta = 4 * DAY
 
 
@@ -71,23 +77,28 @@ def _over_tiles(
     """The rows that ``report`` makes of each tile's moments over all time."""
     symbols = returns.agg(F.approx_count_distinct("symbol")).first()[0]
     groups = max(1, math.ceil(symbols / tiling.symbols_per_group))
+    lanes = max(1, shuffle_partitions(returns.sparkSession) // math.comb(groups + 1, 2))
 
-    def measure_slab(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        low, high, _ = key
-        sides = (_matrix(series[series["group"] == side]) for side in (low, high))
-        moments = PairMoments.of(*sides)
-        return pd.DataFrame([(low, high, moments.rows, moments.columns, moments.to_bytes())])
+    def report_tiles(tiles: Iterable[PairMoments]) -> Iterator[pd.DataFrame]:
+        return (report(moments) for moments in tiles if moments.rows and moments.columns)
 
-    def merge_slabs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = PairMoments.empty()
-        for batch in batches:
-            for rows, columns, data in zip(batch["rows"], batch["columns"], batch["data"]):
-                total = total.merged(PairMoments.from_bytes(list(rows), list(columns), data))
-        if total.rows and total.columns:
-            yield report(total)
+    def whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return report_tiles(moments for _, moments in _lane_moments(batches))
+
+    def partial_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (low, high, _), moments in _lane_moments(batches):
+            yield pd.DataFrame([(low, high, moments.rows, moments.columns, moments.to_bytes())])
+
+    def merge_lanes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (
+            PairMoments.from_bytes(list(rows), list(columns), data)
+            for batch in batches
+            for rows, columns, data in zip(batch["rows"], batch["columns"], batch["data"])
+        )
+        return report_tiles([reduce(PairMoments.merged, parts)])
 
     point = F.struct(F.unix_micros("bucket").alias("bucket"), "log_return")
-    return (
+    series = (
         returns.groupBy("symbol", floor_time("bucket", tiling.slab).alias("slab"))
         .agg(F.collect_list(point).alias("points"))
         .withColumn("group", F.pmod(F.xxhash64("symbol"), F.lit(groups)))
@@ -95,20 +106,33 @@ def _over_tiles(
         .select(
             F.least("group", "other").alias("low"),
             F.greatest("group", "other").alias("high"),
+            F.pmod(F.xxhash64("slab"), F.lit(lanes)).alias("lane"),
             F.unix_micros("slab").alias("slab"),
             "group",
             "symbol",
             "points.bucket",
             "points.log_return",
         )
-        .groupBy("low", "high", "slab")
-        .applyInPandas(
-            measure_slab,
-            "low bigint, high bigint, rows array<string>, columns array<string>, data binary",
-        )
-        .groupBy("low", "high")
-        .applyInPandas(merge_slabs, schema)
+        .repartition(shuffle_partitions(returns.sparkSession), *_LANE)
+        .sortWithinPartitions(*_LANE, "slab")
     )
+    if lanes == 1:
+        return series.mapInPandas(whole_tiles, schema)
+    partial = "low bigint, high bigint, rows array<string>, columns array<string>, data binary"
+    by_tile = series.mapInPandas(partial_tiles, partial).groupBy("low", "high")
+    return by_tile.applyInPandas(merge_lanes, schema)
+
+
+def _lane_moments(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, PairMoments]]:
+    """The moments of each lane in sorted batches of series, holding one slab at a time."""
+    chunks = (chunk for batch in batches for chunk in batch.groupby([*_LANE, "slab"], sort=False))
+    for lane, own in groupby(chunks, lambda chunk: chunk[0][:-1]):
+        total = PairMoments.empty()
+        for _, parts in groupby(own, lambda chunk: chunk[0]):
+            slab = pd.concat(series for _, series in parts)
+            sides = (_matrix(slab[slab["group"] == side]) for side in lane[:2])
+            total = total.merged(PairMoments.of(*sides))
+        yield lane, total
 
 
 def _matrix(series: pd.DataFrame) -> pd.DataFrame:
@@ -138,17 +162,7 @@ def _best_per_row(moments: PairMoments, count: int) -> pd.DataFrame:
 
 def _spanning_links(moments: PairMoments, threshold: float) -> pd.DataFrame:
     """At most one link per symbol, connecting the same symbols as all links of the tile would."""
-    parents: dict[str, str] = {}
-
-    def root_of(symbol: str) -> str:
-        while symbol in parents:
-            parents[symbol] = parents.get(parents[symbol], parents[symbol])
-            symbol = parents[symbol]
-        return symbol
-
-    for row, column in zip(*np.nonzero(moments.correlations(MIN_OBSERVATIONS) >= threshold)):
-        lesser, greater = sorted((root_of(moments.rows[row]), root_of(moments.columns[column])))
-        if lesser != greater:
-            parents[greater] = lesser
-    links = [(symbol, root_of(symbol)) for symbol in list(parents)]
-    return pd.DataFrame(links, columns=["node", "root"])
+    names = np.array([*moments.rows, *moments.columns], dtype=object)
+    row, column = np.nonzero(moments.correlations(MIN_OBSERVATIONS) >= threshold)
+    node, root = star_links(names, np.stack([row, len(moments.rows) + column]))
+    return pd.DataFrame({"node": node, "root": root})

@@ -43,9 +43,11 @@ class PairMoments:
 
         doubtful = spread_x < _ILL_CONDITIONED * squares_x
         doubtful |= spread_y < _ILL_CONDITIONED * squares_y
-        for row, column in zip(*np.nonzero(doubtful & (count > 1))):
-            shared = has_x[:, row] * has_y[:, column] > 0
-            layers[1:, row, column] = _careful_moments(x[shared, row], y[shared, column])
+        doubtful &= count > 1
+        for row in np.flatnonzero(doubtful.any(axis=1)):
+            partners = doubtful[row]
+            shared = has_x[:, [row]] * has_y[:, partners]
+            layers[1:, row, partners] = _careful_moments(x[:, [row]], y[:, partners], shared)
         return cls(list(left.columns), list(right.columns), layers)
 
     @classmethod
@@ -95,8 +97,13 @@ class PairMoments:
         return grid
 
 
-def _careful_moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    """Means, spreads and product of one pair, taken from its first point so no digits cancel."""
-    offset_x, offset_y = x - x[0], y - y[0]
-    dx, dy = offset_x - offset_x.mean(), offset_y - offset_y.mean()
-    return x[0] + offset_x.mean(), y[0] + offset_y.mean(), dx @ dx, dy @ dy, dx @ dy
+def _careful_moments(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Means, spreads and products of pairs of columns over their ``shared`` points.
+
+    They are taken from each pair's first point, so that no digits cancel.
+    """
+    values = np.stack(np.broadcast_arrays(x, y))
+    first = np.take_along_axis(values, shared.argmax(axis=0)[None, None], axis=1)
+    mean = ((values - first) * shared).sum(axis=1, keepdims=True) / shared.sum(axis=0)
+    dx, dy = (values - first - mean) * shared
+    return np.vstack([(first + mean)[:, 0], np.stack([dx * dx, dy * dy, dx * dy]).sum(axis=1)])
