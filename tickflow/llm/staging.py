@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.session import unless_set
 from tickflow.storage.workspace import Workspace
 
-# Once a table is written, the shuffles behind it are never read again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once a table is written, the shuffles behind it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python holds several copies of a batch of texts, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 class Scratch:
@@ -29,7 +33,7 @@ class Scratch:
     def write(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back."""
         name = next(self._names)
-        with unless_set(rows.sparkSession, _FREE_SHUFFLES):
+        with unless_set(rows.sparkSession, _WRITE_SETTINGS):
             table = self._workspace.write(rows, name)
         self._tables[table] = name
         return table
