@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import awkward, frame, numbered, prose, records, with_clashing_columns
-from tickflow.llm import near_duplicates
+from tickflow.llm import buckets, near_duplicates
 from tickflow.llm.corpus import read_table
 from tickflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tickflow.llm.queries import duplicate_classes
@@ -66,7 +66,7 @@ def test_the_threshold_chains_short_and_long_texts_and_awkward_rows(spark):
 
 
 def test_no_link_is_lost_in_buckets_of_many_blocks(spark, monkeypatch, tiny_broadcasts):
-    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 50_000)
+    monkeypatch.setattr(buckets, "BLOCK_LOAD", 100_000)
     chance, base, template = random.Random(3), prose("base", 120), prose("template", 100)
     filled = [f"{template} {prose(number, chance.randint(9, 40))}" for number in range(90)]
     texts = [edited(base, chance.randint(1, 5), chance) for _ in range(150)]
@@ -77,6 +77,19 @@ def test_no_link_is_lost_in_buckets_of_many_blocks(spark, monkeypatch, tiny_broa
     assert_same_rows(found.select(COLUMNS), brute_force(rows, 5))
 
 
+def test_pages_of_one_template_are_told_apart_without_meeting_in_tiles(spark, monkeypatch):
+    def counting(*arguments):
+        seats = buckets.remaining_seats(*arguments)
+        two_sided.append(seats.where("side >= 0").count())
+        return seats
+
+    two_sided = []
+    monkeypatch.setattr(near_duplicates, "remaining_seats", counting)
+    rows = numbered(f"{prose('template', 104)} {prose(page, 15)}" for page in range(1500))
+    assert near_duplicate_classes(frame(spark, rows)).where("kept").count() == 1500
+    assert two_sided == [0]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose("text", 200)
     rows = numbered([text, f"{text} more", prose("other", 200), None, ""]) * 2

@@ -1,12 +1,12 @@
 """Classes of near-duplicate documents, from banded SetSketch registers and exact confirmation.
 
 Equal shingle sets become one node. Nodes that agree in a band of registers share a bucket, and
-buckets are worked off in two rounds of tiles of bounded size:
+buckets are worked off in two passes of tiles of bounded size:
 
 1. Each node meets some others of the bucket leader that it sees most often. This takes linear work
    and connects nearly all of a group of near copies, however large it is.
 2. In buckets that still hold several components, each node outside the largest meets all others.
-   So no candidate is skipped unless its two ends are already connected.
+   A candidate is skipped only if its two ends are already connected or provably too different.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,20 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.llm.batches import byte_lengths, slices
+from tickflow.llm.buckets import bucket_members, leader_seats, remaining_seats
 from tickflow.llm.corpus import packed, row_key, unpacked
 from tickflow.llm.joins import lookup
-from tickflow.llm.setsketch import REGISTER, sketch_sets
+from tickflow.llm.setsketch import sketch_sets
 from tickflow.llm.shingles import shingle_sets
 from tickflow.llm.staging import Scratch, stored
-from tickflow.llm.tiles import ANY_BAND, EITHER_SIDE, Similarity, confirm, screen
+from tickflow.llm.tiles import Similarity, confirm, screen
 from tickflow.operators.components import connected_components
 
-# A bucket is cut into blocks of about this load, and a tile holds one or two blocks.
-BLOCK_LOAD = 1_000_000
-
-# A node's load is its shingles plus this, which keeps a block to a few hundred nodes.
-_NODE_LOAD = 2500
-
 # Filling the registers of even the shortest text takes as much memory as this many bytes of text.
 _SKETCH_BYTES = 4096
 
@@ -131,93 +126,17 @@ def _components(
         together = seats.repartition("tile").sortWithinPartitions("tile", "node")
         return together.mapInArrow(partial(work, similarity=similarity), schema)
 
-    members = scratch.write(_bucket_members(nodes, similarity, scratch))
+    members = scratch.write(bucket_members(nodes, similarity, scratch))
     involved = nodes.join(members.select("node").distinct(), "node", "semi")
     keyed = docs.select(row_key().alias("key"), "text")
     texts = keyed.join(involved, "key").dropDuplicates(["key"])
     sets = scratch.write(texts.select("node", "n_shingles", "registers", "text"))
 
     components = connected_components(
-        in_tiles(_leader_seats(members).join(sets, "node"), confirm, _LINK)
+        in_tiles(leader_seats(members).join(sets, "node"), confirm, _LINK)
     )
-    seats = _remaining_seats(_labelled(members, components), scratch)
+    seats = remaining_seats(_labelled(members, components), sets, similarity, scratch)
     sketches = seats.join(sets.drop("text"), "node")
     hopeful = in_tiles(sketches, screen, sketches.schema).select(*seats.columns)
     links = scratch.write(in_tiles(hopeful.join(sets, "node"), confirm, _LINK))
     return components if links.isEmpty() else connected_components(components.unionByName(links))
-
-
-def _bucket_members(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """A row for each node and band in which it is not alone."""
-    length = similarity.band_width * REGISTER.itemsize
-    band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
-    values = F.substring("registers", F.col("band") * length + 1, length)
-    banded = nodes.withColumn("band", band).select(
-        F.xxhash64("band", values).alias("bucket"),
-        "band",
-        "node",
-        (F.col("n_shingles") + _NODE_LOAD).alias("load"),
-    )
-    buckets = banded.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("node").alias("leader"),
-        F.sum("load").alias("bucket_load"),
-    )
-    shared = scratch.write(buckets.where(F.col("size") > 1))
-    return lookup(banded, shared, "bucket", "size").drop("size")
-
-
-def _leader_seats(members: DataFrame) -> DataFrame:
-    """Seat each node with its most frequent leader.
-
-    A large following is dealt into blocks twice over, so that its blocks overlap and connect even
-    if the leader is like none of them.
-    """
-    votes = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader")
-    ballots = votes.agg(F.count("*").alias("votes"), F.max("bucket_load").alias("bucket_load"))
-    choice = F.max(F.struct("votes", -F.col("leader"), "leader", "bucket_load")).alias("choice")
-    chosen = ballots.groupBy("node").agg(choice).select("node", "choice.*")
-
-    halvings = F.greatest(F.ceil(F.log2(F.col("bucket_load") / BLOCK_LOAD)), F.lit(0))
-    dealt = chosen.withColumn("deal", F.explode(F.sequence(F.lit(0), (halvings > 0).cast("int"))))
-    block = F.pmod(F.xxhash64("node", "deal"), F.pow(F.lit(2), halvings).cast("bigint"))
-    seats = dealt.select(
-        F.xxhash64("leader", "deal", block).alias("tile"),
-        F.explode(F.array("node", "leader")).alias("node"),
-    )
-    return seats.distinct().withColumns(
-        {"component": F.col("node"), "side": F.lit(EITHER_SIDE), "band": F.lit(ANY_BAND)}
-    )
-
-
-def _remaining_seats(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Seat the members of each bucket that is not connected yet, so that all strangers meet.
-
-    The largest component of a large bucket gets the last blocks, which need not meet each other.
-    """
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.sum("load").alias("load")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("size"),
-        F.sum("load").alias("whole"),
-        F.max(F.struct("load", "component")).alias("largest"),
-    )
-    unsettled = scratch.write(buckets.where(F.col("largest.load") < F.col("whole")))
-
-    inner_load = F.when(F.col("whole") > BLOCK_LOAD, F.col("largest.load")).otherwise(0)
-    inner, outer = (F.ceil(load / BLOCK_LOAD) for load in (inner_load, F.col("whole") - inner_load))
-    is_inner = (inner > 0) & (F.col("component") == F.col("largest.component"))
-    lot = F.xxhash64("node")
-    own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-
-    other = F.col("other")
-    meetings = lookup(members, unsettled, "bucket", "size").withColumn("other", F.explode(met))
-    return meetings.select(
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        "node",
-        "component",
-        F.when(own == other, EITHER_SIDE).otherwise((own < other).cast("int")).alias("side"),
-        "band",
-    )

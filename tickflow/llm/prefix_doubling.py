@@ -1,14 +1,14 @@
 """Ranking the suffixes of a corpus by distributed prefix doubling, to a given depth.
 
 Two suffixes agree in their first ``2h`` bytes exactly if they agree in the ranks for ``h`` bytes at
-their own position and ``h`` further on (Manber and Myers, 1993). Each round sorts these pairs of
+their own position and ``h`` further on (Manber and Myers, 1993). Each step sorts these pairs of
 ranks and names them anew. A suffix whose rank has become unique takes no further part (Dementiev,
 Kärkkäinen, Mehnert and Sanders, "Better External Memory Suffix Array Construction", 2008).
 
 A rank is named after the earliest position that has it. Along a repeated passage the rank then
 rises in step with the position, so position-rank pairs are stored as runs: the row
 ``(doc, start, end, rank_doc, shift)`` gives each position ``start <= p < end`` of ``doc`` the rank
-``(rank_doc, p + shift)``. A round costs a few rows per passage rather than one per byte.
+``(rank_doc, p + shift)``. A step costs a few rows per passage rather than one per byte.
 """
 
 from collections.abc import Sequence

@@ -1,4 +1,4 @@
-"""Running totals over a whole table in a given order, without a single-partition window."""
+"""Running totals over a whole table in a given order, without sending its rows to one task."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial

@@ -94,7 +94,7 @@ def span_report(
 
     It has the number of base spans of each kind, the SHA-256 of their list, the list of all spans
     and the number of spans that meet each condition in ``counts``. A list is ``kind:start:end``
-    joined by commas, ordered by kind and then start, or the other way round.
+    joined by commas, ordered by kind and then start, or by start and then kind.
     """
     place = F.array_position(F.lit(list(base_kinds)), F.col("kind"))
     rank = F.when(place > 0, place).otherwise(len(base_kinds) + 1).alias("rank")
