@@ -16,6 +16,7 @@ from tickflow.schemas import (
     CANDLE,
     CANDLE_PRICES,
     CANDLE_UPDATE,
+    FEED_STEP,
     MARKET,
     REQUEST,
     SNAPSHOT,
@@ -147,8 +148,9 @@ class TestAnomalies:
 
 class TestSnapshots:
     def test_an_older_window_keeps_a_symbol_live_but_never_replaces_a_newer(self, spark, updates):
-        first = snapshots.merge_snapshot(no_rows(spark, SNAPSHOT), updates(update(130, 2, 2.0)))
-        second = snapshots.merge_snapshot(first, updates(update(160, 1, 1.0)))
+        first = snapshots.merge_snapshots(snapshots.as_snapshots(updates(update(130, 2, 2.0))))
+        older = snapshots.as_snapshots(updates(update(160, 1, 1.0)))
+        second = snapshots.merge_snapshots(first.unionByName(older))
         assert_same_rows(second.select("close_price", "refreshed_at"), [(2.0, at(160))])
 
     def test_a_lookup_expires_after_exactly_two_minutes(self, spark, updates):
@@ -175,7 +177,9 @@ class TestSnapshots:
         written = updates(
             update(70, 1, math.nan), update(80, 1, math.nan), update(90, 0), update(100, 1, None)
         )
-        pushes = snapshots.feed_pushes(no_rows(spark, SNAPSHOT), written)
+        past = no_rows(spark, FEED_STEP), no_rows(spark, SNAPSHOT)
+        timeline = snapshots.extend_timeline(*past, snapshots.newest_writes(written))
+        pushes = snapshots.feed_pushes(timeline)
         assert_same_rows(pushes.select("written_at"), [(at(70),), (at(100),)])
 
 

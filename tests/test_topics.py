@@ -20,16 +20,16 @@ def test_a_location_names_a_broker_or_a_folder(spark):
         open_topic(spark, "kafka://a:1")
 
 
-def test_kafka_is_read_from_the_chosen_offsets_and_paced_only_on_request():
+def test_kafka_is_read_from_the_chosen_offsets_and_paced_unless_told_otherwise():
     session = mock.MagicMock()
     session.sparkContext.defaultParallelism = 2
     trades = KafkaTopic(session, "a:1", "trades")
+    trades.stream(paced=False)
     trades.stream()
-    trades.stream(paced=True)
     trades.stream_newest("unused")
     given = [call.kwargs for call in session.readStream.format("kafka").options.call_args_list]
     assert [each["startingOffsets"] for each in given] == ["earliest", "earliest", "latest"]
-    assert ["maxOffsetsPerTrigger" in each for each in given] == [False, True, False]
+    assert ["maxOffsetsPerTrigger" in each for each in given] == [False, True, True]
     assert {each["subscribe"] for each in given} == {"trades"}
 
 

@@ -28,10 +28,13 @@ def expire(
     """
     oldest = now_millis - keep // MILLISECOND
     cutoff = oldest - oldest % (DAY // MILLISECOND)
+    removed = []
     if workspace:
-        for period in table.periods_ended_by(cutoff):
-            workspace.remove(table.folder(period))
+        workspace.claim(table.path)
+        removed = table.periods_ended_by(cutoff)
     table.forget_before(cutoff)
+    for period in removed:
+        workspace.remove(table.folder(period))
 
 
 def remove_expired(

@@ -44,7 +44,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # One string for all, since every call into the JVM costs more than listing an entry.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    return sorted(child.rpartition("/")[2] for child in listing.split("\0") if child)
 
 
 def matching(spark: SparkSession, path: str, pattern: str) -> dict[str, float]:
@@ -78,4 +81,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _path_class(spark: SparkSession) -> JavaClass:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return _java(spark, "org.apache.hadoop.fs.Path")
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -103,15 +103,7 @@ class VersionedTable(Table):
         return Manifest.current(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._read_partitions(self._partition_names())
-
-    def _partition_names(self) -> list[str]:
-        """The committed partitions, except those that have since been deleted as expired."""
-        committed = self.manifest().partitions
-        return [name for name in files.child_names(self.spark, self.path) if name in committed]
-
-    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
-        return self._read_folders(self.manifest().folders(names))
+        return self._read_folders(self.manifest().folders())
 
     def _write_version(self, rows: DataFrame, column: str, *order: str) -> dict[str, str]:
         """Write uncommitted folders, and return the new one of each partition that got rows."""
@@ -165,7 +157,7 @@ class TimeTable(VersionedTable):
     def stored_periods(self) -> list[datetime]:
         """The periods that have rows, without opening any."""
         column, form = _PARTITIONS[self.period]
-        names = self._partition_names()
+        names = sorted(self.manifest().partitions)
         if not all(name.startswith(f"{column}=") for name in names):
             raise ValueError(f"{self.path} is not partitioned by {column}")
         return [datetime.strptime(name, f"{column}={form}").replace(tzinfo=UTC) for name in names]
@@ -192,8 +184,7 @@ class TimeTable(VersionedTable):
 
     def read_periods(self, periods: Iterable[datetime]) -> DataFrame:
         """The rows of some periods, without listing or opening the files of any other."""
-        stored = [start for start in set(periods) if files.exists(self.spark, self.folder(start))]
-        return self._read_partitions(map(self._folder_name, stored))
+        return self._read_folders(self.manifest().folders(map(self._folder_name, periods)))
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows whose time lies in ``[start, end)``."""
@@ -213,7 +204,7 @@ class TimeTable(VersionedTable):
         across = [start for start in self.stored_periods() if edges.get(start)]
         gone = {self._folder_name(start) for start in self.periods_ended_by(millis) + across}
         manifest = self.manifest()
-        kept = {name: manifest.partitions[name] for name in set(self._partition_names()) - gone}
+        kept = {name: held for name, held in manifest.partitions.items() if name not in gone}
         if across:
             kept |= self._write_whole(self.read_periods(across).where(self._millis >= millis), ())
         if kept != manifest.partitions:
@@ -228,11 +219,7 @@ class TimeTable(VersionedTable):
             floor_moment(min(max(moment, _EARLIEST), _LATEST), self.period)
             for moment in (start, end - MICROSECOND)
         )
-        manifest = self.manifest()
-        lowest, highest = self._folder_name(first), self._folder_name(last)
-        stored = map(self._folder_name, self.stored_periods())
-        wanted = (name for name in stored if lowest <= name <= highest)
-        return self._read_folders(manifest.folders(wanted))
+        return self.read_periods(each for each in self.stored_periods() if first <= each <= last)
 
     @property
     def _millis(self) -> Column:

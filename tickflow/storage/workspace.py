@@ -47,11 +47,15 @@ class Workspace:
         rows.write.parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def remove(self, path: str) -> None:
-        """Remove this workspace or a folder that was made inside it; refuse any other."""
+    def claim(self, path: str) -> None:
+        """Refuse any path but this workspace or a folder that was made inside it."""
         inside = f"{path}/".removeprefix(f"{self.root}/")
         if inside == f"{path}/" or ".." in inside.split("/"):
             raise PermissionError(f"{path} was not made by this run")
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that the workspace can ``claim``."""
+        self.claim(path)
         system, location = files.locate(self.spark, path)
         system.delete(location, True)
 
