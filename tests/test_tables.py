@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -40,6 +41,13 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_their_periods(spark, tmp_p
     assert earlier and data_files(table.folder(at(0) - period)) == earlier
 
 
+def test_files_are_sorted_by_symbol_so_that_reads_can_skip_most_of_them(spark, store):
+    rows = [candle(minute, symbol=symbol) for minute in (2, 0, 1) for symbol in "CAB"]
+    store.candles.upsert(frame(spark, CANDLE, rows))
+    (file,) = data_files(store.root)
+    assert "".join(pq.read_table(file)["symbol"].to_pylist()) == "AAABBBCCC"
+
+
 def test_an_empty_upsert_writes_nothing(spark, store):
     store.candles.upsert(frame(spark, CANDLE, [candle(0)]))
     before = data_files(store.root)

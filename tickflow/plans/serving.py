@@ -121,7 +121,7 @@ def serve_panels_during_writes(spark: SparkSession, data_dir: str) -> DataFrame:
         pending = updates.where(written > F.lit(since)) if since else updates
         merge_updates(store, pending.where(written <= F.lit(now)), f"part-{delivery}")
         opened.append(_both_panels(Dashboard(store, now - DEFAULT_RANGE, now), delivery))
-    return reduce(DataFrame.union, opened)
+    return materialize(reduce(DataFrame.union, opened), "served-panels")
 
 
 def _both_panels(dashboard: Dashboard, delivery: int) -> DataFrame:
