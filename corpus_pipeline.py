@@ -13,27 +13,42 @@ from tickflow.llm.staging import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or far from the usual for their source."""
+    """Drop documents that are short, repetitive or far from the usual for their source.
+
+    Null and empty texts go. A null language or source is a group, and repeated rows fare alike.
+    """
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group linked by four fifths of their five-word shingles."""
+    """Keep one row of each group linked by four fifths of their five-word shingles.
+
+    It is the one with the least id, null last. Repeated rows stay once; null and empty texts stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the data folder's benchmark."""
+    """Drop documents that hold an item of the data folder's benchmark.
+
+    Every row goes by its own text, whatever its id and repeats. Null and empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source, up to three times, until it has its share of the words."""
+    """Thin out or repeat each source, up to three times, until it has its share of the words.
+
+    A null source is a source and repeated rows each count. Null and empty texts add nothing and go.
+    """
     return draw_mixture(docs, plan_mixture(docs, cycling_weights(docs, SOURCE_WEIGHTS)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, a ``shard`` and a ``slot`` in it."""
+    """Give every row a ``shard`` and a ``slot`` in it, in place of any columns of those names.
+
+    Equal texts share a shard, as do null ones, and repeated rows each get a slot.
+    """
     return with_shards(docs, SHARDS)
 
 
@@ -49,8 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each to the Parquet that the one before wrote.
 
-    Every stage carries extra columns along and turns no rows into no rows. Its operator states
-    what it does with nulls, empty and long texts and repeated rows.
+    Every stage reads texts of any length whole, carries extra columns along whatever their names,
+    and turns no rows into no rows.
     """
     outputs = Scratch(spark, "corpus")
     docs, previous = read_table(spark, sf_dir, "documents"), []
