@@ -78,7 +78,11 @@ GENERATORS = {
     ),
     "local_phone": Generator(
         "phone",
-        Pattern(r"(?<![\d(])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-]?)\d{3,4}[ .-]?\d{3,4}(?!\d)", _DIGIT),
+        Pattern(
+            r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\) ?|\d{2,5}[ ./-]?)"
+            r"\d{3,4}[ .-]?\d{3,4}(?!\d)",
+            _DIGIT,
+        ),
     ),
     "ssn": Generator("ssn", Pattern(r"(?<!\d)\d{3}[ -]\d{2}[ -]\d{4}(?!\d)", _DIGIT)),
     "iban": Generator(
