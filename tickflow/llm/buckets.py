@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.batches import byte_lengths, slices
+from tickflow.llm.bloom import BloomFilter
 from tickflow.llm.joins import lookup
 from tickflow.llm.setsketch import REGISTER
 from tickflow.llm.shingles import shingle_sets
@@ -48,7 +49,9 @@ def bucket_members(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -
         F.sum("load").alias("bucket_load"),
     )
     shared = scratch.write(buckets.where(F.col("size") > 1))
-    return lookup(banded, shared, "bucket", "size").drop("size")
+    # Most nodes are alone in most bands, and those rows need not be shuffled a second time.
+    probed = BloomFilter(shared.select("bucket")).probe(banded, "bucket", "possible")
+    return lookup(probed.where("possible"), shared, "bucket", "size").drop("possible", "size")
 
 
 def leader_seats(members: DataFrame) -> DataFrame:
