@@ -50,6 +50,15 @@ def group_key(*columns: ColumnOrName) -> Column:
     return digest(F.to_json(F.struct(*columns)))
 
 
+def bounded_sample(docs: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` documents, chosen by their hash; all of them if there are no more.
+
+    Tasks pass on only about twice that many between them, however many tasks there are.
+    """
+    lot = F.xxhash64(row_key()) / 2.0**64 + 0.5
+    return docs.where(lot * docs.count() <= 2 * size + 100).orderBy(lot).limit(size)
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """All of a row in the struct ``row``, where its names cannot clash with working columns."""
     working = [value.alias(name) for name, value in columns.items()]

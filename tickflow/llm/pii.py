@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.corpus import packed, row_key, unpacked
+from tickflow.llm.corpus import bounded_sample, packed, row_key, unpacked
 from tickflow.llm.pii_candidates import KINDS, propose
 from tickflow.llm.spans import without_covered
 from tickflow.llm.staging import Scratch
@@ -70,8 +70,8 @@ def train_detector(
     gets even odds. Labels that lack right or wrong candidates raise a ``ValueError``.
     """
     with Scratch(labelled.sparkSession, "pii-training") as scratch:
-        chosen = labelled.select("doc_id", "text", "spans").orderBy(F.xxhash64(row_key()))
-        examples = scratch.write(_examples(scratch.write(chosen.limit(max_documents))))
+        chosen = bounded_sample(labelled.select("doc_id", "text", "spans"), max_documents)
+        examples = scratch.write(_examples(scratch.write(chosen)))
         sizes = [row["count"] for row in examples.groupBy("held_out", "label").count().collect()]
         if len(sizes) < 4:
             raise ValueError("too few labelled documents to learn from and to calibrate on")
