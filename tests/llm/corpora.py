@@ -2,9 +2,10 @@
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,17 @@ def frame(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), _DOCUMENT)).repartition(3)
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them fails at the end of its first attempt."""
+
+    def read(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return rows.mapInArrow(read, rows.schema)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 

@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     awkward,
+    failing_once,
     frame,
     numbered,
     prose,
@@ -71,12 +72,12 @@ def test_caps_cascade_over_long_texts_and_awkward_rows(spark, tiny_broadcasts):
     assert max(Counter(row["source"] for row in drawn if row["text"] not in whole).values()) == 1
 
 
-def test_a_plan_follows_its_seed_and_not_the_partitioning(spark):
+def test_a_plan_follows_its_seed_and_not_partitions_or_failures(spark):
     rows = numbered(prose(seed, 10) for seed in range(50)) + numbered(["a b"], 50, source="other")
     docs = frame(spark, rows)
     weights = spark.createDataFrame([("web", 1.0), ("absent", 9.0)], "source string, weight double")
     plan = plan_mixture(docs, weights, share=0.5)
-    assert_same_rows(plan, plan_mixture(docs.repartition(7), weights, share=0.5))
+    assert_same_rows(plan, plan_mixture(failing_once(docs).repartition(7), weights, share=0.5))
     assert not plan.exceptAll(plan_mixture(docs, weights, share=0.5, seed=1)).isEmpty()
     assert_same_rows(plan.groupBy("target").sum("taken"), [(251.0, 251), (0.0, 0)])
 

@@ -6,7 +6,15 @@ from itertools import combinations
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import awkward, frame, numbered, prose, records, with_clashing_columns
+from tests.llm.corpora import (
+    awkward,
+    failing_once,
+    frame,
+    numbered,
+    prose,
+    records,
+    with_clashing_columns,
+)
 from tickflow.llm import buckets, near_duplicates
 from tickflow.llm.corpus import read_table
 from tickflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -65,7 +73,7 @@ def test_the_threshold_chains_short_and_long_texts_and_awkward_rows(spark):
     assert_same_rows(found.select(COLUMNS), expected)
 
 
-def test_no_link_is_lost_in_buckets_of_many_blocks(spark, monkeypatch, tiny_broadcasts):
+def test_no_link_is_lost_in_large_buckets_or_failing_tasks(spark, monkeypatch, tiny_broadcasts):
     monkeypatch.setattr(buckets, "BLOCK_LOAD", 100_000)
     chance, base, template = random.Random(3), prose("base", 120), prose("template", 100)
     filled = [f"{template} {prose(number, chance.randint(9, 40))}" for number in range(90)]
@@ -73,7 +81,7 @@ def test_no_link_is_lost_in_buckets_of_many_blocks(spark, monkeypatch, tiny_broa
     texts += filled + [edited(text, 2, chance) for text in filled[:30]] + [prose("copy", 30)] * 140
     chance.shuffle(texts)
     rows = numbered(texts)
-    found = near_duplicate_classes(frame(spark, rows))
+    found = near_duplicate_classes(failing_once(frame(spark, rows)))
     assert_same_rows(found.select(COLUMNS), brute_force(rows, 5))
 
 

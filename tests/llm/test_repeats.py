@@ -6,7 +6,15 @@ from hashlib import sha256
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import awkward, frame, numbered, prose, records, with_clashing_columns
+from tests.llm.corpora import (
+    awkward,
+    failing_once,
+    frame,
+    numbered,
+    prose,
+    records,
+    with_clashing_columns,
+)
 from tickflow.llm import seed_ranks
 from tickflow.llm.corpus import read_table
 from tickflow.llm.queries import repeated_passages
@@ -63,7 +71,7 @@ def test_thresholds_overlaps_long_texts_and_awkward_rows(spark):
 
 
 @pytest.mark.parametrize("width", [17, 150])
-def test_tangled_edits_with_crowded_seeds_and_hot_ranks(spark, monkeypatch, tiny_broadcasts, width):
+def test_tangled_edits_with_hot_keys_and_failing_tasks(spark, monkeypatch, tiny_broadcasts, width):
     monkeypatch.setattr(seed_ranks, "CROWD_RANGE", (20, 20))
     chance = random.Random(width)
     texts = ["".join(chance.choices("abç", k=900))]
@@ -73,7 +81,7 @@ def test_tangled_edits_with_crowded_seeds_and_hot_ranks(spark, monkeypatch, tiny
         texts.append(f"{head}b{tail[:900]}")
     chance.shuffle(texts)
     rows = numbered(texts)
-    assert_same_rows(cut_repeats(frame(spark, rows), width), brute_force(rows, width))
+    assert_same_rows(cut_repeats(failing_once(frame(spark, rows)), width), brute_force(rows, width))
 
 
 def test_the_cut_text_is_valid_and_keeps_the_other_columns(spark):
