@@ -1,11 +1,25 @@
 """Fixtures for the corpus tests."""
 
+from collections.abc import Iterator
+
 import pytest
 
 from tickflow.llm import joins
+from tickflow.session import unless_set
 
 
 @pytest.fixture
 def tiny_broadcasts(monkeypatch) -> None:
     """Make lookups split their keys as they do when a table is too long to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 4)
+
+
+@pytest.fixture
+def large_plans(spark) -> Iterator[None]:
+    """Plan small tables like large ones: nothing is broadcast unasked and no tasks are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with unless_set(spark, settings):
+        yield

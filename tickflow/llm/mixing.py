@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.corpus import SPACE, WORD, group_key, packed, row_key, text_or_empty, unpacked
 from tickflow.llm.joins import lookup
-from tickflow.llm.prefix_sums import with_prefix_sums
+from tickflow.llm.prefix_sums import serial, with_prefix_sums
+from tickflow.llm.repeated_rows import join_numbered
 from tickflow.llm.staging import Scratch, stored
 
 
@@ -44,8 +45,8 @@ def plan_mixture(
     with Scratch(docs.sparkSession, "mixing") as scratch:
         size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
         group = group_key("source").alias("group")
-        sized = scratch.write(docs.select(row_key("source").alias("key"), group, size))
-        order = ["group", F.xxhash64(F.lit(seed), "key"), "key"]
+        sized = scratch.write(docs.select(row_key("source").alias("key"), group, size, serial()))
+        order = ["group", F.xxhash64(F.lit(seed), "key"), "key", "serial"]
         placed = with_prefix_sums(sized, order, {"offset": F.col("size")}, scratch)
         sources = placed.groupBy("group").agg(
             F.count("*").alias("documents"),
@@ -57,9 +58,7 @@ def plan_mixture(
         targets = sources.withColumn("target", _target(sources, share, max_epochs, scratch))
 
         budget, source_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-        epochs = F.call_function("div", budget, source_size)
-        left = budget % source_size - (F.col("offset") - F.col("source_offset"))
-        taken = epochs * F.col("size") + F.least("size", F.greatest(left, F.lit(0)))
+        taken = _taken(budget, source_size, F.col("offset") - F.col("source_offset"))
         plan = lookup(placed, targets, "group", "documents").select(
             "key", "key.doc_id", "size", "source_size", "target", taken.alias("taken")
         )
@@ -70,13 +69,16 @@ def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``plan`` takes it.
 
     Where a source's budget ends within a document, that one copy ends at the same word, and its
-    ``n_chars`` follows if there is such a column. Rows that are equal in id, text and source pool
-    what is taken from them.
+    ``n_chars`` follows if there is such a column. Rows that are equal in id, text and source each
+    keep their other columns and take part in every whole epoch; any of them may end the last one.
     """
-    pooled = plan.where(F.col("taken") > 0).groupBy("key")
-    wanted = pooled.agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
-    rows = packed(docs, key=row_key("source")).join(wanted, "key").dropDuplicates(["key"])
-    remaining = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
+    pooled = plan.groupBy("key").agg(
+        F.max("size").alias("size"), F.sum("size").alias("epoch"), F.sum("taken").alias("taken")
+    )
+    wanted = pooled.where(F.col("taken") > 0)
+    rows = join_numbered(packed(docs, key=row_key("source")), wanted, plan)
+    own = _taken(F.col("taken"), F.col("epoch"), F.col("repeat") * F.col("size"))
+    remaining = F.explode(F.when(own > 0, F.sequence(own, F.lit(1), -F.col("size"))))
     copies = rows.withColumn("remaining", remaining)
 
     first_words = F.format_string(rf"\A(?:{SPACE}*+{WORD}+){{%d}}+", "remaining")
@@ -88,6 +90,12 @@ def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return unpacked(copies, **changes)
 
 
+def _taken(budget: Column, epoch: Column, before: Column) -> Column:
+    """What a budget takes from the row that follows ``before`` of the ``epoch`` words of a pass."""
+    last_pass = F.least("size", F.greatest(budget % epoch - before, F.lit(0)))
+    return F.call_function("div", budget, epoch) * F.col("size") + last_pass
+
+
 def _target(sources: DataFrame, share: float, max_epochs: int, scratch: Scratch) -> Column:
     """A source's weight times one common level, or its cap if that is less.
 

@@ -23,6 +23,7 @@ from tickflow.llm.batches import byte_lengths, slices
 from tickflow.llm.buckets import bucket_members, leader_seats, remaining_seats
 from tickflow.llm.corpus import packed, row_key, unpacked
 from tickflow.llm.joins import lookup
+from tickflow.llm.repeated_rows import join_once
 from tickflow.llm.setsketch import sketch_sets
 from tickflow.llm.shingles import shingle_sets
 from tickflow.llm.staging import Scratch, stored
@@ -48,7 +49,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketched = scratch.write(_sketched(docs, similarity))
         nodes = scratch.write(_distinct_sets(sketched))
-        labelled = _labelled(nodes, _components(docs, nodes, similarity, scratch))
+        labelled = _labelled(nodes, _components(docs, sketched, nodes, similarity, scratch))
 
         classes = labelled.groupBy("component").agg(
             F.count("*").alias("nodes"), F.sum("copies").alias("rows"), _earliest().alias("first")
@@ -71,8 +72,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each class of ``near_duplicate_classes``, once and with all its columns."""
     classes = near_duplicate_classes(docs, similarity)
-    firsts = classes.where(F.col("key") == F.col("first")).select("key")
-    return unpacked(packed(docs, key=row_key()).join(firsts, "key", "semi").dropDuplicates(["key"]))
+    firsts = classes.where(F.col("key") == F.col("first")).select("key").distinct()
+    return unpacked(join_once(packed(docs, key=row_key()), firsts, classes))
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,7 +119,7 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _components(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
+    docs: DataFrame, sketched: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a lesser one."""
 
@@ -128,8 +129,7 @@ def _components(
 
     members = scratch.write(bucket_members(nodes, similarity, scratch))
     involved = nodes.join(members.select("node").distinct(), "node", "semi")
-    keyed = docs.select(row_key().alias("key"), "text")
-    texts = keyed.join(involved, "key").dropDuplicates(["key"])
+    texts = join_once(docs.select(row_key().alias("key"), "text"), involved, sketched)
     sets = scratch.write(texts.select("node", "n_shingles", "registers", "text"))
 
     components = connected_components(

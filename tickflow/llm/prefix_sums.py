@@ -14,13 +14,19 @@ from tickflow.llm.staging import Scratch
 from tickflow.session import shuffle_partitions
 
 
+def serial() -> Column:
+    """A number that tells equal rows apart. Write it down before sorting by it, as it may vary."""
+    return F.monotonically_increasing_id().alias("serial")
+
+
 def with_prefix_sums(
     rows: DataFrame, order: Sequence[ColumnOrName], sums: Mapping[str, Column], scratch: Scratch
 ) -> DataFrame:
     """Add, under each name in ``sums``, the total of its value over all earlier rows.
 
     The values are longs or doubles and never null. Rows that tie in ``order`` follow each other in
-    any order. The range sort reads ``rows`` twice, so they should be cheap to read.
+    any order within one task, so end the order with a ``serial`` if very many can. The range sort
+    reads ``rows`` twice, so they should be cheap to read.
 
     Each task sums its own range. The ranges are written down, since another run would cut them
     elsewhere, and each is then raised by the totals of those before it: one row per task.

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.corpus import digest, packed, row_key, text_or_empty, unpacked
 from tickflow.llm.minimax import minimax_cuts
-from tickflow.llm.prefix_sums import with_prefix_sums
+from tickflow.llm.prefix_sums import serial, with_prefix_sums
+from tickflow.llm.repeated_rows import join_numbered
 from tickflow.llm.staging import Scratch, stored
 
 # What a document takes in a shard beside its text: its id.
@@ -35,9 +36,9 @@ def assign_shards(docs: DataFrame, shards: int, group: str = "text") -> DataFram
         digest(F.col(group).cast("string")).alias("group"),
     ]
     with Scratch(docs.sparkSession, "sharding") as scratch:
-        sized = scratch.write(docs.select(row_key(group).alias("key"), *facts))
+        sized = scratch.write(docs.select(row_key(group).alias("key"), *facts, serial()))
         sums = {"offset": F.col("size"), "number": F.lit(1).cast("bigint")}
-        lined_up = with_prefix_sums(sized, ["group", "key"], sums, scratch)
+        lined_up = with_prefix_sums(sized, ["group", "key", "serial"], sums, scratch)
         boundaries = lined_up.groupBy("group").agg(
             F.max(F.col("offset") + F.col("size")).alias("offset"),
             F.max(F.col("number") + 1).alias("rows"),
@@ -50,11 +51,10 @@ def assign_shards(docs: DataFrame, shards: int, group: str = "text") -> DataFram
 
 def with_shards(docs: DataFrame, shards: int, group: str = "text") -> DataFrame:
     """``docs`` with the ``shard`` and ``slot`` of ``assign_shards``, in place of any so named."""
-    slots = assign_shards(docs, shards, group).groupBy("key")
-    first = slots.agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
+    slots = assign_shards(docs, shards, group)
+    first = slots.groupBy("key").agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
     # Rows with one key are neighbours in the line, so they count on from the first of them.
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    rows = packed(docs, key=row_key(group)).join(first, "key").withColumn("repeat", repeat)
+    rows = join_numbered(packed(docs, key=row_key(group)), first, slots)
     return unpacked(rows, shard=F.col("shard"), slot=F.col("slot") + F.col("repeat"))
 
 
