@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     awkward,
+    document,
     failing_once,
     frame,
     numbered,
@@ -84,6 +85,13 @@ def test_tangled_edits_with_hot_keys_and_failing_tasks(spark, monkeypatch, tiny_
     assert_same_rows(cut_repeats(failing_once(frame(spark, rows)), width), brute_force(rows, width))
 
 
+def test_many_texts_without_an_id_follow_the_greatest_id(spark, large_plans):
+    passage = prose("passage", 40)
+    rows = [document(None, f"{prose(seed, 30)} {passage}") for seed in range(100)]
+    rows += [rows[0]] * 100 + [document(2**63 - 1, passage), document(None, passage)]
+    assert_same_rows(cut_repeats(frame(spark, rows)), brute_force(rows, 100))
+
+
 def test_the_cut_text_is_valid_and_keeps_the_other_columns(spark):
     passage = prose("passage", 40)
     docs = with_clashing_columns(frame(spark, numbered([f"{passage}é", f"new:{passage}è!", None])))

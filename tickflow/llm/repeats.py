@@ -18,15 +18,12 @@ from tickflow.llm.batches import codes_of, run_starts
 from tickflow.llm.corpus import digest, packed, text_or_empty, unpacked
 from tickflow.llm.minimizers import MIN_GRAM, label_windows
 from tickflow.llm.prefix_doubling import merge_touching, rank_suffixes
+from tickflow.llm.prefix_sums import with_prefix_sums
+from tickflow.llm.repeated_rows import join_once
 from tickflow.llm.staging import Scratch, stored
 
 MIN_BYTES = 100
 
-# The texts of one id are laid out 2**32 bytes apart, which no text can reach.
-_TEXT_BITS = 32
-
-_LAST_ID = 2**63 - 1
-
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` and ``kept``.
@@ -55,9 +52,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return unpacked(_with_spans(docs, min_bytes), text=F.when(text.isNotNull(), kept))
 
 
-def _identity() -> dict[str, Column]:
-    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    return {"doc": doc, "digest": digest(text_or_empty())}
+def _place() -> Column:
+    """A key that sorts documents by id, null last, and then by the ``digest`` of their text."""
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
+    return F.struct(unnamed, "doc_id", digest(text_or_empty()).alias("digest"))
 
 
 def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -67,38 +65,36 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     originals = _spans_of_originals(docs, min_bytes)
     size = F.octet_length("row.text").cast("bigint")
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), size.alias("end")))
-    is_copy = F.col("variant").isNull() & (size >= min_bytes)
-    joined = packed(docs, **_identity()).join(originals, ["doc", "digest"], "left")
+    is_copy = F.col("doc").isNull() & (size >= min_bytes)
+    joined = packed(docs, key=_place()).join(originals, "key", "left")
     spans = F.coalesce("spans", F.when(is_copy, whole), F.array())
     return joined.select("row", spans.alias("spans"))
 
 
 def _spans_of_originals(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The first ``doc`` of each text that could hold a repeat, with its ``spans`` if it does."""
-    rows = docs.select("doc_id", "text").where(F.octet_length("text") >= min_bytes)
-    rows = rows.withColumns(_identity()).select("doc", "digest", F.col("text").cast("binary"))
-    variant = F.row_number().over(Window.partitionBy("doc").orderBy("digest")).cast("bigint") - 1
-    firsts = rows.groupBy("digest").agg(F.min("doc").alias("doc")).withColumn("variant", variant)
+    """The first ``key`` of each text that could hold a repeat, with its ``spans`` if it does.
+
+    These texts are numbered in order as ``doc``, so those that share an id still spread over tasks.
+    """
+    rows = docs.select(_place().alias("key"), F.col("text").cast("binary"))
+    rows = rows.where(F.length("text") >= min_bytes)
 
     with Scratch(docs.sparkSession, "repeats") as scratch:
-        firsts = scratch.write(firsts)
-        key = ["doc", "digest"]
-        texts = scratch.write(rows.join(firsts, key).dropDuplicates(key).drop("digest"))
+        listing = scratch.write(rows.select("key"))
+        earliest = listing.groupBy("key.digest").agg(F.min("key").alias("key")).select("key")
+        numbered = with_prefix_sums(earliest, ["key"], {"doc": F.lit(1).cast("bigint")}, scratch)
+        firsts = scratch.write(numbered)
+        texts = scratch.write(join_once(rows, firsts, listing).drop("key"))
         doubtful = scratch.write(_listed(_doubtful_spans(texts, min_bytes)))
-        each = texts.join(doubtful, ["doc", "variant"]).select(*texts.columns, F.inline("spans"))
-        start = F.col("start")
-        regions = each.select(
-            "doc",
-            (F.shiftleft("variant", _TEXT_BITS) + start).alias("start"),
-            F.substring("text", start + 1, F.col("end") - start).alias("data"),
-        )
-        regions = scratch.write(regions)
+        each = texts.join(doubtful, "doc").select("doc", "text", F.inline("spans"))
+        data = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+        regions = scratch.write(each.select("doc", "start", data.alias("data")))
         scratch.drop(texts)
 
         runs = rank_suffixes(regions, min_bytes, scratch)
         later = runs.where((F.col("rank_doc") != F.col("doc")) | (F.col("shift") != 0))
         covered = later.select("doc", "start", (F.col("end") + min_bytes - 1).alias("end"))
-        return stored(firsts.join(_listed(covered), ["doc", "variant"], "left"), "repeats")
+        return stored(firsts.join(_listed(covered), "doc", "left"), "repeats")
 
 
 def _doubtful_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -125,19 +121,16 @@ def _label_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
                 "label": pa.array(runs.labels, mask=seen_before),
                 "recurs": np.bincount(names)[names] > 1,
                 "doc": batch["doc"].take(runs.owners),
-                "start": (batch["variant"].to_numpy() << _TEXT_BITS)[runs.owners] + runs.starts,
+                "start": runs.starts.astype(np.int64),
                 "length": (runs.counts + window - 1).astype(np.int32),
             }
         )
 
 
 def _listed(spans: DataFrame) -> DataFrame:
-    """Each text's spans, merged and sorted, with offsets from its own beginning."""
-    merged = merge_touching(spans, ["doc"]).withColumn("variant", F.shiftright("start", _TEXT_BITS))
-    own = [(F.col(name) % 2**_TEXT_BITS).alias(name) for name in ("start", "end")]
-    return merged.groupBy("doc", "variant").agg(
-        F.sort_array(F.collect_list(F.struct(*own))).alias("spans")
-    )
+    """Each text's spans, merged and sorted."""
+    listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    return merge_touching(spans, ["doc"]).groupBy("doc").agg(listed)
 
 
 def _outside(texts: pa.Array, spans: pa.Array) -> Iterator[bytes]:
