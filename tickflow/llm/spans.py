@@ -65,7 +65,8 @@ def find_spans(
         F.left("col.after", F.lit(context)).alias("after"),
     )
     end = F.sum("advance").over(Window.partitionBy("key", "pattern").orderBy("pos"))
-    placed = narrow.repartition("key").distinct().withColumn("end", end)
+    # Repeated rows collapse in the tasks that read them, before each key's matches are gathered.
+    placed = narrow.distinct().repartition("key").withColumn("end", end)
     start = (F.col("end") - F.length("value")).alias("start")
     return placed.select("key", "pattern", start, "end", "value", "before", "after")
 
