@@ -12,7 +12,6 @@ from tickflow.serving import register_views
 from tickflow.storage.database import CandleDatabase
 from tickflow.storage.manifest import superseded
 from tickflow.storage.store import Store
-from tickflow.streaming.anomalies import read_anomalies
 
 
 def merge_updates(updates: DataFrame, store: Store, delivery: str) -> None:
@@ -76,8 +75,8 @@ def check_quality(trades: DataFrame, updates: DataFrame, store: Store) -> bool:
 
 
 def send_alerts(store: Store, cooldown: timedelta = COOLDOWN) -> None:
-    """Put alerts for the stored anomalies into the outbox."""
-    monitoring.send_alerts(store, read_anomalies(store), cooldown)
+    """Put alerts into the outbox for the anomalies that were stored since the last run."""
+    monitoring.send_new_alerts(store, cooldown)
 
 
 def refit_baselines(store: Store) -> None:

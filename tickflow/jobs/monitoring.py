@@ -1,6 +1,6 @@
 """The scheduled checks: data quality, anomaly alerts and volume baselines."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,31 @@ def send_alerts(store: Store, anomalies: DataFrame, cooldown: timedelta = COOLDO
             outbox.upsert(changed)
 
 
+def send_new_alerts(store: Store, cooldown: timedelta = COOLDOWN) -> None:
+    """Do ``send_alerts`` for the stored anomalies, from the first period changed since last time.
+
+    The outbox notes what it has seen only after the alerts are out, so a failed run is made up for.
+    """
+    seen = {"anomalies": store.anomalies.manifest().partitions, "cooldown": str(cooldown)}
+    noted = store.alerts.manifest().note
+    known = noted["anomalies"] if noted.get("cooldown") == seen["cooldown"] else {}
+    if changed := store.anomalies.periods_changed_since(known):
+        send_alerts(store, _open_anomalies(store, changed[0], cooldown), cooldown)
+        outbox = store.alerts.manifest()
+        outbox.commit(outbox.partitions, seen)
+
+
 def refit_baselines(store: Store, candles: DataFrame) -> None:
     """Replace the stored volume baselines by those of these candles."""
     store.baselines.replace(hourly_baselines(candles))
+
+
+def _open_anomalies(store: Store, since: datetime, cooldown: timedelta) -> DataFrame:
+    """The anomalies from ``since`` on, and those of alerts whose cooldown was running then."""
+    table, detected = store.anomalies, F.col("detected_at")
+    running = store.alerts.read_range(since - cooldown, since)
+    starts = running.groupBy("symbol").agg(F.max(detected).alias("last_alert"))
+    first = table.around([since], before=cooldown)[0]
+    recent = table.read_periods(start for start in table.stored_periods() if start >= first)
+    is_open = detected >= F.coalesce("last_alert", F.lit(since))
+    return recent.join(starts, "symbol", "left").where(~F.col("withdrawn") & is_open)

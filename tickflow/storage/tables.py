@@ -26,7 +26,7 @@ from tickflow.functions.clock import (
 )
 from tickflow.schemas import Schema, ddl, no_rows
 from tickflow.storage import files
-from tickflow.storage.manifest import Manifest
+from tickflow.storage.manifest import Manifest, Partitions
 
 # The periods that a table can be partitioned by, each with the name and form of its folders.
 _PARTITIONS = {DAY: ("day", "%Y-%m-%d"), HOUR: ("hour", "%Y-%m-%dT%H")}
@@ -162,6 +162,12 @@ class TimeTable(VersionedTable):
             raise ValueError(f"{self.path} is not partitioned by {column}")
         return [datetime.strptime(name, f"{column}={form}").replace(tzinfo=UTC) for name in names]
 
+    def periods_changed_since(self, seen: Partitions) -> list[datetime]:
+        """The stored periods that were written after a manifest listed these partitions."""
+        held = self.manifest().partitions
+        same = {name for name, folders in seen.items() if held.get(name) == folders}
+        return [start for start in self.stored_periods() if self._folder_name(start) not in same]
+
     def periods_ended_by(self, millis: int) -> list[datetime]:
         """The stored periods that can hold no row at or after these epoch milliseconds."""
         bounded = [start for start in self.stored_periods() if start < _LATEST]
