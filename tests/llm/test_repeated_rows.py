@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import document, failing_once, frame, numbered, prose, records, words_of
+from tickflow.llm.corpus import packed, row_key
 from tickflow.llm.mixing import draw_mixture, plan_mixture
 from tickflow.llm.near_duplicates import drop_near_duplicates
 from tickflow.llm.repeated_rows import join_numbered, join_once
 from tickflow.llm.sharding import with_shards
+from tickflow.llm.staging import stored
 
 pytestmark = pytest.mark.usefixtures("large_plans")
 
@@ -35,6 +37,14 @@ def test_joins_number_or_reduce_hot_and_ordinary_keys_while_tasks_fail(spark):
     assert_same_rows(join_once(failing_once(rows), facts, rows), once)
 
 
+@pytest.mark.parametrize("join", [join_once, join_numbered])
+def test_without_hot_keys_each_side_is_shuffled_once(spark, join):
+    rows = packed(frame(spark, OTHERS), key=row_key())
+    facts = stored(rows.select("key"), "facts")
+    plan = join(rows, facts, facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_many_tasks_give_the_repeats_their_slots(spark):
     docs = frame(spark, [REPEATED] * COPIES + OTHERS)
     sharded = with_shards(docs, 2)

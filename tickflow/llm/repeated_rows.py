@@ -18,7 +18,7 @@ def join_once(rows: DataFrame, facts: DataFrame, listing: DataFrame) -> DataFram
     ordinary, crowded = _split(rows, listing)
     if crowded is not None:
         ordinary = ordinary.unionByName(crowded.dropDuplicates(["key"]))
-    return ordinary.join(facts, "key").dropDuplicates(["key"])
+    return _joined(ordinary, facts).dropDuplicates(["key"])
 
 
 def join_numbered(rows: DataFrame, facts: DataFrame, listing: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def join_numbered(rows: DataFrame, facts: DataFrame, listing: DataFrame) -> Data
     ``facts`` has one row per key. Which of a key's rows gets which number is left open.
     """
     ordinary, crowded = _split(rows, listing)
-    numbered = ordinary.join(facts, "key").withColumn("repeat", _number_within("key"))
+    numbered = _joined(ordinary, facts).withColumn("repeat", _number_within("key"))
     if crowded is None:
         return numbered
 
@@ -54,5 +54,15 @@ def _split(rows: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame |
     return rows.join(hot, "key", "anti"), rows.join(hot, "key", "semi")
 
 
+def _joined(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """A join whose result Spark knows to be partitioned and sorted by ``key``.
+
+    A struct's fields come back from Parquet as nullable. If the join itself had to cast one side
+    to match, the next step by the same key would shuffle all rows again.
+    """
+    alike = F.col("key").cast(facts.schema["key"].dataType)
+    return rows.withColumn("key", alike).join(facts, "key")
+
+
 def _number_within(*group: str) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(*group)).cast("bigint") - 1
