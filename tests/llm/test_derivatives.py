@@ -1,15 +1,19 @@
 """Derived WARC records. The archives, including the damaged ones, are made up for the test."""
 
 import gzip
+import io
 import json
 import uuid
 from base64 import b32encode
 from hashlib import sha1
 
+import pytest
+from pyspark import TaskContext
+
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import prose, records, with_clashing_columns
 from tickflow.llm.derivatives import derive_records, write_derivatives
-from tickflow.llm.warc import read_archives
+from tickflow.llm.warc import open_with_arrow, read_archives, stream_archives
 
 PAGE = """<!DOCTYPE html><html><head><title>Caf&eacute;</title><script>var t="</p>";</script></head>
 <body><!-- <p>hidden --><p>One <b>bo</b>ld &amp; 1 < 2 😀<br>Two
@@ -98,20 +102,39 @@ def test_encoded_long_damaged_and_foreign_records(spark):
     assert_same_rows(texts, [row for row in expected if row[2] is not None])
 
 
-def test_archives_are_read_and_their_derivatives_survive_a_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_archives, stream_archives])
+def test_archives_are_read_and_their_derivatives_survive_a_round_trip(spark, tmp_path, read):
     sources = [response(str(count), PAGE + b"\r\n\r\nWARC/1.0\r\n" * count) for count in range(4)]
     members = [gzip.compress(source + b"\r\n\r\n") for source in sources]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/plain.warc").write_bytes(b"\r\n\r\nstray bytes\r\n".join(sources[:2]))
     (tmp_path / "in/cut.warc.gz").write_bytes(b"".join(members[2:]) + members[0][:12])
-    archive = read_archives(spark, str(tmp_path / "in"))
+    archive = read(spark, str(tmp_path / "in"))
     assert_same_rows(archive.select("record"), [(source,) for source in sources])
 
     made = derive_records(archive)
     write_derivatives(made, str(tmp_path / "out"))
     expected = [((row["head"] + row["content"]).encode(),) for row in records(made)]
     assert len(expected) == 8
-    assert_same_rows(read_archives(spark, str(tmp_path / "out")).select("record"), expected)
+    assert_same_rows(read(spark, str(tmp_path / "out")).select("record"), expected)
+
+
+def test_a_stream_that_breaks_off_is_read_again_whatever_its_name(spark, tmp_path):
+    class Flaky(io.BytesIO):
+        def readinto(self, buffer) -> int:
+            if self.tell() and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionResetError("made-up loss of the connection")
+            return super().readinto(buffer)
+
+    def opener(uri: str) -> Flaky:
+        return Flaky(open_with_arrow(uri).read())
+
+    sources = [response(str(seed), prose(seed, 2000).encode()) for seed in range(30)]
+    (tmp_path / "crawl #1+é 100%.warc.gz").write_bytes(b"".join(map(gzip.compress, sources)))
+    (tmp_path / "empty.warc").touch()
+    archive = stream_archives(spark, str(tmp_path), opener)
+    assert_same_rows(archive.select("record"), [(source,) for source in sources])
+    assert_same_rows(archive, read_archives(spark, str(tmp_path)))
 
 
 def test_no_records_give_no_rows(spark):

@@ -3,14 +3,20 @@
 import gzip
 import io
 import re
+import string
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import ColumnOrName
+from tickflow.session import shuffle_partitions
 
 VERSION = "WARC/1.1"
 BLANK_LINE = "\r\n\r\n"
@@ -23,16 +29,38 @@ _FIELD = r"\n([^:\r\n]++):[ \t]*+([^\r\n]*+)"
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,10})\s", re.I)
 
 _BATCH_BYTES = 16 * 1024 * 1024
+_ARCHIVED = "file string, record binary"
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and bytes of each ``record`` in plain or gzipped WARC files of up to 2 GB.
 
     Bytes between records are skipped. A record that the file cuts short is returned as far as it
-    can be read, and damaged compression ends the file.
+    can be read, and damaged compression ends the file. This works on any of Spark's file systems,
+    but a task holds a whole file; ``stream_archives`` does not.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(_split_files, "file string, record binary")
+    return _files(spark, path).select("path", "content").mapInArrow(_split_contents, _ARCHIVED)
+
+
+def open_with_arrow(uri: str) -> BinaryIO:
+    """The bytes of a file that is mounted, or on HDFS, S3 or GCS, with Arrow's own credentials."""
+    # Hadoop has schemes of its own for S3, and leaves letters outside ASCII unescaped.
+    standard = quote(re.sub(r"\As3[an]:", "s3:", uri), safe=string.punctuation)
+    system, path = FileSystem.from_uri(standard)
+    return system.open_input_stream(path, compression=None)
+
+
+def stream_archives(
+    spark: SparkSession, path: str, opener: Callable[[str], BinaryIO] = open_with_arrow
+) -> DataFrame:
+    """The rows of ``read_archives`` for files of any size, of which a task holds a few records.
+
+    Spark only lists the files, and tasks read each from the stream that ``opener`` gives for its
+    URI. An error of the file system fails the task, so that it is tried again and loses nothing.
+    """
+    listed = _files(spark, path).select("path", F.col("_metadata.file_path").alias("uri"))
+    dealt = listed.repartition(shuffle_partitions(spark))
+    return dealt.mapInArrow(partial(_split_streams, opener=opener), _ARCHIVED)
 
 
 def head_of(message: Column) -> Column:
@@ -84,25 +112,42 @@ def record_id(name: Column) -> Column:
     return F.regexp_replace(F.sha1(name), groups, r"<urn:uuid:$1-$2-5$3-8$4-$5>")
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def batch_of(path: pa.Scalar, records: list[bytes]) -> pa.RecordBatch:
-        columns = [pa.repeat(path, len(records)), pa.array(records, pa.binary())]
-        return pa.record_batch(columns, ["file", "record"])
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
 
+def _split_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
+            yield from _split_file(path, pa.BufferReader(content.as_buffer()))
+
+
+def _split_streams(
+    batches: Iterator[pa.RecordBatch], opener: Callable[[str], BinaryIO]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, uri in zip(batch["path"], batch["uri"].to_pylist()):
+            with opener(uri) as content:
+                yield from _split_file(path, content)
+
+
+def _split_file(path: pa.Scalar, content: BinaryIO) -> Iterator[pa.RecordBatch]:
+    def batch_of(records: list[bytes]) -> pa.RecordBatch:
+        columns = [pa.repeat(path, len(records)), pa.array(records, pa.binary())]
+        return pa.record_batch(columns, ["file", "record"])
+
+    records, size = [], 0
+    for record in _records(content):
+        records.append(record)
+        size += len(record)
+        if size >= _BATCH_BYTES:
+            yield batch_of(records)
             records, size = [], 0
-            for record in _records(content.as_buffer()):
-                records.append(record)
-                size += len(record)
-                if size >= _BATCH_BYTES:
-                    yield batch_of(path, records)
-                    records, size = [], 0
-            yield batch_of(path, records)
+    yield batch_of(records)
 
 
-def _records(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+def _records(content: BinaryIO) -> Iterator[bytes]:
+    stream = io.BufferedReader(content)
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     record = bytearray()
