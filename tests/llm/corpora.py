@@ -93,3 +93,21 @@ def uses_python(rows: DataFrame) -> bool:
     """Whether the plan runs Python in its tasks."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("EvalPython|InPandas|InArrow", plan))
+
+
+def count_shuffled(rows: DataFrame) -> int:
+    """Compute the rows, and count the packed documents that went through a shuffle for them."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        total = sum(below(node.children().apply(at)) for at in range(node.children().size()))
+        if name == "Exchange" and "row" in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

@@ -1,10 +1,14 @@
 """Benchmark items found verbatim and with other values. All questions are made up."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     awkward,
+    count_shuffled,
+    document,
     frame,
     numbered,
     prose,
@@ -12,10 +16,12 @@ from tests.llm.corpora import (
     uses_python,
     with_clashing_columns,
 )
-from tickflow.llm import decontamination
+from tickflow.llm import decontamination, joins
+from tickflow.llm.bloom import BloomFilter
 from tickflow.llm.corpus import read_table
 from tickflow.llm.decontamination import decontaminate, find_leaks, judge_contamination
 from tickflow.llm.queries import contaminated_documents
+from tickflow.llm.staging import stored
 
 FORM = "{0} walks {2} to meet {1} and then {4} rides {3} back home, so how far did {5} travel?"
 QUESTION = FORM.format("Ada", "Ben", "3 km", "1,200.5 metres", "Ada", "Ada")
@@ -90,6 +96,21 @@ def test_long_texts_and_awkward_rows(spark, benchmark):
     assert_same_rows(kept, docs.where("text is null or text not like '%Ada%'"))
 
 
+@pytest.mark.parametrize(("blocks", "false_hits"), [(100, range(5)), (1, range(100, 201))])
+def test_leaks_too_many_to_broadcast_go_exactly_however_full_the_filter(
+    spark, benchmark, tiny_broadcasts, large_plans, monkeypatch, blocks, false_hits
+):
+    monkeypatch.setattr(joins, "BloomFilter", partial(BloomFilter, max_blocks=blocks))
+    clean = numbered(prose(seed, 20) for seed in range(198)) + [document(None, None)] * 2
+    leaked = numbered([QUESTION] * 300) + [document(None, SHORT)] * 200
+    docs = stored(frame(spark, clean + leaked), "documents")
+    kept = decontaminate(docs, benchmark)
+    assert_same_rows(kept, frame(spark, clean))
+    assert not uses_python(kept)
+    # The repeated leak is a hot key, so only the 300 others are shuffled.
+    assert count_shuffled(kept) - 300 in false_hits
+
+
 def test_empty_tables(spark, benchmark):
     assert judge_contamination(frame(spark, []), benchmark).isEmpty()
     assert decontaminate(frame(spark, numbered([QUESTION])), benchmark.limit(0)).count() == 1

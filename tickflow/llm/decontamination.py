@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.bloom import BloomFilter
 from tickflow.llm.corpus import packed, row_key, unpacked
-from tickflow.llm.joins import lookup
+from tickflow.llm.joins import without_keys
 from tickflow.llm.staging import stored
 from tickflow.llm.templates import NAME, is_slot, template_windows
 
@@ -113,9 +113,8 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaked = stored(find_leaks(docs, benchmark, evidence).groupBy("key").count(), "leaks")
-    marked = lookup(packed(docs, key=row_key()), leaked, "key", "count", "left")
-    return unpacked(marked.where(F.col("count").isNull()))
+    leaked = stored(find_leaks(docs, benchmark, evidence).select("key").distinct(), "leaks")
+    return unpacked(without_keys(packed(docs, key=row_key()), leaked))
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.bloom import BloomFilter
+from tickflow.llm.staging import stored
 from tickflow.session import shuffle_partitions
 
 # With rows of at most a few hundred bytes, a broadcast stays within tens of megabytes.
@@ -35,3 +37,20 @@ def lookup(
     hot = groups.where(F.col(size) > crowd)
     others = rows.join(F.broadcast(hot.select(key)), key, "anti")
     return rows.join(F.broadcast(hot), key).unionByName(others.join(groups, key, how))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in ``keys``, a written table of that one fixed-width column.
+
+    A short table is broadcast. A longer one becomes a Bloom filter, which clears most rows where
+    they are read, so that only its possible hits go on to an exact join.
+    """
+    if keys.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), "key", "anti")
+    probed = BloomFilter(keys).probe(rows, "key", "_possible")
+    suspects = stored(probed.where("_possible"), "suspects")
+    sizes = suspects.groupBy("key").agg(F.count("*").alias("_size"))
+    hits = stored(sizes.join(keys, "key", "semi"), "listed-keys")
+    acquitted = lookup(suspects, hits, "key", "_size", "left").where(F.col("_size").isNull())
+    cleared = probed.where(~F.col("_possible"))
+    return acquitted.drop("_size").unionByName(cleared).drop("_possible")
