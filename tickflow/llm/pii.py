@@ -23,6 +23,8 @@ from tickflow.llm.pii_candidates import KINDS, propose
 from tickflow.llm.spans import without_covered
 from tickflow.llm.staging import Scratch
 
+MAX_LABELLED = 20_000
+
 # One in this many labelled documents is held out from the trees, for calibration.
 _CALIBRATION_SHARE = 3
 
@@ -56,7 +58,7 @@ class Detector:
 
 def train_detector(
     labelled: DataFrame,
-    max_documents: int = 20_000,
+    max_documents: int = MAX_LABELLED,
     trees: int = 15,
     depth: int = 4,
     recall_weight: float = 2.0,
