@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     awkward,
+    count_shuffled,
     failing_once,
     frame,
     numbered,
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
 from tickflow.llm.corpus import read_table
 from tickflow.llm.mixing import cycling_weights, draw_mixture, plan_mixture
 from tickflow.llm.queries import source_mixture
+from tickflow.llm.staging import stored
 
 
 def words_by_source(rows: list[dict]) -> Counter:
@@ -82,6 +84,30 @@ def test_a_plan_follows_its_seed_and_not_partitions_or_failures(spark):
     assert_same_rows(plan.groupBy("target").sum("taken"), [(251.0, 251), (0.0, 0)])
 
 
+@pytest.mark.parametrize(("share", "seed"), [(0.4, 7), (1.0, 0), (1.7, 2**40), (5.0, -1)])
+def test_the_draw_follows_the_plan_and_moves_only_the_texts_at_the_cuts(
+    spark, large_plans, share, seed
+):
+    rows = awkward("text") + numbered([prose("unwanted", 9)], 900, source="unweighted")
+    rows += numbered((prose(at, at % 17) for at in range(200)), source="books")
+    docs = stored(frame(spark, rows), "documents")
+    listed = [("web", 1.0), ("books", 5.0), (None, 0.5)]
+    weights = spark.createDataFrame(listed, "source string, weight double")
+    plan = plan_mixture(docs, weights, share, seed=seed)
+    mixture = draw_mixture(docs, plan)
+    planned, drawn = Counter(), Counter()
+    for row in records(plan):
+        planned[row["doc_id"]] += row["taken"]
+    for row in records(mixture):
+        assert words_of(row["text"])
+        drawn[row["doc_id"]] += len(words_of(row["text"]))
+    assert drawn == planned
+    # There are four cuts. One is in a row that stands twice, and those are shuffled twice.
+    assert count_shuffled(mixture) <= 3 + 2 * 2
+
+
 def test_no_documents_give_no_rows(spark):
     docs = frame(spark, [])
-    assert plan_mixture(docs, cycling_weights(docs, (1, 2))).isEmpty()
+    plan = plan_mixture(docs, cycling_weights(docs, (1, 2)))
+    assert plan.isEmpty()
+    assert draw_mixture(docs, plan).isEmpty()

@@ -2,7 +2,8 @@
 
 Within each source the documents are put into a random but repeatable order. Prefix sums of their
 sizes show where the source's budget runs out. A budget larger than the source takes whole epochs
-first, so no document is seen more than once more often than any other of its source.
+first, so no document is seen more than once more often than any other of its source. Only ids and
+sizes are sorted: a text learns from its own hash on which side of its source's cut it lies.
 """
 
 from collections.abc import Sequence
@@ -34,8 +35,9 @@ def plan_mixture(
 
     The sources divide ``share`` of all words by ``weights`` (``source``, ``weight``). None gets
     more than ``max_epochs`` times its size; the excess goes to the others, again by weight. The
-    columns are ``key``, ``doc_id``, ``size``, ``source_size``, the source's ``target`` and
-    ``taken``, which counts repeats and adds up to the rounded target.
+    columns are ``doc_id``, ``size``, ``source_size``, the source's ``target`` and ``taken``, which
+    counts repeats and adds up to the rounded target. ``key``, ``group`` (the source) and ``seed``
+    give the row's place in the order.
 
     A null source is a source. One whose weight is missing, null or not positive gets nothing, and
     one that is listed twice gets the sum. Null and empty texts have no words. Every row counts,
@@ -46,7 +48,7 @@ def plan_mixture(
         size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
         group = group_key("source").alias("group")
         sized = scratch.write(docs.select(row_key("source").alias("key"), group, size, serial()))
-        order = ["group", F.xxhash64(F.lit(seed), "key"), "key", "serial"]
+        order = ["group", _turn(F.lit(seed)), "serial"]
         placed = with_prefix_sums(sized, order, {"offset": F.col("size")}, scratch)
         sources = placed.groupBy("group").agg(
             F.count("*").alias("documents"),
@@ -59,8 +61,9 @@ def plan_mixture(
 
         budget, source_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
         taken = _taken(budget, source_size, F.col("offset") - F.col("source_offset"))
+        place = ["key", "group", F.lit(seed).alias("seed")]
         plan = lookup(placed, targets, "group", "documents").select(
-            "key", "key.doc_id", "size", "source_size", "target", taken.alias("taken")
+            *place, "key.doc_id", "size", "source_size", "target", taken.alias("taken")
         )
         return stored(plan, "mixture")
 
@@ -71,12 +74,44 @@ def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Where a source's budget ends within a document, that one copy ends at the same word, and its
     ``n_chars`` follows if there is such a column. Rows that are equal in id, text and source each
     keep their other columns and take part in every whole epoch; any of them may end the last one.
+
+    ``plan`` is the whole result of ``plan_mixture`` for these rows. As long as the sources are few
+    enough to broadcast, the only texts shuffled are those in which a budget ends.
     """
+    cuts = stored(_cuts(plan), "mixture-cuts")
+    rows = packed(docs, key=row_key("source"), group=group_key("source"))
+    rows = lookup(rows, cuts, "group", "documents")
+    turn, cut = _turn(F.col("seed")), F.col("cut")
+
+    passes = F.col("epochs") + (turn < cut).cast("int")
+    is_drawn = (turn != cut) & (passes > 0) & F.col("row.text").rlike(WORD)
+    whole = rows.select("row", F.explode(F.when(is_drawn, F.sequence(F.lit(1), passes))))
+    at_cuts = plan.join(cuts.select("group", "cut.key"), ["group", "key"], "semi")
+    ends = _draw_by_key(rows.where(turn == cut).select("row", "key"), stored(at_cuts, "cut-rows"))
+    return unpacked(whole).union(ends)
+
+
+def _turn(seed: Column) -> Column:
+    """What orders the rows of a source. Only repeated rows tie."""
+    return F.struct(F.xxhash64(seed, "key").alias("lot"), "key")
+
+
+def _cuts(plan: DataFrame) -> DataFrame:
+    """Each source's whole ``epochs``, and as ``cut`` the first turn not wholly in the last pass."""
+    epochs = F.call_function("div", F.col("taken"), F.col("size")).alias("epochs")
+    standing = F.when(F.col("size") > 0, F.struct(epochs, _turn(F.col("seed")).alias("cut")))
+    sources = plan.groupBy("group", "seed").agg(
+        F.count("*").alias("documents"), F.min(standing).alias("least")
+    )
+    return sources.select("group", "seed", "documents", "least.*")
+
+
+def _draw_by_key(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The copies of packed rows, where those of one key share the words that ``plan`` takes."""
     pooled = plan.groupBy("key").agg(
         F.max("size").alias("size"), F.sum("size").alias("epoch"), F.sum("taken").alias("taken")
     )
-    wanted = pooled.where(F.col("taken") > 0)
-    rows = join_numbered(packed(docs, key=row_key("source")), wanted, plan)
+    rows = join_numbered(rows, pooled.where(F.col("taken") > 0), plan)
     own = _taken(F.col("taken"), F.col("epoch"), F.col("repeat") * F.col("size"))
     remaining = F.explode(F.when(own > 0, F.sequence(own, F.lit(1), -F.col("size"))))
     copies = rows.withColumn("remaining", remaining)
@@ -85,7 +120,7 @@ def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     is_cut = F.col("remaining") < F.col("size")
     text = F.when(is_cut, F.regexp_substr("row.text", first_words)).otherwise(F.col("row.text"))
     changes = {"text": text}
-    if "n_chars" in docs.columns:
+    if "n_chars" in rows.schema["row"].dataType.names:
         changes["n_chars"] = F.when(is_cut, F.length(text)).otherwise(F.col("row.n_chars"))
     return unpacked(copies, **changes)
 

@@ -63,7 +63,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mixture as large as the corpus."""
     docs = read_table(spark, data_dir, "documents")
-    return plan_mixture(docs, cycling_weights(docs, SOURCE_WEIGHTS)).drop("key")
+    plan = plan_mixture(docs, cycling_weights(docs, SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
