@@ -35,6 +35,14 @@ def benchmark(spark):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
+def leaks_in(spark, items: list[str], texts: list[str]):
+    """The matches in each text, which is set after ten other words."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = frame(spark, numbered(f"{prose(1, 10)}. {text} {prose(2, 10)}" for text in texts))
+    columns = "doc_id", "item_id", "first_token", "matched_tokens", "changed_slots"
+    return find_leaks(docs, benchmark).select(*columns)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_refilled_templates_are_caught_and_look_alikes_are_not(
     spark, benchmark, monkeypatch, broadcast_bytes
@@ -68,6 +76,21 @@ def test_refilled_templates_are_caught_and_look_alikes_are_not(
     )
 
 
+def test_questions_full_of_numbers_are_caught_with_new_values_and_tables_are_not(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?"
+    lists = ["Find the mean of {}", "{} have which median?", "total {}"]
+    other_table = " ".join(map(str, range(50, 70)))
+    items = [race.format("Tom", 5, 30, "Ann", 8, 45), *(form.format(TABLE) for form in lists)]
+    texts = [
+        race.format("Max", 6, 40, "Eva", 9, 50),
+        *(form.format(other_table) for form in lists),
+        race.format("Max", 6, 40, "Max", 9, 50),
+        other_table,
+    ]
+    expected = [(0, 0, 10, 18, 6), (1, 1, 10, 24, 20), (2, 2, 10, 23, 20)]
+    assert_same_rows(leaks_in(spark, items, texts), expected)
+
+
 def test_a_sample_corpus_is_flagged_where_it_holds_thirteen_words_of_an_item(spark, sample_dir):
     def passages(text: str) -> set:
         words = "".join(sign if sign.isalpha() else " " for sign in text.lower()).split()

@@ -30,10 +30,14 @@ class Evidence(NamedTuple):
 
     A shorter item must be covered whole. One of fewer than ``width`` tokens cannot be told from
     ordinary text and matches nothing.
+
+    A match with fewer than ``min_literals`` words outside its slots could be any table of numbers,
+    so it needs the item's own values.
     """
 
     width: int = 8
     min_tokens: int = 13
+    min_literals: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -49,40 +53,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     are reported once, rows with a null or shared id each by their own text, and other columns are
     ignored. If either table is empty, so is the result.
     """
-    windows = template_windows(docs.select(row_key().alias("key"), "text"), evidence.width)
-    hits = _join_windows(windows, _item_windows(benchmark, evidence.width), evidence.width)
-
-    def filling(entry: Column, at: Column) -> Column:
-        values = F.lower(F.col("item.tokens")[at]), F.lower(F.col("tokens")[at])
-        return F.struct(entry.alias("type"), values[0].alias("asked"), values[1].alias("found"))
-
-    slots = F.filter(F.transform("template", filling), lambda slot: is_slot(slot["type"]))
-    filled = hits.select(
-        "key",
-        F.col("item.key").alias("form"),
-        "item.length",
-        (F.col("position") - F.col("item.position")).alias("shift"),
-        F.sequence("position", F.col("position") + evidence.width - 1).alias("places"),
-        slots.alias("slots"),
-    )
-
-    def union(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-    unchanged = F.when(~F.exists("slots", _is_changed), F.col("places"))
-    matches = filled.groupBy("key", "form", "length", "shift").agg(
-        F.min(F.col("places")[0]).alias("first_token"),
-        F.size(union(F.col("places"))).alias("matched_tokens"),
-        F.size(union(unchanged)).alias("unchanged_tokens"),
-        union(F.col("slots")).alias("slots"),
-    )
-    needed = F.least("length", F.lit(evidence.min_tokens))
-    refilled = (F.col("matched_tokens") >= needed) & _are_consistent(F.col("slots"))
-    leaks = matches.where(refilled | (F.col("unchanged_tokens") >= needed))
+    texts = docs.select(row_key().alias("key"), "text")
+    leaks = _template_leaks(texts, benchmark, evidence)
     # An item can match both as written and in lower case; the fuller match speaks for the place.
-    changes = F.size(F.filter("slots", _is_changed)).alias("changed_slots")
-    places = leaks.groupBy("key", "form.item_id", "shift").agg(
-        F.max(F.struct("matched_tokens", changes, "first_token")).alias("best")
+    places = leaks.groupBy("key", "item_id", "shift").agg(
+        F.max(F.struct("matched_tokens", "changed_slots", "first_token")).alias("best")
     )
     return places.select("key", "key.doc_id", "item_id", "best.*")
 
@@ -117,18 +92,85 @@ def decontaminate(
     return unpacked(without_keys(packed(docs, key=row_key()), leaked))
 
 
+def _template_leaks(texts: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    items = _item_windows(benchmark, evidence.width)
+    characters = F.octet_length(F.concat_ws("", "item.tokens", "item.template"))
+    row_bytes = characters + F.size("item.tokens") * _BYTES_PER_TOKEN
+    size, longest = items.agg(F.sum(row_bytes), F.max("item.length")).first()
+    windows = template_windows(texts, evidence.width, F.lit(longest or 0))
+    filled = _paired(_join_windows(windows, items, size or 0), evidence.width)
+
+    def union(arrays: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays)))).alias(arrays)
+
+    matches = filled.groupBy("key", "form", "length", "shift").agg(
+        union("pairs"), union("unchanged")
+    )
+    pairs, unchanged = F.col("pairs"), F.col("unchanged")
+    needed = F.least("length", F.lit(evidence.min_tokens))
+    worded = F.size(F.filter(pairs, lambda pair: pair["slot"].isNull())) >= evidence.min_literals
+    refilled = (F.size(pairs) >= needed) & worded & _are_consistent(_slots(pairs))
+    copied = F.size(unchanged) >= needed
+    return matches.where(refilled | copied).select(
+        "key",
+        "form.item_id",
+        (pairs[0]["in_text"] - pairs[0]["in_item"]).alias("shift"),
+        F.size(pairs).alias("matched_tokens"),
+        F.size(F.filter(_slots(pairs), _is_changed)).alias("changed_slots"),
+        pairs[0]["in_text"].alias("first_token"),
+    )
+
+
+def _paired(hits: DataFrame, width: int) -> DataFrame:
+    """Each hit's ``pairs`` of tokens: their places ``in_item`` and ``in_text``, and their ``slot``.
+
+    They go beyond the window as far as both sides carry the same template. ``unchanged`` holds
+    those of the window itself, if it has all the item's values.
+    """
+    item = F.col("item")
+
+    def sides(name: str, step: Column) -> tuple[Column, Column]:
+        return F.get(item[name], item["lead"] + step), F.get(name, F.col("lead") + step)
+
+    def differs(step: Column) -> Column:
+        asked, found = sides("template", step)
+        return F.coalesce(asked != found, F.lit(True))
+
+    def pair(step: Column) -> Column:
+        entry, _ = sides("template", step)
+        asked, found = map(F.lower, sides("tokens", step))
+        slot = F.struct(entry.alias("type"), asked.alias("asked"), found.alias("found"))
+        return F.struct(
+            (item["position"] + step).alias("in_item"),
+            (F.col("position") + step).alias("in_text"),
+            F.when(is_slot(entry), slot).alias("slot"),
+        )
+
+    before = F.filter(F.sequence(F.lit(-1), -item["lead"] - 1), differs)[0]
+    after = F.filter(F.sequence(F.lit(width), F.size(item["tokens"]) - item["lead"]), differs)[0]
+    core = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), pair)
+    return hits.select(
+        "key",
+        item["key"].alias("form"),
+        "item.length",
+        (F.col("position") - item["position"]).alias("shift"),
+        F.transform(F.sequence(before + 1, after - 1), pair).alias("pairs"),
+        F.when(~F.exists(_slots(core), _is_changed), core).alias("unchanged"),
+    )
+
+
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """The windows of each item as written and in lower case, where no word looks like a name."""
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
     forms = benchmark.select("item_id", spellings).distinct()
     keyed = forms.select(F.struct("item_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
-    item = F.struct("key", "position", "length", "tokens").alias("item")
-    return stored(template_windows(keyed, width).select("window", item), "benchmark-windows")
+    item = F.struct("key", "position", "length", "lead", "template", "tokens").alias("item")
+    windows = template_windows(keyed, width, F.col("length"))
+    return stored(windows.select("window", item), "benchmark-windows")
 
 
-def _join_windows(windows: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    row_bytes = F.octet_length(F.concat_ws("", "item.tokens")) + width * _BYTES_PER_TOKEN
-    if (items.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+def _join_windows(windows: DataFrame, items: DataFrame, item_bytes: int) -> DataFrame:
+    if item_bytes <= BROADCAST_BYTES:
         return windows.join(F.broadcast(items), "window")
     probed = BloomFilter(items.select("window")).probe(windows, "window", "possible")
     salted = probed.where("possible").withColumn("salt", F.pmod(F.hash("key"), F.lit(_SALTS)))
@@ -136,6 +178,10 @@ def _join_windows(windows: DataFrame, items: DataFrame, width: int) -> DataFrame
     return salted.join(copies.hint("shuffle_hash"), ["window", "salt"])
 
 
+def _slots(pairs: Column) -> Column:
+    return F.array_distinct(F.array_compact(pairs["slot"]))
+
+
 def _is_changed(slot: Column) -> Column:
     return slot["asked"] != slot["found"]
 

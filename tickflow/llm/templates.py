@@ -55,28 +55,41 @@ def is_slot(entry: Column) -> Column:
     return entry.startswith("<")
 
 
-def template_windows(texts: DataFrame, width: int) -> DataFrame:
+def template_windows(texts: DataFrame, width: int, reach: Column) -> DataFrame:
     """Every run of ``width`` tokens in the ``text`` of each ``key``.
 
     A row has the ``position`` of its first token, the text's ``length`` in tokens, its own
     ``template`` and ``tokens``, and a hash ``window`` to join on. That is the hash of the
-    template, unless slots make up most of it: any table of numbers would fit such a window, so it
+    template, unless it has no literal word: any table of numbers would fit such a window, so it
     is hashed with its values.
+
+    A long run of slots is compared from the words at its ends instead. Their windows carry up to
+    ``reach`` more tokens on the side of the run, ``lead`` of them before ``position``.
     """
     tokens, template, position = F.col("tokens"), F.col("template"), F.col("position")
     split = texts.select("key", tokens_of(F.coalesce("text", F.lit(""))).alias("tokens"))
     last = F.size(tokens) - width
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position")
     each = split.withColumn("template", template_of(tokens)).select("*", starts)
-    windows = each.select(
+    core, slots = F.col("core"), F.col("slots")
+    counted = each.withColumns(
+        {"length": F.size(tokens), "core": F.slice(template, position + 1, width)}
+    ).withColumn(
+        "slots", reduce(operator.add, (is_slot(core[at]).cast("int") for at in range(width)))
+    )
+
+    def if_only_word(at: int, more: Column) -> Column:
+        return F.when((slots == width - 1) & ~is_slot(core[at]), more).otherwise(0)
+
+    lead, trail = if_only_word(width - 1, F.least(reach, position)), if_only_word(0, reach)
+    carried = position - lead + 1, lead + width + trail
+    by_value = F.xxhash64(F.lower(F.concat_ws("\n", F.slice(tokens, position + 1, width))))
+    return counted.select(
         "key",
         "position",
-        F.size(tokens).alias("length"),
-        F.slice(template, position + 1, width).alias("template"),
-        F.slice(tokens, position + 1, width).alias("tokens"),
-    )
-    slots = reduce(operator.add, (is_slot(template[at]).cast("int") for at in range(width)))
-    by_value = F.xxhash64(F.lower(F.concat_ws("\n", tokens)))
-    return windows.withColumn(
-        "window", F.when(2 * slots > width, by_value).otherwise(F.xxhash64(template))
+        "length",
+        lead.alias("lead"),
+        F.slice(template, *carried).alias("template"),
+        F.slice(tokens, *carried).alias("tokens"),
+        F.when(slots == width, by_value).otherwise(F.xxhash64(core)).alias("window"),
     )
