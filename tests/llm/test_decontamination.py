@@ -91,6 +91,23 @@ def test_questions_full_of_numbers_are_caught_with_new_values_and_tables_are_not
     assert_same_rows(leaks_in(spark, items, texts), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_items_of_few_tokens_are_caught_word_for_word(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    prize = "When did Martin Luther King win the Nobel Peace Prize?"
+    passage = "did Ada Mary Stone not meet Ben Lee Hart in the Old Town Hall"
+    items = [prize, "Who wrote Hamlet?", f"Why {passage} on a rainy day?"]
+    texts = [
+        *(prize, prize.lower(), prize.upper(), f"New York asks: Quiz {prize}"),
+        f"{prose('long', 100_000)} who wrote\nHamlet",
+        passage,
+        *(prize.replace("Peace", "Physics"), "Who wrote Faust?", prize.removesuffix(" Prize?")),
+    ]
+    expected = [(0, 0, 10, 6, 0), (1, 0, 10, 10, 0), (2, 0, 10, 10, 0), (3, 0, 12, 6, 0)]
+    expected += [(4, 1, 100_010, 3, 0), (5, 2, 10, 8, 0)]
+    assert_same_rows(leaks_in(spark, items, texts), expected)
+
+
 def test_a_sample_corpus_is_flagged_where_it_holds_thirteen_words_of_an_item(spark, sample_dir):
     def passages(text: str) -> set:
         words = "".join(sign if sign.isalpha() else " " for sign in text.lower()).split()

@@ -14,13 +14,23 @@ from tickflow.llm.bloom import BloomFilter
 from tickflow.llm.corpus import packed, row_key, unpacked
 from tickflow.llm.joins import without_keys
 from tickflow.llm.staging import stored
-from tickflow.llm.templates import NAME, is_slot, template_windows
+from tickflow.llm.templates import (
+    NAME,
+    is_slot,
+    template_windows,
+    tokens_of,
+    word_windows,
+    words_in,
+)
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # What a window takes beside its characters: offsets and padding, for each of its tokens.
 _BYTES_PER_TOKEN = 48
 
+# What the hash and id of an item shorter than a window take in a broadcast.
+_BYTES_PER_SHORT_ITEM = 48
+
 # A benchmark too large to broadcast is copied this often, to spread passages that many texts have.
 _SALTS = 32
 
@@ -28,8 +38,9 @@ _SALTS = 32
 class Evidence(NamedTuple):
     """What counts as a match: windows of ``width`` tokens that cover ``min_tokens`` of an item.
 
-    A shorter item must be covered whole. One of fewer than ``width`` tokens cannot be told from
-    ordinary text and matches nothing.
+    A shorter item must be covered whole. Where nothing is changed, each word of a token counts.
+    An item of fewer than ``width`` tokens must be copied word for word, and one of fewer than
+    ``min_words`` words cannot be told from ordinary text and matches nothing.
 
     A match with fewer than ``min_literals`` words outside its slots could be any table of numbers,
     so it needs the item's own values.
@@ -38,6 +49,7 @@ class Evidence(NamedTuple):
     width: int = 8
     min_tokens: int = 13
     min_literals: int = 3
+    min_words: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -55,6 +67,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     """
     texts = docs.select(row_key().alias("key"), "text")
     leaks = _template_leaks(texts, benchmark, evidence)
+    if (copies := _short_copies(texts, benchmark, evidence)) is not None:
+        leaks = leaks.unionByName(copies)
     # An item can match both as written and in lower case; the fuller match speaks for the place.
     places = leaks.groupBy("key", "item_id", "shift").agg(
         F.max(F.struct("matched_tokens", "changed_slots", "first_token")).alias("best")
@@ -110,7 +124,7 @@ def _template_leaks(texts: DataFrame, benchmark: DataFrame, evidence: Evidence)
     needed = F.least("length", F.lit(evidence.min_tokens))
     worded = F.size(F.filter(pairs, lambda pair: pair["slot"].isNull())) >= evidence.min_literals
     refilled = (F.size(pairs) >= needed) & worded & _are_consistent(_slots(pairs))
-    copied = F.size(unchanged) >= needed
+    copied = (F.size(unchanged) >= needed) | (_count_words(unchanged) >= evidence.min_tokens)
     return matches.where(refilled | copied).select(
         "key",
         "form.item_id",
@@ -121,6 +135,26 @@ def _template_leaks(texts: DataFrame, benchmark: DataFrame, evidence: Evidence)
     )
 
 
+def _short_copies(texts: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame | None:
+    """Whole copies of the items that fill no window, or None if there are no such items."""
+    tokens = tokens_of(F.coalesce("text", F.lit("")))
+    words = words_in(tokens)
+    is_short = F.size(tokens).between(1, evidence.width - 1) & (F.size(words) >= evidence.min_words)
+    short = benchmark.where(is_short)
+    count, widths = short.agg(F.count("*"), F.collect_set(F.size(words))).first()
+    if not count:
+        return None
+    items = stored(short.select(F.xxhash64(words).alias("window"), "item_id").distinct(), "items")
+    return _join_windows(word_windows(texts, widths), items, count * _BYTES_PER_SHORT_ITEM).select(
+        "key",
+        "item_id",
+        F.col("first_token").alias("shift"),
+        (F.col("last_token") - F.col("first_token") + 1).alias("matched_tokens"),
+        F.lit(0).alias("changed_slots"),
+        "first_token",
+    )
+
+
 def _paired(hits: DataFrame, width: int) -> DataFrame:
     """Each hit's ``pairs`` of tokens: their places ``in_item`` and ``in_text``, and their ``slot``.
 
@@ -178,6 +212,13 @@ def _join_windows(windows: DataFrame, items: DataFrame, item_bytes: int) -> Data
     return salted.join(copies.hint("shuffle_hash"), ["window", "salt"])
 
 
+def _count_words(pairs: Column) -> Column:
+    def add(total: Column, slot: Column) -> Column:
+        return total + F.when(slot.isNull(), 1).otherwise(F.size(words_in(slot["asked"])))
+
+    return F.aggregate(pairs["slot"], F.lit(0), add)
+
+
 def _slots(pairs: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs["slot"]))
 

@@ -1,6 +1,7 @@
 """Texts as templates, in which numbers, names and units are typed slots."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 _LETTERS = r"[\p{L}\p{M}]"
 _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTERS}*+"
 
+# What stands between the words of one token.
+_JOINER = r"[\s\h\p{Pd}]++"
+
 # A run of capitalised words, any other word, a number, or a currency or percent sign.
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED})*+|{_LETTERS}++|\d++(?:[.,/:]\d++)*+|[\p{{Sc}}%]"
 
@@ -42,6 +46,11 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
+def words_in(tokens: Column) -> Column:
+    """The single words and numbers of tokens, in lower case."""
+    return F.split(F.lower(F.concat_ws(" ", tokens)), _JOINER)
+
+
 def template_of(tokens: Column) -> Column:
     """For each token its slot type, or else the token in lower case."""
     listing = F.concat_ws("\n", F.lit(""), tokens, F.lit(""))
@@ -93,3 +102,23 @@ def template_windows(texts: DataFrame, width: int, reach: Column) -> DataFrame:
         F.slice(tokens, *carried).alias("tokens"),
         F.when(slots == width, by_value).otherwise(F.xxhash64(core)).alias("window"),
     )
+
+
+def word_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Every run of as many words as one of ``widths`` in the ``text`` of each ``key``.
+
+    A row has the hash ``window`` of its ``words_in``, its ``first_token`` and its ``last_token``.
+    """
+    tokens, position, width = F.col("tokens"), F.col("position"), F.col("width")
+    split = texts.select("key", tokens_of(F.coalesce("text", F.lit(""))).alias("tokens"))
+    owners = F.transform(tokens, lambda token, at: F.array_repeat(at, F.size(words_in(token))))
+    words = split.select("key", words_in(tokens).alias("words"), F.flatten(owners).alias("owners"))
+    last = F.size("owners") - width
+    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position")
+    each = words.withColumn("width", F.explode(F.lit(list(widths)))).select("*", starts)
+    return each.select(
+        "key",
+        F.xxhash64(F.slice("words", position + 1, width)).alias("window"),
+        F.col("owners")[position].alias("first_token"),
+        F.col("owners")[position + width - 1].alias("last_token"),
+    )
