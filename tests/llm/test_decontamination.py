@@ -108,6 +108,27 @@ def test_items_of_few_tokens_are_caught_word_for_word(spark, monkeypatch, broadc
     assert_same_rows(leaks_in(spark, items, texts), expected)
 
 
+def test_refills_of_another_length_do_not_split_a_match(spark):
+    start = "A baker sold all the bread in the shop for"
+    end = "and wants to know how much each loaf cost"
+    bread = f"{start} {{}} {end}"
+    pens = "if a box holds {} pens how many fit in a crate"
+    items = [bread.format("20 dollars"), pens.format(12)]
+    texts = [
+        bread.format("twenty-five dollars"),
+        bread.format("two hundred and\nsix euros"),
+        bread.format("3 dollars 50 cents"),
+        bread.format("nothing"),
+        pens.format("Forty-two"),
+        pens.format("3 million"),
+        bread.format(prose("between", 40)),
+        f"{end} {start}",
+    ]
+    expected = [(0, 0, 10, 21, 1), (1, 0, 10, 21, 2), (2, 0, 10, 21, 2), (3, 0, 10, 19, 0)]
+    expected += [(4, 1, 10, 12, 1), (5, 1, 10, 12, 1)]
+    assert_same_rows(leaks_in(spark, items, texts), expected)
+
+
 def test_a_sample_corpus_is_flagged_where_it_holds_thirteen_words_of_an_item(spark, sample_dir):
     def passages(text: str) -> set:
         words = "".join(sign if sign.isalpha() else " " for sign in text.lower()).split()

@@ -1,13 +1,13 @@
 """Finding benchmark questions in a corpus, also with other numbers, names and units filled in.
 
 Both sides become templates, and their windows meet in a hash join. Windows that place an item at
-the same spot in a document form one match, which counts if its slots were refilled consistently.
-Everything is done with built-in functions.
+nearly the same spot in a document form one match, which counts if its slots were refilled
+consistently. Everything is done with built-in functions.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.bloom import BloomFilter
@@ -19,6 +19,7 @@ from tickflow.llm.templates import (
     is_slot,
     template_windows,
     tokens_of,
+    value_of,
     word_windows,
     words_in,
 )
@@ -43,13 +44,15 @@ class Evidence(NamedTuple):
     ``min_words`` words cannot be told from ordinary text and matches nothing.
 
     A match with fewer than ``min_literals`` words outside its slots could be any table of numbers,
-    so it needs the item's own values.
+    so it needs the item's own values. A longer or shorter refill moves the rest of the item, so
+    parts that are displaced by up to ``drift`` tokens count together.
     """
 
     width: int = 8
     min_tokens: int = 13
     min_literals: int = 3
     min_words: int = 3
+    drift: int = 8
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -117,22 +120,46 @@ def _template_leaks(texts: DataFrame, benchmark: DataFrame, evidence: Evidence)
     def union(arrays: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays)))).alias(arrays)
 
-    matches = filled.groupBy("key", "form", "length", "shift").agg(
-        union("pairs"), union("unchanged")
+    parts = filled.groupBy("key", "form", "length", "shift").agg(union("pairs"), union("unchanged"))
+    shifts = Window.partitionBy("key", "form").orderBy("shift")
+    nearby = F.collect_list(F.struct("pairs", "unchanged")).over(
+        shifts.rangeBetween(-evidence.drift, evidence.drift)
+    )
+    matches = parts.withColumn("nearby", nearby).withColumns(
+        {name: _continued(F.col(name), F.col("nearby")[name]) for name in ("pairs", "unchanged")}
     )
     pairs, unchanged = F.col("pairs"), F.col("unchanged")
     needed = F.least("length", F.lit(evidence.min_tokens))
     worded = F.size(F.filter(pairs, lambda pair: pair["slot"].isNull())) >= evidence.min_literals
     refilled = (F.size(pairs) >= needed) & worded & _are_consistent(_slots(pairs))
     copied = (F.size(unchanged) >= needed) | (_count_words(unchanged) >= evidence.min_tokens)
-    return matches.where(refilled | copied).select(
-        "key",
+    leak = F.struct(
         "form.item_id",
         (pairs[0]["in_text"] - pairs[0]["in_item"]).alias("shift"),
         F.size(pairs).alias("matched_tokens"),
         F.size(F.filter(_slots(pairs), _is_changed)).alias("changed_slots"),
         pairs[0]["in_text"].alias("first_token"),
     )
+    # Unlike a filter, this is not pushed down to where each of its terms would join the parts anew.
+    return matches.select("key", F.inline(F.when(refilled | copied, F.array(leak))))
+
+
+def _continued(pairs: Column, nearby: Column) -> Column:
+    """Sorted ``pairs``, with what the ``nearby`` ones consistently add before and after them.
+
+    Additions keep the order of both item and text, so no token of either counts twice.
+    """
+
+    def precedes(first: Column, second: Column) -> Column:
+        return (first["in_item"] < second["in_item"]) & (first["in_text"] < second["in_text"])
+
+    def add(match: Column, part: Column) -> Column:
+        before = F.filter(part, lambda pair: precedes(pair, F.get(match, 0)))
+        after = F.filter(part, lambda pair: precedes(F.get(match, F.size(match) - 1), pair))
+        longer = F.concat(before, match, after)
+        return F.when(_are_consistent(_slots(longer)), longer).otherwise(match)
+
+    return F.aggregate(F.sort_array(nearby), pairs, add)
 
 
 def _short_copies(texts: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame | None:
@@ -172,7 +199,7 @@ def _paired(hits: DataFrame, width: int) -> DataFrame:
 
     def pair(step: Column) -> Column:
         entry, _ = sides("template", step)
-        asked, found = map(F.lower, sides("tokens", step))
+        asked, found = map(value_of, sides("tokens", step))
         slot = F.struct(entry.alias("type"), asked.alias("asked"), found.alias("found"))
         return F.struct(
             (item["position"] + step).alias("in_item"),

@@ -12,15 +12,25 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 _LETTERS = r"[\p{L}\p{M}]"
 _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTERS}*+"
 
-# What stands between the words of one token.
-_JOINER = r"[\s\h\p{Pd}]++"
-
-# A run of capitalised words, any other word, a number, or a currency or percent sign.
-_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED})*+|{_LETTERS}++|\d++(?:[.,/:]\d++)*+|[\p{{Sc}}%]"
-
-_NUMBER_WORDS = (
-    "zero|one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|"
-    "(?:thir|four|fif|six|seven|eigh|nine)teen|(?:twen|thir|for|fif|six|seven|eigh|nine)ty"
+# What stands between the words of one token, where a line break has become a tab.
+_JOINER = r"[\h\r\p{Pd}]++"
+
+_END = rf"(?!{_LETTERS})"
+_DIGITS = r"\d++(?:[.,/:]\d++)*+"
+_ONES = "one|two|three|four|five|six|seven|eight|nine"
+_TEENS = "ten|eleven|twelve|(?:thir|four|fif|six|seven|eigh|nine)teen"
+_TENS = "(?:twen|thir|for|fif|six|seven|eigh|nine)ty"
+_SCALE = f"(?:hundred|thousand|[mb]illion|trillion|dozen){_END}"
+_SMALL = f"(?:{_TENS}(?:{_JOINER}(?:{_ONES}){_END})?|{_TEENS}|{_ONES}|zero){_END}"
+_SCALED = f"(?:{_JOINER}{_SCALE}(?:{_JOINER}(?:and{_JOINER})?{_SMALL})?)*+"
+
+# One number in words, such as "two hundred and twenty-five". Its first letter rules out most words.
+_SPELLED = f"(?i:(?=[bdefhmnostz])(?:{_SMALL}|{_SCALE}){_SCALED})"
+
+# A name of several words, a number, any other word, or a currency or percent sign.
+_TOKEN = (
+    rf"{_CAPITALISED}(?: {_CAPITALISED})++|{_SPELLED}|{_LETTERS}++|"
+    rf"{_DIGITS}(?i:{_SCALED})|[\p{{Sc}}%]"
 )
 
 # Units of length, mass, volume, time, speed, money and ratio. They count only after a number.
@@ -34,7 +44,7 @@ _UNITS = (
 
 # Rewrites of the tokens, which stand one to a line.
 _SLOTS = (
-    (rf"\n(?:\d[^\n]*+|(?=[efnostzEFNOSTZ])(?i:{_NUMBER_WORDS})(?=\n))", f"\n{NUMBER}"),
+    (rf"\n(?:\d[^\n]*+|{_SPELLED}(?=\n))", f"\n{NUMBER}"),
     (rf"{NUMBER}\n(?i:{_UNITS})(?=\n)", f"{NUMBER}\n{UNIT}"),
     (r"\n[\p{Sc}%]", f"\n{UNIT}"),
     (r"\n\p{Lu}\p{Ll}[^\n]*+", f"\n{NAME}"),
@@ -42,8 +52,13 @@ _SLOTS = (
 
 
 def tokens_of(text: Column) -> Column:
-    """The words and numbers of a text as written. A name of several words is one token."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    """The words and numbers of a text as written. A name or number of several words is one."""
+    return F.regexp_extract_all(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit(_TOKEN), 0)
+
+
+def value_of(tokens: Column) -> Column:
+    """A token or several in lower case, with single spaces between all words."""
+    return F.array_join(words_in(tokens), " ")
 
 
 def words_in(tokens: Column) -> Column:
@@ -92,7 +107,7 @@ def template_windows(texts: DataFrame, width: int, reach: Column) -> DataFrame:
 
     lead, trail = if_only_word(width - 1, F.least(reach, position)), if_only_word(0, reach)
     carried = position - lead + 1, lead + width + trail
-    by_value = F.xxhash64(F.lower(F.concat_ws("\n", F.slice(tokens, position + 1, width))))
+    by_value = F.xxhash64(value_of(F.slice(tokens, position + 1, width)))
     return counted.select(
         "key",
         "position",
