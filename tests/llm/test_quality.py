@@ -89,6 +89,19 @@ def test_a_text_is_judged_by_its_source_or_else_by_its_language(spark, tiny_broa
     assert all("symbols" in row["outliers"] for row in records(rejected))
 
 
+def test_where_quartiles_meet_the_tail_of_the_source_sets_the_limit(spark):
+    def with_repeats(seed: object, repeats: int) -> str:
+        lines = [prose((seed, line), 20) for line in range(4)]
+        return "\n".join([*lines, *["menu"] * (repeats + 1)])
+
+    rows = numbered((with_repeats(seed, 0) for seed in range(300)), source="news")
+    rows += numbered((with_repeats(seed, 3 * (seed < 30)) for seed in range(300)), 300)
+    probes = [with_repeats("probe", 4), with_repeats("probe", 1), f"{prose('probe', 80)} 5% EU"]
+    rows += numbered(probes, 1000, source="news") + numbered(probes, 2000)
+    rejected = judge_quality(frame(spark, rows)).where("not kept")
+    assert_same_rows(rejected.select("doc_id", "outliers"), [(1000, "duplicate_lines")])
+
+
 def test_the_filter_keeps_whole_rows_and_takes_thresholds_from_merged_crawls(spark):
     clean = numbered(prose(seed, 80) for seed in range(60))
     rows = clean + numbered([tabular("junk")], 100) + awkward("text")

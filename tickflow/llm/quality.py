@@ -14,26 +14,33 @@ from tickflow.llm import quantile_sketch
 from tickflow.llm.corpus import group_key, packed, unpacked
 from tickflow.llm.joins import lookup
 from tickflow.llm.staging import Scratch, stored
-from tickflow.llm.text_counts import COUNTS, text_counts
+from tickflow.llm.text_counts import COUNTS, REPEAT_WINDOW, text_counts
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+TAIL_SHARE = 0.01
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. ``least_spread`` stands in where a group's quartiles (nearly) meet."""
+    """A ratio of two counts.
+
+    Where a group's quartiles (nearly) meet, its spread is the distance from quartile to tail. That
+    counts up to ``max_tail_spread``, since the tail may be junk. In a group without any spread the
+    limit is zero, so a ``part`` of up to ``stray``, as from one chance occurrence, always passes.
+    """
 
     part: str
     whole: str
-    least_spread: float
+    max_tail_spread: float
     two_sided: bool = False
+    stray: int = 1
 
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.5, two_sided=True),
     "symbols": Signal("n_symbols", "word_chars", 0.01),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.15),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.15),
+    "repeated_words": Signal("n_repeat_words", "n_words", 0.15, stray=2 * REPEAT_WINDOW),
     "upper_case": Signal("n_upper_words", "n_words", 0.05),
     "letterless_words": Signal("n_letterless_words", "n_words", 0.05),
 }
@@ -127,14 +134,19 @@ def _ratio(name: str) -> Column:
 
 def _limits(sketches: DataFrame, fences: Fences) -> DataFrame:
     lower, upper = F.col("lower"), F.col("upper")
+    bucket_width = 2 * quantile_sketch.RELATIVE_ERROR * upper
 
     def bounds(name: str, signal: Signal) -> Column:
-        margin = fences.reach * F.greatest(upper - lower, F.lit(signal.least_spread))
-        ends = {"low": lower - margin if signal.two_sided else F.lit(0.0), "high": upper + margin}
+        def margin(to_tail: Column) -> Column:
+            tail_spread = F.least(to_tail, F.lit(signal.max_tail_spread))
+            return fences.reach * F.greatest(upper - lower, tail_spread, bucket_width)
+
+        low = lower - margin(lower - F.col("bottom")) if signal.two_sided else F.lit(0.0)
+        ends = {"low": low, "high": upper + margin(F.col("top") - upper)}
         own = F.col("signal") == name
         return F.struct(*(F.max(F.when(own, end)).alias(side) for side, end in ends.items()))
 
-    ranks = {"lower": 0.25, "upper": 0.75}
+    ranks = {"bottom": TAIL_SHARE, "lower": 0.25, "upper": 0.75, "top": 1 - TAIL_SHARE}
     quartiles = quantile_sketch.quantiles(sketches, ["scope", "signal"], ranks)
     limits = F.struct(*(bounds(name, signal).alias(name) for name, signal in SIGNALS.items()))
     return quartiles.groupBy("scope").agg(F.max("count").alias("size"), limits.alias("limits"))
@@ -145,9 +157,12 @@ def _with_verdict(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     limits = thresholds.select(group, "documents", "limits")
     joined = lookup(measured.select("*", group), limits, "group", "documents", "left")
     own = F.col("limits")
-    beyond = [
-        F.when(~_ratio(name).between(own[name]["low"], own[name]["high"]), name) for name in SIGNALS
-    ]
+
+    def is_outlier(name: str, signal: Signal) -> Column:
+        within = _ratio(name).between(own[name]["low"], own[name]["high"])
+        return ~within & (F.col(signal.part) > signal.stray)
+
+    beyond = [F.when(is_outlier(name, signal), name) for name, signal in SIGNALS.items()]
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     ruled = joined.withColumns(
