@@ -30,9 +30,9 @@ PLAIN_RULES = {
 BASE = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256"]
 
 
-def brute_force(row: dict) -> tuple:
+def brute_force(row: dict, group: int = 1) -> tuple:
     spans = sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(group), rank, kind, match.end(group))
         for rank, (kind, (pattern, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, row["text"] or "")
         if len(match[1]) >= least
@@ -48,7 +48,18 @@ def invented(seed: str) -> str:
 
 def test_a_sample_corpus_has_exactly_the_base_spans(spark, sample_dir):
     rows = records(read_table(spark, sample_dir, "documents"))
-    assert_same_rows(secrets_by_document(spark, sample_dir).select(BASE), map(brute_force, rows))
+    expected = [brute_force(row, group=0) for row in rows]
+    assert_same_rows(secrets_by_document(spark, sample_dir).select(BASE), expected)
+
+
+def test_a_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{invented("a")}"', "secret=short passwd:abcdef", None]
+    frame(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:43,hex:11:43", "assign:13:26", ""]
+    assert_same_rows(
+        secrets_by_document(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256"),
+        [(n, spans, sha256(spans.encode()).hexdigest()) for n, spans in enumerate(listed)],
+    )
 
 
 def test_jumbled_fragments_long_texts_and_awkward_rows(spark):

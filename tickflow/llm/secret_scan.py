@@ -68,7 +68,8 @@ def find_secrets(
     * ``live``: every other value.
 
     The other columns are ``key``, ``doc_id``, ``kind``, ``start``, ``end``, ``base`` (found by one
-    of ``BASE_PATTERNS``), ``secret_hash``, ``n_owners`` and ``n_repositories``.
+    of ``BASE_PATTERNS``), ``secret_hash``, ``n_owners`` and ``n_repositories``. ``start`` is where
+    the value begins, and ``match_start`` where its whole match does, as at an assignment's name.
 
     Null and empty texts hold no secrets, and texts of any length are read whole. A null owner or
     repository counts as one more of them. Repeated rows are reported once, rows with a null or
@@ -83,7 +84,7 @@ def find_secrets(
         judged = counted.withColumn("status", status)
         notable = judged.where(F.col("base") | (F.col("status") == "live"))
         reported = without_covered(notable, [*BASE_PATTERNS, *WIDER_PATTERNS])
-        where = ["key", "key.row.doc_id", "kind", "start", "end", "base"]
+        where = ["key", "key.row.doc_id", "kind", "start", "end", "match_start", "base"]
         what = ["secret_hash", "n_owners", "n_repositories", "status"]
         return stored(reported.select(*where, *what), "secrets")
 
@@ -119,6 +120,7 @@ def _candidates(docs: DataFrame, key: Column) -> DataFrame:
         F.col("pattern").alias("kind"),
         (F.col("end") - F.length(secret)).alias("start"),
         "end",
+        F.col("start").alias("match_start"),
         F.col("pattern").isin(*BASE_PATTERNS).alias("base"),
         digest(secret).alias("secret_hash"),
         _is_plausible(secret).alias("plausible"),
