@@ -116,6 +116,16 @@ def test_a_huge_value_does_not_spoil_later_trailing_sums(spark):
     assert_same_rows(summed.select("total"), [(1e300,), (0.5,), (0.75,)])
 
 
+def test_more_rows_give_trailing_sums_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("tickflow.series.blocks.ROWS_PER_TASK", 1000)
+    time = F.timestamp_seconds(60 * F.col("id")).alias("time")
+    rows = spark.range(40_000).select((F.col("id") % 2).alias("symbol"), time)
+    summed = trailing(rows, "symbol", "time", MINUTE, {"total": (F.sum, F.lit(1))}, True)
+    sizes = [size for _, size in summed.groupBy(F.spark_partition_id()).sum("total").collect()]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 2000
+
+
 @WIDTHS
 def test_smoothing_equals_the_recurrence(points, width):
     decays = {"fast": 0.1, "slow": 0.97}

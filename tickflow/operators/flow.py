@@ -97,8 +97,9 @@ def with_trailing_vwap(trades: DataFrame, span: timedelta = MINUTE) -> DataFrame
         "prior_value": (F.sum, "notional_value"),
     }
     # On a clock that counts a millisecond as a microsecond, every trade time has a place.
+    clock = as_ticks("trade_time")
     benchmarks = trailing(
-        ticks, "symbol", as_ticks("trade_time"), span / 1000, sums, include_current=False
+        ticks, "symbol", clock, span / 1000, sums, include_current=False, size=trades.count()
     ).select(
         *keys,
         or_zero("prior_trades").alias("prior_trades"),

@@ -20,6 +20,7 @@ from tickflow.operators.candles import summed_turnover, window_bounds
 from tickflow.operators.prices import with_recent_close
 from tickflow.series.blocks import trailing
 from tickflow.series.joins import as_of_join
+from tickflow.storage.workspace import materialize
 
 MENTION_WINDOW = HOUR
 
@@ -106,8 +107,10 @@ def explain_anomalies(
     ranked = as_of_join(events, ranks, "symbol", "detected_at", from_millis("polled_at")).select(
         *events.columns, "match.market_cap_rank"
     )
+    # Written down, so that counting the rows does not score the candles and tag the posts again.
+    timeline = materialize(ranked.unionByName(posted, allowMissingColumns=True), "anomaly-posts")
     counted = trailing(
-        ranked.unionByName(posted, allowMissingColumns=True),
+        timeline,
         "symbol",
         "detected_at",
         lookback,
