@@ -98,6 +98,37 @@ def test_pages_of_one_template_are_told_apart_without_meeting_in_tiles(spark, mo
     assert two_sided == [0]
 
 
+def test_seats_grow_no_faster_than_a_group_of_rarely_linked_near_copies(spark, monkeypatch):
+    def counting(*arguments):
+        seats = buckets.remaining_seats(*arguments)
+        counts.append(seats.count())
+        return seats
+
+    counts, chance, base = [], random.Random(7), prose("base", 150)
+    monkeypatch.setattr(near_duplicates, "remaining_seats", counting)
+    rows = numbered(edited(base, 3, chance) for _ in range(3200))
+    few, _ = (
+        near_duplicate_classes(frame(spark, group), Similarity(words=4))
+        for group in (rows[:800], rows)
+    )
+    assert_same_rows(few.select(COLUMNS), brute_force(rows[:800], 4))
+    assert counts[1] <= 4 * counts[0]
+
+
+@pytest.mark.parametrize("cover", range(3), ids=["by deviation", "by band", "all in one"])
+def test_each_cover_of_a_crowd_finds_all_missing_links(spark, monkeypatch, cover):
+    covers = buckets._covers
+    monkeypatch.setattr(buckets, "_covers", lambda crowds: [covers(crowds)[cover]])
+    monkeypatch.setattr(buckets, "_FIRST_MARKS", 0)
+    monkeypatch.setattr(buckets, "BLOCK_LOAD", 100_000)
+    chance, base, template = random.Random(11), prose("base", 150), prose("template", 100)
+    texts = [edited(base, chance.choice([3, 3, 4]), chance) for _ in range(300)]
+    texts += [f"{template} {prose(page, chance.randint(6, 24))}" for page in range(150)]
+    rows = numbered(texts)
+    found = near_duplicate_classes(frame(spark, rows), Similarity(words=4))
+    assert_same_rows(found.select(COLUMNS), brute_force(rows, 4))
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose("text", 200)
     rows = numbered([text, f"{text} more", prose("other", 200), None, ""]) * 2

@@ -4,18 +4,15 @@ A seat is a ``node`` in a ``tile``, with the ``component`` that it is known to b
 ``side`` of the tile and the tile's ``band``.
 """
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.batches import byte_lengths, slices
 from tickflow.llm.bloom import BloomFilter
+from tickflow.llm.crowds import Crowds, describe_crowds
 from tickflow.llm.joins import lookup
 from tickflow.llm.setsketch import REGISTER
-from tickflow.llm.shingles import shingle_sets
 from tickflow.llm.staging import Scratch
 from tickflow.llm.tiles import ANY_BAND, EITHER_SIDE, Similarity
 
@@ -27,6 +24,11 @@ _NODE_LOAD = 5000
 
 _TIE_BITS = 30
 
+# A node is seated by so many of its marks at first. The others count if links are still missing.
+_FIRST_MARKS = 4
+
+_MEMBER = ("bucket", "band", "node", "load")
+
 
 def bucket_members(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """A row for each node and band in which it is not alone.
@@ -72,32 +74,55 @@ def leader_seats(members: DataFrame) -> DataFrame:
         F.xxhash64("leader", "deal", block).alias("tile"),
         F.explode(F.array("node", "leader")).alias("node"),
     )
-    return seats.distinct().withColumns(
-        {"component": F.col("node"), "side": F.lit(EITHER_SIDE), "band": F.lit(ANY_BAND)}
+    return _meeting_all(seats)
+
+
+def find_crowds(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> Crowds | None:
+    """The crowds in the buckets of more than one block, if there are any."""
+    large = members.where(F.col("bucket_load") > BLOCK_LOAD)
+    if large.isEmpty():
+        return None
+    return describe_crowds(large, sets, similarity, BLOCK_LOAD, scratch)
+
+
+def crowd_seats(crowds: Crowds, scratch: Scratch) -> DataFrame:
+    """Seat the nodes of each crowd with its anchor, and with some that deviate as they do.
+
+    The anchor has the least excess. Sets that are linked without a shared deviation are both linked
+    to it too, so these seats leave only links that the marks can find.
+    """
+    anchors = crowds.profiles.groupBy("crowd").agg(
+        F.count("*").alias("size"), F.min(F.struct("excess", "node")).alias("anchor")
     )
+    anchored = lookup(crowds.profiles, scratch.write(anchors), "crowd", "size")
+    central = anchored.where(F.col("excess") + F.col("anchor.excess") <= 0).select(
+        F.xxhash64("crowd", "block").alias("tile"),
+        F.explode(F.array("node", "anchor.node")).alias("node"),
+    )
+    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("bucket_load") / BLOCK_LOAD))
+    alike = crowds.marks.where(F.col("place") < _FIRST_MARKS).select(
+        F.xxhash64("bucket", block).alias("tile"), "node"
+    )
+    return _meeting_all(central.unionByName(alike))
 
 
 def remaining_seats(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
+    members: DataFrame, crowds: Crowds | None, components: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """Seat the members of each bucket that is not connected yet, so that all possible links meet.
 
-    A large bucket first loses the members that provably have none. Its largest component then gets
-    the last blocks, which need not meet each other.
+    Large buckets give way to the cheapest cover of their crowd.
     """
-    is_large = F.col("whole") > BLOCK_LOAD
-    pending = scratch.write(_unconnected(members, scratch))
-    if not (crowds := pending.where(is_large)).isEmpty():
-        hopeful = scratch.write(_within_reach(crowds, sets, similarity, scratch))
-        pending = pending.where(~is_large).unionByName(_unconnected(hopeful, scratch))
-
-    inner_load = F.when(is_large, F.col("largest.load")).otherwise(0)
-    inner, outer = (F.ceil(load / BLOCK_LOAD) for load in (inner_load, F.col("whole") - inner_load))
-    is_inner = is_large & (F.col("component") == F.col("largest.component"))
-    lot, other = F.xxhash64("node"), F.col("other")
-    own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    return pending.withColumn("other", F.explode(met)).select(
+    small = members.where(F.col("bucket_load") <= BLOCK_LOAD).select(*_MEMBER)
+    pending = _unconnected(with_component(small, components), scratch)
+    if crowds:
+        covered = _cheapest_cover(crowds, components, scratch)
+        pending = pending.unionByName(covered.select(*pending.columns))
+
+    (own, met), other = _blocks(), F.col("other")
+    return pending.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
         "node",
         "component",
@@ -106,9 +131,34 @@ def remaining_seats(
     )
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each ``node``: its root, or itself if it has none."""
+    joined = rows.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
+
+
+def _meeting_all(seats: DataFrame) -> DataFrame:
+    return seats.distinct().withColumns(
+        {"component": F.col("node"), "side": F.lit(EITHER_SIDE), "band": F.lit(ANY_BAND)}
+    )
+
+
+def _blocks() -> tuple[Column, Column]:
+    """The block of a member of an unconnected bucket, and the number of blocks that it meets.
+
+    The largest component of a large bucket gets the last blocks, which need not meet each other.
+    """
+    is_large = F.col("whole") > BLOCK_LOAD
+    inner_load = F.when(is_large, F.col("largest.load")).otherwise(0)
+    inner, outer = (F.ceil(load / BLOCK_LOAD) for load in (inner_load, F.col("whole") - inner_load))
+    is_inner = is_large & (F.col("component") == F.col("largest.component"))
+    lot = F.xxhash64("node")
+    own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    return own, F.when(is_inner, outer).otherwise(outer + inner)
+
+
 def _unconnected(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets of several components, with the ``whole`` and ``largest`` load."""
-    members = members.select("bucket", "band", "node", "load", "component")
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"), F.sum("load").alias("load")
     )
@@ -121,36 +171,26 @@ def _unconnected(members: DataFrame, scratch: Scratch) -> DataFrame:
     return lookup(members, divided, "bucket", "size").drop("size")
 
 
-def _within_reach(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """The members for which an upper bound on their similarity to other components is high enough.
+def _covers(crowds: Crowds) -> list[DataFrame]:
+    """Ways to bucket a crowd, each of which brings the ends of all its missing links together.
 
-    Pages from one template fill a bucket without being alike. But two sets can share only shingles
-    that several components hold, and their union has at least all of one and the rest of the other.
+    They go by deviation, by band, or put all in one. A node without marks has no link missing.
     """
-
-    def each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(byte_lengths(batch["text"])):
-                shingles, sizes = shingle_sets(batch["text"][part], similarity.words)
-                owners = batch[part].drop_columns("text").take(np.arange(len(sizes)).repeat(sizes))
-                yield owners.append_column("shingle", pa.array(shingles.view(np.int64)))
-
-    nodes = members.select("node", "component").distinct()
-    texts = scratch.write(nodes.join(sets.select("node", "text"), "node"))
-    held = texts.mapInArrow(each_shingle, "node bigint, component bigint, shingle bigint")
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("is_common")
-    )
-    common = lookup(held, scratch.write(holders.where("is_common")), "shingle", "size")
-    counts = common.groupBy("node").agg(F.count("*").alias("common"))
-    counted = scratch.write(members.join(counts, "node"))
-
-    n_shingles = F.col("load") - _NODE_LOAD
-    rests = counted.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min(n_shingles - F.col("common")).alias("least_rest")
-    )
-    least_union = n_shingles + F.col("least_rest")
-    bounded = lookup(counted, scratch.write(rests), "bucket", "size")
-    return bounded.where(100 * F.col("common") >= similarity.percent * least_union)
+    marks = crowds.marks.withColumn("band", F.lit(ANY_BAND))
+    nodes = marks.select("crowd", "band", "node", "load").distinct()
+    by_band = crowds.members.join(nodes.select("crowd", "node"), ["crowd", "node"], "semi")
+    in_one = nodes.withColumn("bucket", F.xxhash64("crowd"))
+    return [cover.select("crowd", *_MEMBER) for cover in (marks, by_band, in_one)]
+
+
+def _cheapest_cover(crowds: Crowds, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each crowd, the members of unconnected buckets in the cover that needs fewest seats."""
+    covers = [cover.withColumn("cover", F.lit(n)) for n, cover in enumerate(_covers(crowds))]
+    members = scratch.write(with_component(reduce(DataFrame.unionByName, covers), components))
+    pending = _unconnected(members, scratch)
+
+    cover, (_, met) = F.col("cover"), _blocks()
+    seats = F.array(*(F.sum(F.when(cover == n, met).otherwise(0)) for n in range(len(covers))))
+    cheapest = (F.array_position(seats, F.array_min(seats)) - 1).alias("cheapest")
+    choices = scratch.write(pending.groupBy("crowd").agg(F.count("*").alias("size"), cheapest))
+    return lookup(pending, choices, "crowd", "size").where(cover == F.col("cheapest"))

@@ -3,9 +3,11 @@
 Equal shingle sets become one node. Nodes that agree in a band of registers share a bucket, and
 buckets are worked off in two passes of tiles of bounded size:
 
-1. Each node meets some others of the bucket leader that it sees most often. This takes linear work
-   and connects nearly all of a group of near copies, however large it is.
+1. Each node meets some others of the bucket leader that it sees most often. In the crowds that fill
+   large buckets it also meets some that deviate from the crowd's core as it does. This takes linear
+   work and connects nearly all of a group of near copies, however large it is.
 2. In buckets that still hold several components, each node outside the largest meets all others.
+   A crowd is bucketed anew for this, in whichever way takes the fewest seats.
    A candidate is skipped only if its two ends are already connected or provably too different.
 """
 
@@ -20,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.llm.batches import byte_lengths, slices
-from tickflow.llm.buckets import bucket_members, leader_seats, remaining_seats
+from tickflow.llm.buckets import (
+    bucket_members,
+    crowd_seats,
+    find_crowds,
+    leader_seats,
+    remaining_seats,
+    with_component,
+)
 from tickflow.llm.corpus import packed, row_key, unpacked
 from tickflow.llm.joins import lookup
 from tickflow.llm.repeated_rows import join_once
@@ -49,7 +58,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketched = scratch.write(_sketched(docs, similarity))
         nodes = scratch.write(_distinct_sets(sketched))
-        labelled = _labelled(nodes, _components(docs, sketched, nodes, similarity, scratch))
+        labelled = with_component(nodes, _components(docs, sketched, nodes, similarity, scratch))
 
         classes = labelled.groupBy("component").agg(
             F.count("*").alias("nodes"), F.sum("copies").alias("rows"), _earliest().alias("first")
@@ -113,11 +122,6 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
-
-
 def _components(
     docs: DataFrame, sketched: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
@@ -132,10 +136,12 @@ def _components(
     texts = join_once(docs.select(row_key().alias("key"), "text"), involved, sketched)
     sets = scratch.write(texts.select("node", "n_shingles", "registers", "text"))
 
-    components = connected_components(
-        in_tiles(leader_seats(members).join(sets, "node"), confirm, _LINK)
-    )
-    seats = remaining_seats(_labelled(members, components), sets, similarity, scratch)
+    seats = leader_seats(members)
+    if crowds := find_crowds(members, sets, similarity, scratch):
+        seats = seats.unionByName(crowd_seats(crowds, scratch))
+    components = connected_components(in_tiles(seats.join(sets, "node"), confirm, _LINK))
+
+    seats = remaining_seats(members, crowds, components, scratch)
     sketches = seats.join(sets.drop("text"), "node")
     hopeful = in_tiles(sketches, screen, sketches.schema).select(*seats.columns)
     links = scratch.write(in_tiles(hopeful.join(sets, "node"), confirm, _LINK))
