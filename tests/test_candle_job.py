@@ -1,5 +1,6 @@
 """The candle job across batches, restarts and failures."""
 
+import re
 from threading import Event
 from unittest import mock
 
@@ -10,7 +11,7 @@ from tests.builders import Feed, at, crashing_after_delivery, data_files, frame,
 from tests.comparison import assert_same_rows, rows_of
 from tickflow.functions.clock import EPOCH, MILLISECOND, MINUTE
 from tickflow.operators.candles import newest_revisions, updates_in
-from tickflow.schemas import CANDLE, MESSAGE
+from tickflow.schemas import CANDLE, CANDLE_PRICES, MESSAGE
 from tickflow.sources import datasets
 from tickflow.storage.database import embedded_database
 from tickflow.storage.tables import KeyedTable
@@ -22,7 +23,7 @@ from tickflow.streaming.candles import (
 )
 from tickflow.streaming.progress import ProgressLog
 from tickflow.streaming.runner import BACKLOG, stop_all, wait_for
-from tickflow.streaming.totals import Intake
+from tickflow.streaming.totals import Intake, MinuteTotals
 
 
 @pytest.fixture
@@ -164,6 +165,39 @@ def test_retries_are_recognised_across_restarts(run, store):
     assert_same_rows(_counts(store), [(at(0), 4)])
 
 
+def test_odd_messages_and_retries_across_batches(feed, store, checkpoint):
+    anonymous, idle = trade(1, 4.0, trade_id=None), trade(2, symbol="BBB", quantity=0.0)
+    # The texts are made-up broken messages.
+    refused = [None, "", "broken", trade(3, symbol=None), trade(3, trade_time=None)]
+    first = [trade(1, 2.0), trade(1, 2.0), anonymous, anonymous, idle, *refused]
+    same_id = trade(1, 2.0, quantity=2.0)
+    outputs, intake = CandleOutputs(store.candles), Intake(WATERMARK_DELAY, deduplicate=True)
+    for batch in ([], refused, first, [], [idle, idle], [trade(1, 2.0), same_id, anonymous]):
+        feed.add(messages(batch))
+        wait_for(start_candle_job(feed.stream(), outputs, checkpoint, BACKLOG, intake))
+    assert_same_rows(
+        store.candles.read().select("symbol", *CANDLE_PRICES, "volume", "trade_count", "vwap"),
+        [("AAA", 4.0, 4.0, 2.0, 2.0, 6.0, 5, 3.0), ("BBB", 1.0, 1.0, 1.0, 1.0, 0.0, 1, None)],
+    )
+
+
+def test_changed_minutes_are_found_without_counting_or_joining_the_batch(
+    spark, feed, checkpoint, capsys
+):
+    delivered = []
+
+    def deliver(changed, _) -> None:
+        changed.explain()
+        delivered.append(rows_of(changed.select("window_start", "trade_count")))
+
+    with mock.patch.object(type(spark.range(0)), "count", return_value=1) as count:
+        for seconds in (0, 60, 61):
+            feed.add(messages([trade(seconds)]))
+            MinuteTotals(spark, checkpoint).start(feed.stream(), deliver, BACKLOG)
+    assert delivered == [[(at(0), 1)], [(at(60), 1)], [(at(60), 2)]]
+    assert not count.called and not re.findall(r"\w+Join", capsys.readouterr().out)
+
+
 def test_candles_reach_a_database(spark, feed, store, checkpoint):
     with embedded_database(spark) as database:
         outputs = CandleOutputs(store.candles, database=database)

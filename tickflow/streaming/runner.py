stream_dedup_candles: go over each batch fewer times

Symptom: The candle job read its messages once but then kept rereading the cached batch, which holds a row per trade when retries are removed.
Evidence: In the event log for 700,000 messages, four stages scanned that cache, one only to count it and one to find the newest trade. Both writers then started a job to fill the same cache of changed minutes. Later batches were also joined to the stored totals just to find their minutes.
Fix: The changed minutes and the newest trade now come from the merged totals, which fills their cache once before the writers start. A batch is counted first only if a quarantine shares it, and searched for late trades only if there is a watermark. A batch of nothing but retries no longer sends an empty delivery.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 739 -> 700 s, shuffle 1.00 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 1.56 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 1929 -> 1847 s, shuffle 5.86 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 28.80 -> 9.51 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 754 -> 701 s, shuffle 1.00 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 1.56 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -41,6 +41,7 @@ def start_stream(
     mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     spread: bool = False,
+    eager: bool = True,
 ) -> StreamingQuery:
     """Call ``deliver(prepare(batch), name)`` for every batch that is not empty.
 
@@ -50,6 +51,9 @@ def start_stream(
 
     If ``prepare`` costs more than a shuffle, ``spread`` gives every core a part of a batch that has
     fewer partitions. Any state of the stream is kept in RocksDB.
+
+    Without ``eager`` the batch is not counted first, which saves a pass over it. ``deliver`` then
+    gets empty batches too, and its first action fills the cache, so that one should run alone.
     """
     spark = rows.sparkSession
 
@@ -63,10 +67,12 @@ def start_stream(
         if spread and batch.rdd.getNumPartitions() < cores:
             moved = moved.repartition(cores)
         with cached(prepare(moved)) as prepared:
-            if size := prepared.count():
+            size = prepared.count() if eager else None
+            if size != 0:
                 deliver(prepared, name)
         seconds = time.monotonic() - started
-        log.info("%s: batch %d, %d rows in %.1f s", checkpoint, batch_id, size, seconds)
+        outcome = f"{size} rows" if eager else "done"
+        log.info("%s: batch %d, %s in %.1f s", checkpoint, batch_id, outcome, seconds)
 
     timing = {"availableNow": True} if trigger is BACKLOG else {"processingTime": interval(trigger)}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**timing)

@@ -77,11 +77,12 @@ class MinuteTotals:
         """
         # In a stream this is the time of the batch, which the checkpoint keeps for replays.
         stamped = messages.withColumn("written_at", F.current_timestamp())
+        # A quarantine reads the batch side by side with the totals, so it must be cached by then.
+        options = {"prepare": self._sum, "spread": True, "eager": self._quarantine is not None}
 
         def run(pace: Trigger) -> list[StreamingQuery]:
             add = partial(self._add, deliver=deliver, is_live=pace is not BACKLOG)
-            query = start_stream(stamped, add, self._progress, pace, prepare=self._sum, spread=True)
-            return [query]
+            return [start_stream(stamped, add, self._progress, pace, **options)]
 
         wait_for(run(BACKLOG))
         manifest = self.table.manifest()
@@ -129,33 +130,40 @@ class MinuteTotals:
         manifest = self.table.manifest()
         noted, is_replay = manifest.note, manifest.note.get("delivery") == name
         watermark = self._reached(noted) if is_live and not is_replay else noted.get("watermark")
-        minute_end = F.unix_millis("window_start") + MINUTE // MILLISECOND
-        is_late = F.lit(False) if watermark is None else minute_end <= watermark
-        dropped, newest = sums.agg(
-            F.sum(F.when(is_late, F.col("trade_count"))),
-            F.max(F.when(~is_late, F.col("last.trade_time"))),
-        ).first()
-        if dropped:
-            log.warning("batch %s dropped %d late trades; a backfill restores them", name, dropped)
-        if newest is None:
-            return
-
-        sums = sums.where(~is_late)
+        if watermark is not None:
+            sums = _drop_late(sums, watermark, name)
         periods = self.table.periods_of(sums) if manifest.partitions else []
         if self._intake.deduplicate:
             earlier = self._seen.read_periods(periods).where(F.col("delivery") != name)
             sums = sums.join(earlier, [*CANDLE_KEY, "trade"], "anti")
             self._seen.append(sums.dropna(subset="trade").withColumn("delivery", F.lit(name)), name)
 
-        stored = self.table.read_periods(periods).join(sums, list(CANDLE_KEY), "semi")
         added = sums.select(*(CANDLE_KEY if is_replay else MINUTE_TOTALS), "written_at")
-        together = stored.unionByName(added, allowMissingColumns=True).groupBy(*CANDLE_KEY)
-        merged = together.agg(*merged_totals(), F.max("written_at").alias("written_at"))
-        newest = max(newest, noted.get("newest", newest))
-        note = {"delivery": name, "newest": newest, "watermark": watermark}
-        with cached(merged) as changed:
+        with cached(_changed_totals(self.table.read_periods(periods), added)) as changed:
+            # This also fills the cache, which both writers would otherwise do at the same time.
+            (newest,) = changed.agg(F.max("last.trade_time")).first()
+            if newest is None:
+                return
+            newest = max(newest, noted.get("newest", newest))
+            note = {"delivery": name, "newest": newest, "watermark": watermark}
             actions = partial(self.table.upsert, changed, note), partial(deliver, changed, name)
             side_by_side(sums.sparkSession, *actions)
         if watermark is not None:
             for table in (self.table, self._seen):
                 table.forget_before(watermark - watermark % (HOUR // MILLISECOND))
+
+
+def _drop_late(sums: DataFrame, watermark: int, name: str) -> DataFrame:
+    """The sums of the minutes that are still open. The trades of the others are reported."""
+    is_late = F.unix_millis("window_start") + MINUTE // MILLISECOND <= watermark
+    (dropped,) = sums.where(is_late).agg(F.sum("trade_count")).first()
+    if dropped:
+        log.warning("batch %s dropped %d late trades; a backfill restores them", name, dropped)
+    return sums.where(~is_late)
+
+
+def _changed_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The whole totals of the minutes in ``added``, whose rows alone have a ``written_at``."""
+    together = stored.unionByName(added, allowMissingColumns=True).groupBy(*CANDLE_KEY)
+    merged = together.agg(*merged_totals(), F.max("written_at").alias("written_at"))
+    return merged.dropna(subset="written_at")
