@@ -198,6 +198,23 @@ def test_changed_minutes_are_found_without_counting_or_joining_the_batch(
     assert not count.called and not re.findall(r"\w+Join", capsys.readouterr().out)
 
 
+def test_a_trade_with_an_id_is_shuffled_and_cached_without_totals(spark, checkpoint):
+    sent = messages([trade(1), trade(1), trade(2, trade_id=None), trade(3, trade_id=None)])
+    batch = frame(spark, MESSAGE | {"written_at": "timestamp"}, sent)
+    sums = MinuteTotals(spark, checkpoint, Intake(deduplicate=True))._sum(batch)
+    assert_same_rows(
+        sums.select("trade.price", "first.price", "last.price", "trade_count", "volume"),
+        [(1.0, None, None, None, None), (None, 1.0, 1.0, 2, 2.0)],
+    )
+
+
+def test_a_late_trade_and_its_retry_are_reported_as_one(run, caplog):
+    anonymous = trade(2, trade_id=None)
+    run(trade(500), deduplicate=True)
+    run(trade(1), trade(1), anonymous, anonymous, deduplicate=True)
+    assert "dropped 3 late trades" in caplog.text
+
+
 def test_candles_reach_a_database(spark, feed, store, checkpoint):
     with embedded_database(spark) as database:
         outputs = CandleOutputs(store.candles, database=database)

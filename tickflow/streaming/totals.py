@@ -98,7 +98,11 @@ class MinuteTotals:
         return allowed if note["watermark"] is None else max(allowed, note["watermark"])
 
     def _sum(self, messages: DataFrame) -> DataFrame:
-        """One aggregation reduces the trades to totals and passes the refused messages through."""
+        """One aggregation reduces the trades to totals and passes the refused messages through.
+
+        A ``trade`` that counts once keeps a row of its own. Its totals would only repeat it, so
+        they stay null in shuffles and caches until ``_with_totals`` fills them in.
+        """
         checked = refuse_untimely(decode_messages(messages), self._intake.max_lead)
         is_valid = F.col(REJECT_REASON).isNull()
         is_known = is_valid & F.col("trade_id").isNotNull() & F.lit(self._intake.deduplicate)
@@ -108,14 +112,9 @@ class MinuteTotals:
             "trade": F.when(is_known, F.struct("trade_id", "trade_time", "price", "quantity")),
             "refused": F.when(~is_valid, F.struct(*MESSAGE, REJECT_REASON)),
         }
-        summed = checked.withColumns(groups | as_totals()).groupBy(*groups, "written_at")
-        price, quantity = F.col("trade.price"), F.col("trade.quantity")
-        once = {
-            "trade_count": F.when(F.col("trade").isNull(), F.col("trade_count")).otherwise(1),
-            "volume": F.coalesce(quantity, "volume"),
-            "notional_value": F.coalesce(price * quantity, "notional_value"),
-        }
-        return summed.agg(*merged_totals()).withColumns(once)
+        totals = {name: F.when(~is_known, value) for name, value in as_totals().items()}
+        summed = checked.withColumns(groups | totals).groupBy(*groups, "written_at")
+        return summed.agg(*merged_totals())
 
     def _add(self, batch: DataFrame, name: str, deliver: Deliver, is_live: bool) -> None:
         is_refused = F.col("refused").isNotNull()
@@ -138,7 +137,8 @@ class MinuteTotals:
             sums = sums.join(earlier, [*CANDLE_KEY, "trade"], "anti")
             self._seen.append(sums.dropna(subset="trade").withColumn("delivery", F.lit(name)), name)
 
-        added = sums.select(*(CANDLE_KEY if is_replay else MINUTE_TOTALS), "written_at")
+        columns = CANDLE_KEY if is_replay else MINUTE_TOTALS
+        added = _with_totals(sums).select(*columns, "written_at")
         with cached(_changed_totals(self.table.read_periods(periods), added)) as changed:
             # This also fills the cache, which both writers would otherwise do at the same time.
             (newest,) = changed.agg(F.max("last.trade_time")).first()
@@ -153,10 +153,16 @@ class MinuteTotals:
                 table.forget_before(watermark - watermark % (HOUR // MILLISECOND))
 
 
+def _with_totals(sums: DataFrame) -> DataFrame:
+    """The sums, in which each row of a single ``trade`` has the totals of that trade."""
+    totals = {name: F.coalesce(name, own) for name, own in as_totals().items()}
+    return sums.select("*", "trade.*").withColumns(totals).select(*sums.columns)
+
+
 def _drop_late(sums: DataFrame, watermark: int, name: str) -> DataFrame:
     """The sums of the minutes that are still open. The trades of the others are reported."""
     is_late = F.unix_millis("window_start") + MINUTE // MILLISECOND <= watermark
-    (dropped,) = sums.where(is_late).agg(F.sum("trade_count")).first()
+    (dropped,) = _with_totals(sums).where(is_late).agg(F.sum("trade_count")).first()
     if dropped:
         log.warning("batch %s dropped %d late trades; a backfill restores them", name, dropped)
     return sums.where(~is_late)
