@@ -14,7 +14,7 @@ from tickflow.operators.candles import newest_revisions, updates_in
 from tickflow.schemas import CANDLE, CANDLE_PRICES, MESSAGE
 from tickflow.sources import datasets
 from tickflow.storage.database import embedded_database
-from tickflow.storage.tables import KeyedTable
+from tickflow.storage.tables import KeyedTable, TimeLog
 from tickflow.streaming.candles import (
     WATERMARK_DELAY,
     CandleOutputs,
@@ -215,6 +215,34 @@ def test_a_late_trade_and_its_retry_are_reported_as_one(run, caplog):
     assert "dropped 3 late trades" in caplog.text
 
 
+def test_earlier_trades_are_read_once_for_a_batch(spark, run, store):
+    rows_read, read_periods = spark.sparkContext.accumulator(0), TimeLog.read_periods
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_counted(table, periods):
+        rows = read_periods(table, periods)
+        return rows.mapInArrow(counted, rows.schema)
+
+    run(trade(1), trade(2), trade(3), deduplicate=True)
+    with mock.patch.object(TimeLog, "read_periods", read_counted):
+        run(trade(3), trade(4), deduplicate=True)
+    assert_same_rows(_counts(store), [(at(0), 4)])
+    assert rows_read.value == 3
+
+
+def test_retries_are_recognised_after_a_failure_to_record_the_trades(run, store):
+    run(trade(1), deduplicate=True)
+    with mock.patch.object(TimeLog, "append", side_effect=OSError("made-up outage")):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            run(trade(1), trade(2), deduplicate=True)
+    run(trade(2), trade(3), deduplicate=True)
+    assert_same_rows(_counts(store), [(at(0), 3)])
+
+
 def test_candles_reach_a_database(spark, feed, store, checkpoint):
     with embedded_database(spark) as database:
         outputs = CandleOutputs(store.candles, database=database)

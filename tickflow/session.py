@@ -19,6 +19,9 @@ STATE_ON_DISK = {
 # Every stream runs in a session of its own. With isolation each would compile all its code anew.
 SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
 
+# Otherwise a cache keeps every shuffle partition, however small, and a write makes files of each.
+COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # No result depends on these settings. They only make the jobs faster or their output readable.
 DEFAULTS = SHARED_CLASSES | {
     "spark.ui.enabled": "false",

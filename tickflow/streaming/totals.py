@@ -5,9 +5,10 @@ off in bounded batches, no trade has to be late, and a batch needs only the hour
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tickflow.functions.clock import HOUR, MILLISECOND, MINUTE, floor_time
 from tickflow.operators.candles import as_totals, merged_totals
 from tickflow.operators.trades import REJECT_REASON, decode_messages, refuse_untimely
 from tickflow.schemas import CANDLE_KEY, MESSAGE, MINUTE_TOTALS
+from tickflow.session import COALESCED_CACHES, unless_set
 from tickflow.storage.tables import AppendTable, KeyedTable, TimeLog
 from tickflow.storage.workspace import cached
 from tickflow.streaming.runner import BACKLOG, Trigger, start_stream, wait_for
@@ -132,14 +134,11 @@ class MinuteTotals:
         if watermark is not None:
             sums = _drop_late(sums, watermark, name)
         periods = self.table.periods_of(sums) if manifest.partitions else []
-        if self._intake.deduplicate:
-            earlier = self._seen.read_periods(periods).where(F.col("delivery") != name)
-            sums = sums.join(earlier, [*CANDLE_KEY, "trade"], "anti")
-            self._seen.append(sums.dropna(subset="trade").withColumn("delivery", F.lit(name)), name)
-
-        columns = CANDLE_KEY if is_replay else MINUTE_TOTALS
-        added = _with_totals(sums).select(*columns, "written_at")
-        with cached(_changed_totals(self.table.read_periods(periods), added)) as changed:
+        stored = self.table.read_periods(periods)
+        with (
+            self._unseen(sums, periods, name) as fresh,
+            cached(_changed_totals(stored, fresh, is_replay)) as changed,
+        ):
             # This also fills the cache, which both writers would otherwise do at the same time.
             (newest,) = changed.agg(F.max("last.trade_time")).first()
             if newest is None:
@@ -148,10 +147,25 @@ class MinuteTotals:
             note = {"delivery": name, "newest": newest, "watermark": watermark}
             actions = partial(self.table.upsert, changed, note), partial(deliver, changed, name)
             side_by_side(sums.sparkSession, *actions)
+            if self._intake.deduplicate:
+                # Last, as a write empties the caches that read its table. A replay repeats it.
+                trades = fresh.dropna(subset="trade")
+                self._seen.append(trades.withColumn("delivery", F.lit(name)), name)
         if watermark is not None:
             for table in (self.table, self._seen):
                 table.forget_before(watermark - watermark % (HOUR // MILLISECOND))
 
+    @contextmanager
+    def _unseen(self, sums: DataFrame, periods: list[datetime], name: str) -> Iterator[DataFrame]:
+        """The sums without retries of earlier batches' trades; cached, if there can be any."""
+        with ExitStack() as caches:
+            if self._intake.deduplicate and set(periods) & set(self._seen.stored_periods()):
+                earlier = self._seen.read_periods(periods).where(F.col("delivery") != name)
+                unseen = sums.join(earlier, [*CANDLE_KEY, "trade"], "anti")
+                with unless_set(sums.sparkSession, COALESCED_CACHES):
+                    sums = caches.enter_context(cached(unseen))
+            yield sums
+
 
 def _with_totals(sums: DataFrame) -> DataFrame:
     """The sums, in which each row of a single ``trade`` has the totals of that trade."""
@@ -168,8 +182,9 @@ def _drop_late(sums: DataFrame, watermark: int, name: str) -> DataFrame:
     return sums.where(~is_late)
 
 
-def _changed_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The whole totals of the minutes in ``added``, whose rows alone have a ``written_at``."""
+def _changed_totals(stored: DataFrame, sums: DataFrame, is_replay: bool) -> DataFrame:
+    """The whole totals of the minutes in ``sums``, whose rows alone have a ``written_at``."""
+    added = _with_totals(sums).select(*(CANDLE_KEY if is_replay else MINUTE_TOTALS), "written_at")
     together = stored.unionByName(added, allowMissingColumns=True).groupBy(*CANDLE_KEY)
     merged = together.agg(*merged_totals(), F.max("written_at").alias("written_at"))
     return merged.dropna(subset="written_at")
