@@ -1,6 +1,7 @@
 """The candle job across batches, restarts and failures."""
 
 import re
+from contextlib import contextmanager
 from threading import Event
 from unittest import mock
 
@@ -14,7 +15,7 @@ from tickflow.operators.candles import newest_revisions, updates_in
 from tickflow.schemas import CANDLE, CANDLE_PRICES, MESSAGE
 from tickflow.sources import datasets
 from tickflow.storage.database import embedded_database
-from tickflow.storage.tables import KeyedTable, TimeLog
+from tickflow.storage.tables import KeyedTable, TimeLog, TimeTable
 from tickflow.streaming.candles import (
     WATERMARK_DELAY,
     CandleOutputs,
@@ -215,8 +216,9 @@ def test_a_late_trade_and_its_retry_are_reported_as_one(run, caplog):
     assert "dropped 3 late trades" in caplog.text
 
 
-def test_earlier_trades_are_read_once_for_a_batch(spark, run, store):
-    rows_read, read_periods = spark.sparkContext.accumulator(0), TimeLog.read_periods
+@contextmanager
+def _counting_rows_read(spark, table_name):
+    rows_read, read_periods = spark.sparkContext.accumulator(0), TimeTable.read_periods
 
     def counted(batches):
         for batch in batches:
@@ -225,15 +227,48 @@ def test_earlier_trades_are_read_once_for_a_batch(spark, run, store):
 
     def read_counted(table, periods):
         rows = read_periods(table, periods)
-        return rows.mapInArrow(counted, rows.schema)
+        return rows.mapInArrow(counted, rows.schema) if table.name == table_name else rows
+
+    with mock.patch.object(TimeTable, "read_periods", read_counted):
+        yield rows_read
 
+
+def test_earlier_trades_are_read_once_for_a_batch(spark, run, store):
     run(trade(1), trade(2), trade(3), deduplicate=True)
-    with mock.patch.object(TimeLog, "read_periods", read_counted):
+    with _counting_rows_read(spark, "seen") as rows_read:
         run(trade(3), trade(4), deduplicate=True)
     assert_same_rows(_counts(store), [(at(0), 4)])
     assert rows_read.value == 3
 
 
+def test_stored_totals_are_read_once_for_a_batch(spark, run, checkpoint):
+    run(trade(1), trade(2, symbol="BBB", trade_id=None), trade(61), deduplicate=True)
+    with _counting_rows_read(spark, "totals") as rows_read:
+        run(trade(1), trade(62), trade(63, symbol=None), deduplicate=True)
+    totals = MinuteTotals(spark, checkpoint).table.read()
+    assert_same_rows(
+        totals.select("window_start", "symbol", "trade_count"),
+        [(at(0), "AAA", 1), (at(0), "BBB", 1), (at(60), "AAA", 2)],
+    )
+    assert rows_read.value == 3
+
+
+def test_a_batch_counts_once_after_a_failure_to_store_its_totals(run, store):
+    replace_periods = KeyedTable.replace_periods
+
+    def fail_for_totals(table, *arguments):
+        if table.name == "totals":
+            raise OSError("made-up outage")
+        replace_periods(table, *arguments)
+
+    run(trade(1), deduplicate=True)
+    with mock.patch.object(KeyedTable, "replace_periods", fail_for_totals):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            run(trade(1), trade(2), trade(3, trade_id=None), deduplicate=True)
+    run(trade(2), trade(4), deduplicate=True)
+    assert_same_rows(_counts(store), [(at(0), 4)])
+
+
 def test_retries_are_recognised_after_a_failure_to_record_the_trades(run, store):
     run(trade(1), deduplicate=True)
     with mock.patch.object(TimeLog, "append", side_effect=OSError("made-up outage")):

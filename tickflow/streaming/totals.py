stream_dedup_candles: read stored totals once per batch

Symptom: Every batch after the first read the stored minute totals twice, once to add its trades and again to write them back.
Evidence: The upsert looked up the changed hours again, rescanned their files and anti-joined them, only to recover rows that the merge had just produced and dropped.
Fix: The merged totals replace their hours directly. They are written after the candles are delivered, because that write empties the cache that the outputs read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 739 -> 700 s, shuffle 1.00 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 1.56 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 1929 -> 1847 s, shuffle 5.86 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 28.80 -> 9.51 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 754 -> 701 s, shuffle 1.00 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 1.56 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -137,20 +137,22 @@ class MinuteTotals:
         stored = self.table.read_periods(periods)
         with (
             self._unseen(sums, periods, name) as fresh,
-            cached(_changed_totals(stored, fresh, is_replay)) as changed,
+            cached(_updated_totals(stored, fresh, is_replay)) as totals,
         ):
-            # This also fills the cache, which both writers would otherwise do at the same time.
+            changed = totals.dropna(subset="written_at")
+            # This also fills the cache, which the outputs would otherwise do at the same time.
             (newest,) = changed.agg(F.max("last.trade_time")).first()
             if newest is None:
                 return
             newest = max(newest, noted.get("newest", newest))
             note = {"delivery": name, "newest": newest, "watermark": watermark}
-            actions = partial(self.table.upsert, changed, note), partial(deliver, changed, name)
-            side_by_side(sums.sparkSession, *actions)
+            deliver(changed, name)
+            # Last, as a write empties the caches that read its table. A replay repeats both.
+            writes = [partial(self.table.replace_periods, totals, note)]
             if self._intake.deduplicate:
-                # Last, as a write empties the caches that read its table. A replay repeats it.
-                trades = fresh.dropna(subset="trade")
-                self._seen.append(trades.withColumn("delivery", F.lit(name)), name)
+                trades = fresh.dropna(subset="trade").withColumn("delivery", F.lit(name))
+                writes.append(partial(self._seen.append, trades, name))
+            side_by_side(sums.sparkSession, *writes)
         if watermark is not None:
             for table in (self.table, self._seen):
                 table.forget_before(watermark - watermark % (HOUR // MILLISECOND))
@@ -182,9 +184,8 @@ def _drop_late(sums: DataFrame, watermark: int, name: str) -> DataFrame:
     return sums.where(~is_late)
 
 
-def _changed_totals(stored: DataFrame, sums: DataFrame, is_replay: bool) -> DataFrame:
-    """The whole totals of the minutes in ``sums``, whose rows alone have a ``written_at``."""
+def _updated_totals(stored: DataFrame, sums: DataFrame, is_replay: bool) -> DataFrame:
+    """The ``stored`` totals with ``sums`` added. Only the minutes of those have ``written_at``."""
     added = _with_totals(sums).select(*(CANDLE_KEY if is_replay else MINUTE_TOTALS), "written_at")
     together = stored.unionByName(added, allowMissingColumns=True).groupBy(*CANDLE_KEY)
-    merged = together.agg(*merged_totals(), F.max("written_at").alias("written_at"))
-    return merged.dropna(subset="written_at")
+    return together.agg(*merged_totals(), F.max("written_at").alias("written_at"))
